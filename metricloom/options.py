@@ -144,8 +144,11 @@ class JmxOptions:
             rule.check(spark)
 
     @classmethod
-    def from_config(cls, config: Mapping[str, Any]) -> "JmxOptions":
-        """Options from the contents of a JMX collector's configuration file."""
+    def from_yaml(cls, text: str) -> "JmxOptions":
+        """Options from a JMX collector's configuration file. This needs the optional package PyYAML."""
+        import yaml
+
+        config = yaml.safe_load(text) or {}
         return cls(
             allow=tuple(config.get("whitelistObjectNames", ["*:*"])),
             deny=tuple(config.get("blacklistObjectNames", [])),

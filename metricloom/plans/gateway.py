@@ -37,7 +37,9 @@ class GatewayState:
         """Merge the days of `logged_at` that are not finished, in order, and return the account of all days."""
         for day in pending_days(pushes, utc_date("logged_at"), self.families, max_days):
             self.merge_day(pushes, day)
-        return self.merges.read() if self.merges.exists else self._account(self._compare(pushes.limit(0)), date.min)
+        if self.merges.exists:
+            return self.merges.read()
+        return self._account(self._compare(pushes.limit(0)), date.today())
 
     def merge_day(self, pushes: DataFrame, day: date) -> None:
         """Upsert the families logged on one day, unless the stored ones were sent later.
