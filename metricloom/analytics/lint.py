@@ -7,9 +7,9 @@ from metricloom.functions.labels import sorted_labels
 from metricloom.functions.patterns import matches_whole
 from metricloom.model import SAMPLE_KEY, SCOPE
 
-METRIC_NAME = "[A-Za-z_:][A-Za-z0-9_:]*"
+METRIC_NAME = r"(?!\d)[\w:]+"
 # Names that start with two underscores are reserved for the metrics store.
-LABEL_NAME = "(?!__)[A-Za-z_][A-Za-z0-9_]*"
+LABEL_NAME = r"(?!__|\d)\w+"
 
 
 def lint_samples(exported: DataFrame) -> DataFrame:

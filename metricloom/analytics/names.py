@@ -49,7 +49,7 @@ def rename_impact(readings: DataFrame, processes: DataFrame, rule: RenameRule) -
     rule.check(readings.sparkSession)
     names = attach_identity(readings.select(*SERIES).distinct(), processes).select("app_name", "metric_name").distinct()
     safe = names.groupBy("app_name", sanitize_name("metric_name").alias("safe_name")).count()
-    new_name = replace_matches("safe_name", F.lit(rule.pattern), F.lit(rule.replacement))
+    new_name = replace_matches("safe_name", rule.pattern, rule.replacement)
     return safe.groupBy("app_name").agg(
         F.expr("sum(count) AS raw_names"),
         F.expr("count(*) AS safe_names"),

@@ -1,4 +1,8 @@
-"""Metric names."""
+"""Metric names.
+
+These patterns run on every row. Java's named character classes, which cover ASCII only, are used
+because they match several times faster than the same ranges spelled out.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,12 +12,12 @@ from metricloom.functions import ColumnOrName
 
 def sanitize_name(name: ColumnOrName) -> Column:
     """Replace a leading digit, and each code point that a metric name may not hold, by an underscore."""
-    return F.regexp_replace(name, r"\A[0-9]|[^A-Za-z0-9_:]", "_")
+    return F.regexp_replace(F.regexp_replace(name, r"[^\w:]", "_"), r"\A\d", "_")
 
 
 def sanitize_bean_name(name: ColumnOrName) -> Column:
     """The rule for JMX names: runs of separators collapse, and a leading digit is kept behind an underscore."""
-    return F.regexp_replace(name, r"\A(?=[0-9])|[^A-Za-z0-9:]+", "_")
+    return F.regexp_replace(F.regexp_replace(name, r"[^\p{Alnum}:]+", "_"), r"\A\d", "_$0")
 
 
 def base_name(metric_name: ColumnOrName = "metric_name") -> Column:

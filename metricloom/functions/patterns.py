@@ -17,6 +17,8 @@ REPLACEMENT = r"\A(?:[^\\$]|\$[0-9]|\$\{(?:[0-9]+|[A-Za-z][A-Za-z0-9]*)\})++\z"
 CITED_NUMBER = r"(?<=\$\{)[0-9]+|(?<=\$)[0-9]"
 CITED_NAME = r"(?<=\$\{)[A-Za-z][A-Za-z0-9]*"
 BRACED_NUMBER = r"(?<!\\)((?:\\\\)*\$)\{([0-9]+)\}"
+# A pattern that must open with .* or .+ and has no alternative or back reference.
+OPENS_WITH_WILDCARD = r"(?s)\A(?!.*(?:\||\\[1-9k]|\)[?*{]))(?=\(*\.[*+])"
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
@@ -41,10 +43,22 @@ def is_rewrite(pattern: ColumnOrName, replacement: ColumnOrName) -> Column:
     ).otherwise(False)
 
 
-def replace_matches(text: ColumnOrName, pattern: Column, replacement: Column) -> Column:
-    """`regexp_replace` that also accepts `${1}`, which Java reserves for named groups."""
+def replace_matches(text: ColumnOrName, pattern: str, replacement: str) -> Column:
+    return F.regexp_replace(text, linear_pattern(F.lit(pattern)), java_replacement(F.lit(replacement)))
+
+
+def linear_pattern(pattern: ColumnOrName) -> Column:
+    """The same pattern, but one that opens with a wildcard is tried once per line and not at every character.
+
+    It cannot match further along a line where it has failed, and trying makes the search quadratic.
+    """
+    return F.regexp_replace(pattern, OPENS_WITH_WILDCARD, r"(?:\\G|(?<!.))")
+
+
+def java_replacement(replacement: ColumnOrName) -> Column:
+    """Spell `${1}` as `$1`, because Java reserves braces for named groups."""
     before_digits = F.regexp_replace(replacement, BRACED_NUMBER + "(?=[0-9])", r"$1$2\\")
-    return F.regexp_replace(text, pattern, F.regexp_replace(before_digits, BRACED_NUMBER, "$1$2"))
+    return F.regexp_replace(before_digits, BRACED_NUMBER, "$1$2")
 
 
 @lru_cache(maxsize=256)

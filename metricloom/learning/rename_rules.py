@@ -71,7 +71,7 @@ def combine_rules(patterns: Iterable[str]) -> RenameRule:
 
 
 def _segments(metrics: DataFrame) -> DataFrame:
-    safe = F.regexp_replace("metric_name", "[^A-Za-z0-9_:.]", "_")
+    safe = F.regexp_replace("metric_name", r"[^\w:.]", "_")
     shapes = F.regexp_replace(F.regexp_replace(safe, "[0-9a-f]{8,}", "%"), "[0-9]+", "#")
     return (
         metrics.select(*SERIES)

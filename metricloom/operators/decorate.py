@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.labels import label_list, no_labels
-from metricloom.functions.patterns import replace_matches
+from metricloom.functions.patterns import java_replacement, linear_pattern
 from metricloom.model import SCOPE
 from metricloom.operators.skew import lookup
 from metricloom.options import RenameRule
@@ -38,16 +38,20 @@ def rename_metrics(samples: DataFrame, rule: RenameRule | None) -> DataFrame:
     if rule is None:
         return samples
     rule.check(samples.sparkSession)
-    return rename_by_row(samples, F.lit(rule.pattern), F.lit(rule.replacement))
+    return rename_by_row(samples, linear_pattern(F.lit(rule.pattern)), java_replacement(F.lit(rule.replacement)))
 
 
 def rename_by_row(samples: DataFrame, pattern: Column, replacement: Column) -> DataFrame:
-    """Apply each row's own rule, which must be valid. A null pattern changes nothing."""
+    """Apply each row's own rule, which must be valid in plain Java. A null pattern changes nothing."""
 
     def renamed(name: str) -> Column:
-        return F.coalesce(replace_matches(name, pattern, replacement), name)
+        return F.coalesce(F.regexp_replace(name, pattern, replacement), name)
 
-    return rewrite(samples, family_name=renamed("family_name"), sample_name=renamed("sample_name"))
+    # Most samples bear their family's name, which need not be searched twice.
+    new_name = F.col("_family_name")
+    sample_name = F.when(F.expr("sample_name = family_name"), new_name).otherwise(renamed("sample_name"))
+    with_new_name = samples.withColumn("_family_name", renamed("family_name"))
+    return rewrite(with_new_name, family_name=new_name, sample_name=sample_name).drop("_family_name")
 
 
 def labels_followed_by(extra: Column | Mapping[str, Column | str]) -> Column:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.patterns import java_replacement, linear_pattern
 from metricloom.model import ATTRIBUTE_KEY, JMX_COLLECTOR, READING_KEY, REGISTRY_COLLECTOR, SAMPLE_KEY
 from metricloom.operators import decorate, identity
 from metricloom.operators.accumulate import as_readings
@@ -58,15 +59,14 @@ def route_samples(packed: DataFrame, routes: DataFrame) -> DataFrame:
     return unpack_quantiles(labelled.drop("built_in", "extra_labels"))
 
 
-def export_samples(
-    processes: DataFrame,
+def collect_samples(
     options: ExportOptions = ExportOptions(),
     *,
     readings: DataFrame | None = None,
     jmx_attributes: DataFrame | None = None,
     samples: DataFrame | None = None,
 ) -> DataFrame:
-    """What every report of every process publishes from the given sources, under common options."""
+    """The packed samples of the given sources, with rival families still side by side."""
     collectors = []
     if readings is not None:
         chosen = filter_metrics(readings, options.name_filter)
@@ -78,22 +78,29 @@ def export_samples(
         collectors = [decorate.stamp_reports(union_collectors(*collectors), times)]
     if samples is not None:
         collectors.append(drop_copies(samples, SAMPLE_KEY))
-    winners = last_families(union_collectors(*collectors))
+    return union_collectors(*collectors)
+
+
+def export_samples(processes: DataFrame, options: ExportOptions = ExportOptions(), **sources: DataFrame) -> DataFrame:
+    """What every report of every process publishes from the `sources` of `collect_samples`."""
+    winners = last_families(collect_samples(options, **sources))
     return route_samples(winners, identity.routes(processes, options.host_instance))
 
 
 def export_by_settings(
     readings: DataFrame,
     attributes: DataFrame,
-    processes: DataFrame,
     settings: DataFrame,
+    routes: DataFrame,
     narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """What each process publishes under its own `settings` (see `resolve_settings`); nothing if they are bad.
 
     `narrow` may drop readings. Those still tell when their report was made.
     """
-    valid = settings.where("error IS NULL")
+    valid = settings.where("error IS NULL").withColumns(
+        {"name_regex": linear_pattern("name_regex"), "name_replacement": java_replacement("name_replacement")}
+    )
 
     def switched_on(rows: DataFrame, switch: str, *columns: str) -> DataFrame:
         return lookup(rows, valid.where(switch).select("process_id", *columns), ["process_id"])
@@ -105,7 +112,7 @@ def export_by_settings(
     jmx = jmx_collector(drop_copies(switched_on(attributes, "jmx_on"), ATTRIBUTE_KEY))
     times = switched_on(decorate.report_times(readings, attributes), "timestamp_on")
     stamped = decorate.stamp_reports(last_families(union_collectors(registry, jmx)), times)
-    return route_samples(stamped, identity.routes(processes.join(valid, "process_id"), F.col("host_instance_on")))
+    return route_samples(stamped, routes)
 
 
 def labelled_readings(readings: DataFrame, processes: DataFrame, options: ExportOptions = ExportOptions()) -> DataFrame:

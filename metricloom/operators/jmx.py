@@ -12,7 +12,7 @@ from metricloom.functions.labels import label, no_labels
 from metricloom.functions.names import sanitize_bean_name
 from metricloom.functions.numbers import gauge_number
 from metricloom.functions.patterns import replace_matches
-from metricloom.model import ATTRIBUTE_KEY
+from metricloom.model import ATTRIBUTE_KEY, FAMILY
 from metricloom.options import JmxOptions, JmxRule
 
 
@@ -52,9 +52,8 @@ def bean_samples(attributes: DataFrame, options: JmxOptions = JmxOptions()) -> D
         samples = _apply_rules(beans, options)
     else:
         samples = beans.withColumns(_sample(JmxRule(), options)).where("sample_value IS NOT NULL")
-    return samples.select(
-        *ATTRIBUTE_KEY, "family_name", "family_type", "help", "sample_name", "sample_labels", "sample_value"
-    )
+    sample_name = "IF(family_type = 'COUNTER', concat(family_name, '_total'), family_name) AS sample_name"
+    return samples.selectExpr(*ATTRIBUTE_KEY, *FAMILY, "help", sample_name, "sample_labels", "sample_value")
 
 
 def _apply_rules(beans: DataFrame, options: JmxOptions) -> DataFrame:
@@ -84,15 +83,15 @@ def _sample(rule: JmxRule, options: JmxOptions) -> dict[str, Column]:
     def fill(template: str) -> Column:
         if "$" not in template and "\\" not in template:
             return F.lit(template)
-        return replace_matches(_subject(rule), F.lit(_whole_subject(rule)), F.lit(template))
+        return replace_matches(_subject(rule), _whole_subject(rule), template)
 
     def label_name(raw: Column) -> Column:
         return F.lower(sanitize_bean_name(raw)) if options.lowercase_label_names else sanitize_bean_name(raw)
 
     if rule.name is None:
         raw_name = F.concat_ws("_", "_domain", F.get("_values", 0), "attr_path", _attribute_name(rule))
-        properties = F.zip_with("_keys", "_values", lambda key, value: label(label_name(key), value))
-        labels = F.slice(properties, 2, F.size("_keys"))
+        keys, values = (F.expr(f"slice({name}, 2, size({name}))") for name in ("_keys", "_values"))
+        labels = F.zip_with(keys, values, lambda key, value: label(label_name(key), value))
     else:
         raw_name = fill(rule.name)
         entries = [label(label_name(fill(name)), fill(value)) for name, value in rule.labels.items()]
@@ -100,14 +99,11 @@ def _sample(rule: JmxRule, options: JmxOptions) -> dict[str, Column]:
         labels = F.filter(listed, lambda it: (it["name"] != "") & (it["value"] != ""))
 
     name = F.lower(sanitize_bean_name(raw_name)) if options.lowercase_names else sanitize_bean_name(raw_name)
-    counter = rule.type == "COUNTER"
-    family_name = F.regexp_replace(name, r"_total\z", "") if counter else name
     value = fill(rule.value).try_cast("double") if rule.value else gauge_number()
     return {
-        "family_name": family_name,
+        "family_name": F.regexp_replace(name, r"_total\z", "") if rule.type == "COUNTER" else name,
         "family_type": F.lit(rule.type),
         "help": F.expr("coalesce(nullif(description, ''), attr_name)") if rule.help is None else fill(rule.help),
-        "sample_name": F.concat(family_name, F.lit("_total")) if counter else name,
         "sample_labels": labels,
         "sample_value": value * rule.value_factor,
     }

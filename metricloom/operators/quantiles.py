@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.operators.ordered import overall_sum, running_sum, scan
-from metricloom.operators.skew import lookup
+from metricloom.operators.skew import salted_lookup
+from metricloom.session import materialize
 
 MEDIAN = (Fraction(1, 2),)
 # A hot key's distinct values are cut into this many slices of about equal size.
@@ -37,7 +38,7 @@ def exact_quantiles(
     ranked = scan(rows if hot is None else rows.where(~hot), key, [value], None, **measures)
     if hot is not None:
         distinct = rows.where(hot).groupBy(*key, value).agg(*(F.sum(it).alias(it) for it in ("_n", "_weight")))
-        sliced = _with_value_slice(distinct, key, value)
+        sliced = materialize(_with_value_slice(distinct, key, value))
         ranked = ranked.unionByName(scan(sliced, key, [value], F.col("_slice"), **measures))
 
     picks = (f"min(IF(_upto * {q.denominator} >= _total * {q.numerator}, {value}, NULL))" for q in levels)
@@ -52,4 +53,4 @@ def _with_value_slice(distinct: DataFrame, key: Sequence[str], value: str) -> Da
     strides = ", ".join(str(VALUE_SLICES >> n) for n in range(1, VALUE_SLICES.bit_length()))
     cuts = distinct.groupBy(*key).agg(F.expr(f"percentile_approx({value}, array({shares})) AS _cuts"))
     position = f"aggregate(array({strides}), 0, (at, by) -> IF(_cuts[at + by - 1] < {value}, at + by, at))"
-    return lookup(distinct, cuts, key).withColumn("_slice", F.expr(position)).drop("_cuts")
+    return salted_lookup(distinct, cuts, key, value, salts=256).withColumn("_slice", F.expr(position)).drop("_cuts")

@@ -12,7 +12,6 @@ HOT_KEY_ROWS = 50_000
 # The most hot keys that are told apart from the others. Beyond that, all keys are treated as hot.
 LISTED_KEYS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 32
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -43,17 +42,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.withColumn("_tag", tag).join(table.withColumn("_tag", tag), [*on, "_tag"], how).drop("_tag")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, salts: int) -> DataFrame:
+    """Left join that deals each key's rows by `spread_by` onto `salts` copies of the table's row."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
 def lookup_in_stream(stream: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Left join for stateful streams, which run without adaptive execution.
 
-    The table is measured and broadcast if it is small. If not, each key is salted by `spread_by`.
+    The table is measured, and broadcast if it is small. If not, the join is salted.
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return stream.join(F.broadcast(table), list(on), "left")
-    salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    return salted_lookup(stream, table, on, spread_by, salts=32)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], more_than: int | None = None) -> Column | None:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.names import base_name
-from metricloom.functions.times import on_utc_date, utc_date
+from metricloom.functions.times import utc_date
 from metricloom.model import READING_KEY
-from metricloom.operators.skew import lookup
-from metricloom.plans.daily import pending_days
+from metricloom.operators.skew import drop_copies
+from metricloom.plans.daily import on_finished_day, pending_days
+from metricloom.session import materialize
 from metricloom.sinks.table import Table
 
 ENTRY = ("base_name", "kind")
@@ -28,34 +29,32 @@ class MetricCatalog:
         self.reporters = Table(spark, f"{folder}/reporters", REPORTER)
 
     def merge(self, readings: DataFrame) -> DataFrame:
-        """Merge all days that are not finished, and return the catalogue."""
-        for day in pending_days(readings, utc_date("reported_at"), self.entries):
-            self.merge_day(readings, day)
-        if self.entries.exists:
-            return self.entries.read()
-        return _summed(_sightings(readings.limit(0)).withColumn("process_count", F.lit(1)))
+        """Merge each UTC day of `readings` that is not finished, and return the catalogue.
 
-    def merge_day(self, readings: DataFrame, day: date) -> None:
-        """Add the readings of one complete UTC day. Days may come in any order."""
-        if day.isoformat() in self.entries.batches:
-            return
-        sightings = _sightings(readings.where(on_utc_date("reported_at", day)))
-        counted = self.reporters.read(like=sightings.withColumn("counted_on", F.lit(day)))
-        sightings = self.reporters.upsert(
-            sightings.join(counted.select(*REPORTER, "counted_on"), list(REPORTER), "left").withColumn(
-                "counted_on", F.coalesce("counted_on", F.lit(day))
+        Days may be offered in any order, but each must be complete. The readings are scanned once for all.
+        """
+        sightings = materialize(_sightings(readings.where(~on_finished_day("reported_at", self.entries))))
+        for day in pending_days(sightings, F.col("day"), self.entries):
+            self._merge_day(sightings.where(F.col("day") == day), day)
+        return self.entries.read(like=_summed(sightings.withColumn("process_count", F.lit(1))))
+
+    def _merge_day(self, sightings: DataFrame, day: date) -> None:
+        seen = sightings.select(*REPORTER, "day")
+        on_other_days = self.reporters.read(like=seen).where(F.col("day") != day)
+        newcomers = self.reporters.upsert(seen.join(on_other_days, list(REPORTER), "left_anti"))
+        added = _summed(
+            sightings.withColumn("process_count", F.lit(0)).unionByName(
+                newcomers.withColumn("process_count", F.lit(1)), allowMissingColumns=True
             )
         )
-        added = _summed(sightings.withColumn("process_count", (F.col("counted_on") == day).cast("int")))
-        before = lookup(self.entries.read(like=added), added.select(*ENTRY), ENTRY, "left_semi")
+        before = self.entries.read(like=added).join(sightings.select(*ENTRY).distinct(), list(ENTRY), "left_semi")
         self.entries.upsert(_summed(added.unionByName(before)), batch=day.isoformat())
 
 
 def _sightings(readings: DataFrame) -> DataFrame:
     return (
-        readings.select(*READING_KEY, "kind", "reported_at")
-        .distinct()
-        .groupBy(base_name().alias("base_name"), "kind", "process_id")
+        drop_copies(readings, READING_KEY)
+        .groupBy(utc_date("reported_at").alias("day"), base_name().alias("base_name"), "kind", "process_id")
         .agg(
             F.expr("min(reported_at) AS first_seen"),
             F.expr("max(reported_at) AS last_seen"),

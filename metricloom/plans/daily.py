@@ -4,9 +4,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
+from metricloom.functions.times import utc_date
 from metricloom.sinks.table import Table
 
 
+def on_finished_day(instant: str, table: Table) -> Column:
+    return utc_date(instant).isin([date.fromisoformat(day) for day in sorted(table.batches)])
+
+
 def pending_days(rows: DataFrame, day: Column, table: Table, max_days: int | None = None) -> list[date]:
     """The days of `rows` that `table` has not finished, earliest first. `max_days` leaves the rest to a later run."""
     days = sorted(row[0] for row in rows.select(day).distinct().collect())

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metricloom.operators import accumulate, export
 from metricloom.operators.filters import MetricFilter, custom_filter
@@ -67,8 +68,10 @@ def run_configured_export(inputs: Inputs, folder: str, keep: MetricFilter | None
     """
     processes, properties = inputs["processes"], inputs["sink_properties"]
     settings = store(folder, {"settings": resolve_settings(processes, properties)})
+    # Stored routes have a known size, so Spark can tell whether they are small enough to broadcast.
+    own_routes = store(folder, {"routes": routes(processes.join(settings, "process_id"), F.col("host_instance_on"))})
     narrow = None if keep is None else partial(custom_filter, properties=properties, keep=keep)
-    samples = export.export_by_settings(inputs["readings"], inputs["jmx_attributes"], processes, settings, narrow)
+    samples = export.export_by_settings(inputs["readings"], inputs["jmx_attributes"], settings, own_routes, narrow)
     rejected = settings.where("error IS NOT NULL").selectExpr("process_id", "error AS reason")
     return store(folder, {"samples": samples, "quarantine/processes": rejected})
 

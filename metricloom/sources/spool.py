@@ -1,65 +1,62 @@
 """Readings that were spooled as JSON text, one per line.
 
-Spark's JSON reader is forgiving: it takes a number for a string and ignores text after the first
-value. A quarantine has to be strict, so lines are parsed as variants and each declared field is
-checked against its type before it is cast.
+Spark's JSON reader is forgiving, while a quarantine has to be strict. The reader takes any value for a
+string, so text fields are declared as variants and checked. It also ignores whatever follows the first
+value, so a line is parsed between two seals, which stay in place only around exactly one value.
 """
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
-from metricloom.model import GAUGE_TYPE, READING_KEY
+from metricloom.model import READING_KEY
 from metricloom.operators.skew import first_per_key
 
-LINE_TYPE = f"""STRUCT<
-    process_id: BIGINT, snapshot_id: BIGINT, reported_ms: BIGINT, metric_name: STRING, kind: STRING,
-    metric_count: BIGINT, gauge: {GAUGE_TYPE}, quantiles: ARRAY<DOUBLE>>"""
+SEALED_LINE = """
+    items ARRAY<STRUCT<
+        process_id: BIGINT, snapshot_id: BIGINT, reported_ms: BIGINT, metric_name: VARIANT, kind: VARIANT,
+        metric_count: BIGINT, gauge: STRUCT<num: DOUBLE, flag: BOOLEAN, text: VARIANT>, quantiles: ARRAY<DOUBLE>,
+        _seal: STRING
+    >>,
+    _corrupt STRING"""
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+TEXT_FIELDS = ("metric_name", "kind", "gauge.text")
 REQUIRED_FIELDS = ("process_id", "snapshot_id", "reported_ms", "metric_name", "kind")
-READING_COLUMNS = (
-    "process_id", "snapshot_id", "reported_at", "metric_name", "kind", "metric_count", "gauge", "quantiles",
-)
-
-# For each declared type, how the names of the JSON types that it accepts begin.
-JSON_TYPES = {
-    "long": "BIGINT",
-    "double": "BIGINT|DECIMAL|DOUBLE",
-    "boolean": "BOOLEAN",
-    "string": "STRING",
-    "array": "ARRAY",
-    "struct": "OBJECT",
-}
 # The years 1 to 9999 in epoch milliseconds: the instants that a timestamp column can hold.
 EARLIEST_MS, LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
 
+# The columns of a stored reading, and how each comes from a faultless line.
+READING_COLUMNS = {
+    "process_id": "_good.process_id",
+    "snapshot_id": "_good.snapshot_id",
+    "reported_at": "timestamp_millis(_good.reported_ms)",
+    "metric_name": "string(_good.metric_name)",
+    "kind": "string(_good.kind)",
+    "metric_count": "_good.metric_count",
+    "gauge": "IF(_good.gauge IS NULL, NULL, struct(_good.gauge.num, _good.gauge.flag, string(_good.gauge.text) AS text))",
+    "quantiles": "_good.quantiles",
+}
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `fault` (blank, malformed, incomplete or null) and, if it has none, its reading."""
-    # A seal follows the line in a list. It comes out second only if the line is exactly one JSON value.
-    seal = F.xxhash64("raw_line")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(","), seal.cast("string"), F.lit("]")))
-    value = F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal, _at(F.col("_sealed"), "$[0]"))
-    typed = F.when(
-        _conforms(F.col("_value"), DataType.fromDDL(LINE_TYPE)), F.try_variant_get("_value", "$", LINE_TYPE)
-    )
+    seal = F.concat(F.lit('{"_seal":"'), "_seal", F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, "raw_line", seal), F.lit("]}"))
     fault = f"""CASE
         WHEN coalesce(trim(raw_line), '') = '' THEN 'blank'
-        WHEN _typed IS NULL OR _typed.reported_ms NOT BETWEEN {EARLIEST_MS} AND {LATEST_MS} THEN 'malformed'
-        WHEN {" OR ".join(f"_typed.{name} IS NULL" for name in REQUIRED_FIELDS)} THEN 'incomplete'
+        WHEN _line IS NULL
+            OR {" OR ".join(f"schema_of_variant(_line.{name}) NOT IN ('STRING', 'VOID')" for name in TEXT_FIELDS)}
+            OR _line.reported_ms NOT BETWEEN {EARLIEST_MS} AND {LATEST_MS} THEN 'malformed'
+        WHEN {" OR ".join(f"string(_line.{name}) IS NULL" for name in REQUIRED_FIELDS)} THEN 'incomplete'
     END"""
+    intact = "_corrupt IS NULL AND get(items, 0)._seal = _seal AND get(items, 2)._seal = _seal"
     return (
-        lines.withColumn("_sealed", sealed)
-        .withColumn("_value", value)
+        lines.withColumn("_seal", F.expr("hex(xxhash64(raw_line))"))
         # A generator keeps later filters from being pushed down, where each would parse the line again.
-        .withColumn("_typed", F.explode(F.array(typed)))
+        .select("*", F.inline(F.array(F.from_json(sealed, SEALED_LINE, STRICT_JSON))))
+        .withColumn("_line", F.expr(f"IF({intact}, get(items, 1), NULL)"))
         .withColumn("fault", F.expr(fault))
-        .withColumn("_reading", F.expr("IF(fault IS NULL, _typed, NULL)"))
-        .select(*lines.columns, "fault", "_reading.*")
-        .withColumn("reported_at", F.timestamp_millis("reported_ms"))
-        .select(*lines.columns, "fault", *READING_COLUMNS)
+        .withColumn("_good", F.expr("IF(fault IS NULL, _line, NULL)"))
+        .selectExpr(*lines.columns, "fault", *(f"{value} AS {name}" for name, value in READING_COLUMNS.items()))
     )
 
 
@@ -71,18 +68,3 @@ def last_versions(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NOT NULL").selectExpr("line_id", "file_name", "raw_line", "fault AS reason")
-
-
-def _at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
-
-
-def _conforms(value: Column, declared: DataType) -> Column:
-    """Whether a JSON value is absent, null or of the declared type. Unknown fields are ignored."""
-    checks = [F.schema_of_variant(value).rlike(f"^(VOID|{JSON_TYPES[declared.typeName()]})")]
-    if isinstance(declared, StructType):
-        checks += [_conforms(_at(value, f"$.{field.name}"), field.dataType) for field in declared]
-    elif isinstance(declared, ArrayType):
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        checks.append(F.forall(elements, lambda element: _conforms(element, declared.elementType)))
-    return F.coalesce(reduce(and_, checks), F.lit(True))

@@ -73,7 +73,7 @@ class RegistryExport(RoutedJob):
             packed = export.registry_collector(readings, self.options.rename)
             if self.options.timestamps:
                 packed = stamp_timestamp(packed, F.col("reported_at"))
-            winners = last_families(export.union_collectors(packed))
+            winners = last_families(export.union_collectors(packed).repartition(*SCOPE))
             samples = self.samples.upsert(export.route_samples(winners, self.routes))
             with self.reusable(push_requests(samples).withColumn("gateway_url", F.lit(self.gateway.url))) as requests:
                 addressed = address_requests(requests, reports.select(*SCOPE, "reported_at"))

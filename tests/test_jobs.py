@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from metricloom.functions.times import on_utc_date
 from metricloom.model import GROUP
 from metricloom.operators.accumulate import periodic_readings
 from metricloom.operators.pushes import current_families, family_samples
@@ -135,13 +136,14 @@ def test_expiry_moves_samples_to_the_archive_exactly_once(spark, inputs, folder)
 
 
 def test_the_catalogue_ignores_the_order_of_days_stops_and_repeats(spark, inputs, folder):
-    readings = inputs["readings"]
+    def merge(day: int):
+        return MetricCatalog(spark, folder).merge(inputs["readings"].where(on_utc_date("reported_at", date(2025, 3, day))))
+
     with stopped_before_commit("entries"):
-        MetricCatalog(spark, folder).merge_day(readings, date(2025, 3, 4))
-    catalog = MetricCatalog(spark, folder)
-    for day in (5, 3, 5, 4):
-        catalog.merge_day(readings, date(2025, 3, day))
-    assert_same_rows(catalog.entries.read(), run_sql(inputs.folder, sql.statement("metric_catalog")))
+        merge(4)
+    for day in (5, 3, 5):
+        merge(day)
+    assert_same_rows(merge(4), run_sql(inputs.folder, sql.statement("metric_catalog")))
 
 
 def test_downsampled_gauges_are_split_by_length_and_date(inputs, folder):

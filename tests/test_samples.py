@@ -1,8 +1,11 @@
 """Converting, decorating, filtering and deduplicating, on cases small enough to read."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
+from metricloom.functions.patterns import linear_pattern
 from metricloom.operators import decorate, export, families, filters, identity
 from metricloom.operators.accumulate import accumulate_readings, as_readings
 from metricloom.operators.convert import convert_readings
@@ -119,3 +122,14 @@ def test_a_custom_filter_gets_its_options_and_only_those_that_name_a_class(table
     assert passing(True) == {1: {"key": "value"}, 2: None}
     assert passing(False) == {2: None}
     assert filters.filter_metrics(readings).count() == 2
+
+
+def test_anchoring_a_pattern_never_changes_what_it_replaces(spark):
+    patterns = [
+        "(.*a)(.+)", ".*", ".*?a", ".+?", ".*+", "(.*a)?b", "(.*a)*b", "(.*a){0}b", ".*a|b", r"(.*)a\1", "((.+)b)", "a.*",
+    ]
+    texts = ["".join(letters) for length in range(6) for letters in product("ab\n", repeat=length)]
+    cases = spark.createDataFrame(list(product(patterns, texts)), "pattern STRING, text STRING")
+    plain, anchored = (F.regexp_replace("text", it, "<$0>") for it in (F.col("pattern"), linear_pattern("pattern")))
+    assert cases.where(plain != anchored).collect() == []
+    assert cases.where(linear_pattern("pattern") != F.col("pattern")).select("pattern").distinct().count() == 6
