@@ -12,7 +12,7 @@ from metricloom.model import METRIC, NANOS_PER_SECOND, SCOPE, SERIES, SUMMARY_KI
 from metricloom.operators.identity import attach_identity, with_identity
 from metricloom.operators.jmx import filter_beans
 from metricloom.operators.quantiles import MEDIAN, exact_quantiles
-from metricloom.operators.skew import hot_keys, lookup
+from metricloom.operators.skew import distinct_rows, hot_keys, lookup
 
 MEMORY_POOLS = "java.lang:type=MemoryPool,name=*,*"
 TASK_TIMER = "tasks.run-time"
@@ -61,7 +61,9 @@ def job_rollup(readings: DataFrame, processes: DataFrame) -> DataFrame:
     )
 
 
-def straggler_executors(readings: DataFrame, processes: DataFrame, factor: float = 2.0, min_peers: int = 3) -> DataFrame:
+def straggler_executors(
+    readings: DataFrame, processes: DataFrame, factor: float = 2.0, min_peers: int = 3
+) -> DataFrame:
     """The executors whose latest median task time is more than `factor` times their application's median."""
     task_times = (
         readings.where(F.expr("kind = 'timer' AND metric_count > 0") & F.col("metric_name").endswith(TASK_TIMER))
@@ -109,9 +111,7 @@ def top_timer_consumers(updates: DataFrame, places: int = 10) -> DataFrame:
     """Per day and timer, the processes that spent the most time in it and their share of the fleet's time."""
     timer_day = ["update_date", "base_name"]
     spent = (
-        updates.where("kind = 'timer' AND amount >= 0")
-        .select(*SERIES, "seq", "ts", "amount")
-        .distinct()
+        distinct_rows(updates.where("kind = 'timer' AND amount >= 0").select(*SERIES, "seq", "ts", "amount"))
         .groupBy(utc_date("ts").alias("update_date"), base_name().alias("base_name"), "process_id")
         .agg(F.expr("count(*) AS call_count"), wide_sum("amount").alias("nanos"))
     )

@@ -78,19 +78,24 @@ def leftover_families(pushes: DataFrame) -> DataFrame:
 def family_history(pushes: DataFrame) -> DataFrame:
     """Every version of every family, valid from its push until the next one that holds its name."""
     sent = pushed_families(accepted_pushes(pushes)).select(*GROUP_FAMILY, *PUSH_ORDER, "family_type", "sample_count")
-    return scan(
+    versions = scan(
         sent.distinct(),
         GROUP_FAMILY,
         PUSH_ORDER,
         time_slices("pushed_at"),
         version=running_sum(F.lit(1)),
         valid_to=following("pushed_at"),
-    ).selectExpr(*GROUP_FAMILY, "push_id", "version", "family_type", "sample_count", "pushed_at AS valid_from", "valid_to")
+    )
+    return versions.selectExpr(
+        *GROUP_FAMILY, "push_id", "version", "family_type", "sample_count", "pushed_at AS valid_from", "valid_to"
+    )
 
 
 def type_conflicts(pushes: DataFrame) -> DataFrame:
     """The current families whose type differs from that of most families of their name, in any job."""
-    current = current_families(pushes).select(*GROUP_FAMILY, "push_id", "family_type").fillna({"family_type": "UNKNOWN"})
+    current = current_families(pushes).selectExpr(
+        *GROUP_FAMILY, "push_id", "coalesce(family_type, 'UNKNOWN') AS family_type"
+    )
     votes = current.groupBy("family_name", F.expr("family_type AS usual_type")).agg(F.expr("count(*) AS usual_count"))
     usual = first_per_key(votes, ["family_name"], F.desc("usual_count"), "usual_type")
     return (

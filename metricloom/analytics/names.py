@@ -9,13 +9,13 @@ from metricloom.model import FAMILY, READING_KEY, SCOPE, SERIES
 from metricloom.operators.convert import pack_readings
 from metricloom.operators.decorate import rename_metrics
 from metricloom.operators.identity import attach_identity
-from metricloom.operators.skew import drop_copies, lookup
+from metricloom.operators.skew import distinct_rows, drop_copies, lookup
 from metricloom.options import RenameRule
 
 
 def name_variants(metrics: DataFrame) -> DataFrame:
     """Each distinct `metric_name` with its `safe_name` and the number of raw names that share it."""
-    names = metrics.select("metric_name").distinct().withColumn("safe_name", sanitize_name("metric_name"))
+    names = distinct_rows(metrics.select("metric_name")).withColumn("safe_name", sanitize_name("metric_name"))
     variants = names.groupBy("safe_name").agg(F.expr("count(*) AS variant_count"))
     return lookup(names, variants, ["safe_name"]).select("metric_name", "safe_name", "variant_count")
 
@@ -47,7 +47,8 @@ def lost_metrics(readings: DataFrame, rule: RenameRule | None = None) -> DataFra
 def rename_impact(readings: DataFrame, processes: DataFrame, rule: RenameRule) -> DataFrame:
     """Per application, how many distinct names there are raw, sanitised and renamed, and how many the rule misses."""
     rule.check(readings.sparkSession)
-    names = attach_identity(readings.select(*SERIES).distinct(), processes).select("app_name", "metric_name").distinct()
+    series = attach_identity(distinct_rows(readings.select(*SERIES)), processes)
+    names = distinct_rows(series.select("app_name", "metric_name"))
     safe = names.groupBy("app_name", sanitize_name("metric_name").alias("safe_name")).count()
     new_name = replace_matches("safe_name", rule.pattern, rule.replacement)
     return safe.groupBy("app_name").agg(

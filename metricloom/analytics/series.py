@@ -11,7 +11,7 @@ from metricloom.model import READING_KEY, SCOPE, SERIES
 from metricloom.operators.decorate import report_times
 from metricloom.operators.ordered import following, preceding, scan, snapshot_slices
 from metricloom.operators.quantiles import MEDIAN, exact_quantiles
-from metricloom.operators.skew import hot_keys, lookup
+from metricloom.operators.skew import distinct_rows, hot_keys, lookup
 from metricloom.options import Period
 
 HEAP_USAGE = "heap.usage"
@@ -35,7 +35,7 @@ def meter_rates(readings: DataFrame) -> DataFrame:
     )
     before = preceding(F.struct("metric_count", "reported_at"))
     return (
-        scan(counts.distinct(), SERIES, ["snapshot_id"], snapshot_slices(), before=before)
+        scan(distinct_rows(counts), SERIES, ["snapshot_id"], snapshot_slices(), before=before)
         .where("before IS NOT NULL")
         .withColumn("was_reset", F.expr("metric_count < before.metric_count"))
         .select(
@@ -81,8 +81,7 @@ def downsample_gauges(readings: DataFrame, lengths: tuple[int, ...] = (5 * MINUT
     if shortest % SECOND or any(length % shortest for length in lengths):
         raise ValueError("bucket lengths must be whole seconds and multiples of the shortest")
     finest = (
-        gauge_points(readings, flags=True)
-        .distinct()
+        distinct_rows(gauge_points(readings, flags=True))
         .groupBy(*SERIES, floor_time("reported_at", shortest).alias("start"))
         .agg(
             F.expr("count(*) AS readings"),
@@ -116,7 +115,7 @@ def gauge_trends(
 
     Time is counted back from the series' last reading, which keeps the fit exact for short series.
     """
-    points = gauge_points(readings, name_ending).distinct()
+    points = distinct_rows(gauge_points(readings, name_ending))
     spans = points.groupBy(*SERIES).agg(F.expr("min(reported_at) AS first_at"), F.expr("max(reported_at) AS last_at"))
     return (
         lookup(points, spans, SERIES)
@@ -138,7 +137,7 @@ def gauge_trends(
 def gauge_anomalies(readings: DataFrame, threshold: float = 5.0, min_readings: int = 8) -> DataFrame:
     """The gauge readings that lie more than `threshold` robust deviations from their series' median."""
     hot = hot_keys(gauge_points(readings), SERIES)
-    points = gauge_points(readings).drop("reported_at").distinct()
+    points = distinct_rows(gauge_points(readings).drop("reported_at"))
     baselines = (
         exact_quantiles(points, SERIES, "value", MEDIAN, hot)
         .where(f"observation_count >= {min_readings}")
@@ -170,7 +169,9 @@ def threshold_alerts(points: DataFrame, threshold: float, run_length: int) -> Da
     )
     run = [*SERIES, "ending"]
     runs = highs.groupBy(*run).agg(
-        F.expr("min(snapshot_id) AS first_snapshot_id"), F.expr("count(*) AS reading_count"), F.expr("max(value) AS peak")
+        F.expr("min(snapshot_id) AS first_snapshot_id"),
+        F.expr("count(*) AS reading_count"),
+        F.expr("max(value) AS peak"),
     )
     firings = (
         highs.withColumn("place", F.row_number().over(Window.partitionBy(*run).orderBy("snapshot_id")))

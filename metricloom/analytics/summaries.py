@@ -11,8 +11,9 @@ from metricloom.functions.times import DAY, HOUR, floor_time, next_tick, seconds
 from metricloom.model import METRIC, NANOS_PER_SECOND, QUANTILE_LEVELS, QUANTILES, SUMMARY_KINDS
 from metricloom.operators.ordered import carry_forward
 from metricloom.operators.quantiles import exact_quantiles
-from metricloom.operators.skew import hot_keys, lookup
+from metricloom.operators.skew import distinct_rows, hot_keys, lookup
 from metricloom.options import Period
+from metricloom.session import materialize
 
 # The weight of an observation shrinks by this share per second, so about five minutes dominate.
 DECAY_PER_SECOND = 0.015
@@ -35,16 +36,15 @@ def sketched_quantiles(updates: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     observed = observations(updates).drop("ts")
     vast = hot_keys(observed.where(f"amount > {EXACT_IN_DOUBLE} OR amount < -{EXACT_IN_DOUBLE}"), METRIC, more_than=0)
-    levels = [float(level) for level in QUANTILE_LEVELS]
+    estimates = F.percentile_approx("amount", [float(level) for level in QUANTILE_LEVELS], accuracy)
     sketched = (
-        (observed if vast is None else observed.where(~vast))
-        .distinct()
+        distinct_rows(observed if vast is None else observed.where(~vast))
         .groupBy(*METRIC)
-        .agg(F.expr("count(*) AS observation_count"), F.percentile_approx("amount", levels, accuracy).alias("quantiles"))
+        .agg(F.expr("count(*) AS observation_count"), estimates.alias("quantiles"))
     )
     if vast is None:
         return sketched
-    exact = exact_quantiles(observed.where(vast).distinct(), METRIC, "amount", QUANTILE_LEVELS, hot=F.lit(True))
+    exact = exact_quantiles(distinct_rows(observed.where(vast)), METRIC, "amount", QUANTILE_LEVELS, hot=F.lit(True))
     return sketched.unionByName(exact)
 
 
@@ -56,7 +56,7 @@ def decayed_quantiles(updates: DataFrame, decay: float = DECAY_PER_SECOND) -> Da
     observed = observations(updates)
     newest = observed.groupBy(*METRIC).agg(F.expr("max(ts) AS last_ts"))
     weight = F.exp(seconds_between("ts", "last_ts") * -decay)
-    aged = lookup(observed.distinct(), newest, METRIC)
+    aged = lookup(distinct_rows(observed), newest, METRIC)
     return exact_quantiles(aged, [*METRIC, "last_ts"], "amount", QUANTILE_LEVELS, hot_keys(observed, METRIC), weight)
 
 
@@ -66,9 +66,8 @@ def running_quantiles(updates: DataFrame, period: Period = Period()) -> DataFram
     Observations become counts per tick and logarithmic bucket, and ticks are cut into blocks. Spark
     works out each block's closing histogram, after which all blocks can be read out independently.
     """
-    cells = (
-        observations(updates)
-        .distinct()
+    cells = materialize(
+        distinct_rows(observations(updates))
         .groupBy(*METRIC, next_tick("ts", period.micros).alias("tick"), log_bucket("amount").alias("bucket"))
         .count()
         .withColumns({"block": floor_time("tick", TICKS_PER_BLOCK * period.micros), "tick": F.unix_micros("tick")})
@@ -100,8 +99,7 @@ def hourly_histograms(updates: DataFrame) -> DataFrame:
     """Per timer and hour, the whole fleet's observations as a map from logarithmic bucket to count."""
     timer_hour = [base_name().alias("base_name"), floor_time("ts", HOUR).alias("hour_start")]
     return (
-        observations(updates.where("kind = 'timer'"))
-        .distinct()
+        distinct_rows(observations(updates.where("kind = 'timer'")))
         .groupBy(*timer_hour, log_bucket("amount").alias("bucket"))
         .count()
         .groupBy("base_name", "hour_start")

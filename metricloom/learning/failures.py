@@ -12,6 +12,7 @@ from metricloom.analytics.series import HEAP_USAGE
 from metricloom.functions.numbers import is_finite
 from metricloom.functions.times import seconds_between
 from metricloom.model import READING_KEY
+from metricloom.operators.skew import distinct_rows
 from metricloom.session import materialize, side_by_side
 from metricloom.sinks.commits import CommitLog
 from metricloom.sinks.table import Table
@@ -25,12 +26,14 @@ UNINFORMED_RISK = 0.5
 
 def process_features(readings: DataFrame, processes: DataFrame) -> DataFrame:
     """Per listed process with readings, its `features` and whether it `failed`, null if that is unknown."""
-    heap = F.when(F.col("metric_name").endswith(HEAP_USAGE) & is_finite("gauge.num"), F.expr("least(greatest(gauge.num, 0), 2)"))
+    # Usage is a share. It is clipped, so that one wild reading cannot dominate the fit.
+    usage = F.expr("least(greatest(gauge.num, 0), 2)")
+    heap = F.when(F.col("metric_name").endswith(HEAP_USAGE) & is_finite("gauge.num"), usage)
     pause = F.when(F.col("metric_name").endswith(GC_PAUSE), F.expr("greatest(metric_count, 0)"))
     signals = (
         readings.select(*READING_KEY, "reported_at", heap.alias("heap"), pause.alias("pause"))
         .where("heap IS NOT NULL OR pause IS NOT NULL")
-        .distinct()
+        .transform(distinct_rows)
         .withColumn("heap_at", F.expr("IF(heap IS NULL, NULL, struct(snapshot_id, metric_name))"))
         .groupBy("process_id")
         .agg(

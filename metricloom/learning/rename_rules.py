@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.names import sanitize_name
 from metricloom.model import SERIES
-from metricloom.operators.skew import lookup
+from metricloom.operators.skew import distinct_rows, lookup
 from metricloom.options import RenameRule
 from metricloom.session import materialize
 
@@ -74,8 +74,7 @@ def _segments(metrics: DataFrame) -> DataFrame:
     safe = F.regexp_replace("metric_name", r"[^\w:.]", "_")
     shapes = F.regexp_replace(F.regexp_replace(safe, "[0-9a-f]{8,}", "%"), "[0-9]+", "#")
     return (
-        metrics.select(*SERIES)
-        .distinct()
+        distinct_rows(metrics.select(*SERIES))
         .withColumn("shapes", F.split(shapes, "[.]"))
         .selectExpr("*", "posexplode(split(metric_name, '[.]')) AS (position, segment)")
         .selectExpr(

@@ -8,7 +8,7 @@ from metricloom.functions.times import next_tick
 from metricloom.model import GAUGE_TYPE, KINDS, METRIC, QUANTILE_LEVELS, SUMMARY_KINDS, TOTAL_KINDS
 from metricloom.operators.ordered import carry_forward
 from metricloom.operators.quantiles import exact_quantiles
-from metricloom.operators.skew import hot_keys
+from metricloom.operators.skew import distinct_rows, hot_keys
 from metricloom.options import Period
 
 
@@ -17,37 +17,51 @@ def unknown_updates(updates: DataFrame) -> DataFrame:
     return updates.where(f"kind NOT IN {KINDS}").distinct().withColumn("reason", F.lit("unknown kind"))
 
 
-def count_step() -> Column:
-    """What an update adds to its metric's count: its amount, one for an observation, nothing for a gauge."""
-    return F.expr(f"""CASE
+def known_updates(updates: DataFrame) -> DataFrame:
+    """The updates of the five kinds, with a gauge reduced to its `number`. Copies stay."""
+    return updates.where(f"kind IN {KINDS}").select(*METRIC, "seq", "ts", "amount", gauge_number().alias("number"))
+
+
+def total_count() -> Column:
+    """The sum of a counter's or meter's amounts, the number of a summary's observations, or null for a gauge."""
+    step = f"""CASE
         WHEN kind IN {TOTAL_KINDS} THEN coalesce(amount, 0)
         WHEN kind IN {SUMMARY_KINDS} THEN IF(amount IS NULL, 0, 1)
-    END""")
+    END"""
+    return wide_sum(F.expr(step))
+
+
+def last_number() -> Column:
+    """The number of a gauge's last update, even if that has none and an earlier one had."""
+    return F.expr("max_by(number, IF(kind = 'gauge', struct(ts, seq), NULL))")
 
 
 def accumulate_readings(updates: DataFrame) -> DataFrame:
     """The current reading of each metric: `metric_count`, `gauge_value` and exact, unscaled `quantiles`.
 
-    Each update takes one of three routes, and is shuffled with only the columns that its kind needs.
+    One aggregate serves all five kinds. It gathers only the observations of summaries that have been
+    counted and found small. Hot ones are left out of it and ranked by many tasks.
     """
-    totals = (
-        updates.where(f"kind IN {TOTAL_KINDS}")
-        .select(*METRIC, "seq", "amount")
-        .distinct()
-        .groupBy(*METRIC)
-        .agg(narrowed(wide_sum(count_step())).alias("metric_count"))
-    )
-    # Copies cannot change which update is the last, so gauges skip their removal.
-    gauges = (
-        updates.where("kind = 'gauge'")
+    is_summary = F.expr(f"kind IN {SUMMARY_KINDS}")
+    updates = known_updates(updates)
+    hot = hot_keys(updates.where(is_summary), METRIC)
+    ranks = (f"(size(amounts) * {q.numerator}L + {q.denominator - 1}) div {q.denominator}" for q in QUANTILE_LEVELS)
+    ordinary = (
+        distinct_rows(updates if hot is None else updates.where(~(is_summary & hot)))
         .groupBy(*METRIC)
-        .agg(F.max_by(gauge_number(), F.struct("ts", "seq")).alias("gauge_value"))
+        .agg(
+            narrowed(total_count()).alias("metric_count"),
+            last_number().alias("gauge_value"),
+            F.sort_array(F.collect_list(F.when(is_summary, F.col("amount")))).alias("amounts"),
+        )
+        .withColumn("quantiles", F.array(*(F.expr(f"get(amounts, int({rank}) - 1)") for rank in ranks)))
+        .drop("amounts")
     )
-    observed = updates.where(f"kind IN {SUMMARY_KINDS}").select(*METRIC, "seq", "amount")
-    summaries = exact_quantiles(
-        observed.distinct(), METRIC, "amount", QUANTILE_LEVELS, hot_keys(observed, METRIC)
-    ).withColumnRenamed("observation_count", "metric_count")
-    return totals.unionByName(gauges, allowMissingColumns=True).unionByName(summaries, allowMissingColumns=True)
+    if hot is None:
+        return ordinary
+    observed = distinct_rows(updates.where(is_summary & hot).select(*METRIC, "seq", "amount"))
+    ranked = exact_quantiles(observed, METRIC, "amount", QUANTILE_LEVELS, hot=F.lit(True))
+    return ordinary.unionByName(ranked.withColumnRenamed("observation_count", "metric_count"), allowMissingColumns=True)
 
 
 def as_readings(accumulated: DataFrame) -> DataFrame:
@@ -63,14 +77,9 @@ def periodic_readings(updates: DataFrame, period: Period = Period()) -> DataFram
     the length of its history and not with how busy it is.
     """
     changes = (
-        updates.where(f"kind IN {KINDS}")
-        .select(*METRIC, "seq", "ts", count_step().alias("step"), gauge_number().alias("number"))
-        .distinct()
+        distinct_rows(known_updates(updates))
         .groupBy(*METRIC, next_tick("ts", period.micros).alias("reported_at"))
-        .agg(
-            wide_sum("step").alias("step"),
-            F.expr("max_by(number, struct(ts, seq)) FILTER (WHERE kind = 'gauge') AS gauge_value"),
-        )
+        .agg(total_count().alias("step"), last_number().alias("gauge_value"))
     )
     so_far = Window.partitionBy(*METRIC).orderBy("reported_at").rowsBetween(Window.unboundedPreceding, 0)
     states = changes.withColumn("metric_count", narrowed(F.sum("step").over(so_far)))

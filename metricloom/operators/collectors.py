@@ -62,6 +62,14 @@ def registered_collectors(events: DataFrame) -> DataFrame:
     )
 
 
+def since_last_clear(events: DataFrame) -> DataFrame:
+    """The events that still bear on which collectors are registered."""
+    position = F.struct(*EVENT_ORDER)
+    clears = events.where("event_kind = 'clear'").groupBy("process_id").agg(F.max(position).alias("last_clear"))
+    recent = F.isnull("last_clear") | (position > F.col("last_clear"))
+    return lookup(events, clears, ["process_id"], "left").where(recent).drop("last_clear")
+
+
 def registered_samples(samples: DataFrame, events: DataFrame) -> DataFrame:
     """The samples whose collector had been accepted, and not removed since, when their report was made."""
     accepted = registration_attempts(events).where("outcome = 'accepted'")

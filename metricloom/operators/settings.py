@@ -22,6 +22,7 @@ SETTINGS = {
     "name_replacement": ("metrics-name-replacement", None),
 }
 SWITCHES = ("registry_on", "jmx_on", "timestamp_on", "host_instance_on")
+EFFECTIVE_SETTINGS = ("period_seconds", "gateway_url", *SWITCHES, "name_regex", "name_replacement")
 
 
 def resolve_settings(processes: DataFrame, properties: DataFrame) -> DataFrame:
@@ -51,7 +52,6 @@ def resolve_settings(processes: DataFrame, properties: DataFrame) -> DataFrame:
         .when(F.isnotnull("name_regex") & ~is_rewrite("name_regex", "name_replacement"), "bad_rename")
         .when(~has_valid_specs(), "bad_labels")
     )
-    effective = ("period_seconds", "gateway_url", *SWITCHES, "name_regex", "name_replacement")
     return typed.withColumn("error", error).selectExpr(
-        "process_id", "error", *(f"IF(error IS NULL, {name}, NULL) AS {name}" for name in effective)
+        "process_id", "error", *(f"IF(error IS NULL, {name}, NULL) AS {name}" for name in EFFECTIVE_SETTINGS)
     )

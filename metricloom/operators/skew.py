@@ -27,10 +27,19 @@ def best_per_key(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> D
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one of the rows that agree in `key`. Unlike `distinct`, this leaves a negative zero as it is."""
+    """Keep one of the rows that agree in `key`, bit for bit. Columns that are not used later are not read."""
     return first_per_key(rows, key)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """`distinct` for narrow rows with long text, such as metric names.
+
+    Spark's first-level hash map copies a string key once for every byte that it hashes. A struct
+    key bypasses that level, which about halves the cost.
+    """
+    return rows.selectExpr("struct(*) AS row").distinct().select("row.*")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, which may have hot keys, to a `table` with few rows per key.
 

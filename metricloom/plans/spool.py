@@ -33,8 +33,10 @@ class ReadingStore:
         """Upsert the result of `parse_lines`. A line never replaces itself or a later one, so order is free."""
         lines = last_versions(parsed)
         stored = self.readings.read(like=lines).selectExpr(*READING_KEY, "struct(line_id) AS stored")
+        # Narrowing the stored side first spares it a shuffle whenever the lines are few.
+        affected = stored.join(parsed.select(*READING_KEY), list(READING_KEY), "left_semi")
         newer = (
-            lines.join(stored, list(READING_KEY), "left")
+            lines.join(affected, list(READING_KEY), "left")
             .where("coalesce(line_id > stored.line_id, true)")
             .selectExpr(*lines.columns, "IF(stored IS NULL, 'inserted', 'replaced') AS outcome")
         )

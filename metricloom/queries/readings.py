@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.numbers import gauge_number
 from metricloom.model import METRIC, READING_KEY, SCOPE
 from metricloom.operators import filters, registries
-from metricloom.operators.skew import drop_copies
+from metricloom.operators.skew import distinct_rows, drop_copies
 from metricloom.plans.catalog import MetricCatalog
 from metricloom.plans.export import run_accumulation
 from metricloom.plans.history import run_periodic_readings
@@ -75,13 +75,14 @@ def registry_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of task and shuffle metrics."""
     chosen = filters.filter_metrics(Inputs(spark, data_dir)["readings"], ".*[.](tasks|shuffle)[.].*")
-    return drop_copies(chosen.select(*READING_KEY, "kind", "metric_count", gauge_number().alias("gauge_value")), READING_KEY)
+    values = chosen.select(*READING_KEY, "kind", "metric_count", gauge_number().alias("gauge_value"))
+    return drop_copies(values, READING_KEY)
 
 
 def custom_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that pass their process's own filter by name and kind, with the options it was given."""
     inputs = Inputs(spark, data_dir)
-    readings = inputs["readings"].select(*READING_KEY, "kind").distinct()
+    readings = distinct_rows(inputs["readings"].select(*READING_KEY, "kind"))
     options = "array_join(transform(map_entries(filter_options), it -> concat(it.key, '=', it.value)), ',')"
     return filters.custom_filter(readings, inputs["sink_properties"], filters.name_and_kind).selectExpr(
         *READING_KEY, "kind", f"{options} AS filter_options"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.analytics import group_keys
+from metricloom.analytics import deployment, group_keys
 from metricloom.functions.labels import labels_text
 from metricloom.model import GROUP
 from metricloom.operators import identity
@@ -18,6 +18,20 @@ def resolve_sink_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_settings(inputs["processes"], inputs["sink_properties"])
 
 
+def settings_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exporter settings in which a process differs from most others of its application run."""
+    inputs = Inputs(spark, data_dir)
+    processes = inputs["processes"]
+    return deployment.settings_drift(processes, resolve_settings(processes, inputs["sink_properties"]))
+
+
+def gateway_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each gateway, the most pushes per day that running processes were ever set to send it, and when."""
+    inputs = Inputs(spark, data_dir)
+    processes = inputs["processes"]
+    return deployment.peak_load(processes, resolve_settings(processes, inputs["sink_properties"]))
+
+
 def parse_label_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every process's label and group key specs: unset, invalid, or parsed into entries."""
     return identity.parse_specs(Inputs(spark, data_dir)["processes"]).select(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import gauge_number
 from metricloom.model import ATTRIBUTE_KEY, READING_KEY, SAMPLE_KEY, SCOPE
-from metricloom.operators import collectors, convert, decorate, families, jmx
+from metricloom.operators import collectors, convert, decorate, export, families, jmx
 from metricloom.operators.skew import drop_copies
 from metricloom.options import RenameRule
-from metricloom.queries.common import SAMPLE, present
+from metricloom.plans.export import enabled_sources
+from metricloom.queries.common import FULL_EXPORT, SAMPLE, present
 from metricloom.sources.inputs import Inputs
 
 WATCHED_BEANS = ("java.lang:type=MemoryPool,*", "relay.*:*", "store.db:type=Cache,tier=hot")
@@ -26,6 +27,12 @@ def jmx_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(samples, *ATTRIBUTE_KEY, *SAMPLE)
 
 
+def union_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of all three kinds of collector side by side, before any family displaces another."""
+    sources = enabled_sources(Inputs(spark, data_dir), FULL_EXPORT)
+    return present(convert.unpack_quantiles(export.collect_samples(FULL_EXPORT, **sources)), *SAMPLE_KEY, *SAMPLE)
+
+
 def filter_jmx_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of memory pools, relays and the hot cache."""
     allowed = jmx.filter_beans(drop_copies(Inputs(spark, data_dir)["jmx_attributes"], ATTRIBUTE_KEY), WATCHED_BEANS)

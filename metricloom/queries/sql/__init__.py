@@ -31,6 +31,5 @@ def with_steps(select: str) -> str:
                 steps[name] = step
 
     gather(select)
-    if not steps:
-        return select
-    return "WITH " + ",\n".join(f"{name} AS (\n{step})" for name, step in steps.items()) + f"\nSELECT * FROM (\n{select})"
+    definitions = ",\n".join(f"{name} AS (\n{step})" for name, step in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{select})" if steps else select

@@ -1,5 +1,6 @@
 SELECT process_id, origin, kind, sample_seq, family_name, family_type, sample_name,
-    coalesce(array_to_string(['quantile=' || level] || [l.name || '=' || l.value FOR l IN extra], ','), '') AS sample_labels,
+    coalesce(array_to_string(['quantile=' || level] || [l.name || '=' || l.value FOR l IN extra], ','), '')
+        AS sample_labels,
     sample_value, job, group_key
 FROM (
     SELECT *,

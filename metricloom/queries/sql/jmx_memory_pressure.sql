@@ -6,7 +6,8 @@ FROM (
         arg_max(gauge.num, attr_seq) FILTER (attr_name = 'used') AS used,
         arg_max(gauge.num, attr_seq) FILTER (attr_name = 'max') AS allowed
     FROM beans
-    WHERE domain = 'java.lang' AND list_contains(pairs, 'type=MemoryPool') AND attr_path = ['Usage'] AND isfinite(gauge.num)
+    WHERE domain = 'java.lang' AND list_contains(pairs, 'type=MemoryPool')
+        AND attr_path = ['Usage'] AND isfinite(gauge.num)
     GROUP BY ALL
 )
 WHERE pool IS NOT NULL AND used IS NOT NULL AND allowed > 0

@@ -12,7 +12,9 @@ SELECT process_id, snapshot_id, attr_seq,
     family_name AS sample_name,
     [
         {
-            'name': regexp_replace(regexp_replace(split_part(p, '=', 1), '[^A-Za-z0-9:]+', '_', 'g'), '^([0-9])', '_\1'),
+            'name': regexp_replace(
+                regexp_replace(split_part(p, '=', 1), '[^A-Za-z0-9:]+', '_', 'g'), '^([0-9])', '_\1'
+            ),
             'value': substr(p, strpos(p, '=') + 1)
         }
         FOR p IN pairs[2:]

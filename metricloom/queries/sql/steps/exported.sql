@@ -1,20 +1,8 @@
--- All three kinds of collector, deduplicated and routed.
+-- All collected samples, deduplicated and routed.
 SELECT * EXCLUDE (own_labels),
     own_labels || CASE WHEN built_in THEN extra ELSE [] END AS labels,
     array_to_string([l.name || '=' || l.value FOR l IN labels], ',') AS sample_labels
-FROM (
-    SELECT process_id, snapshot_id, 0 AS collector_seq, origin, sample_seq, family_name, family_type, sample_name,
-        labels AS own_labels, sample_value, NULL::BIGINT AS timestamp_ms, true AS built_in
-    FROM renamed
-    UNION ALL
-    SELECT process_id, snapshot_id, 1, family_name, attr_seq, family_name, family_type, sample_name,
-        labels, sample_value, NULL, true
-    FROM bean_samples
-    UNION ALL
-    SELECT process_id, snapshot_id, collector_seq, origin, sample_seq, family_name, family_type, sample_name,
-        labels, sample_value, timestamp_ms, false
-    FROM sample_rows
-)
+FROM collected
 JOIN routes USING (process_id)
 QUALIFY rank() OVER (
     PARTITION BY process_id, snapshot_id, family_name, family_type ORDER BY collector_seq DESC, origin DESC

@@ -27,7 +27,8 @@ FROM (
                         FOR f IN ['$.process_id', '$.snapshot_id', '$.reported_ms', '$.metric_count']
                     ])
                     OR list_bool_or([
-                        json_type(doc, f) NOT IN ('NULL', 'VARCHAR') FOR f IN ['$.metric_name', '$.kind', '$.gauge.text']
+                        json_type(doc, f) NOT IN ('NULL', 'VARCHAR')
+                        FOR f IN ['$.metric_name', '$.kind', '$.gauge.text']
                     ])
                     OR json_type(doc, '$.gauge') NOT IN ('NULL', 'OBJECT')
                     OR json_type(doc, '$.gauge.flag') NOT IN ('NULL', 'BOOLEAN')

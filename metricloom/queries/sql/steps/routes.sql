@@ -3,7 +3,8 @@ SELECT *,
     array_to_string([e.name || '=' || e.value FOR e IN key_entries], ',') AS group_key,
     array_to_string([e.name || '=' || e.value FOR e IN host_entries], ',') AS host_group_key
 FROM (
-    SELECT process_id, job, own.entries AS key_entries, by_host.entries AS host_entries, coalesce(l.entries, []) AS extra
+    SELECT process_id, job, own.entries AS key_entries, by_host.entries AS host_entries,
+        coalesce(l.entries, []) AS extra
     FROM identities
     JOIN key_choices own USING (process_id)
     JOIN key_choices by_host USING (process_id)

@@ -88,7 +88,8 @@ def stream_group_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_collector_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collectors that are registered after the stream of their events."""
-    job = CollectorRegistry(Inputs(spark, data_dir).stream("collector_events"), fresh_folder(spark, "stream-collectors"))
+    events = Inputs(spark, data_dir).stream("collector_events")
+    job = CollectorRegistry(events, fresh_folder(spark, "stream-collectors"))
     job.report()
     return job.collectors.read()
 

@@ -1,5 +1,6 @@
 """Ways of getting a request to a gateway. A transport is opened once in each task that sends."""
 
+import gzip
 import http.client
 import json
 import posixpath
@@ -77,7 +78,7 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RecordingTransport:
-    """A dry run: opens no connection, but writes each request and its outcome to a shared folder as JSON."""
+    """A dry run: opens no connection, but writes each request and its outcome to a shared folder."""
 
     folder: str
     refused_jobs: frozenset[str] = frozenset()
@@ -85,7 +86,8 @@ class RecordingTransport:
     @contextmanager
     def open(self) -> Iterator[Send]:
         files, folder = self._prepare_folder()
-        with files.open_output_stream(posixpath.join(folder, f"{uuid.uuid4().hex}.json")) as record:
+        path = posixpath.join(folder, f"{uuid.uuid4().hex}.json.gz")
+        with files.open_output_stream(path, compression=None) as file, gzip.open(file, "wb", 1) as record:
 
             def send(request: Request) -> bool:
                 accepted = request.job not in self.refused_jobs
@@ -96,11 +98,12 @@ class RecordingTransport:
             yield send
 
     def requests(self, spark: SparkSession) -> DataFrame:
-        """Everything that was recorded, repeats included. A line cut off by a lost executor does not count."""
+        """Everything that was recorded, repeats included. A lost executor may leave a file cut off."""
         self._prepare_folder()
         schema = """process_id BIGINT, snapshot_id BIGINT, job STRING, http_method STRING, url STRING,
             send_order BIGINT, outcome STRING, body STRING"""
-        return spark.read.schema(schema).json(self.folder).where("outcome IS NOT NULL")
+        entries = spark.read.schema(schema).option("ignoreCorruptFiles", True).json(self.folder)
+        return entries.where("outcome IS NOT NULL")
 
     def receipts(self, spark: SparkSession) -> DataFrame:
         """One row per report that was sent, however often."""

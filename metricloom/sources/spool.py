@@ -32,7 +32,7 @@ READING_COLUMNS = {
     "metric_name": "string(_good.metric_name)",
     "kind": "string(_good.kind)",
     "metric_count": "_good.metric_count",
-    "gauge": "IF(_good.gauge IS NULL, NULL, struct(_good.gauge.num, _good.gauge.flag, string(_good.gauge.text) AS text))",
+    "gauge": "nvl2(_good.gauge, struct(_good.gauge.num, _good.gauge.flag, string(_good.gauge.text) AS text), NULL)",
     "quantiles": "_good.quantiles",
 }
 

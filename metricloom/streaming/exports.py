@@ -27,10 +27,12 @@ class RoutedJob(StreamJob):
 
     def __init__(self, source: DataFrame, processes: DataFrame, folder: str, host_instance: bool):
         super().__init__(source, folder)
-        self._fixed = {"routes": routes(processes, host_instance), "quarantine/processes": rejected_processes(processes)}
+        self.processes, self.host_instance = processes, host_instance
 
     def prepare(self) -> None:
-        self.routes = store(self.folder, self._fixed)
+        rejected = rejected_processes(self.processes)
+        tables = {"routes": routes(self.processes, self.host_instance), "quarantine/processes": rejected}
+        self.routes = store(self.folder, tables)
 
 
 class RegistryExport(RoutedJob):

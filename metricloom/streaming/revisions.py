@@ -1,21 +1,27 @@
 """Jobs whose verdicts a late row can overturn.
 
-No running total can be corrected for a row in the middle of a sequence. So these jobs keep their
-few relevant input columns in a table and judge again only the sequences that a batch touches.
+No running total can be corrected for a row in the middle of a sequence. So these jobs keep the rows
+that matter in a table, and judge again only the sequences that a batch touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from metricloom.analytics.series import HEAP_USAGE, gauge_points, threshold_alerts
-from metricloom.model import READING_KEY, SERIES
-from metricloom.operators.collectors import registered_collectors
+from metricloom.model import SERIES
+from metricloom.operators.collectors import registered_collectors, since_last_clear
+from metricloom.operators.ordered import snapshot_slices
 from metricloom.operators.skew import drop_copies, lookup
 from metricloom.sinks.table import Table
 from metricloom.streaming.job import StreamJob
 
 
 class ThresholdAlerts(StreamJob):
-    """Keeps `alerts` current: the runs of `run_length` or more readings in which a gauge stays above `threshold`."""
+    """Keeps `alerts` current: the runs of `run_length` or more readings in which a gauge stays above `threshold`.
+
+    The state holds each series in slices of bounded size. Only a slice's high points and the low ones that
+    could end a run go on to the table of `points`, so a healthy series adds one row per slice to it.
+    """
 
     def __init__(
         self,
@@ -29,14 +35,23 @@ class ThresholdAlerts(StreamJob):
             raise ValueError("an alert needs a run of at least one reading")
         super().__init__(readings, folder)
         self.name_ending, self.threshold, self.run_length = name_ending, threshold, run_length
-        self.points = Table(self.spark, f"{folder}/points", READING_KEY)
+        self.points = Table(self.spark, f"{folder}/points", [*SERIES, "slice"])
         self.alerts = Table(self.spark, f"{folder}/alerts", SERIES)
 
     def changes(self) -> DataFrame:
-        return gauge_points(self.source, self.name_ending)
+        return (
+            gauge_points(self.source, self.name_ending)
+            .groupBy(*SERIES, snapshot_slices().alias("slice"))
+            .agg(F.expr("sort_array(collect_set(struct(snapshot_id, reported_at, value))) AS points"))
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.points.upsert(batch.distinct()).select(*SERIES).distinct()
+        def matters(point: Column, position: Column) -> Column:
+            before = F.get("points", position - 1)
+            return before.isNull() | (F.greatest(before["value"], point["value"]) > self.threshold)
+
+        kept = self.points.upsert(batch.select(*SERIES, "slice", F.inline(F.filter("points", matters))))
+        touched = kept.select(*SERIES).distinct()
         with self.reusable(lookup(self.points.read(), touched, SERIES, "left_semi")) as points:
             self.alerts.upsert(threshold_alerts(points, self.threshold, self.run_length), covering=touched)
 
@@ -51,5 +66,6 @@ class CollectorRegistry(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.events.upsert(drop_copies(batch, ["event_id"])).select("process_id").distinct()
-        with self.reusable(lookup(self.events.read(), touched, ["process_id"], "left_semi")) as events:
+        history = lookup(self.events.read(), touched, ["process_id"], "left_semi")
+        with self.reusable(since_last_clear(history)) as events:
             self.collectors.upsert(registered_collectors(events), covering=touched)

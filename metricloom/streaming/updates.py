@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.analytics.fleet import minute_totals, summable_updates
-from metricloom.functions.numbers import gauge_number, narrowed, wide_sum
-from metricloom.model import FAMILY, KINDS, METRIC, QUANTILE_LEVELS, SUMMARY_KINDS, UPDATE_KEY
-from metricloom.operators.accumulate import count_step
+from metricloom.functions.numbers import narrowed
+from metricloom.model import FAMILY, METRIC, QUANTILE_LEVELS, SUMMARY_KINDS, UPDATE_KEY
+from metricloom.operators.accumulate import known_updates, last_number, total_count
 from metricloom.operators.export import candidate_series, published_series
 from metricloom.operators.skew import lookup, lookup_in_stream
 from metricloom.options import ExportOptions
@@ -24,13 +24,12 @@ def running_readings(updates: DataFrame) -> DataFrame:
     observed = F.expr(f"IF(kind IN {SUMMARY_KINDS}, double(amount), NULL)")
     levels = [float(level) for level in QUANTILE_LEVELS]
     return (
-        updates.where(f"kind IN {KINDS}")
-        .select(*METRIC, "seq", "ts", "amount", gauge_number().alias("number"))
+        known_updates(updates)
         .dropDuplicates(list(UPDATE_KEY))
         .groupBy(*METRIC)
         .agg(
-            narrowed(wide_sum(count_step())).alias("metric_count"),
-            F.expr("max_by(number, IF(kind = 'gauge', struct(ts, seq), NULL)) AS gauge_value"),
+            narrowed(total_count()).alias("metric_count"),
+            last_number().alias("gauge_value"),
             F.percentile_approx(observed, levels, SKETCH_ACCURACY).alias("quantiles"),
         )
     )

@@ -32,7 +32,8 @@ SPECS = [
     "a=,", "9é=a/b?>>>", "p=a b~*+%", "quantile=1", "", "=1", "a=1,,b=2", "a\n=\nb", "a=b\n", 'q="\\',
 ]
 BEANS = [
-    "java.lang:type=MemoryPool,name=Eden", "java.lang:name=Eden,type=MemoryPool", 'java.lang:type=MemoryPool,name="a,b"',
+    "java.lang:type=MemoryPool,name=Eden", "java.lang:name=Eden,type=MemoryPool",
+    'java.lang:type=MemoryPool,name="a,b"',
     "java.lang:type=MemoryPool", "javaxlang:type=MemoryPool,name=x", 'java.lang:name="x,type=MemoryPool"',
     "java.lang:type=MemoryPool,name=", "relay.:a=1", "relayx:a=1", "store.db:tier=hot,type=Cache",
     "store.db:type=Cache,tier=hot,z=1", ":a=b", '3d:t=Größe,9 k="say \\"hi\\", ok"', "d:a=1,a=2", "d:", "d",
@@ -223,10 +224,8 @@ class AwkwardFleet:
 
         chain = [entry(number, 1, number - 1 if number else None, "registry") for number in range(37)]
         cycles = [entry(number, 1, parent, "registry") for number, parent in {37: 37, 38: 39, 39: 40, 40: 38}.items()]
-        others = [
-            entry(number, self.pick([1] * 9 + [2]), self.pick([None, 999, *range(90)]), self.pick(KINDS + ["registry"] * 6))
-            for number in range(41, 400)
-        ]
+        choices = [1] * 9 + [2], [None, 999, *range(90)], KINDS + ["registry"] * 6
+        others = [entry(number, *map(self.pick, choices)) for number in range(41, 400)]
         return self.shuffled(chain + cycles + others)
 
     def push(self, number: int) -> tuple:
@@ -241,4 +240,5 @@ class AwkwardFleet:
         key = self.pick([[a, b], [b, a], [{"name": "a", "value": "1,b=2"}], self.labels()])
         status = self.pick([200, 200, 202, 299, 300, 199, None])
         sent = self.instant()
-        return number, sent, sent + timedelta(self.pick([0, 0, 1])), self.pick(["j", ""]), key, status, self.some(family, 4)
+        logged = sent + timedelta(self.pick([0, 0, 1]))
+        return number, sent, logged, self.pick(["j", ""]), key, status, self.some(family, 4)

@@ -47,7 +47,9 @@ def metric_of(row: dict) -> tuple:
     return row["process_id"], row["metric_name"], row["kind"]
 
 
-def is_near_quantile(estimate: float, ordered: list[int], level: float, rank_error: float, value_error: float = 0) -> bool:
+def is_near_quantile(
+    estimate: float, ordered: list[int], level: float, rank_error: float, value_error: float = 0
+) -> bool:
     """Whether the estimate is within `value_error` of an amount whose rank is within `rank_error` of `level`."""
     n = len(ordered)
     nearby = set(ordered[max(int((level - rank_error) * n) - 1, 0) : int((level + rank_error) * n) + 2])

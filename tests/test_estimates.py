@@ -105,7 +105,8 @@ def test_series_estimates(spark, fleet):
             list(DISTINCT to_json((process_id, sample_name, list_sort(labels)))::TEXT) AS series
         FROM sample_rows GROUP BY ALL ORDER BY day""",
     )
-    estimates = {(it.family_name, it.report_date): it for it in audits.approx_series_cardinality(spark, fleet).collect()}
+    rows = audits.approx_series_cardinality(spark, fleet).collect()
+    estimates = {(row.family_name, row.report_date): row for row in rows}
     seen = defaultdict(set)
     for day in days:
         seen[day["family_name"]].update(day["series"])

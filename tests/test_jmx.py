@@ -1,5 +1,6 @@
 import pytest
 
+from metricloom.model import ATTRIBUTE_KEY
 from metricloom.operators.jmx import bean_samples, filter_beans, malformed_beans
 from metricloom.options import JmxOptions, JmxRule
 from metricloom.queries.exports import export_jmx, export_jmx_with_rules
@@ -12,12 +13,13 @@ STATE = {"object_name": "app:type=Link", "attr_name": "State", "gauge": {"text":
 
 
 def samples_of(table, options: JmxOptions, *attributes: dict) -> list:
-    return bean_samples(table("jmx_attributes", *attributes), options).drop("process_id", "snapshot_id", "attr_seq").collect()
+    return bean_samples(table("jmx_attributes", *attributes), options).drop(*ATTRIBUTE_KEY).collect()
 
 
 def test_default_names_and_separate_lower_casing(table):
     name = "java_lang_MemoryPool_Usage_usedBytes"
-    assert samples_of(table, JmxOptions(), POOL, STATE) == [(name, "UNKNOWN", "In use", name, [("Pool_Name", "Eden")], 5.0)]
+    [plain] = samples_of(table, JmxOptions(), POOL, STATE)
+    assert plain == (name, "UNKNOWN", "In use", name, [("Pool_Name", "Eden")], 5.0)
     [names] = samples_of(table, JmxOptions(lowercase_names=True), POOL)
     [labels] = samples_of(table, JmxOptions(lowercase_label_names=True), POOL)
     assert (names.sample_name, names.sample_labels) == (name.lower(), [("Pool_Name", "Eden")])
@@ -71,9 +73,8 @@ def test_allow_and_deny_lists(table, allow, deny, expected):
 
 def test_very_long_object_names_are_judged_whole(table):
     long_name = 'd:text="' + 'a\\"' * 200_000 + '"' + "".join(f",k{n}=v" for n in range(5_000))
-    attributes = table(
-        "jmx_attributes", POOL | {"attr_seq": 0, "object_name": long_name}, POOL | {"attr_seq": 1, "object_name": long_name + '"'}
-    )
+    names = enumerate([long_name, long_name + '"'])
+    attributes = table("jmx_attributes", *(POOL | {"attr_seq": n, "object_name": name} for n, name in names))
     assert [len(row.sample_labels) for row in bean_samples(attributes).collect()] == [5_000]
     assert [row.attr_seq for row in malformed_beans(attributes).collect()] == [1]
 

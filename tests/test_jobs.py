@@ -55,7 +55,8 @@ def test_tables_of_collectors_that_are_off_need_not_exist(spark, awkward_fleet,
     for name in ("processes", "jmx_attributes"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_fleet}/{name}.parquet")
     options = ExportOptions(registry=False, jmx=True, own_collectors=False)
-    assert run_export(Inputs(spark, str(tmp_path)), folder, options).select("collector_seq").distinct().collect() == [(1,)]
+    samples = run_export(Inputs(spark, str(tmp_path)), folder, options)
+    assert samples.select("collector_seq").distinct().collect() == [(1,)]
 
 
 def test_timestamps_reach_only_the_built_in_collectors(inputs):
@@ -105,7 +106,8 @@ def test_a_merge_of_lines_can_be_stopped_and_repeated(inputs, folder):
         merge()
     merged = merge()
     columns = ["process_id", "snapshot_id", "metric_name", "metric_count", "outcome"]
-    assert_same_rows(merged.select(columns), run_sql(inputs.folder, sql.statement("merge_spooled_readings")).select(columns))
+    expected = run_sql(inputs.folder, sql.statement("merge_spooled_readings"))
+    assert_same_rows(merged.select(columns), expected.select(columns))
     assert_same_rows(merge(), merged)
 
 
@@ -137,7 +139,8 @@ def test_expiry_moves_samples_to_the_archive_exactly_once(spark, inputs, folder)
 
 def test_the_catalogue_ignores_the_order_of_days_stops_and_repeats(spark, inputs, folder):
     def merge(day: int):
-        return MetricCatalog(spark, folder).merge(inputs["readings"].where(on_utc_date("reported_at", date(2025, 3, day))))
+        readings = inputs["readings"].where(on_utc_date("reported_at", date(2025, 3, day)))
+        return MetricCatalog(spark, folder).merge(readings)
 
     with stopped_before_commit("entries"):
         merge(4)
@@ -157,4 +160,5 @@ def test_reports_follow_the_chosen_period(table):
     update = {"process_id": 1, "metric_name": "m", "kind": "counter", "amount": 1}
     updates = table("updates", *(update | {"seq": s, "ts": START + timedelta(seconds=s)} for s in (0, 59, 60, 300)))
     reports = rows_of(periodic_readings(updates, Period(1, "Minutes")).orderBy("snapshot_id"))
-    assert [((row["reported_at"] - START).seconds, row["metric_count"]) for row in reports] == [(60, 2), (120, 3), (360, 4)]
+    counts = [((row["reported_at"] - START).seconds, row["metric_count"]) for row in reports]
+    assert counts == [(60, 2), (120, 3), (360, 4)]

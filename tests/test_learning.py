@@ -23,20 +23,7 @@ def area_under_roc(scores: np.ndarray, failed: np.ndarray) -> float:
 
 
 def test_workload_levels(spark, fleet):
-    levels = ", ".join(
-        f"ln(1 + max(metric_count) FILTER (suffix(metric_name, '{ending}')) / max(age)) AS {level}"
-        for level, ending in profiles.LEVELS.items()
-    )
-    expected = select(
-        fleet,
-        f"""SELECT * FROM (
-            SELECT process_id, {levels}
-            FROM (SELECT *, epoch(reported_at - started_at) AS age FROM readings JOIN identities USING (process_id))
-            WHERE role = 'executor' AND metric_count >= 0
-                AND regexp_matches(metric_name, '(tasks[.]finished|shuffle[.]read-bytes|gc[.]pause-ms)$')
-            GROUP BY ALL HAVING max(age) > 0
-        ) WHERE COLUMNS(*) IS NOT NULL""",
-    )
+    expected = select(fleet, "SELECT * FROM workload_levels")
     inputs = Inputs(spark, fleet)
     assert_same_rows(profiles.workload_levels(inputs["readings"], inputs["processes"]), expected)
 
@@ -110,7 +97,8 @@ def test_rules_remove_ids_but_not_numbers_that_mean_something(table):
     ]
     assert {rule.colliding_metrics for rule in rules} == {0}
     renamed = rename_metrics(pack_readings(readings), combine_rules(rule.pattern for rule in rules))
-    assert {row.family_name for row in renamed.collect()} == {"http_200", "http_404", "http_500", "5xx", "p99", "query_rows"}
+    names = {row.family_name for row in renamed.collect()}
+    assert names == {"http_200", "http_404", "http_500", "5xx", "p99", "query_rows"}
 
 
 def test_learned_rules_hold_for_names_they_have_not_seen(spark, data_root):

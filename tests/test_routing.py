@@ -42,7 +42,8 @@ def test_jobs_and_group_keys(table):
             "role=driver,app_name=etl,instance=app-7,a=1,b=22",
         ),
         (default | {"labels_spec": "role=x", "app_name": None}, "nightly", "app_name=,instance=app-7,number=2,role=x"),
-        ({"job_namespace": "${spark.app.name}.${zone}", "group_key_spec": ","}, "etl.${zone}", "role=executor,number=2"),
+        ({"group_key_spec": ","}, "nightly", "role=executor,number=2"),
+        ({"job_namespace": "${spark.app.name}.${zone}", "app_id": None}, "etl.${zone}", "role=unknown"),
     ]
     processes = table("processes", *(base | change | {"process_id": n} for n, (change, _, _) in enumerate(cases)))
     routed = identity.routes(processes).orderBy("process_id").select("job", labels_text("group_key"))

@@ -126,7 +126,8 @@ def test_a_custom_filter_gets_its_options_and_only_those_that_name_a_class(table
 
 def test_anchoring_a_pattern_never_changes_what_it_replaces(spark):
     patterns = [
-        "(.*a)(.+)", ".*", ".*?a", ".+?", ".*+", "(.*a)?b", "(.*a)*b", "(.*a){0}b", ".*a|b", r"(.*)a\1", "((.+)b)", "a.*",
+        "(.*a)(.+)", ".*", ".*?a", ".+?", ".*+", "((.+)b)",
+        "(.*a)?b", "(.*a)*b", "(.*a){0}b", ".*a|b", r"(.*)a\1", "a.*",
     ]
     texts = ["".join(letters) for length in range(6) for letters in product("ab\n", repeat=length)]
     cases = spark.createDataFrame(list(product(patterns, texts)), "pattern STRING, text STRING")

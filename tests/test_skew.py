@@ -94,7 +94,9 @@ def test_a_lookup_between_aggregates_of_its_key_is_split(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     }.items():
         session.conf.set(name, value)
-    rows = session.range(60_000, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, id % 997) AS key", "md5(string(id)) AS text")
+    rows = session.range(60_000, numPartitions=6).selectExpr(
+        "IF(id % 3 = 0, 0, id % 997) AS key", "md5(string(id)) AS text"
+    )
     joined = skew.lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("text"), F.sum("count"))
     assert len(joined.collect()) == 997
     assert "skew=true" in plan_of(joined)

@@ -29,7 +29,8 @@ def test_lines_are_judged_strictly_and_never_fail_the_job(table):
                 f"{{{FIELDS}}}".replace("3", "9223372036854775807"),
                 '{"metric_count":"1"}',
                 *(f'{{{FIELDS},"metric_count":{count}}}' for count in ("2.5", '""', "true", "01", 2**63)),
-                *(f'{{{FIELDS},"gauge":{gauge}}}' for gauge in ('""', "[]", '{"num":"NaN"}', '{"num":NaN}', '{"text":1}')),
+                *(f'{{{FIELDS},"gauge":{gauge}}}' for gauge in ('""', "[]", '{"text":1}')),
+                *(f'{{{FIELDS},"gauge":{{"num":{number}}}}}' for number in ('"NaN"', "NaN", '"1"')),
                 *(f'{{{FIELDS},"quantiles":{values}}}' for values in ('""', "1", "{}", '["1"]', "[true]")),
             ],
             "malformed",

@@ -95,8 +95,9 @@ def test_registry_export(spark, inputs, run_in_pieces, tmp_path):
 
 
 def test_jmx_export(inputs, run_in_pieces):
+    processes = inputs["processes"]
     job = run_in_pieces(
-        "jmx_attributes", lambda stream, out: JmxExport(stream, inputs["processes"], out, host_instance=True), "attributes"
+        "jmx_attributes", lambda stream, out: JmxExport(stream, processes, out, host_instance=True), "attributes"
     )
     assert_as_stated(job.samples.read().withColumnRenamed("sample_seq", "attr_seq"), inputs, "stream_export_jmx")
     assert_same_rows(job.quarantine.read(), malformed_beans(inputs["jmx_attributes"]))
@@ -165,7 +166,8 @@ def test_estimated_series_of_a_whole_fleet(spark, ordinary_fleet):
         estimate = row.pop("quantile_value")
         assert (estimate is None) != (row["sample_value"] is None)
         if estimate is not None:
-            observed, level = amounts[row["process_id"], row["origin"], row["kind"]], [*LEVELS.values()][row["sample_seq"]]
+            observed = amounts[row["process_id"], row["origin"], row["kind"]]
+            level = list(LEVELS.values())[row["sample_seq"]]
             assert is_near_quantile(estimate * (1e9 if row["kind"] == "timer" else 1), observed, level, 0.01, 0.01)
     assert_same_rows(series, expected)
 

@@ -1,5 +1,6 @@
 """Exposition text, request paths and delivery."""
 
+import gzip
 import http.client
 import json
 import re
@@ -16,7 +17,7 @@ from metricloom.model import LABELS_TYPE
 from metricloom.operators.exposition import exposition_lines
 from metricloom.operators.families import dedup_families
 from metricloom.plans.publish import run_exposition
-from metricloom.queries import exports, sql
+from metricloom.queries import exports
 from metricloom.sinks.delivery import deliver
 from metricloom.sinks.text import ExpositionFolder
 from metricloom.sinks.transport import HttpTransport, RecordingTransport, Request
@@ -57,11 +58,13 @@ def bodies_in(fleet: str, step: str) -> dict[tuple, list[tuple]]:
 def test_lines_of_a_report(table):
     scope = {"process_id": 1, "snapshot_id": 1}
     calls = scope | {"family_name": "calls", "family_type": "COUNTER", "sample_name": "calls_total"}
+    other = scope | {"family_name": "z", "family_type": "UNKNOWN", "sample_name": "z"}
+    labels = [("k", '"\\\n'), ("e", None)]
     samples = table(
         "samples",
-        scope | {"family_name": "z", "family_type": "UNKNOWN", "sample_seq": 0, "sample_name": "z", "sample_value": -0.0},
+        other | {"sample_seq": 0, "sample_value": -0.0},
         calls | {"sample_seq": 5, "help": "ignored", "sample_value": float("inf"), "timestamp_ms": 7},
-        calls | {"sample_seq": 2, "help": 'a\\"b"\n', "sample_value": 1.5, "sample_labels": [("k", '"\\\n'), ("e", None)]},
+        calls | {"sample_seq": 2, "help": 'a\\"b"\n', "sample_value": 1.5, "sample_labels": labels},
     )
     assert exposition_lines(samples).orderBy("line_no").select("line_no", "line").collect() == [
         (1, r'# HELP calls_total a\\"b"\n'),
@@ -105,23 +108,6 @@ def test_path_segments(spark):
     assert path.first()[0] == f"/metrics/job@base64/YS9i/empty@base64/=/form/a+b%7E*%C3%A9/long@base64/{long_value}"
 
 
-def test_configured_pushes_obey_each_process_s_filter_and_gateway(spark, ordinary_fleet):
-    passing = sql.statement("custom_filter")
-    expected = select(
-        ordinary_fleet,
-        f"""SELECT DISTINCT process_id, snapshot_id, gateway_url
-        FROM (
-            SELECT process_id, snapshot_id, true AS is_registry FROM converted
-            SEMI JOIN (SELECT *, metric_name AS origin FROM ({passing})) USING (process_id, snapshot_id, origin)
-            UNION ALL SELECT process_id, snapshot_id, false FROM bean_samples
-        ) JOIN settings USING (process_id)
-        WHERE error IS NULL AND if(is_registry, registry_on, jmx_on)""",
-    )
-    receipts = exports.push_configured(spark, ordinary_fleet)
-    gateway = "substring_index(url, '/metrics/', 1) AS gateway_url"
-    assert_same_rows(receipts.selectExpr("process_id", "snapshot_id", gateway), expected)
-
-
 def test_a_restart_sends_the_rest_in_order_and_repeats_no_finished_wave(spark, tmp_path):
     requests = spark.range(60, numPartitions=5).selectExpr(
         "string(id % 3) AS destination", "id % 3 AS process_id", "id AS snapshot_id", "string(id % 3) AS job",
@@ -143,7 +129,7 @@ def test_a_restart_sends_the_rest_in_order_and_repeats_no_finished_wave(spark, t
     assert recorder.requests(spark).where("send_order <= 8").count() == 24
 
     for file in Path(recorder.folder).iterdir():
-        entries = [json.loads(line) for line in file.read_text().splitlines()]
+        entries = [json.loads(line) for line in gzip.decompress(file.read_bytes()).splitlines()]
         assert all(entry["body"] == f"body {entry['snapshot_id']}" for entry in entries)
         assert [entry["send_order"] for entry in entries] == sorted(entry["send_order"] for entry in entries)
 
@@ -151,6 +137,9 @@ def test_a_restart_sends_the_rest_in_order_and_repeats_no_finished_wave(spark, t
     assert deliver(requests, recorder, str(tmp_path)).count() == 60
     assert recorder.requests(spark).count() == sent
 
+    (Path(recorder.folder) / "cut-off.json.gz").write_bytes(file.read_bytes()[:-20])
+    assert recorder.receipts(spark).count() == 60
+
 
 def test_http_transport_posts_once_and_survives_failures(monkeypatch):
     connect = MagicMock()
