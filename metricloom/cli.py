@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ from metricloom.queries.index import QUERIES
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import HttpTransport, RecordingTransport, Transport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import RegistryExport
+from metricloom.streaming.exports import ReportExport
 
 
 def export(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -48,10 +49,9 @@ def push_configured(inputs: Inputs, args: argparse.Namespace) -> None:
 
 
 def stream(inputs: Inputs, args: argparse.Namespace) -> None:
-    """Export and send readings as they arrive, until interrupted."""
-    job = RegistryExport(
-        inputs.stream("readings"), inputs["processes"], args.output, _transport(args), args.options, args.gateway
-    )
+    """Export and send reports as their rows arrive, until interrupted."""
+    streams = {table: inputs.stream(table) for table in args.options.source_tables}
+    job = ReportExport(streams, inputs["processes"], args.output, _transport(args), args.options, args.gateway)
     if args.once:
         job.report()
     else:
@@ -80,16 +80,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    exporting = argparse.ArgumentParser(add_help=False)
+    naming = argparse.ArgumentParser(add_help=False)
+    naming.add_argument("--filter", metavar="PATTERN", help="keep only the metrics whose whole raw name matches")
+    naming.add_argument("--rename", nargs=2, metavar=("PATTERN", "REPLACEMENT"), help="rewrite sanitised names")
+    naming.add_argument("--host-instance", action="store_true", help="use the host name as instance")
+
+    exporting = argparse.ArgumentParser(add_help=False, parents=[naming])
     switch = argparse.BooleanOptionalAction
     exporting.add_argument("--registry", action=switch, default=True, help="collect registry readings")
     exporting.add_argument("--jmx", action=switch, default=False, help="collect bean attributes")
     exporting.add_argument("--own-collectors", action=switch, default=True, help="collect the applications' samples")
     exporting.add_argument("--jmx-config", type=Path, metavar="YAML", help="allow-list, lower-casing and rules")
-    exporting.add_argument("--filter", metavar="PATTERN", help="keep only the metrics whose whole raw name matches")
-    exporting.add_argument("--rename", nargs=2, metavar=("PATTERN", "REPLACEMENT"), help="rewrite sanitised names")
     exporting.add_argument("--timestamps", action="store_true", help="stamp samples with the time of their report")
-    exporting.add_argument("--host-instance", action="store_true", help="use the host name as instance")
 
     sending = argparse.ArgumentParser(add_help=False)
     sending.add_argument("--dry-run", action="store_true", help="record requests in OUTPUT/recorded and send nothing")
@@ -109,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(export, exporting).add_argument("--text", action="store_true", help="also write exposition text files")
-    command(series, exporting)
+    command(series, naming)
     command(backfill, exporting).add_argument("--max-days", type=int, help="stop after this many days")
     command(push, exporting, sending, addressing)
     command(push_configured, sending)
@@ -122,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_checked_options(args: argparse.Namespace) -> None:
-    args.options = _export_options(args) if "rename" in args else ExportOptions()
+    args.options = _export_options(args)
     if "address" in args:
         args.gateway = Gateway(args.address, args.protocol)
     if "period" in args:
@@ -130,16 +132,20 @@ def _add_checked_options(args: argparse.Namespace) -> None:
 
 
 def _export_options(args: argparse.Namespace) -> ExportOptions:
-    return ExportOptions(
-        registry=args.registry,
-        jmx=args.jmx,
-        own_collectors=args.own_collectors,
-        name_filter=args.filter,
-        rename=args.rename and RenameRule(*args.rename),
-        timestamps=args.timestamps,
-        host_instance=args.host_instance,
-        beans=JmxOptions.from_yaml(args.jmx_config.read_text("utf-8")) if args.jmx_config else JmxOptions(),
-    )
+    options = ExportOptions()
+    if "rename" in args:
+        rename = args.rename and RenameRule(*args.rename)
+        options = replace(options, name_filter=args.filter, rename=rename, host_instance=args.host_instance)
+    if "jmx" in args:
+        options = replace(
+            options,
+            registry=args.registry,
+            jmx=args.jmx,
+            own_collectors=args.own_collectors,
+            timestamps=args.timestamps,
+            beans=JmxOptions.from_yaml(args.jmx_config.read_text("utf-8")) if args.jmx_config else JmxOptions(),
+        )
+    return options
 
 
 def _transport(args: argparse.Namespace) -> Transport:

@@ -8,14 +8,14 @@
 Routes and labels are the widest columns and the same for a whole process, so they are added after the shuffles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.patterns import java_replacement, linear_pattern
-from metricloom.model import ATTRIBUTE_KEY, JMX_COLLECTOR, READING_KEY, REGISTRY_COLLECTOR, SAMPLE_KEY
+from metricloom.model import ATTRIBUTE_KEY, JMX_COLLECTOR, READING_KEY, REGISTRY_COLLECTOR, SAMPLE_KEY, SOURCE_KEYS
 from metricloom.operators import decorate, identity
 from metricloom.operators.accumulate import as_readings
 from metricloom.operators.convert import pack_readings, unpack_quantiles
@@ -25,6 +25,9 @@ from metricloom.operators.jmx import bean_samples
 from metricloom.operators.skew import drop_copies, lookup
 from metricloom.options import ExportOptions, JmxOptions, RenameRule
 
+# Any of the tables `readings`, `jmx_attributes` and `samples`, by name.
+Sources = Mapping[str, DataFrame]
+
 REGISTRY_HELP = "Generated from Dropwizard metric import"
 SAMPLE_COLUMNS = (
     *SAMPLE_KEY, "family_name", "family_type", "sample_name", "sample_labels", "sample_value", "help", "timestamp_ms",
@@ -59,31 +62,28 @@ def route_samples(packed: DataFrame, routes: DataFrame) -> DataFrame:
     return unpack_quantiles(labelled.drop("built_in", "extra_labels"))
 
 
-def collect_samples(
-    options: ExportOptions = ExportOptions(),
-    *,
-    readings: DataFrame | None = None,
-    jmx_attributes: DataFrame | None = None,
-    samples: DataFrame | None = None,
-) -> DataFrame:
+def collect_samples(sources: Sources, options: ExportOptions = ExportOptions(), has_copies: bool = True) -> DataFrame:
     """The packed samples of the given sources, with rival families still side by side."""
+
+    def once(table: str) -> DataFrame:
+        return drop_copies(sources[table], SOURCE_KEYS[table]) if has_copies else sources[table]
+
     collectors = []
-    if readings is not None:
-        chosen = filter_metrics(readings, options.name_filter)
-        collectors.append(registry_collector(drop_copies(chosen, READING_KEY), options.rename))
-    if jmx_attributes is not None:
-        collectors.append(jmx_collector(drop_copies(jmx_attributes, ATTRIBUTE_KEY), options.beans))
+    if "readings" in sources:
+        collectors.append(registry_collector(filter_metrics(once("readings"), options.name_filter), options.rename))
+    if "jmx_attributes" in sources:
+        collectors.append(jmx_collector(once("jmx_attributes"), options.beans))
     if options.timestamps and collectors:
-        times = decorate.report_times(*(it for it in (readings, jmx_attributes) if it is not None))
+        times = decorate.report_times(*(rows for table, rows in sources.items() if table != "samples"))
         collectors = [decorate.stamp_reports(union_collectors(*collectors), times)]
-    if samples is not None:
-        collectors.append(drop_copies(samples, SAMPLE_KEY))
+    if "samples" in sources:
+        collectors.append(once("samples"))
     return union_collectors(*collectors)
 
 
-def export_samples(processes: DataFrame, options: ExportOptions = ExportOptions(), **sources: DataFrame) -> DataFrame:
-    """What every report of every process publishes from the `sources` of `collect_samples`."""
-    winners = last_families(collect_samples(options, **sources))
+def export_samples(sources: Sources, processes: DataFrame, options: ExportOptions = ExportOptions()) -> DataFrame:
+    """What every report of every process publishes from the given sources, under common options."""
+    winners = last_families(collect_samples(sources, options))
     return route_samples(winners, identity.routes(processes, options.host_instance))
 
 

@@ -148,13 +148,18 @@ class JmxOptions:
         """Options from a JMX collector's configuration file. This needs the optional package PyYAML."""
         import yaml
 
-        config = yaml.safe_load(text) or {}
+        try:
+            config = yaml.safe_load(text) or {}
+        except yaml.YAMLError as error:
+            raise ValueError(f"the JMX configuration is not valid YAML: {error}") from error
+        if not isinstance(config, dict):
+            raise ValueError("the JMX configuration must be a mapping")
         return cls(
-            allow=tuple(config.get("whitelistObjectNames", ["*:*"])),
-            deny=tuple(config.get("blacklistObjectNames", [])),
+            allow=tuple(config.get("whitelistObjectNames") or ["*:*"]),
+            deny=tuple(config.get("blacklistObjectNames") or []),
             lowercase_names=config.get("lowercaseOutputName", False),
             lowercase_label_names=config.get("lowercaseOutputLabelNames", False),
-            rules=tuple(JmxRule.from_config(rule) for rule in config.get("rules", [])),
+            rules=tuple(JmxRule.from_config(rule) for rule in config.get("rules") or []),
         )
 
 
@@ -181,6 +186,12 @@ class ExportOptions:
         if not (self.registry or self.jmx or self.own_collectors):
             raise ValueError("at least one collector must be switched on")
 
+    @property
+    def source_tables(self) -> list[str]:
+        """The input tables of the collectors that are switched on. The others need not exist."""
+        switches = {"readings": self.registry, "jmx_attributes": self.jmx, "samples": self.own_collectors}
+        return [table for table, enabled in switches.items() if enabled]
+
     def check(self, spark: SparkSession) -> None:
         if self.name_filter is not None:
             check_pattern(spark, self.name_filter)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.times import utc_date
 from metricloom.model import FAMILY, SCOPE
 from metricloom.operators.decorate import report_times
-from metricloom.operators.export import export_samples
+from metricloom.operators.export import Sources, export_samples
 from metricloom.operators.identity import rejected_processes
 from metricloom.operators.skew import lookup
 from metricloom.options import ExportOptions
@@ -33,8 +33,8 @@ def run_backfill(
     store(folder, {"quarantine/processes": rejected_processes(processes)})
     calendar = materialize(report_times(*sources.values()).withColumn("report_date", utc_date("reported_at")))
 
-    def exported(day: date | None, rows: dict[str, DataFrame]) -> DataFrame:
-        return export_samples(processes, options, **rows).withColumn("report_date", F.lit(day).cast("date"))
+    def exported(day: date | None, rows: Sources) -> DataFrame:
+        return export_samples(rows, processes, options).withColumn("report_date", F.lit(day).cast("date"))
 
     for day in pending_days(calendar, F.col("report_date"), table, max_days):
         reports = calendar.where(F.col("report_date") == day)
@@ -56,7 +56,7 @@ def backfill_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(reports: DataFrame, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _rows_of(reports: DataFrame, sources: Sources) -> Sources:
     """The sources' rows of the given reports. Their span of time lets the scans skip most other days."""
     span = reports.selectExpr("unix_micros(min(first_reported_at))", "unix_micros(max(reported_at))").first()
     within_span = F.col("reported_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in span))

@@ -25,13 +25,11 @@ def store(folder: str, tables: dict[str, DataFrame]) -> DataFrame:
 
 def exported_samples(inputs: Inputs, options: ExportOptions) -> DataFrame:
     options.check(inputs.spark)
-    return export.export_samples(inputs["processes"], options, **enabled_sources(inputs, options))
+    return export.export_samples(enabled_sources(inputs, options), inputs["processes"], options)
 
 
 def enabled_sources(inputs: Inputs, options: ExportOptions) -> dict[str, DataFrame]:
-    """The tables of the collectors that are switched on. The others need not exist."""
-    switches = {"readings": options.registry, "jmx_attributes": options.jmx, "samples": options.own_collectors}
-    return {table: inputs[table] for table, enabled in switches.items() if enabled}
+    return {table: inputs[table] for table in options.source_tables}
 
 
 def run_export(inputs: Inputs, folder: str, options: ExportOptions = ExportOptions()) -> DataFrame:

@@ -34,7 +34,7 @@ class ReadingStore:
         lines = last_versions(parsed)
         stored = self.readings.read(like=lines).selectExpr(*READING_KEY, "struct(line_id) AS stored")
         # Narrowing the stored side first spares it a shuffle whenever the lines are few.
-        affected = stored.join(parsed.select(*READING_KEY), list(READING_KEY), "left_semi")
+        affected = stored.join(parsed.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
         newer = (
             lines.join(affected, list(READING_KEY), "left")
             .where("coalesce(line_id > stored.line_id, true)")

@@ -30,7 +30,7 @@ def jmx_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of all three kinds of collector side by side, before any family displaces another."""
     sources = enabled_sources(Inputs(spark, data_dir), FULL_EXPORT)
-    return present(convert.unpack_quantiles(export.collect_samples(FULL_EXPORT, **sources)), *SAMPLE_KEY, *SAMPLE)
+    return present(convert.unpack_quantiles(export.collect_samples(sources, FULL_EXPORT)), *SAMPLE_KEY, *SAMPLE)
 
 
 def filter_jmx_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.model import GROUP, METRIC, QUANTILES, SCOPE
+from metricloom.model import GROUP, METRIC, QUANTILES, SAMPLE_KEY, SCOPE
 from metricloom.queries.common import FULL_EXPORT, SAMPLE, present, with_quantile_columns
 from metricloom.session import fresh_folder
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import JmxExport, RegistryExport
+from metricloom.streaming.exports import JmxExport, ReportExport
 from metricloom.streaming.pushes import GroupSessions, ServedFamilies
 from metricloom.streaming.revisions import CollectorRegistry, ThresholdAlerts
 from metricloom.streaming.spool import LineLoader
@@ -17,11 +17,12 @@ from metricloom.streaming.updates import CurrentReadings, MinuteTotals, Publishe
 
 def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples exported from the stream of readings. Requests are recorded, not sent."""
-    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "stream-export")
-    recorder = RecordingTransport(f"{folder}/recorded")
-    job = RegistryExport(inputs.stream("readings"), inputs["processes"], folder, recorder, FULL_EXPORT)
-    job.report()
-    return present(job.samples.read(), *SCOPE, "origin", "sample_seq", *SAMPLE, *GROUP)
+    return present(_exported(spark, data_dir, ["readings"]), *SCOPE, "origin", "sample_seq", *SAMPLE, *GROUP)
+
+
+def stream_export_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full export from three streams: readings, bean attributes and the applications' own samples."""
+    return present(_exported(spark, data_dir, FULL_EXPORT.source_tables), *SAMPLE_KEY, *SAMPLE, "timestamp_ms", *GROUP)
 
 
 def stream_export_jmx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,11 @@ def stream_heap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ThresholdAlerts(Inputs(spark, data_dir).stream("readings"), fresh_folder(spark, "stream-alerts"))
     job.report()
     return job.alerts.read()
+
+
+def _exported(spark: SparkSession, data_dir: str, tables: list[str]) -> DataFrame:
+    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "stream-export")
+    streams = {table: inputs.stream(table) for table in tables}
+    job = ReportExport(streams, inputs["processes"], folder, RecordingTransport(f"{folder}/recorded"), FULL_EXPORT)
+    job.report()
+    return job.samples.read()

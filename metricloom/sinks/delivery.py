@@ -48,7 +48,7 @@ def send(addressed: DataFrame, transport: Transport) -> DataFrame:
 
 
 def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size: int = WAVE_SIZE) -> DataFrame:
-    """Send every request that has no receipt in `folder` yet, and return all receipts.
+    """Send every request that has no receipt for its URL in `folder` yet, and return all receipts.
 
     A busy destination is served in waves of `wave_size`. That bounds both the work of a task and what
     a restart has to repeat, since each wave's receipts are stored before the next one begins.
@@ -56,7 +56,7 @@ def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size:
     spark = addressed.sparkSession
     receipts = Table(spark, f"{folder}/receipts")
     if receipts.exists:
-        addressed = addressed.join(receipts.read().select(*SCOPE), list(SCOPE), "left_anti")
+        addressed = addressed.join(receipts.read(), [*SCOPE, "url"], "left_anti")
     outbox = Table(spark, f"{folder}/outbox", partition_by=["wave"]).replace(
         addressed.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}"))
     )

@@ -55,10 +55,9 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's present and future files. `files_per_batch` paces a backlog; no file is skipped."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, table: str, bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
+        """The table's present and future files. `bytes_per_batch` paces a backlog; no file is skipped."""
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
         # The file source takes a single file only when its path is written as a glob.
         return reader.parquet(f"{self.folder}/{{{table}}}.parquet")

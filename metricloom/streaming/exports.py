@@ -1,14 +1,14 @@
 """Exporting reports as their rows arrive."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.model import ATTRIBUTE_KEY, READING_KEY, SCOPE
+from metricloom.model import ATTRIBUTE_KEY, SCOPE, SOURCE_KEYS
 from metricloom.operators import export
-from metricloom.operators.decorate import stamp_timestamp
 from metricloom.operators.exposition import push_requests
 from metricloom.operators.families import last_families
-from metricloom.operators.filters import filter_metrics
 from metricloom.operators.identity import rejected_processes, routes
 from metricloom.operators.jmx import malformed_beans
 from metricloom.operators.skew import drop_copies
@@ -35,48 +35,34 @@ class RoutedJob(StreamJob):
         self.routes = store(self.folder, tables)
 
 
-class RegistryExport(RoutedJob):
-    """Keeps `samples` current from a stream of readings and pushes every new or changed report.
+class ReportExport(RoutedJob):
+    """Keeps `samples` current from streams of any of the three sources, and pushes every new or changed report.
 
     A report's rows may be spread over batches, and a late one may displace a family. So the state holds
-    each report's readings, and one new reading makes the job export and send that whole report again.
-    A batch thus costs what it touches; stored samples are never read back.
+    each report's rows, and one new row makes the job export and send that whole report again.
+    A batch thus costs what it touches; the samples of earlier batches are never read back.
     """
 
     def __init__(
         self,
-        readings: DataFrame,
+        streams: export.Sources,
         processes: DataFrame,
         folder: str,
         transport: Transport,
         options: ExportOptions = ExportOptions(),
         gateway: Gateway = Gateway(),
     ):
-        options.check(readings.sparkSession)
-        super().__init__(readings, processes, folder, options.host_instance)
+        options.check(processes.sparkSession)
+        super().__init__(_whole_reports(streams), processes, folder, options.host_instance)
         self.options, self.gateway, self.transport = options, gateway, transport
         self.samples = Table(self.spark, f"{folder}/samples", SCOPE)
         self.receipts = Table(self.spark, f"{folder}/receipts", SCOPE)
 
-    def changes(self) -> DataFrame:
-        return (
-            filter_metrics(self.source, self.options.name_filter)
-            .dropDuplicates(list(READING_KEY))
-            .groupBy(*SCOPE)
-            .agg(
-                F.expr("max(reported_at) AS reported_at"),
-                F.expr("collect_list(struct(metric_name, kind, metric_count, gauge, quantiles)) AS readings"),
-            )
-        )
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.reusable(batch) as reports:
-            readings = reports.selectExpr(*SCOPE, "reported_at", "inline(readings)")
-            packed = export.registry_collector(readings, self.options.rename)
-            if self.options.timestamps:
-                packed = stamp_timestamp(packed, F.col("reported_at"))
-            winners = last_families(export.union_collectors(packed).repartition(*SCOPE))
-            samples = self.samples.upsert(export.route_samples(winners, self.routes))
+            sources = {it: reports.selectExpr(*SCOPE, f"inline({it})") for it in SOURCE_KEYS if it in reports.columns}
+            collected = export.collect_samples(sources, self.options, has_copies=False).repartition(*SCOPE)
+            samples = self.samples.upsert(export.route_samples(last_families(collected), self.routes))
             with self.reusable(push_requests(samples).withColumn("gateway_url", F.lit(self.gateway.url))) as requests:
                 addressed = address_requests(requests, reports.select(*SCOPE, "reported_at"))
                 self.receipts.upsert(send(addressed, self.transport))
@@ -107,3 +93,19 @@ class JmxExport(RoutedJob):
             collected = export.union_collectors(export.jmx_collector(attributes, self.beans))
             self.samples.upsert(export.route_samples(collected, self.routes))
             self.quarantine.upsert(malformed_beans(attributes))
+
+
+def _whole_reports(streams: export.Sources) -> DataFrame:
+    """One row per report, updated whenever it gains a row, with a list of distinct rows for each source."""
+    tables = sorted(streams)
+    rows = (
+        streams[table]
+        .dropDuplicates(list(SOURCE_KEYS[table]))
+        .selectExpr(*SCOPE, "reported_at", f"struct(* EXCEPT ({', '.join(SCOPE)})) AS {table}")
+        for table in tables
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+        .groupBy(*SCOPE)
+        .agg(F.expr("max(reported_at) AS reported_at"), *(F.collect_list(table).alias(table) for table in tables))
+    )

@@ -29,6 +29,8 @@ def test_the_case_of_a_unit_does_not_matter():
         lambda: RenameRule("a", ""),
         lambda: JmxOptions(allow=("no colon",)),
         lambda: JmxOptions(deny=("d:a=1,a=2",)),
+        lambda: JmxOptions.from_yaml("rules: ["),
+        lambda: JmxOptions.from_yaml("- a list"),
         lambda: JmxRule(labels={"a": "b"}),
         lambda: JmxRule(name="n", type="SUMMARY"),
         lambda: ExportOptions(registry=False, own_collectors=False),
@@ -67,4 +69,4 @@ def test_a_jmx_configuration_file_is_understood():
     """
     rule = JmxRule(r"type=(\w+)", name="jvm_$1", labels={"shard": "1"}, value_factor=0.5)
     assert JmxOptions.from_yaml(text) == JmxOptions(allow=("java.lang:*",), lowercase_names=True, rules=(rule,))
-    assert JmxOptions.from_yaml("") == JmxOptions()
+    assert JmxOptions.from_yaml("") == JmxOptions.from_yaml("rules:\nwhitelistObjectNames:") == JmxOptions()

@@ -96,7 +96,7 @@ def test_mounted_names_that_collide_leave_one_family(table):
     )
     mounted = mount_registries(entries).selectExpr("process_id", "full_name AS metric_name", "kind", "metric_count")
     readings = table("readings").unionByName(mounted, allowMissingColumns=True).fillna({"snapshot_id": 1})
-    samples = export.export_samples(table("processes"), readings=readings)
+    samples = export.export_samples({"readings": readings}, table("processes"))
     assert samples.select("family_name", "family_type", "sample_value").collect() == [("db__calls", "GAUGE", 50.0)]
 
 

@@ -18,7 +18,7 @@ from metricloom.queries.common import FULL_EXPORT, present
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import JmxExport, RegistryExport
+from metricloom.streaming.exports import JmxExport, ReportExport
 from metricloom.streaming.job import StreamJob
 from metricloom.streaming.pushes import GroupSessions, ServedFamilies
 from metricloom.streaming.revisions import CollectorRegistry, ThresholdAlerts
@@ -83,17 +83,30 @@ def assert_as_stated(result, inputs: Inputs, name: str) -> None:
 def test_registry_export(spark, inputs, run_in_pieces, tmp_path):
     processes, recorder = inputs["processes"], RecordingTransport(str(tmp_path / "recorded"))
     job = run_in_pieces(
-        "readings", lambda stream, out: RegistryExport(stream, processes, out, recorder, FULL_EXPORT), "receipts"
+        "readings",
+        lambda stream, out: ReportExport({"readings": stream}, processes, out, recorder, FULL_EXPORT),
+        "receipts",
     )
     assert_as_stated(job.samples.read(), inputs, "stream_export")
     assert_same_rows(Table(spark, f"{job.folder}/quarantine/processes").read(), rejected_processes(processes))
 
     columns = ["process_id", "snapshot_id", "body"]
-    final = push_requests(export_samples(processes, FULL_EXPORT, readings=inputs["readings"])).select(columns)
+    final = push_requests(export_samples({"readings": inputs["readings"]}, processes, FULL_EXPORT)).select(columns)
     assert set(final.collect()) <= set(recorder.requests(spark).select(columns).collect())
     assert job.receipts.read().count() == final.count()
 
 
+def test_three_streams_that_advance_at_different_speeds(spark, inputs, tmp_path):
+    for files, table in enumerate(FULL_EXPORT.source_tables, start=1):
+        inputs[table].repartition(files).write.parquet(str(tmp_path / f"{table}.parquet"))
+    paced = {it: Inputs(spark, str(tmp_path)).stream(it, bytes_per_batch=1) for it in FULL_EXPORT.source_tables}
+    recorder = RecordingTransport(str(tmp_path / "recorded"))
+    job = ReportExport(paced, inputs["processes"], str(tmp_path / "out"), recorder, FULL_EXPORT)
+    job.report()
+    assert recorder.requests(spark).count() > 2 * job.receipts.read().count()
+    assert_as_stated(job.samples.read(), inputs, "export_once")
+
+
 def test_jmx_export(inputs, run_in_pieces):
     processes = inputs["processes"]
     job = run_in_pieces(
@@ -175,7 +188,8 @@ def test_estimated_series_of_a_whole_fleet(spark, ordinary_fleet):
 def test_a_running_export_resends_changed_reports_but_not_repeated_ones(spark, table, arrivals, tmp_path):
     stream, add = arrivals("readings")
     recorder = RecordingTransport(str(tmp_path / "recorded"))
-    job = RegistryExport(stream, table("processes"), str(tmp_path / "out"), recorder, ExportOptions(timestamps=True))
+    options = ExportOptions(timestamps=True)
+    job = ReportExport({"readings": stream}, table("processes"), str(tmp_path / "out"), recorder, options)
     reading = {"process_id": 1, "snapshot_id": 1, "reported_at": START, "kind": "histogram"}
     loser = reading | {"metric_name": "a.b", "metric_count": 1, "quantiles": [1.0] * 6}
     winner = reading | {"metric_name": "a_b", "metric_count": 2}

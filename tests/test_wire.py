@@ -136,6 +136,8 @@ def test_a_restart_sends_the_rest_in_order_and_repeats_no_finished_wave(spark, t
     sent = recorder.requests(spark).count()
     assert deliver(requests, recorder, str(tmp_path)).count() == 60
     assert recorder.requests(spark).count() == sent
+    deliver(requests.replace("url", "another url"), recorder, str(tmp_path))
+    assert recorder.requests(spark).count() == sent + 60
 
     (Path(recorder.folder) / "cut-off.json.gz").write_bytes(file.read_bytes()[:-20])
     assert recorder.receipts(spark).count() == 60
