@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -34,7 +35,7 @@ def series(inputs: Inputs, args: argparse.Namespace) -> None:
 
 def backfill(inputs: Inputs, args: argparse.Namespace) -> None:
     """Export the days of history that are not finished yet."""
-    samples = run_backfill(inputs, args.output, args.options, args.max_days)
+    samples = run_backfill(inputs, args.output, args.options, args.max_days, args.before)
     print(f"{samples.count()} samples in {args.output}/samples")
 
 
@@ -112,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(export, exporting).add_argument("--text", action="store_true", help="also write exposition text files")
     command(series, naming)
-    command(backfill, exporting).add_argument("--max-days", type=int, help="stop after this many days")
+    daily = command(backfill, exporting)
+    daily.add_argument("--max-days", type=int, help="stop after this many days")
+    daily.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="the first day that is incomplete")
     command(push, exporting, sending, addressing)
     command(push_configured, sending)
     streaming = command(stream, exporting, sending, addressing)

@@ -17,8 +17,8 @@ REPLACEMENT = r"\A(?:[^\\$]|\$[0-9]|\$\{(?:[0-9]+|[A-Za-z][A-Za-z0-9]*)\})++\z"
 CITED_NUMBER = r"(?<=\$\{)[0-9]+|(?<=\$)[0-9]"
 CITED_NAME = r"(?<=\$\{)[A-Za-z][A-Za-z0-9]*"
 BRACED_NUMBER = r"(?<!\\)((?:\\\\)*\$)\{([0-9]+)\}"
-# A pattern that must open with .* or .+ and has no alternative or backreference.
-OPENS_WITH_WILDCARD = r"(?s)\A(?!.*(?:\||\\[1-9k]|\)[?*{]))(?=\(*\.[*+])"
+# A pattern that must open with .*, .+ or .+? and has no alternative, backreference, quotation or special group.
+OPENS_WITH_WILDCARD = r"(?s)\A(?!.*(?:\||\\[1-9kQG]|\(\?|\)[?*{]))(?=\(*\.(?:\+|\*(?!\?)))"
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:

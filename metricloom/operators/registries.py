@@ -83,8 +83,7 @@ def subtree_sizes(entries: DataFrame) -> DataFrame:
 def _with_ancestor(registries: DataFrame, *fields: str) -> DataFrame:
     """Add the fields of the registry `above`. One that points at nothing has lost its way and drops out."""
     ancestors = registries.select("process_id", F.col("entry_id").alias("above"), F.struct(*fields).alias("ancestor"))
-    climbing = lookup(registries.where("above IS NOT NULL"), ancestors, ["process_id", "above"])
-    return climbing.unionByName(registries.where("above IS NULL"), allowMissingColumns=True)
+    return lookup(registries, ancestors, ["process_id", "above"], "left").where("above IS NULL OR ancestor IS NOT NULL")
 
 
 def _climb_to_top(registries: DataFrame, climb: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -13,30 +13,34 @@ from metricloom.operators.identity import rejected_processes
 from metricloom.operators.skew import lookup
 from metricloom.options import ExportOptions
 from metricloom.plans.daily import pending_days
-from metricloom.plans.export import enabled_sources, store
+from metricloom.plans.export import enabled_sources
 from metricloom.session import materialize
-from metricloom.sinks.table import Table
+from metricloom.sinks.table import Table, replace_tables
 from metricloom.sources.inputs import Inputs
 
 
 def run_backfill(
-    inputs: Inputs, folder: str, options: ExportOptions = ExportOptions(), max_days: int | None = None
+    inputs: Inputs,
+    folder: str,
+    options: ExportOptions = ExportOptions(),
+    max_days: int | None = None,
+    before: date | None = None,
 ) -> DataFrame:
     """Export the unfinished days, or the earliest `max_days` of them, and return all of `folder`/samples.
 
     A report belongs to the day of its last row. A day's samples and the record that it is finished are one
-    commit, so a day that was cut off is invisible and simply done again.
+    commit, so a day that was cut off is invisible and simply done again. Days from `before` on are left.
     """
     options.check(inputs.spark)
     sources, processes = enabled_sources(inputs, options), inputs["processes"]
     table = Table(inputs.spark, f"{folder}/samples", partition_by=["report_date"])
-    store(folder, {"quarantine/processes": rejected_processes(processes)})
+    replace_tables(folder, {"quarantine/processes": rejected_processes(processes)})
     calendar = materialize(report_times(*sources.values()).withColumn("report_date", utc_date("reported_at")))
 
     def exported(day: date | None, rows: Sources) -> DataFrame:
         return export_samples(rows, processes, options).withColumn("report_date", F.lit(day).cast("date"))
 
-    for day in pending_days(calendar, F.col("report_date"), table, max_days):
+    for day in pending_days(calendar, F.col("report_date"), table, before)[:max_days]:
         reports = calendar.where(F.col("report_date") == day)
         table.append(exported(day, _rows_of(reports, sources)), batch=day.isoformat())
     return table.read() if table.exists else exported(None, sources).limit(0)

@@ -28,13 +28,13 @@ class MetricCatalog:
         self.entries = Table(spark, f"{folder}/entries", ENTRY)
         self.reporters = Table(spark, f"{folder}/reporters", REPORTER)
 
-    def merge(self, readings: DataFrame) -> DataFrame:
-        """Merge each UTC day of `readings` that is not finished, and return the catalogue.
+    def merge(self, readings: DataFrame, before: date | None = None) -> DataFrame:
+        """Merge each unfinished UTC day of `readings` up to `before`, and return the catalogue.
 
         Days may be offered in any order, but each must be complete. The readings are scanned once for all.
         """
         sightings = materialize(_sightings(readings.where(~on_finished_day("reported_at", self.entries))))
-        for day in pending_days(sightings, F.col("day"), self.entries):
+        for day in pending_days(sightings, F.col("day"), self.entries, before):
             self._merge_day(sightings.where(F.col("day") == day), day)
         return self.entries.read(like=_summed(sightings.withColumn("process_count", F.lit(1))))
 

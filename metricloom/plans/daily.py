@@ -1,4 +1,4 @@
-"""Working through history one UTC day at a time."""
+"""Working through history one UTC day at a time. A finished day is never looked at again."""
 
 from datetime import date
 
@@ -12,7 +12,10 @@ def on_finished_day(instant: str, table: Table) -> Column:
     return utc_date(instant).isin([date.fromisoformat(day) for day in sorted(table.batches)])
 
 
-def pending_days(rows: DataFrame, day: Column, table: Table, max_days: int | None = None) -> list[date]:
-    """The days of `rows` that `table` has not finished, earliest first. `max_days` leaves the rest to a later run."""
+def pending_days(rows: DataFrame, day: Column, table: Table, before: date | None = None) -> list[date]:
+    """The days of `rows` that `table` has not finished, earliest first.
+
+    While rows are still arriving, pass the first incomplete day as `before` to leave it to a later run.
+    """
     days = sorted(row[0] for row in rows.select(day).distinct().collect())
-    return [it for it in days if it.isoformat() not in table.batches][:max_days]
+    return [it for it in days if it.isoformat() not in table.batches and (before is None or it < before)]

@@ -11,18 +11,10 @@ from metricloom.operators.identity import rejected_processes, routes
 from metricloom.operators.jmx import malformed_beans
 from metricloom.operators.settings import resolve_settings
 from metricloom.options import ExportOptions
-from metricloom.session import side_by_side
-from metricloom.sinks.table import Table
+from metricloom.sinks.table import replace_tables
 from metricloom.sources.inputs import Inputs
 
 
-def store(folder: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Replace several tables in `folder` side by side, and return the first as it was stored."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = (partial(Table(spark, f"{folder}/{name}").replace, rows) for name, rows in tables.items())
-    return side_by_side(spark, *writes)[0]
-
-
 def exported_samples(inputs: Inputs, options: ExportOptions) -> DataFrame:
     options.check(inputs.spark)
     return export.export_samples(enabled_sources(inputs, options), inputs["processes"], options)
@@ -40,13 +32,13 @@ def run_export(inputs: Inputs, folder: str, options: ExportOptions = ExportOptio
     }
     if options.jmx:
         tables["quarantine/attributes"] = malformed_beans(inputs["jmx_attributes"])
-    return store(folder, tables)
+    return replace_tables(folder, tables)
 
 
 def run_registry_export(inputs: Inputs, folder: str, options: ExportOptions = ExportOptions()) -> DataFrame:
     """The registry collector's decorated samples. Only the quarantine is stored."""
     options.check(inputs.spark)
-    store(folder, {"quarantine/processes": rejected_processes(inputs["processes"], ("labels",))})
+    replace_tables(folder, {"quarantine/processes": rejected_processes(inputs["processes"], ("labels",))})
     return export.labelled_readings(inputs["readings"], inputs["processes"], options)
 
 
@@ -55,7 +47,7 @@ def run_jmx_export(inputs: Inputs, folder: str, options: ExportOptions = ExportO
     options.check(inputs.spark)
     attributes, processes = inputs["jmx_attributes"], inputs["processes"]
     quarantine = {"attributes": malformed_beans(attributes), "processes": rejected_processes(processes, ("labels",))}
-    store(f"{folder}/quarantine", quarantine)
+    replace_tables(f"{folder}/quarantine", quarantine)
     return export.labelled_attributes(attributes, processes, options)
 
 
@@ -65,13 +57,14 @@ def run_configured_export(inputs: Inputs, folder: str, keep: MetricFilter | None
     `keep`, if given, filters the registry metrics of the processes that name a filter class.
     """
     processes, properties = inputs["processes"], inputs["sink_properties"]
-    settings = store(folder, {"settings": resolve_settings(processes, properties)})
+    settings = replace_tables(folder, {"settings": resolve_settings(processes, properties)})
+    configured = processes.join(settings, "process_id")
     # Stored routes have a known size, so Spark can tell whether they are small enough to broadcast.
-    own_routes = store(folder, {"routes": routes(processes.join(settings, "process_id"), F.col("host_instance_on"))})
+    own_routes = replace_tables(folder, {"routes": routes(configured, F.col("host_instance_on"))})
     narrow = None if keep is None else partial(custom_filter, properties=properties, keep=keep)
     samples = export.export_by_settings(inputs["readings"], inputs["jmx_attributes"], settings, own_routes, narrow)
     rejected = settings.where("error IS NOT NULL").selectExpr("process_id", "error AS reason")
-    return store(folder, {"samples": samples, "quarantine/processes": rejected})
+    return replace_tables(folder, {"samples": samples, "quarantine/processes": rejected})
 
 
 def run_accumulation(inputs: Inputs, folder: str) -> DataFrame:
@@ -81,7 +74,7 @@ def run_accumulation(inputs: Inputs, folder: str) -> DataFrame:
         "readings": accumulate.accumulate_readings(updates),
         "quarantine/updates": accumulate.unknown_updates(updates),
     }
-    return store(folder, tables)
+    return replace_tables(folder, tables)
 
 
 def run_export_from_updates(inputs: Inputs, folder: str, options: ExportOptions = ExportOptions()) -> DataFrame:
@@ -94,4 +87,4 @@ def run_export_from_updates(inputs: Inputs, folder: str, options: ExportOptions
         "quarantine/updates": accumulate.unknown_updates(updates),
         "quarantine/processes": rejected_processes(processes),
     }
-    return store(folder, tables)
+    return replace_tables(folder, tables)

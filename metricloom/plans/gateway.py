@@ -33,9 +33,9 @@ class GatewayState:
         """Compact the whole log in one pass."""
         self.families.replace(current_families(pushes))
 
-    def merge(self, pushes: DataFrame, max_days: int | None = None) -> DataFrame:
-        """Merge the days of `logged_at` that are not finished, in order, and return the account of all days."""
-        for day in pending_days(pushes, utc_date("logged_at"), self.families, max_days):
+    def merge(self, pushes: DataFrame, before: date | None = None) -> DataFrame:
+        """Merge the unfinished days of `logged_at` up to `before`, in order, and return the account of all days."""
+        for day in pending_days(pushes, utc_date("logged_at"), self.families, before):
             self.merge_day(pushes, day)
         if self.merges.exists:
             return self.merges.read()

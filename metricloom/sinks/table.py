@@ -1,13 +1,14 @@
 """Parquet outputs that jobs can replace, extend and upsert safely without a table format's extra jars."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.operators.skew import best_per_key, lookup
+from metricloom.session import side_by_side
 from metricloom.sinks.commits import CommitLog
 
 # This many upserts of one generation are rewritten as one part of the next, so reads stay short.
@@ -109,6 +110,13 @@ class Table:
         return self._compact([*older, self._write(rows if older else _live(rows), generation + 1)])
 
 
+def replace_tables(folder: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace the named tables in `folder` side by side, and return the first as it was stored."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(Table(spark, f"{folder}/{name}").replace, rows) for name, rows in tables.items())
+    return side_by_side(spark, *writes)[0]
+
+
 def _live(rows: DataFrame) -> DataFrame:
     """Drop the markers, rows that hold nothing but a key and exist to displace its earlier rows."""
     return rows.where("_marker IS NULL").drop("_marker")

@@ -13,9 +13,8 @@ from metricloom.operators.identity import rejected_processes, routes
 from metricloom.operators.jmx import malformed_beans
 from metricloom.operators.skew import drop_copies
 from metricloom.options import ExportOptions, Gateway, JmxOptions
-from metricloom.plans.export import store
 from metricloom.sinks.delivery import address_requests, send
-from metricloom.sinks.table import Table
+from metricloom.sinks.table import Table, replace_tables
 from metricloom.sinks.transport import Transport
 from metricloom.streaming.job import StreamJob
 
@@ -32,7 +31,7 @@ class RoutedJob(StreamJob):
     def prepare(self) -> None:
         rejected = rejected_processes(self.processes)
         tables = {"routes": routes(self.processes, self.host_instance), "quarantine/processes": rejected}
-        self.routes = store(self.folder, tables)
+        self.routes = replace_tables(self.folder, tables)
 
 
 class ReportExport(RoutedJob):

@@ -33,7 +33,7 @@ def awkward_fleet(tmp_path_factory) -> str:
     return str(write_tables(tmp_path_factory.mktemp("awkward"), AwkwardFleet(seed=1).tables()))
 
 
-@pytest.fixture(params=["ordinary_fleet", "awkward_fleet"])
+@pytest.fixture(scope="module", params=["ordinary_fleet", "awkward_fleet"])
 def fleet(request) -> str:
     return request.getfixturevalue(request.param)
 

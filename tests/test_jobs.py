@@ -113,6 +113,8 @@ def test_a_merge_of_lines_can_be_stopped_and_repeated(inputs, folder):
 
 def test_daily_merges_resume_and_end_in_the_compacted_state(spark, inputs, folder):
     pushes = inputs["pushes"]
+    account = GatewayState(spark, folder).merge(pushes, before=date(2025, 3, 4))
+    assert {row.logged_date for row in account.collect()} == {date(2025, 3, 3)}
     with stopped_before_commit("families", commits_allowed=1):
         GatewayState(spark, folder).merge(pushes)
     state = GatewayState(spark, folder)

@@ -1,6 +1,11 @@
 """Label specs, identities, group keys and per-process settings."""
 
+import random
+
+from pyspark.sql import functions as F
+
 from metricloom.functions.labels import labels_text
+from metricloom.functions.patterns import is_rewrite, java_replacement, linear_pattern
 from metricloom.operators import identity
 from metricloom.operators.settings import resolve_settings
 
@@ -86,6 +91,26 @@ def test_rename_settings_are_judged_by_the_rules_of_java(table):
     assert dict(zip(valid, errors, strict=True)) == {rule: None if ok else "bad_rename" for rule, ok in valid.items()}
 
 
+def test_no_rule_fails_the_job_while_being_judged_or_once_accepted(spark):
+    chance = random.Random(0)
+    pattern_parts = [*"(())[]{}|*+?^$\\#,a1 \n", ".*", "(a)", "(?x)", "(?<n>", "(?:", r"\Q", r"\E", r"\c", "{1}"]
+    replacement_parts = [*"${}\\012n", "$1", "${1}", "${n}"]
+    rules = spark.createDataFrame(
+        [
+            ("".join(chance.choices(pattern_parts, k=n % 7)), "".join(chance.choices(replacement_parts, k=n % 4 + 1)))
+            for n in range(60_000)
+        ],
+        "pattern STRING, replacement STRING",
+    )
+    accepted = rules.withColumn("valid", is_rewrite("pattern", "replacement")).where("valid")
+    plain, anchored = (
+        F.regexp_replace(F.lit("aa1 #\na,{"), pattern, java_replacement("replacement"))
+        for pattern in (F.col("pattern"), linear_pattern("pattern"))
+    )
+    total, differing = accepted.select(F.count(plain), F.count_if(plain != anchored)).first()
+    assert total > 3_000 and differing == 0
+
+
 def test_the_first_error_counts_and_hides_all_settings(table):
     defaults, rounded, longest, broken = settings_of(
         table,

@@ -125,12 +125,11 @@ def test_a_custom_filter_gets_its_options_and_only_those_that_name_a_class(table
 
 
 def test_anchoring_a_pattern_never_changes_what_it_replaces(spark):
-    patterns = [
-        "(.*a)(.+)", ".*", ".*?a", ".+?", ".*+", "((.+)b)",
-        "(.*a)?b", "(.*a)*b", "(.*a){0}b", ".*a|b", r"(.*)a\1", "a.*",
-    ]
+    anchorable = {"(.*a)(.+)", ".*", ".+?", ".*+", "((.+)b)", r".*\b"}
+    patterns = [*anchorable, ".*?", ".*?a", "(.*a)?b", "(.*a)*b", "(.*a){0}b", ".*a|b", r"(.*)a\1", r".*\Q\E?", "a.*"]
     texts = ["".join(letters) for length in range(6) for letters in product("ab\n", repeat=length)]
     cases = spark.createDataFrame(list(product(patterns, texts)), "pattern STRING, text STRING")
     plain, anchored = (F.regexp_replace("text", it, "<$0>") for it in (F.col("pattern"), linear_pattern("pattern")))
     assert cases.where(plain != anchored).collect() == []
-    assert cases.where(linear_pattern("pattern") != F.col("pattern")).select("pattern").distinct().count() == 6
+    changed = cases.where(linear_pattern("pattern") != F.col("pattern"))
+    assert {row.pattern for row in changed.collect()} == anchorable

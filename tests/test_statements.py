@@ -1,5 +1,7 @@
 """Every query that has a statement in SQL returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from metricloom.queries import sql
@@ -8,11 +10,24 @@ from tests.awkward import write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_query_returns_what_its_statement_does(spark, fleet, name):
-    expected = run_sql(fleet, sql.statement(name))
+@pytest.fixture(scope="module")
+def results(spark, fleet, request):
+    """Starts all selected queries on a few threads, since one alone leaves most cores idle on small tables."""
+    selected = {item.callspec.params.get("stated") for item in request.session.items if hasattr(item, "callspec")}
+
+    def run(name: str):
+        return QUERIES[name](spark, fleet).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in sql.names() if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("stated", sql.names())
+def test_query_returns_what_its_statement_does(fleet, results, stated):
+    expected = run_sql(fleet, sql.statement(stated))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, fleet), expected)
+    assert_same_rows(results[stated].result(), expected)
 
 
 @pytest.mark.parametrize(
