@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import gauge_number, narrowed, wide_sum
 from metricloom.functions.times import next_tick
-from metricloom.model import GAUGE_TYPE, KINDS, METRIC, QUANTILE_LEVELS, SUMMARY_KINDS, TOTAL_KINDS
+from metricloom.model import GAUGE_TYPE, KINDS, METRIC, QUANTILE_LEVELS, QUANTILES, SUMMARY_KINDS, TOTAL_KINDS
 from metricloom.operators.ordered import carry_forward
 from metricloom.operators.quantiles import exact_quantiles
 from metricloom.operators.skew import distinct_rows, hot_keys
 from metricloom.options import Period
+from metricloom.session import materialize
 
 
 def unknown_updates(updates: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def accumulate_readings(updates: DataFrame) -> DataFrame:
     is_summary = F.expr(f"kind IN {SUMMARY_KINDS}")
     updates = known_updates(updates)
     hot = hot_keys(updates.where(is_summary), METRIC)
-    ranks = (f"(size(amounts) * {q.numerator}L + {q.denominator - 1}) div {q.denominator}" for q in QUANTILE_LEVELS)
+    ranks = ", ".join(f"ceil(size(amounts) * {level}BD)" for level in QUANTILES.values())
     ordinary = (
         distinct_rows(updates if hot is None else updates.where(~(is_summary & hot)))
         .groupBy(*METRIC)
@@ -54,7 +55,7 @@ def accumulate_readings(updates: DataFrame) -> DataFrame:
             last_number().alias("gauge_value"),
             F.sort_array(F.collect_list(F.when(is_summary, F.col("amount")))).alias("amounts"),
         )
-        .withColumn("quantiles", F.array(*(F.expr(f"get(amounts, int({rank}) - 1)") for rank in ranks)))
+        .withColumn("quantiles", F.expr(f"transform(array({ranks}), rank -> get(amounts, int(rank) - 1))"))
         .drop("amounts")
     )
     if hot is None:
@@ -76,7 +77,7 @@ def periodic_readings(updates: DataFrame, period: Period = Period()) -> DataFram
     Updates are reduced to one row per metric and tick first, so a metric's window grows with
     the length of its history and not with how busy it is.
     """
-    changes = (
+    changes = materialize(
         distinct_rows(known_updates(updates))
         .groupBy(*METRIC, next_tick("ts", period.micros).alias("reported_at"))
         .agg(total_count().alias("step"), last_number().alias("gauge_value"))

@@ -66,11 +66,12 @@ def collect_samples(sources: Sources, options: ExportOptions = ExportOptions(),
     """The packed samples of the given sources, with rival families still side by side."""
 
     def once(table: str) -> DataFrame:
-        return drop_copies(sources[table], SOURCE_KEYS[table]) if has_copies else sources[table]
+        rows = filter_metrics(sources[table], options.name_filter) if table == "readings" else sources[table]
+        return drop_copies(rows, SOURCE_KEYS[table]) if has_copies else rows
 
     collectors = []
     if "readings" in sources:
-        collectors.append(registry_collector(filter_metrics(once("readings"), options.name_filter), options.rename))
+        collectors.append(registry_collector(once("readings"), options.rename))
     if "jmx_attributes" in sources:
         collectors.append(jmx_collector(once("jmx_attributes"), options.beans))
     if options.timestamps and collectors:

@@ -38,7 +38,7 @@ def exact_quantiles(
     ranked = scan(rows if hot is None else rows.where(~hot), key, [value], None, **measures)
     if hot is not None:
         distinct = rows.where(hot).groupBy(*key, value).agg(*(F.sum(it).alias(it) for it in ("_n", "_weight")))
-        sliced = materialize(_with_value_slice(distinct, key, value))
+        sliced = _with_value_slice(materialize(distinct), key, value)
         ranked = ranked.unionByName(scan(sliced, key, [value], F.col("_slice"), **measures))
 
     picks = (f"min(IF(_upto * {q.denominator} >= _total * {q.numerator}, {value}, NULL))" for q in levels)
@@ -51,6 +51,7 @@ def _with_value_slice(distinct: DataFrame, key: Sequence[str], value: str) -> Da
     """Add `_slice`, the number of the key's cut points below each value, found by bisection."""
     shares = ", ".join(f"{n / VALUE_SLICES}D" for n in range(1, VALUE_SLICES))
     strides = ", ".join(str(VALUE_SLICES >> n) for n in range(1, VALUE_SLICES.bit_length()))
-    cuts = distinct.groupBy(*key).agg(F.expr(f"percentile_approx({value}, array({shares})) AS _cuts"))
+    # A sketch may come out differently when a lost task is rerun, but all tasks must cut at the same points.
+    cuts = materialize(distinct.groupBy(*key).agg(F.expr(f"percentile_approx({value}, array({shares})) AS _cuts")))
     position = f"aggregate(array({strides}), 0, (at, by) -> IF(_cuts[at + by - 1] < {value}, at + by, at))"
     return salted_lookup(distinct, cuts, key, value, salts=256).withColumn("_slice", F.expr(position)).drop("_cuts")

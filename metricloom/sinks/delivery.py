@@ -10,7 +10,7 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.model import SCOPE
@@ -24,20 +24,17 @@ RECEIPT_COLUMNS = [name for name in Request._fields if name != "body"]
 
 
 def address_requests(requests: DataFrame, times: DataFrame) -> DataFrame:
-    """Add `url`, `destination` and `send_order` to `push_requests` that have a `gateway_url`.
+    """Add `url`, `destination` and `send_order` to stored `push_requests` that have a `gateway_url`.
 
     Requests are ordered by their `report_times`. Only keys are numbered, and the bodies join them afterwards.
     """
-    destination = F.to_json(F.struct("gateway_url", "job", F.sort_array("group_key").alias("key")))
-    keys = requests.select(*SCOPE, destination.alias("destination")).join(times, list(SCOPE))
-    numbered = scan(
-        keys, ["destination"], ["reported_at", *SCOPE], time_slices("reported_at"), send_order=running_sum(F.lit(1))
-    )
-    return (
-        requests.join(numbered, list(SCOPE))
-        .withColumn("url", F.concat("gateway_url", "request_path"))
-        .select("destination", *Request._fields)
-    )
+    numbers = _numbered(requests.drop("body"), times, time_slices("reported_at"))
+    return numbers.join(requests.select(*SCOPE, "body"), list(SCOPE)).select("destination", *Request._fields)
+
+
+def send_batch(requests: DataFrame, times: DataFrame, transport: Transport) -> DataFrame:
+    """Address and `send` the requests of one batch of a stream, which is a single wave, in one shuffle."""
+    return send(_numbered(requests, times, slices=None), transport)
 
 
 def send(addressed: DataFrame, transport: Transport) -> DataFrame:
@@ -66,6 +63,16 @@ def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size:
     return receipts.read(like=send(outbox, transport))
 
 
+def _numbered(requests: DataFrame, times: DataFrame, slices: Column | None) -> DataFrame:
+    addressed = requests.join(times, list(SCOPE)).withColumns(
+        {
+            "url": F.concat("gateway_url", "request_path"),
+            "destination": F.to_json(F.struct("gateway_url", "job", F.sort_array("group_key").alias("key"))),
+        }
+    )
+    return scan(addressed, ["destination"], ["reported_at", *SCOPE], slices, send_order=running_sum(F.lit(1)))
+
+
 def _send_partition(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:

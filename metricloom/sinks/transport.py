@@ -4,6 +4,7 @@ import gzip
 import http.client
 import json
 import posixpath
+import re
 import uuid
 from base64 import b64encode
 from collections.abc import Callable, Iterator, Mapping
@@ -78,7 +79,10 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RecordingTransport:
-    """A dry run: opens no connection, but writes each request and its outcome to a shared folder."""
+    """A dry run: opens no connection, but writes each request and its outcome to a shared folder.
+
+    Tasks write there through PyArrow, so the folder must be on a file system that it can reach too.
+    """
 
     folder: str
     refused_jobs: frozenset[str] = frozenset()
@@ -110,10 +114,9 @@ class RecordingTransport:
         return first_per_key(self.requests(spark).drop("body"), SCOPE, F.asc("outcome"), F.asc("send_order"))
 
     def _prepare_folder(self) -> tuple[fs.FileSystem, str]:
-        url = urlsplit(self.folder)
-        if url.scheme in ("", "file"):
-            files, folder = fs.LocalFileSystem(), url.path
+        if urlsplit(self.folder).scheme in ("", "file"):
+            files, folder = fs.LocalFileSystem(), re.sub("^file:(//)?", "", self.folder)
         else:
-            files, folder = fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
+            files, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", self.folder))
         files.create_dir(folder)
         return files, folder

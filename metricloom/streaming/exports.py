@@ -13,7 +13,7 @@ from metricloom.operators.identity import rejected_processes, routes
 from metricloom.operators.jmx import malformed_beans
 from metricloom.operators.skew import drop_copies
 from metricloom.options import ExportOptions, Gateway, JmxOptions
-from metricloom.sinks.delivery import address_requests, send
+from metricloom.sinks.delivery import send_batch
 from metricloom.sinks.table import Table, replace_tables
 from metricloom.sinks.transport import Transport
 from metricloom.streaming.job import StreamJob
@@ -62,9 +62,8 @@ class ReportExport(RoutedJob):
             sources = {it: reports.selectExpr(*SCOPE, f"inline({it})") for it in SOURCE_KEYS if it in reports.columns}
             collected = export.collect_samples(sources, self.options, has_copies=False).repartition(*SCOPE)
             samples = self.samples.upsert(export.route_samples(last_families(collected), self.routes))
-            with self.reusable(push_requests(samples).withColumn("gateway_url", F.lit(self.gateway.url))) as requests:
-                addressed = address_requests(requests, reports.select(*SCOPE, "reported_at"))
-                self.receipts.upsert(send(addressed, self.transport))
+            requests = push_requests(samples).withColumn("gateway_url", F.lit(self.gateway.url))
+            self.receipts.upsert(send_batch(requests, reports.select(*SCOPE, "reported_at"), self.transport))
 
 
 class JmxExport(RoutedJob):
