@@ -18,6 +18,8 @@ from metricloom.sinks.table import Table
 from metricloom.sinks.transport import HttpTransport, RecordingTransport, Transport
 from metricloom.sources.inputs import Inputs
 from metricloom.streaming.exports import ReportExport
+from metricloom.streaming.job import StreamJob
+from metricloom.streaming.updates import PublishedSeries
 
 
 def export(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -52,11 +54,13 @@ def push_configured(inputs: Inputs, args: argparse.Namespace) -> None:
 def stream(inputs: Inputs, args: argparse.Namespace) -> None:
     """Export and send reports as their rows arrive, until interrupted."""
     streams = {table: inputs.stream(table) for table in args.options.source_tables}
-    job = ReportExport(streams, inputs["processes"], args.output, _transport(args), args.options, args.gateway)
-    if args.once:
-        job.report()
-    else:
-        job.start(args.every).awaitTermination()
+    _follow(ReportExport(streams, inputs["processes"], args.output, _transport(args), args.options, args.gateway), args)
+
+
+def stream_series(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Accumulate raw updates as they arrive and send the series that changed, until interrupted."""
+    updates, processes = inputs.stream("updates"), inputs["processes"]
+    _follow(PublishedSeries(updates, processes, args.output, args.options, _transport(args), args.gateway), args)
 
 
 def query(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -118,10 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="the first day that is incomplete")
     command(push, exporting, sending, addressing)
     command(push_configured, sending)
-    streaming = command(stream, exporting, sending, addressing)
-    streaming.add_argument("--period", type=int, default=Period.length, help="the time between batches")
-    streaming.add_argument("--unit", default=Period.unit, help="the period's unit")
-    streaming.add_argument("--once", action="store_true", help="catch up and exit")
+    for live in (command(stream, exporting, sending, addressing), command(stream_series, naming, sending, addressing)):
+        live.add_argument("--period", type=int, default=Period.length, help="the time between batches")
+        live.add_argument("--unit", default=Period.unit, help="the period's unit")
+        live.add_argument("--once", action="store_true", help="catch up and exit")
     command(query).add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 
@@ -151,5 +155,12 @@ def _export_options(args: argparse.Namespace) -> ExportOptions:
     return options
 
 
+def _follow(job: StreamJob, args: argparse.Namespace) -> None:
+    if args.once:
+        job.report()
+    else:
+        job.start(args.every).awaitTermination()
+
+
 def _transport(args: argparse.Namespace) -> Transport:
     return RecordingTransport(f"{args.output}/recorded") if args.dry_run else HttpTransport()

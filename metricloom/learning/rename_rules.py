@@ -44,20 +44,28 @@ def learn_rename_rules(metrics: DataFrame, min_values: int = 3) -> DataFrame:
     kind = "CASE WHEN ids[0].position > 0 OR NOT id.exclusive THEN 'query' WHEN at = 0 THEN 'run' ELSE 'executor' END"
     renamed = (
         stretches.select(
-            "process_id",
+            *SERIES,
             sanitize_name("metric_name").alias("name"),
             F.expr(f"array_join(transform(ids, (id, at) -> {kind}), ',') AS id_kinds"),
             _pattern(F.expr("ids[0].anchor"), F.expr("array_join(ids.shape, '_')")).alias("pattern"),
         )
-        .withColumn("new_name", F.expr("regexp_replace(name, pattern, '$1')"))
+        .withColumn("patterns", F.collect_list("pattern").over(Window.partitionBy(*SERIES)))
+        .selectExpr(
+            *RULE,
+            "process_id",
+            "name",
+            "regexp_replace(name, pattern, '$1') AS new_name",
+            "aggregate(patterns, name, (so_far, it) -> regexp_replace(so_far, it, '$1')) AS final_name",
+        )
         .where("new_name != name")
-        .distinct()
+        .transform(distinct_rows)
     )
     return renamed.groupBy(*RULE).agg(
         F.expr("'$1' AS replacement"),
         F.expr("count(DISTINCT process_id) AS process_count"),
         F.expr("count(DISTINCT name) AS names_before"),
         F.expr("count(DISTINCT new_name) AS names_after"),
+        F.expr("count(DISTINCT final_name) AS names_after_all_rules"),
         F.expr("count(*) - count(DISTINCT process_id, new_name) AS colliding_metrics"),
         F.expr("min(name) AS example_before"),
         F.expr("min_by(new_name, name) AS example_after"),

@@ -133,7 +133,7 @@ def labelled_attributes(
 def candidate_series(accumulated: DataFrame, options: ExportOptions = ExportOptions()) -> DataFrame:
     """The packed samples that accumulated metrics would publish if none had a rival."""
     readings = filter_metrics(as_readings(accumulated), options.name_filter)
-    return registry_collector(readings, options.rename).drop("collector_seq", "timestamp_ms")
+    return registry_collector(readings, options.rename).drop("collector_seq")
 
 
 def published_series(candidates: DataFrame, routes: DataFrame) -> DataFrame:

@@ -28,13 +28,13 @@ def address_requests(requests: DataFrame, times: DataFrame) -> DataFrame:
 
     Requests are ordered by their `report_times`. Only keys are numbered, and the bodies join them afterwards.
     """
-    numbers = _numbered(requests.drop("body"), times, time_slices("reported_at"))
+    numbers = _numbered(requests.drop("body").join(times, list(SCOPE)), time_slices("reported_at"))
     return numbers.join(requests.select(*SCOPE, "body"), list(SCOPE)).select("destination", *Request._fields)
 
 
-def send_batch(requests: DataFrame, times: DataFrame, transport: Transport) -> DataFrame:
-    """Address and `send` the requests of one batch of a stream, which is a single wave, in one shuffle."""
-    return send(_numbered(requests, times, slices=None), transport)
+def send_batch(requests: DataFrame, transport: Transport) -> DataFrame:
+    """Address and `send` one batch of a stream, as a single wave. Requests need `gateway_url` and `reported_at`."""
+    return send(_numbered(requests, slices=None), transport)
 
 
 def send(addressed: DataFrame, transport: Transport) -> DataFrame:
@@ -63,8 +63,8 @@ def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size:
     return receipts.read(like=send(outbox, transport))
 
 
-def _numbered(requests: DataFrame, times: DataFrame, slices: Column | None) -> DataFrame:
-    addressed = requests.join(times, list(SCOPE)).withColumns(
+def _numbered(requests: DataFrame, slices: Column | None) -> DataFrame:
+    addressed = requests.withColumns(
         {
             "url": F.concat("gateway_url", "request_path"),
             "destination": F.to_json(F.struct("gateway_url", "job", F.sort_array("group_key").alias("key"))),

@@ -63,7 +63,8 @@ class ReportExport(RoutedJob):
             collected = export.collect_samples(sources, self.options, has_copies=False).repartition(*SCOPE)
             samples = self.samples.upsert(export.route_samples(last_families(collected), self.routes))
             requests = push_requests(samples).withColumn("gateway_url", F.lit(self.gateway.url))
-            self.receipts.upsert(send_batch(requests, reports.select(*SCOPE, "reported_at"), self.transport))
+            timed = requests.join(reports.select(*SCOPE, "reported_at"), list(SCOPE))
+            self.receipts.upsert(send_batch(timed, self.transport))
 
 
 class JmxExport(RoutedJob):

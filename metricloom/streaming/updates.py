@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from metricloom.analytics.fleet import minute_totals, summable_updates
 from metricloom.functions.numbers import narrowed
-from metricloom.model import FAMILY, METRIC, QUANTILE_LEVELS, SUMMARY_KINDS, UPDATE_KEY
+from metricloom.model import FAMILY, METRIC, QUANTILE_LEVELS, SCOPE, SUMMARY_KINDS, UPDATE_KEY
 from metricloom.operators.accumulate import known_updates, last_number, total_count
 from metricloom.operators.export import candidate_series, published_series
+from metricloom.operators.exposition import push_requests
 from metricloom.operators.skew import lookup, lookup_in_stream
-from metricloom.options import ExportOptions
+from metricloom.options import ExportOptions, Gateway
+from metricloom.sinks.delivery import send_batch
 from metricloom.sinks.table import Table
+from metricloom.sinks.transport import Transport
 from metricloom.streaming.exports import RoutedJob
 from metricloom.streaming.job import StreamJob
 
@@ -54,14 +57,25 @@ class PublishedSeries(RoutedJob):
 
     A batch holds only the metrics that changed, but they compete with unchanged ones. So all `candidates`
     are stored, and each family that a change touches is decided again among all of its own.
+
+    Given a `transport`, each batch also pushes those families, numbered by the batch. The gateway keeps the others.
     """
 
-    def __init__(self, updates: DataFrame, processes: DataFrame, folder: str, options: ExportOptions = ExportOptions()):
+    def __init__(
+        self,
+        updates: DataFrame,
+        processes: DataFrame,
+        folder: str,
+        options: ExportOptions = ExportOptions(),
+        transport: Transport | None = None,
+        gateway: Gateway = Gateway(),
+    ):
         options.check(updates.sparkSession)
         super().__init__(updates, processes, folder, options.host_instance)
-        self.options = options
+        self.options, self.transport, self.gateway = options, transport, gateway
         self.candidates = Table(self.spark, f"{folder}/candidates", ["process_id", "origin", "kind"])
         self.series = Table(self.spark, f"{folder}/series", PROCESS_FAMILY)
+        self.receipts = Table(self.spark, f"{folder}/receipts", SCOPE)
 
     def changes(self) -> DataFrame:
         return running_readings(self.source)
@@ -74,7 +88,12 @@ class PublishedSeries(RoutedJob):
             self.candidates.upsert(candidate_series(changed, self.options), covering=touched)
             families = touched.select(*PROCESS_FAMILY).distinct()
             rivals = lookup(self.candidates.read(), families, PROCESS_FAMILY, "left_semi")
-            self.series.upsert(published_series(rivals, self.routes), covering=families)
+            series = self.series.upsert(published_series(rivals, self.routes), covering=families)
+        if self.transport is not None:
+            requests = push_requests(series.withColumn("snapshot_id", F.lit(batch_id).cast("bigint"))).withColumns(
+                {"gateway_url": F.lit(self.gateway.url), "reported_at": F.current_timestamp()}
+            )
+            self.receipts.upsert(send_batch(requests, self.transport))
 
 
 class MinuteTotals(StreamJob):

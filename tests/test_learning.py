@@ -95,6 +95,7 @@ def test_rules_remove_ids_but_not_numbers_that_mean_something(table):
     assert sorted((rule.id_kinds, rule.process_count) for rule in rules) == [
         ("query", 30), ("run,executor", 6), ("run,executor", 24),
     ]
+    assert sorted(rule.names_after_all_rules for rule in rules) == [1, 6, 6]
     assert {rule.colliding_metrics for rule in rules} == {0}
     renamed = rename_metrics(pack_readings(readings), combine_rules(rule.pattern for rule in rules))
     names = {row.family_name for row in renamed.collect()}

@@ -223,6 +223,20 @@ def test_a_rival_returns_when_the_winning_gauge_loses_its_number(table, arrivals
         assert job.series.read().select("origin", "sample_value").collect() == expected
 
 
+def test_only_the_families_that_changed_are_pushed(spark, table, arrivals, tmp_path):
+    stream, add = arrivals("updates")
+    recorder = RecordingTransport(str(tmp_path / "recorded"))
+    job = PublishedSeries(stream, table("processes"), str(tmp_path / "out"), transport=recorder)
+    mark = {"process_id": 1, "kind": "meter", "ts": START, "amount": 2}
+    add(mark | {"seq": 1, "metric_name": "a"}, mark | {"seq": 2, "metric_name": "b"})
+    job.report()
+    add(mark | {"seq": 2, "metric_name": "b"}, mark | {"seq": 3, "metric_name": "a"})
+    job.report()
+    bodies = [row.body.splitlines() for row in recorder.requests(spark).orderBy("snapshot_id").collect()]
+    samples = [[line for line in body if not line.startswith("#")] for body in bodies]
+    assert samples == [["a_total 2.0", "b_total 2.0"], ["a_total 4.0"]]
+
+
 def test_a_late_reading_cancels_an_alert_with_chosen_options(arrivals, tmp_path: Path):
     def reading(snapshot_id: int, value: float) -> dict:
         key = {"process_id": 1, "snapshot_id": snapshot_id, "metric_name": "disk.full"}
