@@ -11,8 +11,9 @@ from metricloom.operators.skew import salted_lookup
 from metricloom.session import materialize
 
 MEDIAN = (Fraction(1, 2),)
-# A hot key's distinct values are cut into this many slices of about equal size.
-VALUE_SLICES = 1_024
+# The size of the slices that a hot key's distinct values are cut into. They grow once their number is at its most.
+VALUES_PER_SLICE = 8_192
+MOST_SLICES = 1_024
 
 
 def exact_quantiles(
@@ -49,9 +50,22 @@ def exact_quantiles(
 
 def _with_value_slice(distinct: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Add `_slice`, the number of the key's cut points below each value, found by bisection."""
-    shares = ", ".join(f"{n / VALUE_SLICES}D" for n in range(1, VALUE_SLICES))
-    strides = ", ".join(str(VALUE_SLICES >> n) for n in range(1, VALUE_SLICES.bit_length()))
+    strides = ", ".join(str(MOST_SLICES >> n) for n in range(1, MOST_SLICES.bit_length()))
+    position = f"aggregate(array({strides}), 0, (at, by) -> IF(get(_cuts, at + by - 1) < {value}, at + by, at))"
     # A sketch may come out differently when a lost task is rerun, but all tasks must cut at the same points.
-    cuts = materialize(distinct.groupBy(*key).agg(F.expr(f"percentile_approx({value}, array({shares})) AS _cuts")))
-    position = f"aggregate(array({strides}), 0, (at, by) -> IF(_cuts[at + by - 1] < {value}, at + by, at))"
+    cuts = materialize(_cut_points(distinct, key, value))
     return salted_lookup(distinct, cuts, key, value, salts=256).withColumn("_slice", F.expr(position)).drop("_cuts")
+
+
+def _cut_points(distinct: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Rising `_cuts` in proportion to each key's number of values. A key that fits one slice has no row."""
+    shares = ", ".join(f"{n / MOST_SLICES}D" for n in range(1, MOST_SLICES))
+    return (
+        distinct.groupBy(*key)
+        .agg(
+            F.expr(f"percentile_approx({value}, array({shares})) AS points"),
+            F.expr(f"ceil({MOST_SLICES * VALUES_PER_SLICE} / count(*)) AS spacing"),
+        )
+        .where(f"spacing < {MOST_SLICES}")
+        .selectExpr(*key, "filter(points, (point, at) -> (at + 1) % spacing = 0) AS _cuts")
+    )

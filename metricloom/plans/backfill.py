@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from metricloom.functions.times import utc_date
 from metricloom.model import FAMILY, SCOPE
 from metricloom.operators.decorate import report_times
-from metricloom.operators.export import Sources, export_samples
-from metricloom.operators.identity import rejected_processes
+from metricloom.operators.export import Sources, collect_samples, route_samples
+from metricloom.operators.families import last_families
+from metricloom.operators.identity import rejected_processes, routes
 from metricloom.operators.skew import lookup
 from metricloom.options import ExportOptions
 from metricloom.plans.daily import pending_days
@@ -34,16 +35,19 @@ def run_backfill(
     options.check(inputs.spark)
     sources, processes = enabled_sources(inputs, options), inputs["processes"]
     table = Table(inputs.spark, f"{folder}/samples", partition_by=["report_date"])
-    replace_tables(folder, {"quarantine/processes": rejected_processes(processes)})
+    fixed = {"routes": routes(processes, options.host_instance), "quarantine/processes": rejected_processes(processes)}
+    stored_routes = replace_tables(folder, fixed)
     calendar = materialize(report_times(*sources.values()).withColumn("report_date", utc_date("reported_at")))
+    crossing_midnight = calendar.where(utc_date("first_reported_at") != F.col("report_date"))
+    overnight = replace_tables(folder, {"overnight_reports": crossing_midnight.select(*SCOPE, "report_date")})
 
-    def exported(day: date | None, rows: Sources) -> DataFrame:
-        return export_samples(rows, processes, options).withColumn("report_date", F.lit(day).cast("date"))
+    def exported(rows: Sources, day: date | None) -> DataFrame:
+        samples = route_samples(last_families(collect_samples(rows, options)), stored_routes)
+        return samples.withColumn("report_date", F.lit(day).cast("date"))
 
     for day in pending_days(calendar, F.col("report_date"), table, before)[:max_days]:
-        reports = calendar.where(F.col("report_date") == day)
-        table.append(exported(day, _rows_of(reports, sources)), batch=day.isoformat())
-    return table.read() if table.exists else exported(None, sources).limit(0)
+        table.append(exported(_rows_of(day, sources, calendar, overnight), day), batch=day.isoformat())
+    return table.read() if table.exists else exported(sources, None).limit(0)
 
 
 def backfill_summary(samples: DataFrame) -> DataFrame:
@@ -60,11 +64,17 @@ def backfill_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(reports: DataFrame, sources: Sources) -> Sources:
-    """The sources' rows of the given reports. Their span of time lets the scans skip most other days."""
+def _rows_of(day: date, sources: Sources, calendar: DataFrame, overnight: DataFrame) -> Sources:
+    """The rows of one day's reports.
+
+    The span of time that those cover lets the scans skip other days. A row's own date is its report's,
+    except in the few `overnight` reports, so only those have to be looked up.
+    """
+    reports = calendar.where(F.col("report_date") == day)
     span = reports.selectExpr("unix_micros(min(first_reported_at))", "unix_micros(max(reported_at))").first()
     within_span = F.col("reported_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in span))
+    of_day = F.coalesce("report_date", utc_date("reported_at")) == day
     return {
-        name: lookup(rows.where(within_span), reports.select(*SCOPE), SCOPE, "left_semi")
+        name: lookup(rows.where(within_span), overnight, SCOPE, "left").where(of_day).drop("report_date")
         for name, rows in sources.items()
     }

@@ -58,9 +58,9 @@ def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size:
         addressed.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}"))
     )
     waves = sorted(row.wave for row in outbox.select("wave").distinct().collect())
-    for wave in waves:
+    for wave in waves or [0]:
         receipts.append(send(outbox.where(f"wave = {wave}"), transport))
-    return receipts.read(like=send(outbox, transport))
+    return receipts.read()
 
 
 def _numbered(requests: DataFrame, slices: Column | None) -> DataFrame:

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from metricloom.operators import ordered, skew
-from metricloom.operators.quantiles import exact_quantiles
+from metricloom.operators import ordered, quantiles, skew
 from metricloom.plans.export import exported_samples
 from metricloom.queries import sql
 from metricloom.queries.common import FULL_EXPORT
@@ -67,15 +66,17 @@ def test_hot_keys_are_found_and_too_many_of_them_make_all_keys_hot(skewed, monke
 
 
 def test_sliced_quantiles_are_exact_where_doubles_are_not(spark):
-    rows = spark.range(2**62, 2**62 + 10_000).selectExpr("0 AS key", "id")
-    [row] = exact_quantiles(rows, ["key"], "id", [Fraction(1, 2), Fraction(999, 1000)], hot=F.lit(True)).collect()
-    assert row.quantiles == [2**62 + 4_999, 2**62 + 9_989]
+    rows = spark.range(2**62, 2**62 + 100_000).selectExpr("0 AS key", "id")
+    levels = [Fraction(1, 2), Fraction(999, 1000)]
+    [row] = quantiles.exact_quantiles(rows, ["key"], "id", levels, hot=F.lit(True)).collect()
+    assert row.quantiles == [2**62 + 49_999, 2**62 + 99_899]
 
 
 @pytest.mark.parametrize("name", ["accumulate_readings", "decayed_quantiles", "gauge_anomalies", "straggler_executors"])
 def test_results_do_not_depend_on_which_keys_count_as_hot(spark, awkward_fleet, monkeypatch, name):
     none_hot = rows_of(QUERIES[name](spark, awkward_fleet))
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 9)
+    monkeypatch.setattr(quantiles, "VALUES_PER_SLICE", 2)
     assert_same_rows(QUERIES[name](spark, awkward_fleet), none_hot)
 
 
