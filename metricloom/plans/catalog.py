@@ -26,7 +26,7 @@ class MetricCatalog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.entries = Table(spark, f"{folder}/entries", ENTRY)
-        self.reporters = Table(spark, f"{folder}/reporters", REPORTER)
+        self.reporters = Table(spark, f"{folder}/reporters")
 
     def merge(self, readings: DataFrame, before: date | None = None) -> DataFrame:
         """Merge each unfinished UTC day of `readings` up to `before`, and return the catalogue.
@@ -39,16 +39,18 @@ class MetricCatalog:
         return self.entries.read(like=_summed(sightings.withColumn("process_count", F.lit(1))))
 
     def _merge_day(self, sightings: DataFrame, day: date) -> None:
-        seen = sightings.select(*REPORTER, "day")
-        on_other_days = self.reporters.read(like=seen).where(F.col("day") != day)
-        newcomers = self.reporters.upsert(seen.join(on_other_days, list(REPORTER), "left_anti"))
+        if day.isoformat() not in self.reporters.batches:
+            seen = sightings.select(*REPORTER, "day")
+            unknown = seen.join(self.reporters.read(like=seen), list(REPORTER), "left_anti")
+            self.reporters.append(unknown, batch=day.isoformat())
+        newcomers = self.reporters.read().where(F.col("day") == day)
         added = _summed(
             sightings.withColumn("process_count", F.lit(0)).unionByName(
                 newcomers.withColumn("process_count", F.lit(1)), allowMissingColumns=True
             )
         )
-        before = self.entries.read(like=added).join(sightings.select(*ENTRY).distinct(), list(ENTRY), "left_semi")
-        self.entries.upsert(_summed(added.unionByName(before)), batch=day.isoformat())
+        stored = self.entries.read(like=added).join(sightings.select(*ENTRY).distinct(), list(ENTRY), "left_semi")
+        self.entries.upsert(_summed(added.unionByName(stored)), batch=day.isoformat())
 
 
 def _sightings(readings: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ class CommitLog:
         self.current: dict[str, Any] | None = self._read(self._number) if self._number else None
 
     def new_folder(self) -> str:
-        """The name of an unused data folder, relative to the output."""
-        return f"data/{self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        """The name of an unused data folder, relative to the output. Spark reads it as the rising column `_part`."""
+        return f"data/_part={self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
 
     def folders(self) -> list[str]:
         """All data folders, valid or not."""

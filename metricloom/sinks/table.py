@@ -1,7 +1,7 @@
 """Parquet outputs that jobs can replace, extend and upsert safely without a table format's extra jars."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,19 +87,19 @@ class Table:
         schema = StructType([field for field in rows.schema if field.name != "_marker"])
         return {"folder": folder, "generation": generation, "schema": schema.jsonValue()}
 
-    def _scan(self, part: dict) -> DataFrame:
-        schema = StructType.fromJson(part["schema"]).add("_marker", "boolean")
-        return self.spark.read.schema(schema).parquet(f"{self._log.path}/{part['folder']}")
+    def _scan(self, *parts: dict) -> DataFrame:
+        schema = StructType.fromJson(parts[-1]["schema"]).add("_marker", "boolean").add("_part", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self._log.path}/data")
+        return reader.parquet(*(f"{self._log.path}/{part['folder']}" for part in parts))
 
     def _combine(self, parts: list[dict]) -> DataFrame:
         """The first part is usually much the largest, so it is only filtered and never ranked."""
-        first, *later = map(self._scan, parts)
+        first, *later = parts
         if not (self._key and later):
-            return reduce(DataFrame.unionByName, later, first)
-        changes = reduce(DataFrame.unionByName, (it.withColumn("_part", F.lit(n)) for n, it in enumerate(later)))
+            return self._scan(*parts)
+        changes = self._scan(*later)
         newest = best_per_key(changes, self._key, F.desc("_part")) if len(later) > 1 else changes
-        unchanged = lookup(first, changes.select(*self._key), self._key, "left_anti")
-        return newest.drop("_part").unionByName(unchanged)
+        return newest.unionByName(lookup(self._scan(first), changes.select(*self._key), self._key, "left_anti"))
 
     def _compact(self, parts: list[dict]) -> list[dict]:
         older, recent = parts[:-PARTS_PER_GENERATION], parts[-PARTS_PER_GENERATION:]
@@ -107,7 +107,7 @@ class Table:
         if len(recent) < PARTS_PER_GENERATION or generation != recent[-1]["generation"]:
             return parts
         rows = self._combine(recent)
-        return self._compact([*older, self._write(rows if older else _live(rows), generation + 1)])
+        return self._compact([*older, self._write(rows.drop("_part") if older else _live(rows), generation + 1)])
 
 
 def replace_tables(folder: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,4 +119,4 @@ def replace_tables(folder: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _live(rows: DataFrame) -> DataFrame:
     """Drop the markers, rows that hold nothing but a key and exist to displace its earlier rows."""
-    return rows.where("_marker IS NULL").drop("_marker")
+    return rows.where("_marker IS NULL").drop("_marker", "_part")
