@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from metricloom.operators.filters import name_and_kind
@@ -81,7 +82,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.options.check(spark)
     except (ValueError, OSError) as error:
         parser.error(str(error))
-    args.run(Inputs(spark, args.input), args)
+    try:
+        args.run(Inputs(spark, args.input), args)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"{error.getMessageParameters()['path']} does not exist")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -31,3 +31,9 @@ def test_bad_options_end_in_a_usage_error(spark, tmp_path, flags):
     with pytest.raises(SystemExit) as stop:
         main(["stream", "--input", str(tmp_path), "--output", str(tmp_path), *flags])
     assert stop.value.code == 2
+
+
+def test_a_missing_input_table_is_named(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "meter_rates", "--input", str(tmp_path)])
+    assert capsys.readouterr().err.endswith("readings.parquet does not exist\n")
