@@ -16,7 +16,7 @@ from metricloom.llm.tables import id_and_text
 
 # A line break alone does not end a sentence, because notices are wrapped, unless a new notice begins after it.
 SENTENCE_END = (
-    r"[.!?](?<!\b[vV]\.)\s|:(?<=met:)\s|\n[^\w\n]*\n"
+    r"[.!?](?<!\b[vV]\.)\s|:(?<=met:|conditions:)\s|\n[^\w\n]*\n"
     r"|\n(?=[^\w\n]*(?:SPDX|Copyright|Licen[sc]e(?:d|:)|Released|All [Rr]ights))"
 )
 TAG_LINE = r"(?m)^([^\w\n]*(?:SPDX-License-Identifier|Licen[sc]e):.*)$"

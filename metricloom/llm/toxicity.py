@@ -11,18 +11,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.arrays import as_lists, bounds_of, hash_strings, owners_of, text_slices
+from metricloom.llm.arrays import as_lists, bounds_of, hash_strings, owners_of, ranges, text_slices
 from metricloom.llm.tables import draw, id_and_text, sample_of, stored
 from metricloom.llm.words import Words, character_ngrams, split_terms
 
 BUCKET_BITS = 21
 BUCKETS = 1 << BUCKET_BITS
 ORDERS = range(3, 6)
-# A feature is a candidate if this many confirmed examples hold it, at this many times its rate in unlabelled text.
-MIN_SUPPORT, MIN_ENRICHMENT = 3, 2.0
+# A feature must occur this often in the confirmed examples, at this many times its rate in unlabelled text, and
+# with this log-likelihood ratio against chance.
+MIN_SUPPORT, MIN_ENRICHMENT, MIN_EVIDENCE = 3, 2.0, 3.0
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,10 @@ class Training:
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
-    max_features: int = 1_000
+    max_features: int = 2_000
     steps: int = 300
     learning_rate: float = 0.05
-    weight_decay: float = 1e-4
+    weight_decay: float = 3e-3
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, training:
         raise ValueError("prior must be between 0 and 1")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     sample = stored(_training_sample(docs, toxic_ids, training), "toxicity-sample")
-    buckets = _telling_buckets(sample, prior, training.max_features)
+    buckets = _telling_buckets(sample, training.max_features)
     if not len(buckets):
         return ToxicityModel(buckets, np.zeros(0), float(np.log(prior / (1 - prior))))
     weights = minimise_risk(*_examples(sample, buckets), len(buckets), prior, training)
@@ -87,8 +89,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             terms = split_terms(batch["text"])
             distinct = len(terms.vocabulary)
             per_term = sum(np.bincount(term, weights[slots[bucket]], distinct) for term, bucket in _features(terms))
-            totals = np.bincount(terms.owners, per_term[terms.codes], len(batch))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(model.bias + totals * _density(terms))})
+            text, term, density = _densities(terms)
+            margins = model.bias + np.bincount(text, per_term[term] * density, len(batch))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(margins)})
 
     return id_and_text(docs).mapInArrow(score, "doc_id BIGINT, score DOUBLE")
 
@@ -96,9 +99,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def minimise_risk(toxic: Examples, unlabelled: Examples, width: int, prior: float, training: Training) -> np.ndarray:
     """Weights and bias that minimise the non-negative risk under the logistic loss, by Adam.
 
-    While the estimated risk on clean text is negative, a step raises it instead. Only the bias may be negative.
+    While the estimated risk on clean text is negative, a step raises it instead. Features can only speak for
+    toxicity, so a text without any is no likelier to be toxic than the prior.
     """
-    weights = np.append(np.zeros(width), np.log(prior / (1 - prior)))
+    prior_odds = np.log(prior / (1 - prior))
+    weights = np.append(np.zeros(width), prior_odds)
     momentum, scale = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, training.steps + 1):
         on_toxic, on_unlabelled = toxic.margins(weights), unlabelled.margins(weights)
@@ -113,7 +118,7 @@ def minimise_risk(toxic: Examples, unlabelled: Examples, width: int, prior: floa
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.999 * scale + 0.001 * gradient**2
         rate = training.learning_rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         weights -= rate * momentum / (np.sqrt(scale) + 1e-8)
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        weights[:-1], weights[-1] = np.maximum(weights[:-1], 0), min(weights[-1], prior_odds)
     return weights
 
 
@@ -127,9 +132,17 @@ def _features(terms: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield from character_ngrams(terms.vocabulary, ORDERS, BUCKET_BITS)
 
 
-def _density(terms: Words) -> np.ndarray:
-    """What one occurrence counts in each text. Short texts are treated as a little longer than they are."""
-    return 100 / (terms.counts + 20)
+def _densities(terms: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every distinct term of every text: the text, the term, and its occurrences per hundred terms.
+
+    A term's repeats count up to a hundredth of the text, so that one repeated word cannot decide a score.
+    Short texts are treated as a little longer than they are.
+    """
+    distinct = max(len(terms.vocabulary), 1)
+    cells, counts = np.unique(terms.owners * distinct + terms.codes, return_counts=True)
+    text, term = np.divmod(cells, distinct)
+    lengths = terms.counts[text]
+    return text, term, 100 * np.minimum(counts, 1 + lengths / 100) / (lengths + 20)
 
 
 def _slots(buckets: np.ndarray) -> np.ndarray:
@@ -148,28 +161,31 @@ def _training_sample(docs: DataFrame, toxic_ids: DataFrame, training: Training)
     return id_and_text(docs).join(F.broadcast(ids), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
-def _telling_buckets(sample: DataFrame, prior: float, limit: int) -> np.ndarray:
-    """The buckets that are most clearly more frequent in toxic text, by a likelihood ratio."""
+def _telling_buckets(sample: DataFrame, limit: int) -> np.ndarray:
+    """The buckets that are most clearly more frequent in toxic text than in unlabelled text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), np.int64)
+        totals = np.zeros((2, BUCKETS + 1), np.int64)
         for batch in text_slices(batches):
-            terms, toxic = split_terms(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-            text, used = np.divmod(np.unique_counts(terms.owners * len(terms.vocabulary) + terms.codes)[0], len(terms.vocabulary))
-            texts_with = [np.bincount(used[toxic[text] == side], minlength=len(terms.vocabulary)) for side in (True, False)]
+            terms = split_terms(batch["text"])
+            text, used, _ = _densities(terms)
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
+            texts_with = [np.bincount(used[side], minlength=len(terms.vocabulary)) for side in (toxic, ~toxic)]
             for term, bucket in _features(terms):
                 for total, uses in zip(totals, texts_with):
                     np.add.at(total, bucket, uses[term])
+        # One more bucket carries the sums of all others.
+        totals[:, BUCKETS] = totals.sum(axis=1)
         seen = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([seen, *totals[:, seen]], ["bucket", "toxic", "unlabelled"])
 
-    counts = sample.mapInArrow(count, "bucket BIGINT, toxic BIGINT, unlabelled BIGINT")
-    buckets, toxic, unlabelled = (column.to_numpy() for column in counts.groupBy("bucket").sum("toxic", "unlabelled").toArrow())
-    expected = (unlabelled + 1) * toxic.sum() / max(unlabelled.sum(), 1)
-    candidate = (toxic >= MIN_SUPPORT) & (toxic >= MIN_ENRICHMENT * expected)
-    buckets, toxic, expected = buckets[candidate], toxic[candidate], expected[candidate]
+    counts = sample.mapInArrow(count, "bucket BIGINT, toxic BIGINT, unlabelled BIGINT").groupBy("bucket")
+    supported = counts.agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled")).where(F.col("toxic") >= MIN_SUPPORT)
+    buckets, toxic, unlabelled = (column.to_numpy() for column in supported.toArrow().columns)
+    expected = (unlabelled + 1) * toxic.max(initial=0) / unlabelled.max(initial=1)
     evidence = toxic * np.log(toxic / expected) - (toxic - expected)
-    return buckets[np.lexsort((buckets, -evidence))[:limit]]
+    telling = (toxic >= MIN_ENRICHMENT * expected) & (evidence >= MIN_EVIDENCE)
+    return buckets[telling][np.lexsort((buckets[telling], -evidence[telling]))[:limit]]
 
 
 def _examples(sample: DataFrame, buckets: np.ndarray) -> list[Examples]:
@@ -180,14 +196,18 @@ def _examples(sample: DataFrame, buckets: np.ndarray) -> list[Examples]:
         for batch in text_slices(batches):
             terms = split_terms(batch["text"])
             pairs = [(term * width + slots[bucket])[slots[bucket] < width] for term, bucket in _features(terms)]
-            term, slot = np.divmod(np.sort(np.concatenate(pairs)), width)
-            found, bounds = terms.expand(slot, bounds_of(np.bincount(term, minlength=len(terms.vocabulary))))
-            cells, counts = np.unique_counts(owners_of(np.diff(bounds)) * width + found)
-            text, slot = np.divmod(cells, width)
-            bounds = bounds_of(np.bincount(text, minlength=len(batch)))
-            values = (counts * _density(terms)[text]).astype(np.float32)
-            columns = [batch["doc_id"], batch["toxic"], as_lists(slot.astype(np.int32), bounds), as_lists(values, bounds)]
-            yield pa.record_batch(columns, ["doc_id", "toxic", "slots", "values"])
+            holder, slot = np.divmod(np.sort(np.concatenate(pairs)), width)
+            held = np.bincount(holder, minlength=len(terms.vocabulary))
+            text, term, density = _densities(terms)
+            found = np.repeat(text, held[term]) * width + slot[ranges(bounds_of(held)[term], held[term])]
+            cells, cell = np.unique(found, return_inverse=True)
+            bounds = np.searchsorted(cells, np.arange(len(batch) + 1) * width)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"],
+                "toxic": batch["toxic"],
+                "slots": as_lists((cells % width).astype(np.int32), bounds),
+                "values": as_lists(np.bincount(cell, np.repeat(density, held[term])).astype(np.float32), bounds),
+            })
 
     def matrix(rows: pa.Table) -> Examples:
         slots, values = rows["slots"].combine_chunks(), rows["values"].combine_chunks()
@@ -195,4 +215,4 @@ def _examples(sample: DataFrame, buckets: np.ndarray) -> list[Examples]:
         return Examples(owners, slots.flatten().to_numpy(), values.flatten().to_numpy(), max(len(rows), 1))
 
     table = sample.mapInArrow(vectors, "doc_id BIGINT, toxic BOOLEAN, slots ARRAY<INT>, values ARRAY<FLOAT>").toArrow()
-    return [matrix(table.filter(pa.compute.field("toxic") == side).sort_by("doc_id")) for side in (True, False)]
+    return [matrix(table.filter(pc.field("toxic") == side).sort_by("doc_id")) for side in (True, False)]
