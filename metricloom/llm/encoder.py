@@ -1,10 +1,11 @@
 """Encoding texts with a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 from array import array
-from functools import cached_property
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,18 @@ REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 32
 # A tokenizer drops white space if it encodes this text just as it encodes its words one by one.
 PROBE = "One two  it's\n\n3.5\t(four) \r\nfive\x0bsix\x0cé "
+# A plain word is a run of Latin-1 letters, perhaps followed by punctuation marks.
+LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = ".,;:!?"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
 
 
 class Encoder:
     """Gives exactly the ids that the library gives for a whole text with `add_special_tokens=False`.
 
-    If the tokenizer drops white space, a word's ids do not depend on its neighbours. Words are then encoded
-    once and remembered, up to `REMEMBERED_WORDS` of them, which is about ten times as fast.
+    Two shortcuts make that many times as fast, and each is used only if the tokenizer is seen to allow it. If it
+    drops white space, a word's ids do not depend on its neighbours, so words are encoded once and remembered.
+    If it also ignores case and splits off punctuation, the parts of plain words go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -33,11 +39,12 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._tokenize = self.tokenizer.model.tokenize
+        self._spellings = {ord(character): self._spelling(character) for character in LETTERS + MARKS}
         self._known: dict[str, bytes] = {}
-
-    @cached_property
-    def drops_white_space(self) -> bool:
-        return self._encode_each([PROBE]) == [b"".join(self._encode_each(PROBE.split()))]
+        self.drops_white_space = self._encode_each([PROBE]) == [b"".join(self._encode_each(PROBE.split()))]
+        self.folds_plain_words = self.drops_white_space and self._folding_agrees()
+        self._known = {}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds, with `end_id` after each text. Null is encoded as empty."""
@@ -58,18 +65,46 @@ class Encoder:
         ]
 
     def _recall(self, words: np.ndarray) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        found = list(map(self._known.get, words))
+        # Frequent words are met early, so the newest ones make room.
+        while len(self._known) > REMEMBERED_WORDS:
+            self._known.popitem()
+        known, fold = self._known.get, self._fold if self.folds_plain_words else self._known.get
+        found = [known(word) or fold(word) for word in words.tolist()]
         missing = [place for place, ids in enumerate(found) if ids is None]
-        new_words = words[missing].tolist()
-        for place, word, ids in zip(missing, new_words, self._encode_each(new_words)):
-            found[place] = ids
-            if len(word) <= LONGEST_REMEMBERED_WORD:
-                self._known[word] = ids
+        for place, ids in zip(missing, self._encode_each(words[missing].tolist())):
+            found[place] = self._remember(words[place], ids)
         return found
 
+    def _remember(self, word: str, ids: bytes) -> bytes:
+        if len(word) <= LONGEST_REMEMBERED_WORD:
+            self._known[word] = ids
+        return ids
+
+    def _fold(self, word: str) -> bytes | None:
+        """The ids of a plain word as those of its lower-cased letters and of its marks; None for any other word."""
+        if not (plain := PLAIN_WORD.fullmatch(word)):
+            return None
+        letters, marks = plain.groups()
+        ids = self._pre_token(letters.lower())
+        return ids + self._pre_token(marks) if marks else ids
+
+    def _pre_token(self, piece: str) -> bytes:
+        if ids := self._known.get(piece):
+            return ids
+        tokens = self._tokenize(piece.translate(self._spellings))
+        return self._remember(piece, array("I", [token.id for token in tokens]).tobytes())
+
+    def _spelling(self, character: str) -> str:
+        """How the pre-tokenizer writes a character for the model."""
+        splitter = self.tokenizer.pre_tokenizer
+        return character if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(character))
+
+    def _folding_agrees(self) -> bool:
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probes = [LETTERS + MARKS, *(f"{letter}a{letter}{mark}" for letter in LETTERS for mark in ["", *MARKS])]
+        within_plain_words = any(set(content) <= set(LETTERS + MARKS) for content in added)
+        return not within_plain_words and list(map(self._fold, probes)) == self._encode_each(probes)
+
 
 def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(pa.array(packed, pa.large_binary()))
