@@ -25,7 +25,8 @@ from metricloom.llm.words import shingle_hashes, split_terms
 from metricloom.operators.skew import lookup
 
 MATCH_SCHEMA = """
-    key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item_id BIGINT, similarity DOUBLE, first_term BIGINT, n_terms BIGINT"""
+    key STRUCT<doc_id: BIGINT, text_hash: BIGINT>,
+    item_id BIGINT, similarity DOUBLE, first_term BIGINT, n_terms BIGINT"""
 LONGEST_STRIDE = 15
 TERMS_AT_ONCE = 1 << 16
 
@@ -101,7 +102,8 @@ class ItemBlock:
                     start = origin + stride * asked
                     text = np.searchsorted(bounds, start, "right") - 1
                     valid = (self.window_size[window] == size) & (start + size <= bounds[text + 1])
-                    found.append(np.stack([text, self.window_item[window], start - self.window_offset[window]])[:, valid])
+                    aligned = start - self.window_offset[window]
+                    found.append(np.stack([text, self.window_item[window], aligned])[:, valid])
             distinct = np.unique(np.hstack(found), axis=1)
             yield from (distinct[:, some] for some in portions(self.lengths[distinct[1]], 16 * TERMS_AT_ONCE))
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.arrays import as_lists, as_structs, bounds_of, ranges, text_slices
+from metricloom.llm.arrays import as_lists, as_structs, bounds_of, owners_of, ranges, text_slices
 from metricloom.llm.tables import draw, id_and_text
 from metricloom.llm.words import Words, as_terms, character_ngrams, code_points, split_words, word_starts
 
@@ -171,7 +171,7 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarra
     """
     lengths = np.diff(bounds)
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    layout = bounds[np.argsort(-lengths, kind="stable")][ranges(0, running)] + np.repeat(np.arange(len(running)), running)
+    layout = bounds[np.argsort(-lengths, kind="stable")][ranges(0, running)] + owners_of(running)
     steps = bounds_of(running).tolist()
     # Each row becomes the score of the best path that ends in each language, relative to the best of all.
     paths = scores[layout]
@@ -196,7 +196,8 @@ def _letter_terms(words: pa.Array) -> Words:
 
 def _scripts_of(terms: pa.Array) -> np.ndarray:
     """The number of the script of each term's first letter."""
-    points, places = np.unique(code_points(pc.utf8_slice_codeunits(terms, 0, 1))[0], return_inverse=True)
+    initials = pc.utf8_rpad(pc.utf8_slice_codeunits(terms, 0, 1), 1)
+    points, places = np.unique(code_points(initials)[0], return_inverse=True)
     scripts = np.full(len(points), len(SCRIPTS))
     for number, blocks in enumerate(SCRIPTS.values()):
         for first, last in blocks:
@@ -208,17 +209,17 @@ def _feature_counts(texts: pa.Array) -> np.ndarray:
     """How often the texts hold each n-gram bucket, followed by how many terms they have in each script."""
     words = split_words(texts)
     terms = _letter_terms(words.vocabulary)
-    uses = np.bincount(terms.codes, np.bincount(words.codes, minlength=len(words.vocabulary))[terms.owners])
-    distinct = terms.vocabulary.take(np.flatnonzero(uses))
-    uses = uses[uses > 0]
-    ngrams = sum(np.bincount(bucket, uses[term], BUCKETS) for term, bucket in character_ngrams(distinct, ORDERS, BUCKET_BITS))
+    distinct, word_uses = terms.vocabulary, np.bincount(words.codes, minlength=len(words.vocabulary))
+    uses = np.bincount(terms.codes, word_uses[terms.owners], len(distinct))
+    found = character_ngrams(distinct, ORDERS, BUCKET_BITS)
+    ngrams = sum(np.bincount(bucket, uses[term], BUCKETS) for term, bucket in found)
     return np.concatenate([ngrams, np.bincount(_scripts_of(distinct), uses, SCRIPT_COUNT)]).astype(np.float64)
 
 
 def _score_words(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct word's score in every language, its number of letters, and how many are in a known script."""
     terms = _letter_terms(words)
-    distinct = pc.utf8_rpad(terms.vocabulary, 1)
+    distinct = terms.vocabulary
     candidates = model.scripts[_scripts_of(distinct)]
     known = candidates.any(axis=1)
     scores = sum(

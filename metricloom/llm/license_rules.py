@@ -44,7 +44,7 @@ SENTENCES = {
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_condition": r"the above copyright notice and this permission notice shall be included in all copies",
     "isc_name": _GRANT + r"isc(?: license|$)",
-    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "bsd_3_name": _GRANT + r"(?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd_2_name": _GRANT + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
@@ -57,7 +57,7 @@ SENTENCES = {
     "rights_reserved": r"\ball rights (?:are )?reserved\b",
     "as_is": r"(?:is provided|distributed on an) .{0,80}\bas is\b",
     "copyright": r"^copyright (?:c )?\d{4}\b",
-    "other_grant": r"\blicensed under\b|\b(?:released|distributed|available) under .{0,80}license\b|spdx license identifier",
+    "other_grant": r"\blicensed under\b|\b(?:released|distributed|available) under .{0,80}license\b|spdx license",
 }
 # Every known sentence holds one of these, so a text or a sentence without any needs no further look.
 KEYWORDS = (

@@ -68,4 +68,5 @@ def remove_boilerplate(
     joined = lookup(packed, cuts.hint("shuffle_hash"), ["key"], "left").withColumn("lines", split)
     rest = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), cut), n -> lines[n]), '\n')")
     cleaned = F.col("doc").withField("text", F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(rest))
-    return joined.select(cleaned.withField("removed_lines", F.expr("bigint(coalesce(array_size(cut), 0))")).alias("doc")).select("doc.*")
+    counted = cleaned.withField("removed_lines", F.expr("bigint(coalesce(array_size(cut), 0))"))
+    return joined.select(counted.alias("doc")).select("doc.*")

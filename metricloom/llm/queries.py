@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm import decontamination, language, licenses, line_dedup, near_dedup, packing, quality, token_files, toxicity
+from metricloom.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    token_files,
+    toxicity,
+)
 from metricloom.llm.tables import read_table
 from metricloom.session import fresh_folder
 
@@ -61,7 +71,8 @@ def token_file_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place and checksum, as read back from the binary token files written for the corpus."""
     folder = fresh_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, sf_dir, "documents"), folder, TOKENIZER, end_id=2)
-    return token_files.read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    written = token_files.read_token_files(spark, folder)
+    return written.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def list_packed_documents(docs: DataFrame) -> DataFrame:

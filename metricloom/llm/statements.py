@@ -11,7 +11,7 @@ WITH lines AS (
     SELECT *, bare != '' AND count(DISTINCT source) OVER (PARTITION BY bare) >= 10 AS removed FROM lines
 )
 SELECT doc_id, documents.source,
-    CASE WHEN count(line) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT removed), '') END AS text,
+    if(count(line) = 0, NULL, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT removed), '')) AS text,
     count(*) FILTER (removed) AS removed_lines
 FROM documents
 LEFT JOIN judged USING (doc_id)

@@ -158,7 +158,8 @@ def _training_sample(docs: DataFrame, toxic_ids: DataFrame, training: Training)
         return drawn.orderBy(draw("doc_id")).limit(size).withColumn("toxic", F.lit(toxic))
 
     ids = chosen(toxic_ids, training.max_toxic, True).union(chosen(docs, training.max_unlabelled, False))
-    return id_and_text(docs).join(F.broadcast(ids), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    sample = id_and_text(docs).join(F.broadcast(ids), "doc_id")
+    return sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
 def _telling_buckets(sample: DataFrame, limit: int) -> np.ndarray:

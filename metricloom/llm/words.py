@@ -79,7 +79,7 @@ def word_starts(texts: pa.Array) -> np.ndarray:
     after_gap[bounds] = True
     starts = np.flatnonzero(after_gap[:-1] & ~blank)
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    origins = np.repeat((bounds - np.searchsorted(continuations, bounds))[:-1], np.diff(np.searchsorted(starts, bounds)))
+    origins = (bounds - np.searchsorted(continuations, bounds))[owners_of(np.diff(np.searchsorted(starts, bounds)))]
     return starts - np.searchsorted(continuations, starts) - origins
 
 
