@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Parquet readers skip names with a leading underscore, so none can mistake replaced data for current data.
+DATA_FOLDER = "_data"
+
 
 class CommitLog:
     """Lets one writer change an output in a single step, on any file system that Spark can reach.
@@ -24,12 +27,12 @@ class CommitLog:
 
     def new_folder(self) -> str:
         """The name of an unused data folder, relative to the output. Spark reads it as the rising column `_part`."""
-        return f"data/_part={self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        return f"{DATA_FOLDER}/_part={self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
 
     def folders(self) -> list[str]:
         """All data folders, valid or not."""
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/data/*")) or []
-        return sorted(f"data/{status.getPath().getName()}" for status in found)
+        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{DATA_FOLDER}/*")) or []
+        return sorted(f"{DATA_FOLDER}/{status.getPath().getName()}" for status in found)
 
     def commit(self, content: dict[str, Any]) -> None:
         draft = self._hadoop_path(f"{self.path}/_commits/draft-{uuid.uuid4().hex}")

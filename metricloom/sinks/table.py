@@ -3,16 +3,29 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.operators.skew import best_per_key, lookup
 from metricloom.session import side_by_side
-from metricloom.sinks.commits import CommitLog
+from metricloom.sinks.commits import DATA_FOLDER, CommitLog
 
 # This many upserts of one generation are rewritten as one part of the next, so reads stay short.
 PARTS_PER_GENERATION = 16
+BUCKETS = 1024
+
+
+def process_bucket(*age: Column) -> Column:
+    """Processes with neighbouring ids tend to run together, so stretches of ids share a bucket.
+
+    With an `age`, the rows of a long-lived process move on to another bucket whenever that changes.
+    """
+    return F.pmod(F.xxhash64(F.shiftright("process_id", 9), *age), BUCKETS)
+
+
+def report_bucket() -> Column:
+    return process_bucket(F.shiftright("snapshot_id", 12))
 
 
 class Table:
@@ -20,13 +33,22 @@ class Table:
 
     In a table with a `key`, the rows of a later part replace all earlier rows of their key, so an
     upsert writes only what changed and repeating it does no harm. Key columns must not be null.
+    A `bucket`, a small number computed from key columns, splits every part so that `matching` can skip most of it.
     A write may name a `batch`, which is remembered in the same commit for jobs that resume.
     Every write returns the rows it stored, read back, so callers can go on without computing them again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        bucket: Column | None = None,
+    ):
         self.spark = spark
         self._log = CommitLog(spark, path)
+        self._bucket = None if bucket is None else bucket.cast("int")
         self._partition_by = list(partition_by)
         self._key = list(key) or self._committed("key")
 
@@ -47,16 +69,24 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self._log.path}")
         return like.limit(0)
 
+    def matching(self, rows: DataFrame, on: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+        """The current rows that agree with one of `rows` in the columns `on`. Only their buckets are read."""
+        if not self.exists:
+            return self.read(rows if like is None else like)
+        buckets = None if self._bucket is None else [it for (it,) in rows.select(self._bucket).distinct().collect()]
+        stored = _live(self._combine(self._committed("parts"), buckets))
+        return lookup(stored, rows.select(*on).distinct(), on, "left_semi").select(stored.columns)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         part = self._write(rows)
         self._commit([part], frozenset())
-        return _live(self._scan(part))
+        return _live(self._scan([part]))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        part = self._write(rows)
-        parts = [*self._committed("parts"), part]
-        self._commit(self._compact(parts) if self._key else parts, self.batches | ({batch} - {None}))
-        return _live(self._scan(part))
+        """Add rows. If the table has a key, theirs must never have been stored, so readers need not rank them."""
+        part = self._write(rows) | {"new_keys": True}
+        self._commit([*self._committed("parts"), part], self.batches | ({batch} - {None}))
+        return _live(self._scan([part]))
 
     def upsert(self, rows: DataFrame, covering: DataFrame | None = None, batch: str | None = None) -> DataFrame:
         """Replace the stored rows of every key in `rows`. Keys that only `covering` holds lose theirs."""
@@ -65,11 +95,19 @@ class Table:
         if covering is not None:
             markers = covering.select(*self._key).distinct().withColumn("_marker", F.lit(True))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        return self.append(rows, batch)
+        part = self._write(rows)
+        self._commit(self._compact([*self._committed("parts"), part]), self.batches | ({batch} - {None}))
+        return _live(self._scan([part]))
 
     def delete(self, keys: DataFrame) -> None:
         self.upsert(self.read().limit(0), covering=keys)
 
+    def plain_folders(self) -> list[str]:
+        """Folders that together hold exactly the current rows, for any Parquet reader. Upserts are merged first."""
+        if self._key and not all(part.get("new_keys") for part in self._committed("parts")[1:]):
+            self._commit([self._write(self.read(), self._committed("parts")[0]["generation"] + 1)], self.batches)
+        return [f"{self._log.path}/{part['folder']}" for part in self._committed("parts")]
+
     def unused_folders(self) -> list[str]:
         """Replaced and half-written parts, which a retention policy may remove while no job is writing."""
         used = {part["folder"] for part in self._committed("parts")}
@@ -82,24 +120,30 @@ class Table:
         self._log.commit({"key": self._key, "batches": sorted(batches), "parts": parts})
 
     def _write(self, rows: DataFrame, generation: int = 0) -> dict:
-        folder = self._log.new_folder()
-        rows.write.parquet(f"{self._log.path}/{folder}", partitionBy=self._partition_by or None)
+        folder, split_by = self._log.new_folder(), self._partition_by
         schema = StructType([field for field in rows.schema if field.name != "_marker"])
+        if self._bucket is not None:
+            split_by = [*split_by, "_bucket"]
+            rows = rows.withColumn("_bucket", self._bucket).hint("rebalance", *split_by)
+        rows.write.parquet(f"{self._log.path}/{folder}", partitionBy=split_by or None)
         return {"folder": folder, "generation": generation, "schema": schema.jsonValue()}
 
-    def _scan(self, *parts: dict) -> DataFrame:
-        schema = StructType.fromJson(parts[-1]["schema"]).add("_marker", "boolean").add("_part", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self._log.path}/data")
-        return reader.parquet(*(f"{self._log.path}/{part['folder']}" for part in parts))
-
-    def _combine(self, parts: list[dict]) -> DataFrame:
-        """The first part is usually much the largest, so it is only filtered and never ranked."""
-        first, *later = parts
-        if not (self._key and later):
-            return self._scan(*parts)
-        changes = self._scan(*later)
-        newest = best_per_key(changes, self._key, F.desc("_part")) if len(later) > 1 else changes
-        return newest.unionByName(lookup(self._scan(first), changes.select(*self._key), self._key, "left_anti"))
+    def _scan(self, parts: list[dict], buckets: list[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(parts[-1]["schema"])
+        schema = schema.add("_marker", "boolean").add("_part", "string").add("_bucket", "integer")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self._log.path}/{DATA_FOLDER}")
+        rows = reader.parquet(*(f"{self._log.path}/{part['folder']}" for part in parts))
+        return (rows if buckets is None else rows.where(F.col("_bucket").isin(buckets))).drop("_bucket")
+
+    def _combine(self, parts: list[dict], buckets: list[int] | None = None) -> DataFrame:
+        """The first part and those with new keys are usually much the largest, so they are filtered, not ranked."""
+        upserts = [part for part in parts[1:] if self._key and not part.get("new_keys")]
+        base = self._scan([part for part in parts if part not in upserts], buckets)
+        if not upserts:
+            return base
+        changes = self._scan(upserts, buckets)
+        newest = best_per_key(changes, self._key, F.desc("_part")) if len(upserts) > 1 else changes
+        return newest.unionByName(lookup(base, changes.select(*self._key), self._key, "left_anti"))
 
     def _compact(self, parts: list[dict]) -> list[dict]:
         older, recent = parts[:-PARTS_PER_GENERATION], parts[-PARTS_PER_GENERATION:]

@@ -2,6 +2,7 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from metricloom.sinks import table as tables
 from metricloom.sinks.table import Table
@@ -53,3 +54,20 @@ def test_a_second_writer_is_refused(spark, rows, tmp_path):
 def test_a_table_must_have_been_written_to_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path).read()
+
+
+def test_a_plain_reader_never_sees_replaced_rows(spark, rows, tmp_path):
+    table = Table(spark, tmp_path, ["key"])
+    table.upsert(rows((1, 1), (2, 1)))
+    table.upsert(rows((1, 2)))
+    assert spark.read.schema("key INT, value INT").parquet(str(tmp_path)).isEmpty()
+    assert sorted(spark.read.parquet(*table.plain_folders()).collect()) == [(1, 2), (2, 1)]
+
+
+def test_matching_reads_only_the_buckets_of_the_given_rows(spark, rows, tmp_path):
+    table = Table(spark, tmp_path, ["key"], bucket=F.col("key") % 3)
+    table.upsert(rows(*((key, 0) for key in range(9))))
+    table.upsert(rows((1, 1), (2, 1)), covering=rows((4, 0)))
+    for file in tmp_path.glob("_data/*/_bucket=[02]/*.parquet"):
+        file.write_bytes(b"deliberately unreadable")
+    assert sorted(table.matching(rows((1, 0), (4, 0), (7, 0), (10, 0)), ["key"]).collect()) == [(1, 1), (7, 0)]
