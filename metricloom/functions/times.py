@@ -37,7 +37,7 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def utc_date(instant: ColumnOrName) -> Column:
-    return F.date_from_unix_date((F.unix_seconds(floor_time(instant, DAY)) / (DAY // SECOND)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (DAY // SECOND)).cast("int"))
 
 
 def on_utc_date(instant: ColumnOrName, day: date) -> Column:

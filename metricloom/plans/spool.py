@@ -7,7 +7,7 @@ from metricloom.functions.times import utc_date
 from metricloom.model import READING_KEY
 from metricloom.operators.skew import drop_copies
 from metricloom.session import materialize, side_by_side
-from metricloom.sinks.table import Table
+from metricloom.sinks.table import Table, report_bucket
 from metricloom.sources.spool import bad_lines, last_versions, parse_lines
 
 
@@ -20,7 +20,7 @@ class ReadingStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.readings = Table(spark, f"{folder}/readings", READING_KEY, partition_by=["report_date"])
+        self.readings = Table(spark, f"{folder}/readings", READING_KEY, ["report_date"], report_bucket())
         self.quarantine = Table(spark, f"{folder}/quarantine/lines", ["line_id"])
 
     def start_from(self, readings: DataFrame) -> None:
@@ -32,9 +32,8 @@ class ReadingStore:
     def merge(self, parsed: DataFrame) -> None:
         """Upsert the result of `parse_lines`. A line never replaces itself or a later one, so order is free."""
         lines = last_versions(parsed)
-        stored = self.readings.read(like=lines).selectExpr(*READING_KEY, "struct(line_id) AS stored")
-        # Narrowing the stored side first spares it a shuffle whenever the lines are few.
-        affected = stored.join(parsed.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
+        stored = self.readings.matching(parsed.where("fault IS NULL"), READING_KEY)
+        affected = stored.selectExpr(*READING_KEY, "struct(line_id) AS stored")
         newer = (
             lines.join(affected, list(READING_KEY), "left")
             .where("coalesce(line_id > stored.line_id, true)")

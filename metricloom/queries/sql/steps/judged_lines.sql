@@ -26,6 +26,7 @@ FROM (
                             AND (json_type(doc, f) NOT LIKE '%BIGINT' OR try_cast(doc ->> f AS BIGINT) IS NULL)
                         FOR f IN ['$.process_id', '$.snapshot_id', '$.reported_ms', '$.metric_count']
                     ])
+                    OR abs(try_cast(doc ->> 'reported_ms' AS HUGEINT)) > 9223372036854775
                     OR list_bool_or([
                         json_type(doc, f) NOT IN ('NULL', 'VARCHAR')
                         FOR f IN ['$.metric_name', '$.kind', '$.gauge.text']

@@ -21,8 +21,8 @@ SEALED_LINE = """
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 TEXT_FIELDS = ("metric_name", "kind", "gauge.text")
 REQUIRED_FIELDS = ("process_id", "snapshot_id", "reported_ms", "metric_name", "kind")
-# The years 1 to 9999 in epoch milliseconds: the instants that a timestamp column can hold.
-EARLIEST_MS, LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
+# A timestamp is 64 bits of microseconds, so milliseconds further from the epoch than this are no instant.
+FURTHEST_MS = 2**63 // 1_000
 
 # The columns of a stored reading, and how each comes from a faultless line.
 READING_COLUMNS = {
@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN coalesce(trim(raw_line), '') = '' THEN 'blank'
         WHEN _line IS NULL
             OR {" OR ".join(f"schema_of_variant(_line.{name}) NOT IN ('STRING', 'VOID')" for name in TEXT_FIELDS)}
-            OR _line.reported_ms NOT BETWEEN {EARLIEST_MS} AND {LATEST_MS} THEN 'malformed'
+            OR _line.reported_ms NOT BETWEEN -{FURTHEST_MS} AND {FURTHEST_MS} THEN 'malformed'
         WHEN {" OR ".join(f"string(_line.{name}) IS NULL" for name in REQUIRED_FIELDS)} THEN 'incomplete'
     END"""
     intact = "_corrupt IS NULL AND get(items, 0)._seal = _seal AND get(items, 2)._seal = _seal"

@@ -1,7 +1,7 @@
 """Jobs whose verdicts a late row can overturn.
 
 No running total can be corrected for a row in the middle of a sequence. So these jobs keep the rows
-that matter in a table, and judge again only the sequences that a batch touches.
+that matter in a bucketed table, and read and judge again only the sequences that a batch touches.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from metricloom.analytics.series import HEAP_USAGE, gauge_points, threshold_aler
 from metricloom.model import SERIES
 from metricloom.operators.collectors import registered_collectors, since_last_clear
 from metricloom.operators.ordered import snapshot_slices
-from metricloom.operators.skew import drop_copies, lookup
-from metricloom.sinks.table import Table
+from metricloom.operators.skew import drop_copies
+from metricloom.sinks.table import Table, process_bucket
 from metricloom.streaming.job import StreamJob
 
 
@@ -35,7 +35,7 @@ class ThresholdAlerts(StreamJob):
             raise ValueError("an alert needs a run of at least one reading")
         super().__init__(readings, folder)
         self.name_ending, self.threshold, self.run_length = name_ending, threshold, run_length
-        self.points = Table(self.spark, f"{folder}/points", [*SERIES, "slice"])
+        self.points = Table(self.spark, f"{folder}/points", [*SERIES, "slice"], bucket=process_bucket())
         self.alerts = Table(self.spark, f"{folder}/alerts", SERIES)
 
     def changes(self) -> DataFrame:
@@ -52,7 +52,7 @@ class ThresholdAlerts(StreamJob):
 
         kept = self.points.upsert(batch.select(*SERIES, "slice", F.inline(F.filter("points", matters))))
         touched = kept.select(*SERIES).distinct()
-        with self.reusable(lookup(self.points.read(), touched, SERIES, "left_semi")) as points:
+        with self.reusable(self.points.matching(touched, SERIES)) as points:
             self.alerts.upsert(threshold_alerts(points, self.threshold, self.run_length), covering=touched)
 
 
@@ -61,11 +61,11 @@ class CollectorRegistry(StreamJob):
 
     def __init__(self, events: DataFrame, folder: str):
         super().__init__(events, folder)
-        self.events = Table(self.spark, f"{folder}/events", ["event_id"])
+        self.events = Table(self.spark, f"{folder}/events", ["process_id", "event_id"], bucket=process_bucket())
         self.collectors = Table(self.spark, f"{folder}/collectors", ["process_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.events.upsert(drop_copies(batch, ["event_id"])).select("process_id").distinct()
-        history = lookup(self.events.read(), touched, ["process_id"], "left_semi")
+        history = self.events.matching(touched, ["process_id"])
         with self.reusable(since_last_clear(history)) as events:
             self.collectors.upsert(registered_collectors(events), covering=touched)

@@ -1,3 +1,5 @@
+from metricloom.plans.spool import run_line_load
+from metricloom.sinks.table import Table
 from metricloom.sources.spool import parse_lines
 
 FIELDS = '"process_id":1,"snapshot_id":2,"reported_ms":3,"metric_name":"m","kind":"any"'
@@ -38,3 +40,16 @@ def test_lines_are_judged_strictly_and_never_fail_the_job(table):
     }
     parsed = parse_lines(table("reading_lines", *({"raw_line": line} for line in expected)))
     assert {row.raw_line: row.fault for row in parsed.collect()} == expected
+
+
+def test_a_line_of_any_year_is_loaded_and_supersedes_its_predecessor(table, tmp_path):
+    def line(line_id: int, snapshot_id: int, millis: int) -> dict:
+        fields = FIELDS.replace('ms":3', f'ms":{millis}').replace('id":2', f'id":{snapshot_id}')
+        return {"line_id": line_id, "file_name": "f", "raw_line": f"{{{fields}}}"}
+
+    year_57140, edge = 1_741_000_000_000_000, 9_223_372_036_854_775
+    lines = [line(1, 1, 3), line(2, 1, year_57140), line(3, 2, edge), line(4, 3, -edge), line(5, 4, edge + 1)]
+    judged = run_line_load(table("reading_lines", *lines), str(tmp_path)).orderBy("line_id")
+    assert [status for (status,) in judged.select("status").collect()] == ["superseded", *["loaded"] * 3, "malformed"]
+    stored = Table(judged.sparkSession, tmp_path / "readings").read().where("report_date IS NOT NULL")
+    assert sorted(stored.selectExpr("unix_millis(reported_at)").collect()) == [(-edge,), (year_57140,), (edge,)]
