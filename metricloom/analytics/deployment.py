@@ -11,7 +11,7 @@ from metricloom.session import materialize
 
 
 def settings_drift(processes: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each setting of an exporting process that differs from the one most common in its run; the least on ties.
+    """Each setting in which an exporting process differs from a value that more than half of its run shares.
 
     A process with another gateway or rename rule than its peers silently drops out of their sums.
     """
@@ -23,7 +23,12 @@ def settings_drift(processes: DataFrame, settings: DataFrame) -> DataFrame:
     )
     run_setting = ["app_id", "setting"]
     votes = values.groupBy(*run_setting, F.expr("own_value AS usual_value")).agg(F.expr("count(*) AS usual_count"))
-    usual = first_per_key(votes, run_setting, F.desc("usual_count"), "usual_value")
+    usual = (
+        votes.groupBy(*run_setting)
+        .agg(F.expr("max(struct(usual_count, usual_value)) AS top"), F.expr("sum(usual_count) AS voters"))
+        .where("2 * top.usual_count > voters")
+        .select(*run_setting, "top.*")
+    )
     return (
         lookup(values, usual, run_setting)
         .where("own_value != usual_value")
@@ -34,15 +39,17 @@ def settings_drift(processes: DataFrame, settings: DataFrame) -> DataFrame:
 def peak_load(processes: DataFrame, settings: DataFrame) -> DataFrame:
     """Per gateway, the first instant at which its running senders' rates added up to the most.
 
-    A sender's rate is its whole number of pushes per day, so sums are exact however they are split up.
+    Rates are pushes per day as decimals, so sums are the same however they are split up. They are compared to
+    nine places, well above their own rounding, so that three thirds are no less than one.
     """
     runs = processes.where("coalesce(stopped_at > started_at, true)").select("process_id", "started_at", "stopped_at")
+    rate = f"CAST(CAST(sign * {DAY // SECOND} AS DECIMAL(10, 5)) / period_seconds AS DECIMAL(28, 22))"
     changes = (
         _exporting(runs, settings)
         .selectExpr("gateway_url", "period_seconds", "stack(2, started_at, 1, stopped_at, -1) AS (instant, sign)")
         .where("instant IS NOT NULL")
         .groupBy("gateway_url", "instant")
-        .agg(F.expr("sum(sign) AS senders"), F.expr(f"sum(sign * ({DAY // SECOND} div period_seconds)) AS rate"))
+        .agg(F.expr("sum(sign) AS senders"), F.expr(f"sum({rate}) AS rate"))
     )
     load = scan(
         changes,
@@ -52,7 +59,8 @@ def peak_load(processes: DataFrame, settings: DataFrame) -> DataFrame:
         sender_count=running_sum("senders"),
         pushes_per_day=running_sum("rate"),
     )
-    peaks = first_per_key(load, ["gateway_url"], F.desc("pushes_per_day"), "instant")
+    rounded = load.withColumn("pushes_per_day", F.expr("double(round(pushes_per_day, 9))"))
+    peaks = first_per_key(rounded, ["gateway_url"], F.desc("pushes_per_day"), "instant")
     return peaks.selectExpr("gateway_url", "instant AS peak_at", "sender_count", "pushes_per_day")
 
 

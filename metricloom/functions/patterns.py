@@ -3,6 +3,7 @@
 Every verdict comes from the JVM's own compiler, because no other dialect agrees with it in all cases.
 """
 
+import re
 from functools import lru_cache
 
 from pyspark.sql import Column, SparkSession
@@ -12,6 +13,9 @@ from metricloom.functions import ColumnOrName, as_column
 
 # Appended to a pattern, this ends a quotation or comment that is still open, so that more can follow.
 CLOSE_PATTERN = "\\Q\\E\n"
+# A pattern whose last \Q has no \E, and what ends a comment without matching anything if there is none.
+OPEN_QUOTATION = r"(?s)\A(?:[^\\]|\\Q.*?\\E|\\[^Q])*+\\Q"
+CLOSE_COMMENT = "(?x)\n"
 # With its escapes removed, a replacement consists of plain text and of $1, ${1} or ${name}.
 REPLACEMENT = r"\A(?:[^\\$]|\$[0-9]|\$\{(?:[0-9]+|[A-Za-z][A-Za-z0-9]*)\})++\z"
 CITED_NUMBER = r"(?<=\$\{)[0-9]+|(?<=\$)[0-9]"
@@ -21,8 +25,18 @@ BRACED_NUMBER = r"(?<!\\)((?:\\\\)*\$)\{([0-9]+)\}"
 OPENS_WITH_WILDCARD = r"(?s)\A(?!.*(?:\||\\[1-9kQG]|\(\?|\)[?*{]))(?=\(*\.(?:\+|\*(?!\?)))"
 
 
-def matches_whole(text: ColumnOrName, pattern: str) -> Column:
-    return as_column(text).rlike(rf"\A(?:{pattern})\z")
+def matches_whole(text: ColumnOrName, pattern: str | Column) -> Column:
+    """Whether a valid pattern, given as text or as a column, matches the whole text."""
+    if isinstance(pattern, str):
+        return as_column(text).rlike(rf"\A{as_group(pattern)}\z")
+    unquote = F.when(pattern.rlike(OPEN_QUOTATION), "\\E").otherwise("")
+    return F.rlike(text, F.concat(F.lit("\\A(?:"), pattern, unquote, F.lit(f"{CLOSE_COMMENT})\\z")))
+
+
+def as_group(pattern: str) -> str:
+    """A valid pattern as a group that more can follow, even if it ends within a quotation or a comment."""
+    unquote = "\\E" if re.match(OPEN_QUOTATION, pattern) else ""
+    return f"(?:{pattern}{unquote}{CLOSE_COMMENT if '#' in pattern else ''})"
 
 
 def is_pattern(pattern: ColumnOrName) -> Column:

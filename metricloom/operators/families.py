@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.labels import normalize_labels
 from metricloom.model import FAMILY, INSTANCE, SAMPLE_KEY, SCOPE
-from metricloom.operators.skew import best_per_key, drop_copies, first_per_key, lookup
+from metricloom.operators.skew import best_per_key, drop_copies, lookup
 
 
 def last_families(samples: DataFrame, scope: Sequence[str] = SCOPE, instance: Sequence[str] = INSTANCE) -> DataFrame:
@@ -68,13 +68,12 @@ def sample_values(probes: DataFrame, samples: DataFrame) -> DataFrame:
     """Answer each probe with the first sample of its report that has its name and its labels in order.
 
     Lookups see the collectors as they are, without deduplication, so the *least* instance answers.
+    Only the samples whose report and name some probe asks for are ranked.
     """
-    request = [*SCOPE, "sample_name", "sample_labels"]
-    labels = normalize_labels("sample_labels")
-    answers = first_per_key(samples.withColumn("sample_labels", labels), request, *INSTANCE, "sample_seq")
-    return lookup(
-        probes.withColumn("sample_labels", labels),
-        answers.select(*request, "collector_seq", "sample_value"),
-        request,
-        "left",
-    ).selectExpr("probe_id", "collector_seq IS NOT NULL AS found", "collector_seq", "sample_value")
+    named = [*SCOPE, "sample_name"]
+    request, labels = [*named, "sample_labels"], normalize_labels("sample_labels")
+    wanted = lookup(samples, probes.select(*named).distinct(), named, "left_semi").withColumn("sample_labels", labels)
+    first = F.min_by(F.struct("collector_seq", "sample_value"), F.struct(*INSTANCE, "sample_seq"))
+    answers = wanted.groupBy(*request).agg(first.alias("answer"))
+    answered = lookup(probes.withColumn("sample_labels", labels), answers, request, "left")
+    return answered.selectExpr("probe_id", "answer IS NOT NULL AS found", "answer.collector_seq", "answer.sample_value")

@@ -45,9 +45,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits oversized
     partitions, but only of a join that shares its shuffle with no aggregate or window before or after it.
-    Joining on a hash of the key as well gives the join a shuffle of its own.
+    Joining on a hash of the key as well gives the join a shuffle of its own. Equal values of different types
+    hash differently, so both sides are hashed in their common type.
     """
-    tag = F.xxhash64(*on)
+    left, right = ([side.schema[name].dataType for name in on] for side in (rows, table))
+    if [kind.simpleString() for kind in left] == [kind.simpleString() for kind in right]:
+        tag = F.xxhash64(*on)
+    else:
+        common = rows.select(*on).union(table.select(*on)).schema
+        tag = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
     return rows.withColumn("_tag", tag).join(table.withColumn("_tag", tag), [*on, "_tag"], how).drop("_tag")
 
 

@@ -4,7 +4,7 @@ WITH senders AS (
     JOIN settings USING (process_id)
     WHERE error IS NULL AND until > started_at
 )
-SELECT gateway_url, peak_at, count(*) AS sender_count, sum(86400 // period_seconds)::BIGINT AS pushes_per_day
+SELECT gateway_url, peak_at, count(*) AS sender_count, round(fsum(86400 / period_seconds), 9) AS pushes_per_day
 FROM (SELECT DISTINCT gateway_url, started_at AS peak_at FROM senders)
 JOIN senders USING (gateway_url)
 WHERE started_at <= peak_at AND peak_at < until

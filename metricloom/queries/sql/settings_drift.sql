@@ -12,4 +12,4 @@ SELECT process_id, app_id, setting, own_value,
     first(own_value) OVER most_common AS usual_value, first(votes) OVER most_common AS usual_count
 FROM (SELECT *, count(*) OVER (PARTITION BY app_id, setting, own_value) AS votes FROM given)
 WINDOW most_common AS (PARTITION BY app_id, setting ORDER BY votes DESC, own_value)
-QUALIFY own_value != usual_value
+QUALIFY own_value != usual_value AND 2 * usual_count > count(*) OVER (PARTITION BY app_id, setting)
