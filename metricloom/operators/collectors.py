@@ -1,6 +1,7 @@
 """The life of each process's collectors: who got registered, for how long, and whose samples therefore show."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -9,12 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from metricloom.model import JMX_COLLECTOR, REGISTRY_COLLECTOR
 from metricloom.operators.ordered import following, preceding, scan, snapshot_slices
 from metricloom.operators.skew import lookup
+from metricloom.session import materialize, side_by_side
 
 COLLECTOR = ("process_id", "collector_seq")
 EVENT_ORDER = ("snapshot_id", "event_id")
 LANE = ("process_id", "clear_event_id", "lane")
+LANE_MERGES = 4
+CLAIM = ("process_id", "name")
+BUILT_IN = {"readings": REGISTRY_COLLECTOR, "jmx_attributes": JMX_COLLECTOR}
+STILL_REGISTERED = "last_move IS NOT NULL AND coalesce(last_move.removed_at > snapshot_id, true)"
 ATTEMPT_SCHEMA = pa.schema(
     {
         "event_id": pa.int64(),
@@ -36,21 +43,40 @@ def registration_attempts(events: DataFrame) -> DataFrame:
 
     An accepted attempt has `removed_at`, the first report that its collector is no part of, if there is one.
 
-    Whether an attempt succeeds depends on how the earlier ones went, so events must be replayed in order.
-    To keep the replays short, a process's events are split into lanes that cannot affect each other: at
-    every `clear`, and for every collector that shares no name with another. A lane is streamed from a
-    sort, so memory holds only the collectors that are registered at one time.
+    A collector that shares no name with another is never refused, so its neighbouring events decide. For rivals,
+    each attempt depends on how the earlier ones went, so their events must be replayed in order. To keep the replays
+    short, they are split into lanes that cannot affect each other: at every `clear`, and for every set of rivals.
+    A lane is streamed from a sort, so memory holds only the collectors that are registered at one time.
     """
-    moves = _moves(events)
-    lanes = lookup(moves, _contested_collectors(events), COLLECTOR, "left").withColumn(
-        "lane", F.expr("IF(contested, NULL, collector_seq)")
-    )
-    return (
-        lanes.drop("contested")
+    moves, lanes = side_by_side(events.sparkSession, lambda: materialize(_moves(events)), lambda: rival_lanes(events))
+    replayed = (
+        lookup(moves, lanes, COLLECTOR)
         .repartition(*LANE)
         .sortWithinPartitions(*LANE, *EVENT_ORDER)
         .mapInArrow(_replay_lanes, from_arrow_schema(ATTEMPT_SCHEMA))
     )
+    unrivalled = _unrivalled_attempts(lookup(moves, lanes, COLLECTOR, "left_anti"))
+    return replayed.unionByName(unrivalled, allowMissingColumns=True)
+
+
+def rival_lanes(events: DataFrame) -> DataFrame:
+    """A `lane` for each collector that ever declares a name of another. Rivals, however indirect, share theirs.
+
+    Lanes that share a name are merged a few times. A process whose chains of rivals are longer gets a single lane.
+    """
+    registrations = events.where("event_kind = 'register' AND collector_seq IS NOT NULL")
+    claims = registrations.select(*COLLECTOR, F.explode(_name_set()).alias("name"), F.expr("collector_seq AS lane"))
+    contested = lookup(claims.distinct(), _split_names(claims), CLAIM)
+    for _ in range(LANE_MERGES):
+        merges = contested.groupBy("process_id", "lane").agg(F.expr("min(coalesce(least, lane)) AS merged"))
+        merged = lookup(contested, merges, ["process_id", "lane"]).selectExpr(*COLLECTOR, "name", "merged AS lane")
+        claims = materialize(merged)
+        if _split_names(claims).isEmpty():
+            return claims.drop("name").distinct()
+        contested = lookup(claims, _split_names(claims), CLAIM, "left")
+    tangled = _split_names(claims).groupBy("process_id").agg(F.expr("min(least) AS single"))
+    lanes = lookup(claims, tangled, ["process_id"], "left")
+    return lanes.selectExpr(*COLLECTOR, "coalesce(single, lane) AS lane").distinct()
 
 
 def registered_collectors(events: DataFrame) -> DataFrame:
@@ -72,11 +98,26 @@ def since_last_clear(events: DataFrame) -> DataFrame:
 
 def registered_samples(samples: DataFrame, events: DataFrame) -> DataFrame:
     """The samples whose collector had been accepted, and not removed since, when their report was made."""
-    accepted = registration_attempts(events).where("outcome = 'accepted'")
-    present = _last_move_by_report(samples, accepted).where(
-        "last_move IS NOT NULL AND coalesce(last_move.removed_at > snapshot_id, true)"
+    return _samples_of(samples, _last_acceptance(samples, events).where(STILL_REGISTERED))
+
+
+def registered_sources(sources: Mapping[str, DataFrame], events: DataFrame) -> dict[str, DataFrame]:
+    """`registered_samples` for the sources of an export. Every process starts with the built-in collectors."""
+    numbers = ", ".join(map(str, BUILT_IN.values()))
+    at_start = events.select("process_id").distinct().selectExpr("*", f"explode(array({numbers})) AS collector_seq")
+    first = f"{-(2**63)}L"
+    starts = at_start.selectExpr(
+        "*", "'register' AS event_kind", f"{first} AS snapshot_id", f"{first} + collector_seq AS event_id"
     )
-    return _samples_of(samples, present)
+    owned = {
+        table: rows.withColumn("collector_seq", F.lit(BUILT_IN[table])) if table in BUILT_IN else rows
+        for table, rows in sources.items()
+    }
+    reports = reduce(DataFrame.union, (rows.select(*COLLECTOR, "snapshot_id") for rows in owned.values()))
+    without_events = f"last_move IS NULL AND collector_seq IN ({numbers})"
+    judged = _last_acceptance(reports, events.unionByName(starts, allowMissingColumns=True))
+    present = materialize(judged.where(f"{STILL_REGISTERED} OR {without_events}").select(reports.columns))
+    return {table: _samples_of(rows, present).select(sources[table].columns) for table, rows in owned.items()}
 
 
 def drop_collectors(samples: DataFrame, events: DataFrame) -> DataFrame:
@@ -110,12 +151,24 @@ def _name_set() -> Column:
     return F.expr("array_distinct(transform(coalesce(provided_names, array()), name -> coalesce(name, '')))")
 
 
-def _contested_collectors(events: DataFrame) -> DataFrame:
-    """The collectors that ever declare a name which another collector of their process declares too."""
-    claims = events.where("event_kind = 'register'").select(*COLLECTOR, F.explode(_name_set()).alias("name")).distinct()
-    shared = claims.groupBy("process_id", "name").count().where("count > 1")
-    rivals = lookup(claims, shared, ["process_id", "name"], "left_semi")
-    return rivals.selectExpr(*COLLECTOR, "true AS contested").distinct()
+def _split_names(claims: DataFrame) -> DataFrame:
+    """The names that are claimed from more than one lane, each with the `least` of those."""
+    names = claims.groupBy(*CLAIM).agg(F.expr("min(lane) AS least"), F.expr("max(lane) AS most"))
+    return names.where("least < most").drop("most")
+
+
+def _unrivalled_attempts(moves: DataFrame) -> DataFrame:
+    """An attempt is a repeat if the move before it was one too, and lasts until the next removal."""
+    removal = following(F.expr("IF(event_kind = 'unregister', snapshot_id, NULL)"))
+    between_clears = [*COLLECTOR, "clear_event_id"]
+    seen = scan(moves, between_clears, EVENT_ORDER, snapshot_slices(), before=preceding("event_kind"), removal=removal)
+    return seen.where("event_kind = 'register'").selectExpr(
+        *COLLECTOR,
+        *EVENT_ORDER,
+        "size(provided_names) AS name_count",
+        "IF(before = 'register', 'repeated', 'accepted') AS outcome",
+        "IF(before = 'register', NULL, coalesce(removal, cleared_at)) AS removed_at",
+    )
 
 
 def _replay_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +200,10 @@ def _replay(lane: Iterable[dict]) -> Iterator[dict]:
     yield from registered.values()
 
 
+def _last_acceptance(samples: DataFrame, events: DataFrame) -> DataFrame:
+    return _last_move_by_report(samples, materialize(registration_attempts(events).where("outcome = 'accepted'")))
+
+
 def _last_move_by_report(samples: DataFrame, moves: DataFrame) -> DataFrame:
     """An as-of join: each collector and report with samples, and the collector's last move up to then."""
     reports = samples.selectExpr(*COLLECTOR, "snapshot_id", "true AS is_report").distinct()

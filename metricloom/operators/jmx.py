@@ -11,8 +11,9 @@ from metricloom.functions.beans import BeanPattern, bean_domain, is_object_name,
 from metricloom.functions.labels import label, no_labels
 from metricloom.functions.names import sanitize_bean_name
 from metricloom.functions.numbers import gauge_number
-from metricloom.functions.patterns import replace_matches
+from metricloom.functions.patterns import as_group, replace_matches
 from metricloom.model import ATTRIBUTE_KEY, FAMILY
+from metricloom.operators.skew import drop_copies
 from metricloom.options import JmxOptions, JmxRule
 
 
@@ -34,14 +35,17 @@ def malformed_beans(attributes: DataFrame) -> DataFrame:
     )
 
 
-def bean_samples(attributes: DataFrame, options: JmxOptions = JmxOptions()) -> DataFrame:
+def bean_samples(attributes: DataFrame, options: JmxOptions = JmxOptions(), has_copies: bool = False) -> DataFrame:
     """One sample per allowed attribute that has a number, or that a rule gives one.
 
     By default the name joins the domain, the first property's value, the attribute's path and its name,
-    and the other properties become labels.
+    and the other properties become labels. Copies are dropped only among the attributes that are left by then.
     """
     options.check(attributes.sparkSession)
-    beans = filter_beans(attributes, options.allow, options.deny).withColumns(
+    if not any(rule.value for rule in options.rules):
+        attributes = attributes.where(gauge_number().isNotNull())
+    allowed = filter_beans(attributes, options.allow, options.deny)
+    beans = (drop_copies(allowed, ATTRIBUTE_KEY) if has_copies else allowed).withColumns(
         {
             "_domain": bean_domain("object_name"),
             "_keys": property_keys("object_name"),
@@ -51,7 +55,7 @@ def bean_samples(attributes: DataFrame, options: JmxOptions = JmxOptions()) -> D
     if options.rules:
         samples = _apply_rules(beans, options)
     else:
-        samples = beans.withColumns(_sample(JmxRule(), options)).where("sample_value IS NOT NULL")
+        samples = beans.withColumns(_sample(JmxRule(), options))
     sample_name = "IF(family_type = 'COUNTER', concat(family_name, '_total'), family_name) AS sample_name"
     return samples.selectExpr(*ATTRIBUTE_KEY, *FAMILY, "help", sample_name, "sample_labels", "sample_value")
 
@@ -126,4 +130,4 @@ def _subject(rule: JmxRule) -> Column:
 
 
 def _whole_subject(rule: JmxRule) -> str:
-    return rf"(?s)\A.*?(?:{rule.pattern}).*\z"
+    return rf"(?s)\A.*?{as_group(rule.pattern)}.*\z"

@@ -23,7 +23,7 @@ def convert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jmx_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bean attributes as named, labelled samples."""
-    samples = jmx.bean_samples(drop_copies(Inputs(spark, data_dir)["jmx_attributes"], ATTRIBUTE_KEY))
+    samples = jmx.bean_samples(Inputs(spark, data_dir)["jmx_attributes"], has_copies=True)
     return present(samples, *ATTRIBUTE_KEY, *SAMPLE)
 
 
@@ -35,8 +35,9 @@ def union_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_jmx_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of memory pools, relays and the hot cache."""
-    allowed = jmx.filter_beans(drop_copies(Inputs(spark, data_dir)["jmx_attributes"], ATTRIBUTE_KEY), WATCHED_BEANS)
-    return allowed.select(*ATTRIBUTE_KEY, "object_name", "attr_name", gauge_number().alias("gauge_value"))
+    allowed = jmx.filter_beans(Inputs(spark, data_dir)["jmx_attributes"], WATCHED_BEANS)
+    values = allowed.select(*ATTRIBUTE_KEY, "object_name", "attr_name", gauge_number().alias("gauge_value"))
+    return drop_copies(values, ATTRIBUTE_KEY)
 
 
 def rename_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
