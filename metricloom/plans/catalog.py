@@ -5,70 +5,79 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.bitmaps import bit_of, word_of
 from metricloom.functions.names import base_name
 from metricloom.functions.times import utc_date
-from metricloom.model import READING_KEY
-from metricloom.operators.skew import drop_copies
-from metricloom.plans.daily import on_finished_day, pending_days
-from metricloom.session import materialize
+from metricloom.model import METRIC
 from metricloom.sinks.table import Table
 
 ENTRY = ("base_name", "kind")
 REPORTER = (*ENTRY, "process_id")
+SIGHTING = ("day", *METRIC, "word")
 
 
 class MetricCatalog:
     """`folder`/entries has one row per base name and kind, with its first and last sighting and its counts.
 
-    Distinct counts cannot be added up, so `folder`/reporters remembers for each entry and process the
-    day on whose merge that process was counted. That is also what makes repeating a merge harmless.
+    Merging only ever joins sets, so days may come in any order, in parts, late or twice. `folder`/sightings has a
+    bit for every reading that has been counted, and `folder`/reporters a row for every entry's every process.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.entries = Table(spark, f"{folder}/entries", ENTRY)
-        self.reporters = Table(spark, f"{folder}/reporters")
+        self.reporters = Table(spark, f"{folder}/reporters", REPORTER)
+        self.sightings = Table(spark, f"{folder}/sightings", SIGHTING, bucket=F.unix_date("day"))
+        self._merging = Table(spark, f"{folder}/merging", partition_by=["day"])
 
     def merge(self, readings: DataFrame, before: date | None = None) -> DataFrame:
-        """Merge each unfinished UTC day of `readings` up to `before`, and return the catalogue.
+        """Merge each UTC day before `before` for which `readings` has something new, and return the catalogue."""
+        dated = readings.withColumn("day", utc_date("reported_at"))
+        dated = dated if before is None else dated.where(F.col("day") < before)
+        days = self._merging.replace(self._whole_days(dated))
+        news = days.where("is_new").drop("is_new")
+        for day in sorted(row.day for row in news.select("day").distinct().collect()):
+            self._merge_day(days.where(F.col("day") == day).withColumn("base_name", base_name()), day)
+        # Stored last: until then, a repeated merge takes the readings for new and sets the same counts again.
+        self.sightings.upsert(news)
+        if not self.entries.exists:
+            self._merge_day(days.withColumn("base_name", base_name()), date.min)
+        total = "aggregate(map_values(daily_counts), 0L, (sum, count) -> sum + count) AS reading_count"
+        return self.entries.read().selectExpr(*ENTRY, "first_seen", "last_seen", total, "process_count")
 
-        Days may be offered in any order, but each must be complete. The readings are scanned once for all.
-        """
-        sightings = materialize(_sightings(readings.where(~on_finished_day("reported_at", self.entries))))
-        for day in pending_days(sightings, F.col("day"), self.entries, before):
-            self._merge_day(sightings.where(F.col("day") == day), day)
-        return self.entries.read(like=_summed(sightings.withColumn("process_count", F.lit(1))))
+    def _whole_days(self, dated: DataFrame) -> DataFrame:
+        """The offered and the stored sightings of the offered days together, and whether each `is_new`."""
+        offered = dated.select(
+            "day",
+            *METRIC,
+            word_of("snapshot_id").alias("word"),
+            bit_of("snapshot_id").alias("reports"),
+            *(F.col("reported_at").alias(name) for name in ("first_seen", "last_seen")),
+        )
+        known = self.sightings.matching(offered, ["day"]).withColumn("counted", F.col("reports"))
+        return offered.unionByName(known, allowMissingColumns=True).groupBy(*SIGHTING).agg(
+            F.expr("bit_or(reports) AS reports"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+            F.expr("bit_or(reports) IS DISTINCT FROM bit_or(counted) AS is_new"),
+        )
 
     def _merge_day(self, sightings: DataFrame, day: date) -> None:
-        if day.isoformat() not in self.reporters.batches:
-            seen = sightings.select(*REPORTER, "day")
-            unknown = seen.join(self.reporters.read(like=seen), list(REPORTER), "left_anti")
-            self.reporters.append(unknown, batch=day.isoformat())
-        newcomers = self.reporters.read().where(F.col("day") == day)
-        added = _summed(
-            sightings.withColumn("process_count", F.lit(0)).unionByName(
-                newcomers.withColumn("process_count", F.lit(1)), allowMissingColumns=True
-            )
+        seen = sightings.select(*REPORTER).distinct()
+        self.reporters.append(seen.join(self.reporters.read(like=seen), list(REPORTER), "left_anti"))
+        processes = self.reporters.read().groupBy(*ENTRY).agg(F.expr("count(*) AS process_count"))
+        today = sightings.groupBy(*ENTRY).agg(
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+            F.create_map(F.lit(day), F.sum(F.bit_count("reports"))).alias("daily_counts"),
         )
-        stored = self.entries.read(like=added).join(sightings.select(*ENTRY).distinct(), list(ENTRY), "left_semi")
-        self.entries.upsert(_summed(added.unionByName(stored)), batch=day.isoformat())
-
-
-def _sightings(readings: DataFrame) -> DataFrame:
-    return (
-        drop_copies(readings, READING_KEY)
-        .groupBy(utc_date("reported_at").alias("day"), base_name().alias("base_name"), "kind", "process_id")
-        .agg(
-            F.expr("min(reported_at) AS first_seen"),
-            F.expr("max(reported_at) AS last_seen"),
-            F.expr("count(*) AS reading_count"),
+        stored = self.entries.read(like=today).selectExpr(*ENTRY, "struct(first_seen, last_seen, daily_counts) AS old")
+        both_counts = "map_zip_with(daily_counts, old.daily_counts, (day, new, earlier) -> coalesce(new, earlier))"
+        self.entries.upsert(
+            today.join(stored, list(ENTRY), "left").join(processes, list(ENTRY)).selectExpr(
+                *ENTRY,
+                "least(first_seen, old.first_seen) AS first_seen",
+                "greatest(last_seen, old.last_seen) AS last_seen",
+                f"coalesce({both_counts}, daily_counts) AS daily_counts",
+                "process_count",
+            )
         )
-    )
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ENTRY).agg(
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-        F.expr("sum(reading_count) AS reading_count"),
-        F.expr("sum(process_count) AS process_count"),
-    )

@@ -1,17 +1,12 @@
-"""Working through history one UTC day at a time. A finished day is never looked at again."""
+"""Working through a log one UTC day of arrival at a time. No row can arrive on a day that is over."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
-from metricloom.functions.times import utc_date
 from metricloom.sinks.table import Table
 
 
-def on_finished_day(instant: str, table: Table) -> Column:
-    return utc_date(instant).isin([date.fromisoformat(day) for day in sorted(table.batches)])
-
-
 def pending_days(rows: DataFrame, day: Column, table: Table, before: date | None = None) -> list[date]:
     """The days of `rows` that `table` has not finished, earliest first.
 
