@@ -1,8 +1,12 @@
 """Registrations, checked against a plain replay of all events in one sequence."""
 
+import random
 from collections import defaultdict
+from math import inf
+from operator import itemgetter
 
-from metricloom.queries import samples, streams
+from metricloom.operators.collectors import registration_attempts, rival_lanes
+from metricloom.queries import exports, samples, streams
 from tests.brute_force import registered_after, replay
 from tests.comparing import assert_same_rows, select
 
@@ -33,3 +37,44 @@ def test_each_report_shows_the_collectors_registered_by_then(spark, fleet):
         if (row["collector_seq"], row["origin"]) == max((it["collector_seq"], it["origin"]) for it in rows)
     ]
     assert_same_rows(samples.read_registry(spark, fleet), expected)
+
+
+def test_an_export_of_registered_collectors_starts_with_the_built_in_ones(spark, fleet):
+    events, rivals = defaultdict(list), defaultdict(list)
+    for event in select(fleet, "SELECT DISTINCT * FROM collector_events"):
+        events[event["process_id"]].append(event)
+    routed = """SELECT collected.* EXCLUDE (own_labels, built_in), job, group_key,
+        array_to_string([l.name || '=' || l.value FOR l IN own_labels || if(built_in, extra, [])], ',') AS sample_labels
+        FROM collected JOIN routes USING (process_id)"""
+    for row in select(fleet, routed):
+        process, snapshot = row["process_id"], row["snapshot_id"]
+        start = [registration(-inf, collector) | {"process_id": process} for collector in (0, 1)]
+        _, registered = replay(start + [event for event in events[process] if event["snapshot_id"] <= snapshot])
+        if row["collector_seq"] in registered[process]:
+            rivals[process, snapshot, row["family_name"], row["family_type"]].append(row)
+    instance = itemgetter("collector_seq", "origin")
+    expected = [row for rows in rivals.values() for row in rows if instance(row) == max(map(instance, rows))]
+    assert_same_rows(exports.export_registered(spark, fleet), expected)
+
+
+def registration(position: float, collector: int, *names: str) -> dict:
+    place = {"event_id": position, "process_id": 1, "snapshot_id": position}
+    return place | {"event_kind": "register", "collector_seq": collector, "provided_names": list(names)}
+
+
+def test_only_rivals_share_a_lane_and_other_collectors_need_none(table):
+    names = {2: ["a"], 3: ["a", "b"], 4: ["b"], 5: ["c"], 6: ["c"], 7: ["own"], 8: []}
+    events = table("collector_events", *(registration(it, it, *names[it]) for it in names))
+    assert dict(rival_lanes(events).drop("process_id").collect()) == {2: 2, 3: 2, 4: 2, 5: 5, 6: 5}
+
+
+def test_a_long_history_with_a_long_chain_of_rivals_matches_a_plain_replay(table):
+    chance, events = random.Random(0), []
+    for position in range(6_000):
+        collector = chance.randrange(60)
+        names = [f"link {collector}", f"link {collector + 1}"] if collector < 40 else [f"own {collector}"]
+        kind = chance.choices(["register", "unregister", "clear"], [600, 400, 1])[0]
+        declared = chance.sample(names, chance.randint(1, len(names)))
+        events.append(registration(position, collector, *declared) | {"event_kind": kind})
+    attempts, _ = replay(events)
+    assert_same_rows(registration_attempts(table("collector_events", *events)).select(*attempts[0]), attempts)

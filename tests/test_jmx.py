@@ -1,9 +1,16 @@
 import pytest
 
+from metricloom.jvm_rules import JVM_BEANS
 from metricloom.model import ATTRIBUTE_KEY
 from metricloom.operators.jmx import bean_samples, filter_beans, malformed_beans
+from metricloom.operators.settings import DEFAULT_JMX_CONFIG, JMX_CONFIG_KEY
 from metricloom.options import JmxOptions, JmxRule
+from metricloom.plans.export import run_configured_jmx_export
+from metricloom.queries.common import present
 from metricloom.queries.exports import export_jmx, export_jmx_with_rules
+from metricloom.sinks.table import Table
+from metricloom.sources.inputs import Inputs
+from tests.awkward import START, write_tables
 
 POOL = {
     "object_name": "java.lang:type=MemoryPool,Pool-Name=Eden", "attr_path": ["Usage"], "attr_name": "usedBytes",
@@ -88,3 +95,44 @@ def test_the_jvm_rules_rename_and_rescale_but_lose_nothing(spark, ordinary_fleet
     assert all(ruled[key].sample_value == pytest.approx(plain[key].sample_value / 1000, nan_ok=True) for key in timed)
     pools = {ruled[key].family_name for key, row in plain.items() if "_Usage_" in row.family_name}
     assert pools == {"jvm_memory_pool_used_bytes", "jvm_memory_pool_max_bytes"}
+
+
+def test_the_jvm_rules_take_properties_in_any_order_and_quoted_values_whole(table):
+    collection = {"object_name": "java.lang:name=G1,type=GarbageCollector", "attr_name": "CollectionTime"}
+    pools = [
+        {"object_name": f"java.lang:type=MemoryPool,name={name}", "attr_path": ["Usage"], "attr_name": "used"}
+        for name in ('"a,b"', '"a,c"', "a,region=1")
+    ]
+    samples = samples_of(table, JVM_BEANS, *(bean | {"gauge": {"num": 1500.0}} for bean in [collection, *pools]))
+    assert [sample[3:] for sample in samples] == [
+        ("jvm_gc_seconds_total", [("gc", "G1")], 1.5),
+        ("jvm_memory_pool_used_bytes", [("pool", '"a,b"')], 1500.0),
+        ("jvm_memory_pool_used_bytes", [("pool", '"a,c"')], 1500.0),
+        ("java_lang_memorypool_usage_used", [("name", "a"), ("region", "1")], 1500.0),
+    ]
+
+
+def test_a_rule_may_end_within_a_quotation(table):
+    assert len(samples_of(table, JmxOptions(rules=(JmxRule(r"\Qjava.lang<"),)), POOL)) == 1
+
+
+def test_each_process_is_exported_under_the_configuration_that_it_names(spark, tmp_path):
+    on, stamped = ("enable-jmx-collector", "true"), ("pushgateway-enable-timestamp", "true")
+    lines = {1: [on], 2: [on, stamped, (JMX_CONFIG_KEY, "small")], 3: [on, (JMX_CONFIG_KEY, "lost")], 4: []}
+    beans = ["app:type=Link,Side=In", "other:type=Link"]
+    tables = {
+        "processes": [(it, None, "app", "name", "driver", "host", "Env=Prod", None, START, None, None) for it in lines],
+        "sink_properties": [(it, number, *line) for it in lines for number, line in enumerate(lines[it])],
+        "jmx_attributes": 2 * [
+            (it, 1, START, seq, beans[seq], None, "Size", None, {"num": 1.0}) for it in range(6) for seq in (0, 1)
+        ],
+    }
+    small = JmxOptions(("app:*",), lowercase_names=True, lowercase_label_names=True)
+    inputs, folder = Inputs(spark, str(write_tables(tmp_path / "in", tables))), str(tmp_path / "out")
+    samples = run_configured_jmx_export(inputs, folder, {DEFAULT_JMX_CONFIG: JmxOptions(), "small": small})
+    assert sorted(present(samples, "process_id", "sample_name", "sample_labels", "timestamp_ms").collect()) == [
+        (1, "app_Link_Size", "Side=In,Env=Prod", None),
+        (1, "other_Link_Size", "Env=Prod", None),
+        (2, "app_link_size", "side=In,Env=Prod", START.timestamp() * 1000),
+    ]
+    assert Table(spark, f"{folder}/quarantine/processes").read().collect() == [(3, "unknown_jmx_config")]

@@ -1,6 +1,6 @@
 """What batch jobs store, and that stopping or repeating them does no harm."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -164,3 +164,33 @@ def test_reports_follow_the_chosen_period(table):
     reports = rows_of(periodic_readings(updates, Period(1, "Minutes")).orderBy("snapshot_id"))
     counts = [((row["reported_at"] - START).seconds, row["metric_count"]) for row in reports]
     assert counts == [(60, 2), (120, 3), (360, 4)]
+
+
+def reading(snapshot_id: int, name: str, seconds_after_midnight: int) -> dict:
+    reported_at = datetime(2025, 3, 4, tzinfo=UTC) + timedelta(seconds=seconds_after_midnight)
+    key = {"process_id": 1, "snapshot_id": snapshot_id, "metric_name": name}
+    return key | {"reported_at": reported_at, "kind": "counter", "metric_count": 1}
+
+
+def test_a_backfill_takes_late_rows_and_stores_a_report_that_grows_past_midnight_once(spark, table, tmp_path, folder):
+    def backfill_after(*readings: dict, before: date | None = None) -> list[tuple]:
+        table("readings", *readings).coalesce(1).write.parquet(str(tmp_path / "in put/readings.parquet"), mode="append")
+        samples = run_backfill(Inputs(spark, str(tmp_path / "in put")), folder, options, before=before)
+        return sorted(samples.selectExpr("day(report_date)", "snapshot_id", "origin").collect())
+
+    options = ExportOptions(own_collectors=False)
+    table("processes").write.parquet(str(tmp_path / "in put/processes.parquet"))
+    finished = backfill_after(reading(1, "a", -60), reading(2, "a", -1), before=date(2025, 3, 4))
+    assert finished == [(3, 1, "a"), (3, 2, "a")]
+    late = backfill_after(reading(0, "a", -90), reading(1, "b", -59), reading(2, "b", 1))
+    assert late == [(3, 0, "a"), (3, 1, "a"), (3, 1, "b"), (4, 2, "a"), (4, 2, "b")]
+
+
+def test_late_rows_of_a_merged_day_reach_the_catalogue_once(spark, table, folder):
+    def merge(*readings: dict) -> list[tuple]:
+        entries = MetricCatalog(spark, folder).merge(table("readings", *readings))
+        return sorted(entries.selectExpr("base_name", "second(first_seen)", "reading_count", "process_count").collect())
+
+    assert merge(reading(2, "a", 20)) == [("a", 20, 1, 1)]
+    late = [reading(1, "a", 10), reading(2, "a", 20), reading(65, "a", 30) | {"process_id": 2}, reading(1, "b", 10)]
+    assert merge(*late) == merge(late[0]) == [("a", 10, 3, 2), ("b", 10, 1, 1)]

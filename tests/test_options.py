@@ -1,5 +1,9 @@
+import ipaddress
+from itertools import product
+
 import pytest
 
+from metricloom.operators.filters import name_pattern
 from metricloom.options import ExportOptions, Gateway, JmxOptions, JmxRule, Period, RenameRule
 from metricloom.plans.export import run_export
 from metricloom.sources.inputs import Inputs
@@ -25,6 +29,10 @@ def test_the_case_of_a_unit_does_not_matter():
         lambda: Gateway("gate 1.invalid"),
         lambda: Gateway("gate.invalid:port"),
         lambda: Gateway(""),
+        lambda: Gateway("[1.2]:9091"),
+        lambda: Gateway("[:]"),
+        lambda: Gateway("gate..invalid:9091"),
+        lambda: ExportOptions(filter_options={"regex": "a"}),
         lambda: Gateway(protocol="htp"),
         lambda: RenameRule("a", ""),
         lambda: JmxOptions(allow=("no colon",)),
@@ -47,6 +55,9 @@ def test_bad_options_are_refused(make):
         ExportOptions(rename=RenameRule("(open", "x")),
         ExportOptions(rename=RenameRule("(a)", "$2")),
         ExportOptions(name_filter="*"),
+        ExportOptions(labels="a=1,,b=2"),
+        ExportOptions(group_key=""),
+        ExportOptions(metric_filter=name_pattern, filter_options={"regex": "(open"}),
         ExportOptions(beans=JmxOptions(rules=(JmxRule("(a)", name="n", labels={"k": "$2"}),))),
     ],
 )
@@ -70,3 +81,15 @@ def test_a_jmx_configuration_file_is_understood():
     rule = JmxRule(r"type=(\w+)", name="jvm_$1", labels={"shard": "1"}, value_factor=0.5)
     assert JmxOptions.from_yaml(text) == JmxOptions(allow=("java.lang:*",), lowercase_names=True, rules=(rule,))
     assert JmxOptions.from_yaml("") == JmxOptions.from_yaml("rules:\nwhitelistObjectNames:") == JmxOptions()
+
+
+def test_ipv6_literals_are_judged_as_the_standard_library_does():
+    def accepts(judge, text: str) -> bool:
+        try:
+            return bool(judge(text))
+        except ValueError:
+            return False
+
+    for before, gap, after, last in product(range(9), ("::", ":"), range(9), ([], ["1.2.3.4"], ["1.2.3.256"])):
+        address = ":".join(["a1"] * before) + gap + ":".join(["F"] * after + last)
+        assert accepts(Gateway, f"[{address}]:9091") == accepts(ipaddress.IPv6Address, address), address

@@ -114,3 +114,22 @@ def test_filters_and_column_choices_reach_the_scan(spark, ordinary_fleet, plan_o
     plan = plan_of(QUERIES["heap_trend_forecast"](spark, ordinary_fleet))
     assert "EqualTo(kind,gauge)" in plan and "StringEndsWith(metric_name,heap.usage)" in plan
     assert "gauge:struct<num:double>" in plan and "quantiles" not in plan
+
+
+def test_a_lookup_matches_keys_of_different_types(spark):
+    rows, table = spark.sql("VALUES (1), (2) AS t(key)"), spark.sql("VALUES (1L, 'one') AS t(key, name)")
+    assert sorted(skew.lookup(rows, table, ["key"], "left").collect()) == [(1, "one"), (2, None)]
+
+
+@pytest.mark.parametrize(
+    ("name", "narrowing", "ranking"),
+    [
+        ("sample_value", "Join LeftSemi", "min_by"),
+        ("filter_jmx_objects", "MemoryPool", "Window"),
+        ("export_jmx", "RLIKE(object_name", "Window"),
+    ],
+)
+def test_rows_are_narrowed_before_they_are_ranked(spark, ordinary_fleet, capsys, name, narrowing, ranking):
+    QUERIES[name](spark, ordinary_fleet).explain("cost")
+    from_the_top = capsys.readouterr().out.partition("== Physical Plan ==")[0]
+    assert from_the_top.rindex(ranking) < from_the_top.index(narrowing)

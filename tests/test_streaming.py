@@ -1,6 +1,7 @@
 """Streams that are cut into batches, stopped in the middle of one and restarted end like a single batch."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from metricloom.operators.accumulate import accumulate_readings
 from metricloom.operators.export import candidate_series, export_samples, published_series
 from metricloom.operators.exposition import push_requests
+from metricloom.operators.filters import name_and_kind, name_pattern
 from metricloom.operators.identity import rejected_processes, routes
 from metricloom.operators.jmx import malformed_beans
 from metricloom.operators.pushes import current_families
@@ -18,13 +20,13 @@ from metricloom.queries.common import FULL_EXPORT, present
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import JmxExport, ReportExport
+from metricloom.streaming.exports import ConfiguredExport, JmxExport, ReportExport
 from metricloom.streaming.job import StreamJob
 from metricloom.streaming.pushes import GroupSessions, ServedFamilies
 from metricloom.streaming.revisions import CollectorRegistry, ThresholdAlerts
 from metricloom.streaming.spool import LineLoader
 from metricloom.streaming.updates import CurrentReadings, MinuteTotals, PublishedSeries
-from tests.awkward import START
+from tests.awkward import START, write_tables
 from tests.brute_force import LEVELS, is_near_quantile, metric_of, registered_after
 from tests.comparing import assert_same_rows, rows_of, run_sql, select
 from tests.stopping import stopped_before_commit
@@ -250,3 +252,68 @@ def test_a_late_reading_cancels_an_alert_with_chosen_options(arrivals, tmp_path:
     add(reading(2, 0.5))
     job.report()
     assert job.alerts.read().isEmpty()
+
+
+def test_configured_export_across_cuts_and_a_restart(spark, inputs, run_in_pieces, tmp_path):
+    recorder = RecordingTransport(str(tmp_path / "recorded"))
+    others = inputs.stream("jmx_attributes"), inputs["processes"], inputs["sink_properties"]
+    job = run_in_pieces(
+        "readings",
+        lambda stream, out: ConfiguredExport(stream, *others, out, recorder, name_and_kind),
+        "rows",
+    )
+    assert_as_stated(job.with_gateways(job.samples.read()), inputs, "stream_export_configured")
+    assert_same_rows(job.quarantine.read(), malformed_beans(inputs["jmx_attributes"]))
+    columns = ["process_id", "snapshot_id", "url"]
+    pushed_in_batch = run_sql(inputs.folder, sql.statement("push_configured"))
+    assert_same_rows(job.receipts.read().select(columns), pushed_in_batch.select(columns))
+    assert not (Path(job.folder) / "checkpoint/state").exists()
+
+
+def test_a_late_row_never_leaves_an_old_report_as_the_last_push(spark, table, arrivals, tmp_path):
+    def reading(snapshot_id: int, name: str) -> dict:
+        key = {"process_id": 1, "snapshot_id": snapshot_id, "metric_name": name, "kind": "counter"}
+        return key | {"reported_at": START + timedelta(seconds=7 * snapshot_id), "metric_count": snapshot_id}
+
+    stream, add = arrivals("readings")
+    recorder = RecordingTransport(str(tmp_path / "recorded"))
+    options = ExportOptions(labels="env=test", metric_filter=name_pattern, filter_options={"regex": "[ab]"})
+    job = ReportExport({"readings": stream}, table("processes"), str(tmp_path / "out"), recorder, options)
+    job.delivery.wave_size = 2
+    for rows in ([reading(3, "a"), reading(1, "a"), reading(2, "a")], [reading(1, "b"), reading(4, "unwanted")]):
+        add(*rows)
+        job.report()
+    sent = recorder.requests(spark).orderBy("send_order").collect()
+    assert [(request.send_order, request.snapshot_id) for request in sent] == [(1, 1), (2, 2), (3, 3), (4, 1), (5, 3)]
+    assert sent[-1].body.endswith('a{env="test",} 3.0\n')
+
+
+def test_many_batches_keep_the_sketch_accurate_and_read_only_their_own_buckets(spark, tmp_path):
+    def batch(number: int, updates: list[tuple]) -> None:
+        written = write_tables(tmp_path / str(number), {"updates": updates}) / "updates.parquet"
+        (arriving / f"{number:02d}.parquet").write_bytes(written.read_bytes())
+
+    arriving = tmp_path / "in" / "updates.parquet"
+    arriving.mkdir(parents=True)
+    file_by_file = Inputs(spark, str(arriving.parent)).stream("updates", bytes_per_batch=1)
+    job = CurrentReadings(file_by_file, str(tmp_path / "out"))
+    batch(0, [(10**6, "far", "counter", START, 1, 1, None)])
+    job.report()
+    untouched = {file: file.read_bytes() for file in Path(job.folder).glob("*/_data/*/_bucket=*/*.parquet")}
+
+    amounts = [seq * seq % 100_003 + 10 * seq for seq in range(20_000)]
+    timings = [(1, "t", "timer", START, seq, amount, None) for seq, amount in enumerate(amounts)]
+    for file in untouched:
+        file.write_bytes(b"deliberately unreadable")
+    for number in range(1, 21):
+        batch(number, timings[max(1000 * number - 1100, 0) : 1000 * number] + timings[:10])
+        if number == 3:
+            job.report()
+            for file, content in untouched.items():
+                file.write_bytes(content)
+    job.report()
+
+    timer = job.readings.read().where("process_id = 1").first()
+    assert (len(untouched), timer.metric_count, job.seen.read().count()) == (2, 20_000, 20_000 // 64 + 2)
+    for estimate, level in zip(timer.quantiles, LEVELS.values(), strict=True):
+        assert is_near_quantile(estimate, sorted(amounts), level, 0.01)

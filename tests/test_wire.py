@@ -4,6 +4,7 @@ import gzip
 import http.client
 import json
 import re
+import time
 from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
@@ -16,9 +17,10 @@ from metricloom.functions.wire import request_path
 from metricloom.model import LABELS_TYPE
 from metricloom.operators.exposition import exposition_lines
 from metricloom.operators.families import dedup_families
-from metricloom.plans.publish import run_exposition
+from metricloom.plans.publish import run_exposition, run_import
 from metricloom.queries import exports
 from metricloom.sinks.delivery import deliver
+from metricloom.sinks.table import Table
 from metricloom.sinks.text import ExpositionFolder
 from metricloom.sinks.transport import HttpTransport, RecordingTransport, Request
 from metricloom.sources.inputs import Inputs
@@ -125,7 +127,7 @@ def test_a_restart_sends_the_rest_in_order_and_repeats_no_finished_wave(spark, t
         deliver(requests, Failing(), str(tmp_path), wave_size=8)
     receipts = deliver(requests, recorder, str(tmp_path), wave_size=8)
     assert dict(receipts.groupBy("outcome").count().collect()) == {"failed": 20, "delivered": 40}
-    assert_same_rows(recorder.receipts(spark), receipts)
+    assert_same_rows(recorder.receipts(receipts), receipts)
     assert recorder.requests(spark).where("send_order <= 8").count() == 24
 
     for file in Path(recorder.folder).iterdir():
@@ -140,7 +142,7 @@ def test_a_restart_sends_the_rest_in_order_and_repeats_no_finished_wave(spark, t
     assert recorder.requests(spark).count() == sent + 60
 
     (Path(recorder.folder) / "cut-off.json.gz").write_bytes(file.read_bytes()[:-20])
-    assert recorder.receipts(spark).count() == 60
+    assert recorder.receipts(receipts).count() == 60
 
 
 def test_http_transport_posts_once_and_survives_failures(monkeypatch):
@@ -156,3 +158,97 @@ def test_http_transport_posts_once_and_survives_failures(monkeypatch):
     assert connect.return_value.request.call_count == 3
     headers = {"Content-Type": "text/plain; version=0.0.4; charset=utf-8", "Authorization": "Basic dXNlcjpwYXNz"}
     connect.return_value.request.assert_called_with("POST", "/metrics/job/a+b", "é 1.0\n".encode(), headers)
+
+
+def addressed_requests(spark, *gateways: str):
+    rows = [(f"{url} {n % 2}", n, n, "j", n, "POST", f"{url}/metrics", "") for n, url in enumerate(gateways)]
+    return spark.createDataFrame(rows, ["destination", *Request._fields])
+
+
+def test_a_record_that_was_cut_off_is_an_error(spark, tmp_path):
+    recorder = RecordingTransport(str(tmp_path / "recorded"))
+    receipts = deliver(addressed_requests(spark, *["http://gate.invalid"] * 200), recorder, str(tmp_path))
+    file = next(Path(recorder.folder).iterdir())
+    file.write_bytes(file.read_bytes()[: file.stat().st_size // 2])
+    with pytest.raises(OSError, match="damaged"):
+        recorder.receipts(receipts)
+
+
+@pytest.mark.parametrize("address", ["[1.2]:9091", "[:]", "gate.invalid:port"])
+def test_an_address_that_cannot_be_used_is_a_failed_request(address):
+    with HttpTransport().open() as send:
+        assert send(Request(1, 1, "j", 1, "POST", f"http://{address}/metrics", "")) is False
+
+
+def test_a_dead_gateway_is_waited_for_only_a_few_times(monkeypatch):
+    dead, alive = MagicMock(), MagicMock()
+    dead.request.side_effect = TimeoutError()
+    alive.getresponse.return_value.status = 200
+    monkeypatch.setattr(http.client, "HTTPConnection", lambda host, timeout: dead if host == "dead" else alive)
+    with HttpTransport().open() as send:
+        answers = [send(Request(1, 1, "j", 1, "POST", f"http://{host}/", "")) for host in ["dead", "up"] * 9]
+    assert (answers, dead.request.call_count) == ([False, True] * 9, 3)
+
+
+def test_a_waiting_gateway_does_not_hold_up_another_in_its_task(spark, tmp_path):
+    signal = tmp_path / "other gateway served"
+
+    class Waiting:
+        @contextmanager
+        def open(self):
+            def send(request: Request) -> bool:
+                if "fast" in request.url:
+                    signal.touch()
+                deadline = time.monotonic() + 20
+                while not signal.exists() and time.monotonic() < deadline:
+                    time.sleep(0.01)
+                return signal.exists()
+
+            yield send
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    receipts = deliver(addressed_requests(session, "http://slow", "http://fast"), Waiting(), str(tmp_path))
+    assert [row.outcome for row in receipts.collect()] == ["delivered"] * 2
+
+
+def test_requests_are_parsed_line_by_line(spark, tmp_path):
+    # The broken lines and the broken path are made up for this test.
+    lines = [
+        "early 1",
+        r"# HELP calls_total a\\n\nb",
+        "# TYPE calls_total counter",
+        r'calls_total{k="\"\\n\n} 1",k="",} -1.5E3 7',
+        "calls_total +Inf",
+        "# TYPE two words untyped",
+        "two words 1.0",
+        'x{9="a",} 1.0',
+        "",
+        "x 1.0 99999999999999999999",
+    ]
+    path, body = "/metrics/job@base64/w6kv/e@base64/=/f/a+%C3%A9", "\n".join(lines) + "\n"
+    rows = [(1, path, body), (2, "/metrics/job/%", "y NaN"), (3, None, None), (4, "/other", "")]
+    requests = spark.createDataFrame(rows, "id INT, request_path STRING, body STRING")
+    for _ in range(2):
+        run_import(requests, str(tmp_path))
+    loaded = Table(spark, tmp_path / "samples").read().orderBy("id", "line_no")
+    routes = loaded.select("job", "group_key").distinct().orderBy("job")
+    assert routes.collect() == [(None, []), ("é/", [("e", ""), ("f", "a é")])]
+    assert loaded.where("id = 1").drop("id", "job", "group_key").collect() == [
+        (1, None, None, None, "early", [], 1.0, None),
+        (4, "calls", "COUNTER", "a\\n\nb", "calls_total", [("k", '"\\n\n} 1'), ("k", "")], -1500.0, 7),
+        (5, "calls", "COUNTER", "a\\n\nb", "calls_total", [], float("inf"), None),
+    ]
+    rejected = Table(spark, tmp_path / "quarantine/lines").read().orderBy("line_no")
+    assert rejected.select("line_no", "raw_line").collect() == list(enumerate(lines, 1))[6:]
+
+
+def test_importing_requests_gives_back_the_samples_with_valid_names(spark, fleet):
+    columns = """process_id, snapshot_id, job, group_key,
+        family_name, sample_name, sample_labels, sample_value, timestamp_ms"""
+    known = "if(family_type IN ('COUNTER', 'GAUGE', 'SUMMARY'), family_type, 'UNKNOWN') AS family_type"
+    valid = f"""SELECT {columns}, {known} FROM exported
+        WHERE regexp_full_match(sample_name, '[A-Za-z_:][A-Za-z0-9_:]*')
+            AND NOT list_contains([regexp_full_match(l.name, '[A-Za-z_][A-Za-z0-9_]*') FOR l IN labels], false)"""
+    loaded = exports.import_push_requests(spark, fleet).where("status = 'loaded'")
+    assert_same_rows(loaded.drop("line_no", "status"), select(fleet, valid))
