@@ -137,7 +137,7 @@ def summable_updates(updates: DataFrame) -> DataFrame:
 
 
 def minute_totals(updates: DataFrame) -> DataFrame:
-    """A table or stream of distinct `summable_updates` with their `app_name`, totalled per metric and minute."""
+    """Distinct `summable_updates` with their `app_name`, totalled per metric and minute. The sum cannot overflow."""
     return updates.groupBy(
         F.expr("coalesce(app_name, '') AS app_name"),
         base_name().alias("base_name"),
@@ -145,6 +145,6 @@ def minute_totals(updates: DataFrame) -> DataFrame:
         floor_time("ts", MINUTE).alias("window_start"),
     ).agg(
         F.expr("count(*) AS update_count"),
-        narrowed(wide_sum("amount")).alias("amount_sum"),
+        wide_sum("amount").alias("amount_sum"),
         F.expr("max(amount) AS amount_max"),
     )

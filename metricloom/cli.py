@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from metricloom.operators.filters import name_and_kind
+from metricloom.operators.filters import standard_filter
 from metricloom.options import ExportOptions, Gateway, JmxOptions, Period, RenameRule
 from metricloom.plans.backfill import run_backfill
 from metricloom.plans.export import run_export, run_export_from_updates
@@ -18,7 +18,7 @@ from metricloom.queries.index import QUERIES
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import HttpTransport, RecordingTransport, Transport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import ReportExport
+from metricloom.streaming.exports import ConfiguredExport, ReportExport
 from metricloom.streaming.job import StreamJob
 from metricloom.streaming.updates import PublishedSeries
 
@@ -37,7 +37,7 @@ def series(inputs: Inputs, args: argparse.Namespace) -> None:
 
 
 def backfill(inputs: Inputs, args: argparse.Namespace) -> None:
-    """Export the days of history that are not finished yet."""
+    """Export the days of history that are unfinished or have gained rows."""
     samples = run_backfill(inputs, args.output, args.options, args.max_days, args.before)
     print(f"{samples.count()} samples in {args.output}/samples")
 
@@ -49,7 +49,7 @@ def push(inputs: Inputs, args: argparse.Namespace) -> None:
 
 def push_configured(inputs: Inputs, args: argparse.Namespace) -> None:
     """Send each process's reports under its own settings to its own gateway."""
-    run_configured_delivery(inputs, args.output, _transport(args), name_and_kind).groupBy("outcome").count().show()
+    run_configured_delivery(inputs, args.output, _transport(args), standard_filter).groupBy("outcome").count().show()
 
 
 def stream(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -58,6 +58,13 @@ def stream(inputs: Inputs, args: argparse.Namespace) -> None:
     _follow(ReportExport(streams, inputs["processes"], args.output, _transport(args), args.options, args.gateway), args)
 
 
+def stream_configured(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Export and send each process's reports under its own settings as they arrive, until interrupted."""
+    streams = inputs.stream("readings"), inputs.stream("jmx_attributes")
+    fixed = inputs["processes"], inputs["sink_properties"]
+    _follow(ConfiguredExport(*streams, *fixed, args.output, _transport(args), standard_filter), args)
+
+
 def stream_series(inputs: Inputs, args: argparse.Namespace) -> None:
     """Accumulate raw updates as they arrive and send the series that changed, until interrupted."""
     updates, processes = inputs.stream("updates"), inputs["processes"]
@@ -73,6 +80,11 @@ def query(inputs: Inputs, args: argparse.Namespace) -> None:
         print(f"{Table(inputs.spark, args.output).replace(result).count()} rows in {args.output}")
 
 
+def paths(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Print the folders from which any Parquet reader gets the current rows of the stored table INPUT."""
+    print(*Table(inputs.spark, inputs.folder).plain_folders(), sep="\n")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -95,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     naming.add_argument("--filter", metavar="PATTERN", help="keep only the metrics whose whole raw name matches")
     naming.add_argument("--rename", nargs=2, metavar=("PATTERN", "REPLACEMENT"), help="rewrite sanitised names")
     naming.add_argument("--host-instance", action="store_true", help="use the host name as instance")
+    naming.add_argument("--labels", metavar="K=V,...", help="labels for all processes, in place of their own")
+    naming.add_argument("--group-key", metavar="K=V,...", help="a group key for all processes, in place of their own")
 
     exporting = argparse.ArgumentParser(add_help=False, parents=[naming])
     switch = argparse.BooleanOptionalAction
@@ -103,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--own-collectors", action=switch, default=True, help="collect the applications' samples")
     exporting.add_argument("--jmx-config", type=Path, metavar="YAML", help="allow-list, lower-casing and rules")
     exporting.add_argument("--timestamps", action="store_true", help="stamp samples with the time of their report")
+    exporting.add_argument("--registered-only", action="store_true", help="honour the events of collectors")
 
     sending = argparse.ArgumentParser(add_help=False)
     sending.add_argument("--dry-run", action="store_true", help="record requests in OUTPUT/recorded and send nothing")
@@ -117,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         added.add_argument("--input", required=True, help="the folder of input tables")
-        added.add_argument("--output", required=run is not query, help="the folder for results")
+        added.add_argument("--output", required=run not in (query, paths), help="the folder for results")
         added.set_defaults(run=run)
         return added
 
@@ -125,14 +140,19 @@ def _parser() -> argparse.ArgumentParser:
     command(series, naming)
     daily = command(backfill, exporting)
     daily.add_argument("--max-days", type=int, help="stop after this many days")
-    daily.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="the first day that is incomplete")
+    daily.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="the first day to leave for later")
     command(push, exporting, sending, addressing)
     command(push_configured, sending)
-    for live in (command(stream, exporting, sending, addressing), command(stream_series, naming, sending, addressing)):
+    for live in (
+        command(stream, exporting, sending, addressing),
+        command(stream_configured, sending),
+        command(stream_series, naming, sending, addressing),
+    ):
         live.add_argument("--period", type=int, default=Period.length, help="the time between batches")
         live.add_argument("--unit", default=Period.unit, help="the period's unit")
         live.add_argument("--once", action="store_true", help="catch up and exit")
     command(query).add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    command(paths)
     return parser
 
 
@@ -149,6 +169,7 @@ def _export_options(args: argparse.Namespace) -> ExportOptions:
     if "rename" in args:
         rename = args.rename and RenameRule(*args.rename)
         options = replace(options, name_filter=args.filter, rename=rename, host_instance=args.host_instance)
+        options = replace(options, labels=args.labels, group_key=args.group_key)
     if "jmx" in args:
         options = replace(
             options,
@@ -156,6 +177,7 @@ def _export_options(args: argparse.Namespace) -> ExportOptions:
             jmx=args.jmx,
             own_collectors=args.own_collectors,
             timestamps=args.timestamps,
+            registered_only=args.registered_only,
             beans=JmxOptions.from_yaml(args.jmx_config.read_text("utf-8")) if args.jmx_config else JmxOptions(),
         )
     return options

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions import ColumnOrName, as_column
@@ -59,6 +59,12 @@ def is_label_spec(spec: ColumnOrName) -> Column:
     return (as_column(spec) != "") & F.forall(_pieces(spec), lambda piece: piece.rlike(SPEC_PIECE))
 
 
+def check_label_spec(spark: SparkSession, spec: str) -> None:
+    """Raise `ValueError` unless the spec can be parsed. No job is started."""
+    if not spark.sql("VALUES (1)").select(is_label_spec(F.lit(spec))).first()[0]:
+        raise ValueError(f"{spec!r} is not a list of name=value entries")
+
+
 def parse_label_spec(spec: ColumnOrName) -> Column:
     """The entries of a spec that passes `is_label_spec`, with sanitised and unique names; null for null."""
 

@@ -11,16 +11,17 @@ Routes and labels are the widest columns and the same for a whole process, so th
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.labels import parse_label_spec
 from metricloom.functions.patterns import java_replacement, linear_pattern
-from metricloom.model import ATTRIBUTE_KEY, JMX_COLLECTOR, READING_KEY, REGISTRY_COLLECTOR, SAMPLE_KEY, SOURCE_KEYS
+from metricloom.model import JMX_COLLECTOR, READING_KEY, REGISTRY_COLLECTOR, SAMPLE_KEY, SOURCE_KEYS
 from metricloom.operators import decorate, identity
 from metricloom.operators.accumulate import as_readings
 from metricloom.operators.convert import pack_readings, unpack_quantiles
 from metricloom.operators.families import last_families
-from metricloom.operators.filters import filter_metrics
+from metricloom.operators.filters import filter_fleet
 from metricloom.operators.jmx import bean_samples
 from metricloom.operators.skew import drop_copies, lookup
 from metricloom.options import ExportOptions, JmxOptions, RenameRule
@@ -40,10 +41,10 @@ def registry_collector(readings: DataFrame, rename: RenameRule | None = None) ->
     return _built_in(decorate.constant_help(packed, REGISTRY_HELP), REGISTRY_COLLECTOR)
 
 
-def jmx_collector(attributes: DataFrame, options: JmxOptions = JmxOptions()) -> DataFrame:
-    """The samples of attributes without copies. All beans that feed a family form one instance of it."""
-    samples = bean_samples(attributes, options).selectExpr("*", "family_name AS origin", "attr_seq AS sample_seq")
-    return _built_in(samples, JMX_COLLECTOR)
+def jmx_collector(attributes: DataFrame, options: JmxOptions = JmxOptions(), has_copies: bool = False) -> DataFrame:
+    """The samples of attributes. All beans that feed a family form one instance of it."""
+    samples = bean_samples(attributes, options, has_copies)
+    return _built_in(samples.selectExpr("*", "family_name AS origin", "attr_seq AS sample_seq"), JMX_COLLECTOR)
 
 
 def union_collectors(*collectors: DataFrame) -> DataFrame:
@@ -55,10 +56,23 @@ def union_collectors(*collectors: DataFrame) -> DataFrame:
     )
 
 
-def route_samples(packed: DataFrame, routes: DataFrame) -> DataFrame:
-    """Unpacked samples with `job` and `group_key`. Those of built-in collectors get their process's labels."""
+def with_fleet_specs(processes: DataFrame, options: ExportOptions) -> DataFrame:
+    """The processes with the options' `labels` and `group_key`, where they are set, in place of their own specs."""
+    specs = {"labels_spec": options.labels, "group_key_spec": options.group_key}
+    return processes.withColumns({name: F.lit(spec) for name, spec in specs.items() if spec is not None})
+
+
+def fleet_routes(processes: DataFrame, options: ExportOptions) -> DataFrame:
+    return identity.routes(with_fleet_specs(processes, options), options.host_instance)
+
+
+def route_samples(packed: DataFrame, routes: DataFrame, fleet_labels: str | None = None) -> DataFrame:
+    """Unpacked samples with `job` and `group_key`.
+
+    Those of built-in collectors get their process's labels, or the `fleet_labels` if it is not listed.
+    """
     routed = identity.attach_routes(packed, routes)
-    labelled = decorate.append_labels(routed, F.expr("IF(built_in, extra_labels, NULL)"))
+    labelled = decorate.append_labels(routed, F.when(F.col("built_in"), _extra_labels(fleet_labels)))
     return unpack_quantiles(labelled.drop("built_in", "extra_labels"))
 
 
@@ -66,14 +80,14 @@ def collect_samples(sources: Sources, options: ExportOptions = ExportOptions(),
     """The packed samples of the given sources, with rival families still side by side."""
 
     def once(table: str) -> DataFrame:
-        rows = filter_metrics(sources[table], options.name_filter) if table == "readings" else sources[table]
+        rows = filter_fleet(sources[table], options) if table == "readings" else sources[table]
         return drop_copies(rows, SOURCE_KEYS[table]) if has_copies else rows
 
     collectors = []
     if "readings" in sources:
         collectors.append(registry_collector(once("readings"), options.rename))
     if "jmx_attributes" in sources:
-        collectors.append(jmx_collector(once("jmx_attributes"), options.beans))
+        collectors.append(jmx_collector(sources["jmx_attributes"], options.beans, has_copies))
     if options.timestamps and collectors:
         times = decorate.report_times(*(rows for table, rows in sources.items() if table != "samples"))
         collectors = [decorate.stamp_reports(union_collectors(*collectors), times)]
@@ -85,7 +99,7 @@ def collect_samples(sources: Sources, options: ExportOptions = ExportOptions(),
 def export_samples(sources: Sources, processes: DataFrame, options: ExportOptions = ExportOptions()) -> DataFrame:
     """What every report of every process publishes from the given sources, under common options."""
     winners = last_families(collect_samples(sources, options))
-    return route_samples(winners, identity.routes(processes, options.host_instance))
+    return route_samples(winners, fleet_routes(processes, options), options.labels)
 
 
 def export_by_settings(
@@ -94,6 +108,7 @@ def export_by_settings(
     settings: DataFrame,
     routes: DataFrame,
     narrow: Callable[[DataFrame], DataFrame] | None = None,
+    has_copies: bool = True,
 ) -> DataFrame:
     """What each process publishes under its own `settings` (see `resolve_settings`); nothing if they are bad.
 
@@ -107,18 +122,34 @@ def export_by_settings(
         return lookup(rows, valid.where(switch).select("process_id", *columns), ["process_id"])
 
     ruled = switched_on(narrow(readings) if narrow else readings, "registry_on", "name_regex", "name_replacement")
-    registry = decorate.rename_by_row(
-        registry_collector(drop_copies(ruled, READING_KEY)), F.col("name_regex"), F.col("name_replacement")
-    )
-    jmx = jmx_collector(drop_copies(switched_on(attributes, "jmx_on"), ATTRIBUTE_KEY))
+    converted = registry_collector(drop_copies(ruled, READING_KEY) if has_copies else ruled)
+    registry = decorate.rename_by_row(converted, F.col("name_regex"), F.col("name_replacement"))
+    jmx = jmx_collector(switched_on(attributes, "jmx_on"), has_copies=has_copies)
     times = switched_on(decorate.report_times(readings, attributes), "timestamp_on")
     stamped = decorate.stamp_reports(last_families(union_collectors(registry, jmx)), times)
     return route_samples(stamped, routes)
 
 
+def export_by_jmx_config(
+    attributes: DataFrame, settings: DataFrame, routes: DataFrame, configs: Mapping[str, JmxOptions]
+) -> DataFrame:
+    """The JMX samples of each process under the one of `configs` that is the `config_path` of its `settings`."""
+    exporting = settings.where("error IS NULL AND jmx_on")
+
+    def samples_under(path: str) -> DataFrame:
+        users = exporting.where(F.col("config_path") == path).select("process_id")
+        own = lookup(attributes, users, ["process_id"], "left_semi")
+        samples = union_collectors(jmx_collector(own, configs[path], has_copies=True))
+        return samples.withColumn("config_path", F.lit(path))
+
+    stamping = lookup(attributes, exporting.where("timestamp_on").select("process_id"), ["process_id"], "left_semi")
+    samples = reduce(DataFrame.unionByName, map(samples_under, configs))
+    return route_samples(decorate.stamp_reports(samples, decorate.report_times(stamping)), routes)
+
+
 def labelled_readings(readings: DataFrame, processes: DataFrame, options: ExportOptions = ExportOptions()) -> DataFrame:
     """The registry collector on its own: decorated samples that are neither deduplicated nor routed."""
-    packed = registry_collector(drop_copies(filter_metrics(readings, options.name_filter), READING_KEY), options.rename)
+    packed = registry_collector(drop_copies(filter_fleet(readings, options), READING_KEY), options.rename)
     return unpack_quantiles(_decorated(packed, readings, processes, options))
 
 
@@ -126,19 +157,24 @@ def labelled_attributes(
     attributes: DataFrame, processes: DataFrame, options: ExportOptions = ExportOptions()
 ) -> DataFrame:
     """The JMX collector on its own: decorated samples that are not routed. They are never renamed."""
-    samples = jmx_collector(drop_copies(attributes, ATTRIBUTE_KEY), options.beans)
+    samples = jmx_collector(attributes, options.beans, has_copies=True)
     return _decorated(samples, attributes, processes, options)
 
 
 def candidate_series(accumulated: DataFrame, options: ExportOptions = ExportOptions()) -> DataFrame:
     """The packed samples that accumulated metrics would publish if none had a rival."""
-    readings = filter_metrics(as_readings(accumulated), options.name_filter)
+    readings = filter_fleet(as_readings(accumulated), options)
     return registry_collector(readings, options.rename).drop("collector_seq")
 
 
-def published_series(candidates: DataFrame, routes: DataFrame) -> DataFrame:
+def published_series(candidates: DataFrame, routes: DataFrame, fleet_labels: str | None = None) -> DataFrame:
     """Treat each process's candidates as one report. One name can have two kinds, so the kind breaks ties."""
-    return route_samples(last_families(candidates, ["process_id"], ["origin", "kind"]), routes)
+    return route_samples(last_families(candidates, ["process_id"], ["origin", "kind"]), routes, fleet_labels)
+
+
+def _extra_labels(fleet_labels: str | None) -> Column:
+    listed = F.col("extra_labels")
+    return listed if fleet_labels is None else F.coalesce(listed, parse_label_spec(F.lit(fleet_labels)))
 
 
 def _built_in(samples: DataFrame, collector_seq: int) -> DataFrame:
@@ -150,5 +186,5 @@ def _built_in(samples: DataFrame, collector_seq: int) -> DataFrame:
 def _decorated(samples: DataFrame, source: DataFrame, processes: DataFrame, options: ExportOptions) -> DataFrame:
     if options.timestamps:
         samples = decorate.stamp_reports(samples, decorate.report_times(source))
-    labelled = decorate.append_labels(identity.attach_labels(samples, processes), F.col("extra_labels"))
-    return labelled.drop("built_in", "extra_labels")
+    labelled = identity.attach_labels(samples, with_fleet_specs(processes, options))
+    return decorate.append_labels(labelled, _extra_labels(options.labels)).drop("built_in", "extra_labels")

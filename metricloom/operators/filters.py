@@ -1,18 +1,14 @@
 """Choosing registry metrics by their raw names, before anything is converted."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.patterns import check_pattern, matches_whole
+from metricloom.functions.patterns import check_pattern, is_pattern, matches_whole
 from metricloom.operators.skew import lookup
+from metricloom.options import ExportOptions, MetricFilter
 
 FILTER_PROPERTY = r"\Ametrics-filter-([a-zA-Z][a-zA-Z0-9-]*)\z"
 
-# Takes a process's filter options, a map column, and returns a condition on the columns of its readings.
-MetricFilter = Callable[[Column], Column]
-
 
 def filter_metrics(readings: DataFrame, pattern: str | None = None) -> DataFrame:
     """The readings whose whole name matches; all of them without a pattern."""
@@ -22,6 +18,15 @@ def filter_metrics(readings: DataFrame, pattern: str | None = None) -> DataFrame
     return readings.where(matches_whole("metric_name", pattern))
 
 
+def filter_fleet(readings: DataFrame, options: ExportOptions) -> DataFrame:
+    """The readings that pass an export's `name_filter` and its `metric_filter`."""
+    named = filter_metrics(readings, options.name_filter)
+    if options.metric_filter is None:
+        return named
+    given = F.create_map(*(F.lit(text) for entry in sorted(options.filter_options.items()) for text in entry))
+    return named.where(options.metric_filter(given.cast("map<string, string>")))
+
+
 def filter_options(properties: DataFrame) -> DataFrame:
     """For each process that names a filter `class`, its other `metrics-filter-<option>` values as a map."""
     return (
@@ -51,3 +56,16 @@ def name_and_kind(options: Column) -> Column:
     part, kinds = (F.try_element_at(options, F.lit(name)) for name in ("contains", "kinds"))
     named = part.isNull() | F.contains("metric_name", part)
     return named & (kinds.isNull() | F.array_contains(F.split(kinds, ","), F.col("kind")))
+
+
+def name_pattern(options: Column) -> Column:
+    """A filter with the option `regex`, a valid pattern that the whole name must match."""
+    pattern = F.try_element_at(options, F.lit("regex"))
+    return pattern.isNull() | matches_whole("metric_name", pattern)
+
+
+def standard_filter(options: Column) -> Column:
+    """A filter with the options `contains`, `kinds` and `regex`. A process's invalid pattern filters nothing."""
+    pattern = F.try_element_at(options, F.lit("regex"))
+    matches = F.when(pattern.isNull(), True).when(is_pattern(pattern), name_pattern(options)).otherwise(True)
+    return name_and_kind(options) & matches

@@ -21,6 +21,7 @@ SETTINGS = {
     "name_regex": ("metrics-name-capture-regex", None),
     "name_replacement": ("metrics-name-replacement", None),
 }
+JMX_CONFIG_KEY, DEFAULT_JMX_CONFIG = "jmx-collector-config", "/opt/spark/conf/jmx_collector.yaml"
 SWITCHES = ("registry_on", "jmx_on", "timestamp_on", "host_instance_on")
 EFFECTIVE_SETTINGS = ("period_seconds", "gateway_url", *SWITCHES, "name_regex", "name_replacement")
 
@@ -55,3 +56,12 @@ def resolve_settings(processes: DataFrame, properties: DataFrame) -> DataFrame:
     return typed.withColumn("error", error).selectExpr(
         "process_id", "error", *(f"IF(error IS NULL, {name}, NULL) AS {name}" for name in EFFECTIVE_SETTINGS)
     )
+
+
+def with_jmx_config(settings: DataFrame, properties: DataFrame, known_paths: list[str]) -> DataFrame:
+    """Add each process's `config_path`. If its JMX collector is on, any but the `known_paths` is an error."""
+    lines = properties.where(f"prop_key = '{JMX_CONFIG_KEY}' AND prop_value IS NOT NULL")
+    named = lines.groupBy("process_id").agg(F.expr("max_by(prop_value, line_no) AS config_path"))
+    unknown = F.when(F.col("jmx_on") & ~F.col("config_path").isin(known_paths), "unknown_jmx_config")
+    with_path = settings.join(named, "process_id", "left").fillna({"config_path": DEFAULT_JMX_CONFIG})
+    return with_path.withColumn("error", F.coalesce("error", unknown))

@@ -1,13 +1,14 @@
 """Options of the export jobs. Each one refuses bad values before any data is read."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from metricloom.functions.beans import BeanPattern
+from metricloom.functions.labels import check_label_spec
 from metricloom.functions.patterns import check_pattern
 from metricloom.model import NANOS_PER_SECOND
 
@@ -22,16 +23,31 @@ UNIT_NANOS = {
     "days": 86_400 * NANOS_PER_SECOND,
 }
 
+# The IPv6 address of RFC 3986: eight groups, of which the last two may be dotted and one run may be left out.
+_GROUP = "[0-9A-Fa-f]{1,4}"
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_LAST_TWO = rf"(?:{_GROUP}:{_GROUP}|{_OCTET}(?:\.{_OCTET}){{3}})"
+_AFTER_GAP = ["", _GROUP, *(f"(?:{_GROUP}:){{{count}}}{_LAST_TWO}" for count in range(5))]
+IPV6_ADDRESS = "|".join(
+    [
+        f"(?:{_GROUP}:|::)(?:{_GROUP}:){{5}}{_LAST_TWO}",
+        *(f"(?:(?:{_GROUP}:){{0,{6 - groups}}}{_GROUP})?::{after}" for groups, after in enumerate(_AFTER_GAP)),
+    ]
+)
+HOST_LABEL = r"""[^\s/?#@:.\[\]<>"{}|\\^`]{1,63}"""
 # An http or https URL: optional user, host name or IPv6 literal, optional port and path.
 # The syntax is common to Python and Java, so options and settings tables are judged alike.
 GATEWAY_URL = (
     r"(?i:https?)://"
     r"(?:[^\s/?#@]*@)?"
-    r"""(?:\[[0-9A-Fa-f:.]+\]|[^\s/?#@:\[\]<>"{}|\\^`]+)"""
+    rf"(?:\[(?:{IPV6_ADDRESS})\]|{HOST_LABEL}(?:\.{HOST_LABEL})*+\.?)"
     r"(?::[0-9]+)?"
     r"(?:[/?#]\S*)?"
 )
 
+# Takes filter options, a map column, and returns a condition on the columns of readings.
+MetricFilter = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Period:
@@ -171,6 +187,10 @@ class ExportOptions:
     metric name as a whole; it and `rename` apply to registry metrics only. `timestamps` stamps
     registry and JMX samples with the time of their report. `host_instance` puts the host name in
     default group keys in place of the application id.
+
+    `labels` and `group_key`, written as `name=value,name=value`, take the place of every process's own specs.
+    `metric_filter` is given the `filter_options` and decides which readings are exported. With `registered_only`,
+    a report holds only what the collectors provide that `collector_events` has registered by then.
     """
 
     registry: bool = True
@@ -181,10 +201,17 @@ class ExportOptions:
     timestamps: bool = False
     host_instance: bool = False
     beans: JmxOptions = JmxOptions()
+    labels: str | None = None
+    group_key: str | None = None
+    metric_filter: MetricFilter | None = None
+    filter_options: Mapping[str, str] = field(default_factory=dict)
+    registered_only: bool = False
 
     def __post_init__(self) -> None:
         if not (self.registry or self.jmx or self.own_collectors):
             raise ValueError("at least one collector must be switched on")
+        if self.filter_options and self.metric_filter is None:
+            raise ValueError("filter options need a metric filter to read them")
 
     @property
     def source_tables(self) -> list[str]:
@@ -193,8 +220,10 @@ class ExportOptions:
         return [table for table, enabled in switches.items() if enabled]
 
     def check(self, spark: SparkSession) -> None:
-        if self.name_filter is not None:
-            check_pattern(spark, self.name_filter)
+        for pattern in {self.name_filter, self.filter_options.get("regex")} - {None}:
+            check_pattern(spark, pattern)
+        for spec in {self.labels, self.group_key} - {None}:
+            check_label_spec(spark, spec)
         if self.rename is not None:
             self.rename.check(spark)
         self.beans.check(spark)

@@ -1,25 +1,96 @@
-"""Exporting stored history into a dated table, so that a stop costs at most one day's work."""
+"""Exporting stored history into a dated table. A stop costs at most one day's work, and late rows still count."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import utc_date
-from metricloom.model import FAMILY, SCOPE
+from metricloom.model import ATTRIBUTE_KEY, FAMILY, SCOPE
 from metricloom.operators.decorate import report_times
 from metricloom.operators.export import Sources, collect_samples, route_samples
 from metricloom.operators.families import last_families
-from metricloom.operators.identity import rejected_processes, routes
+from metricloom.operators.jmx import malformed_beans
 from metricloom.operators.skew import lookup
 from metricloom.options import ExportOptions
-from metricloom.plans.daily import pending_days
-from metricloom.plans.export import enabled_sources
-from metricloom.session import materialize
-from metricloom.sinks.table import Table, replace_tables
+from metricloom.plans.export import enabled_sources, visible
+from metricloom.plans.fleet import store_routes
+from metricloom.session import side_by_side
+from metricloom.sinks.table import Table
 from metricloom.sources.inputs import Inputs
 
 
+class DueDay(NamedTuple):
+    """A day with reports that gained rows in `intakes` it has not been exported for, and the microseconds they span."""
+
+    day: date
+    intakes: list[int]
+    span: tuple[int, int]
+    has_revisions: bool
+
+
+class ReportCalendar:
+    """Which reports exist, on which day each falls, and in which intake it last gained a row.
+
+    An intake reads only the input files that are new or changed. It records them last, so it can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.files = Table(spark, f"{folder}/calendar/files")
+        self.reports = Table(spark, f"{folder}/calendar/reports", SCOPE, partition_by=["report_date"])
+        self.days = Table(spark, f"{folder}/calendar/days", ["intake"])
+        self.quarantine = Table(spark, f"{folder}/quarantine/attributes", ATTRIBUTE_KEY)
+
+    def take_in(self, inputs: Inputs, tables: list[str]) -> None:
+        listed = inputs.files(*tables)
+        new_files = listed.join(self.files.read(like=listed), listed.columns, "left_anti").toArrow()
+        paths = new_files.group_by("table").aggregate([("path", "list")]).to_pylist()
+        sources = {it["table"]: inputs.read_files(it["table"], it["path_list"]) for it in paths}
+        if not sources:
+            return
+        intake = len(self.files.batches) + 1
+        steps = [lambda: self._note_reports(report_times(*sources.values()), intake)]
+        if "jmx_attributes" in sources:
+            steps.append(lambda: self.quarantine.upsert(malformed_beans(sources["jmx_attributes"])))
+        side_by_side(inputs.spark, *steps)
+        self.files.append(inputs.spark.createDataFrame(new_files), batch=str(intake))
+
+    def due_days(self, finished: frozenset[str]) -> list[DueDay]:
+        """The days with work left, earliest first, given the `<day>@<last intake>` that have been exported."""
+        done = {}
+        for day, _, intake in (mark.partition("@") for mark in finished):
+            done[day] = max(done.get(day, 0), int(intake))
+        noted = self.days.read().collect() if self.days.exists else []
+        open_rows = [row for row in noted if row.intake > done.get(row.report_date.isoformat(), 0)]
+        due = []
+        for day in sorted({row.report_date for row in open_rows}):
+            rows = [row for row in open_rows if row.report_date == day]
+            span = min(row.first for row in rows), max(row.last for row in rows)
+            due.append(DueDay(day, sorted(row.intake for row in rows), span, any(row.revised for row in rows)))
+        return due
+
+    def reports_of(self, due: DueDay) -> DataFrame:
+        return self.reports.read().where((F.col("report_date") == due.day) & F.col("intake").isin(due.intakes))
+
+    def _note_reports(self, seen: DataFrame, intake: int) -> None:
+        known = self.reports.matching(seen, SCOPE).select(*seen.columns, F.lit(True).alias("revised"))
+        merged = seen.unionByName(known, allowMissingColumns=True).groupBy(*SCOPE).agg(
+            F.expr("min(first_reported_at) AS first_reported_at"),
+            F.expr("max(reported_at) AS reported_at"),
+            F.expr("count(revised) > 0 AS revised"),
+        )
+        dated = merged.withColumns({"report_date": utc_date("reported_at"), "intake": F.lit(intake)})
+        noted = self.reports.upsert(dated)
+        self.days.upsert(
+            noted.groupBy("intake", "report_date").agg(
+                F.expr("unix_micros(min(first_reported_at)) AS first"),
+                F.expr("unix_micros(max(reported_at)) AS last"),
+                F.expr("bool_or(revised) AS revised"),
+            )
+        )
+
+
 def run_backfill(
     inputs: Inputs,
     folder: str,
@@ -27,26 +98,29 @@ def run_backfill(
     max_days: int | None = None,
     before: date | None = None,
 ) -> DataFrame:
-    """Export the unfinished days, or the earliest `max_days` of them, and return all of `folder`/samples.
+    """Export the days that have work left, or the earliest `max_days` of them, and return all of `folder`/samples.
 
-    A report belongs to the day of its last row. A day's samples and the record that it is finished are one
-    commit, so a day that was cut off is invisible and simply done again. Days from `before` on are left.
+    A report belongs to the day of its last row. A day's samples and the record that it is finished are one commit,
+    so a day that was cut off is invisible and simply done again. A finished day is reopened only for the reports
+    that later files add or extend, and a report that grows past midnight moves. Days from `before` on are left.
     """
     options.check(inputs.spark)
-    sources, processes = enabled_sources(inputs, options), inputs["processes"]
-    table = Table(inputs.spark, f"{folder}/samples", partition_by=["report_date"])
-    fixed = {"routes": routes(processes, options.host_instance), "quarantine/processes": rejected_processes(processes)}
-    stored_routes = replace_tables(folder, fixed)
-    calendar = materialize(report_times(*sources.values()).withColumn("report_date", utc_date("reported_at")))
-    crossing_midnight = calendar.where(utc_date("first_reported_at") != F.col("report_date"))
-    overnight = replace_tables(folder, {"overnight_reports": crossing_midnight.select(*SCOPE, "report_date")})
+    sources, calendar = enabled_sources(inputs, options), ReportCalendar(inputs.spark, folder)
+    table = Table(inputs.spark, f"{folder}/samples", SCOPE, partition_by=["report_date"])
+    routes, _ = side_by_side(
+        inputs.spark,
+        lambda: store_routes(inputs["processes"], folder, options),
+        lambda: calendar.take_in(inputs, options.source_tables),
+    )
 
     def exported(rows: Sources, day: date | None) -> DataFrame:
-        samples = route_samples(last_families(collect_samples(rows, options)), stored_routes)
-        return samples.withColumn("report_date", F.lit(day).cast("date"))
+        winners = last_families(collect_samples(visible(rows, inputs, options), options))
+        return route_samples(winners, routes, options.labels).withColumn("report_date", F.lit(day).cast("date"))
 
-    for day in pending_days(calendar, F.col("report_date"), table, before)[:max_days]:
-        table.append(exported(_rows_of(day, sources, calendar, overnight), day), batch=day.isoformat())
+    for due in [it for it in calendar.due_days(table.batches) if before is None or it.day < before][:max_days]:
+        samples = exported(_rows_of(due, enabled_sources(inputs, options), calendar), due.day)
+        write = table.upsert if due.has_revisions else table.append
+        write(samples, batch=f"{due.day.isoformat()}@{due.intakes[-1]}")
     return table.read() if table.exists else exported(sources, None).limit(0)
 
 
@@ -64,17 +138,8 @@ def backfill_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(day: date, sources: Sources, calendar: DataFrame, overnight: DataFrame) -> Sources:
-    """The rows of one day's reports.
-
-    The span of time that those cover lets the scans skip other days. A row's own date is its report's,
-    except in the few `overnight` reports, so only those have to be looked up.
-    """
-    reports = calendar.where(F.col("report_date") == day)
-    span = reports.selectExpr("unix_micros(min(first_reported_at))", "unix_micros(max(reported_at))").first()
-    within_span = F.col("reported_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in span))
-    of_day = F.coalesce("report_date", utc_date("reported_at")) == day
-    return {
-        name: lookup(rows.where(within_span), overnight, SCOPE, "left").where(of_day).drop("report_date")
-        for name, rows in sources.items()
-    }
+def _rows_of(due: DueDay, sources: Sources, calendar: ReportCalendar) -> Sources:
+    """The rows of a day's due reports. The span of time that those cover lets the scans skip other days."""
+    within_span = F.col("reported_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in due.span))
+    reports = calendar.reports_of(due).select(*SCOPE)
+    return {name: lookup(rows.where(within_span), reports, SCOPE, "left_semi") for name, rows in sources.items()}

@@ -1,53 +1,56 @@
 """Export jobs. What cannot be exported goes to a table under `quarantine` and never fails the job."""
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from metricloom.operators import accumulate, export
-from metricloom.operators.filters import MetricFilter, custom_filter
-from metricloom.operators.identity import rejected_processes, routes
+from metricloom.operators import accounting, accumulate, export
+from metricloom.operators.collectors import registered_sources
+from metricloom.operators.identity import rejected_processes
 from metricloom.operators.jmx import malformed_beans
-from metricloom.operators.settings import resolve_settings
-from metricloom.options import ExportOptions
+from metricloom.operators.settings import resolve_settings, with_jmx_config
+from metricloom.options import ExportOptions, JmxOptions, MetricFilter
+from metricloom.plans.fleet import ConfiguredFleet, quarantine
 from metricloom.sinks.table import replace_tables
 from metricloom.sources.inputs import Inputs
 
 
 def exported_samples(inputs: Inputs, options: ExportOptions) -> DataFrame:
     options.check(inputs.spark)
-    return export.export_samples(enabled_sources(inputs, options), inputs["processes"], options)
+    sources = visible(enabled_sources(inputs, options), inputs, options)
+    return export.export_samples(sources, inputs["processes"], options)
 
 
 def enabled_sources(inputs: Inputs, options: ExportOptions) -> dict[str, DataFrame]:
     return {table: inputs[table] for table in options.source_tables}
 
 
+def visible(sources: export.Sources, inputs: Inputs, options: ExportOptions) -> export.Sources:
+    """The rows that an export may collect: all, or with `registered_only` those of registered collectors."""
+    return registered_sources(sources, inputs["collector_events"]) if options.registered_only else sources
+
+
 def run_export(inputs: Inputs, folder: str, options: ExportOptions = ExportOptions()) -> DataFrame:
     """Export every report of every process into `folder`/samples."""
-    tables = {
-        "samples": exported_samples(inputs, options),
-        "quarantine/processes": rejected_processes(inputs["processes"]),
-    }
-    if options.jmx:
-        tables["quarantine/attributes"] = malformed_beans(inputs["jmx_attributes"])
-    return replace_tables(folder, tables)
+    samples = exported_samples(inputs, options)
+    rejected = quarantine(inputs["processes"], options, enabled_sources(inputs, options))
+    return replace_tables(folder, {"samples": samples} | rejected)
 
 
 def run_registry_export(inputs: Inputs, folder: str, options: ExportOptions = ExportOptions()) -> DataFrame:
     """The registry collector's decorated samples. Only the quarantine is stored."""
     options.check(inputs.spark)
-    replace_tables(folder, {"quarantine/processes": rejected_processes(inputs["processes"], ("labels",))})
-    return export.labelled_readings(inputs["readings"], inputs["processes"], options)
+    processes = export.with_fleet_specs(inputs["processes"], options)
+    replace_tables(folder, {"quarantine/processes": rejected_processes(processes, ("labels",))})
+    return export.labelled_readings(inputs["readings"], processes, options)
 
 
 def run_jmx_export(inputs: Inputs, folder: str, options: ExportOptions = ExportOptions()) -> DataFrame:
     """The JMX collector's decorated samples. Only the quarantine is stored."""
     options.check(inputs.spark)
-    attributes, processes = inputs["jmx_attributes"], inputs["processes"]
-    quarantine = {"attributes": malformed_beans(attributes), "processes": rejected_processes(processes, ("labels",))}
-    replace_tables(f"{folder}/quarantine", quarantine)
+    attributes, processes = inputs["jmx_attributes"], export.with_fleet_specs(inputs["processes"], options)
+    rejected = {"attributes": malformed_beans(attributes), "processes": rejected_processes(processes, ("labels",))}
+    replace_tables(f"{folder}/quarantine", rejected)
     return export.labelled_attributes(attributes, processes, options)
 
 
@@ -56,15 +59,40 @@ def run_configured_export(inputs: Inputs, folder: str, keep: MetricFilter | None
 
     `keep`, if given, filters the registry metrics of the processes that name a filter class.
     """
-    processes, properties = inputs["processes"], inputs["sink_properties"]
-    settings = replace_tables(folder, {"settings": resolve_settings(processes, properties)})
-    configured = processes.join(settings, "process_id")
-    # Stored routes have a known size, so Spark can tell whether they are small enough to broadcast.
-    own_routes = replace_tables(folder, {"routes": routes(configured, F.col("host_instance_on"))})
-    narrow = None if keep is None else partial(custom_filter, properties=properties, keep=keep)
-    samples = export.export_by_settings(inputs["readings"], inputs["jmx_attributes"], settings, own_routes, narrow)
-    rejected = settings.where("error IS NOT NULL").selectExpr("process_id", "error AS reason")
-    return replace_tables(folder, {"samples": samples, "quarantine/processes": rejected})
+    fleet = ConfiguredFleet(inputs["processes"], inputs["sink_properties"], folder, keep)
+    return store_configured_export(inputs, folder, fleet)
+
+
+def store_configured_export(inputs: Inputs, folder: str, fleet: ConfiguredFleet) -> DataFrame:
+    attributes = inputs["jmx_attributes"]
+    samples = fleet.export(inputs["readings"], attributes)
+    return replace_tables(folder, {"samples": samples, "quarantine/attributes": malformed_beans(attributes)})
+
+
+def run_configured_jmx_export(inputs: Inputs, folder: str, configs: Mapping[str, JmxOptions]) -> DataFrame:
+    """Export each process's bean attributes under the one of `configs` whose path its settings name.
+
+    A process that names another path is quarantined as `unknown_jmx_config`.
+    """
+    if not configs:
+        raise ValueError("at least one JMX configuration is needed")
+    for config in configs.values():
+        config.check(inputs.spark)
+    attributes, processes, properties = inputs["jmx_attributes"], inputs["processes"], inputs["sink_properties"]
+    settings = with_jmx_config(resolve_settings(processes, properties), properties, list(configs))
+    fleet = ConfiguredFleet(processes, properties, folder, settings=settings)
+    samples = export.export_by_jmx_config(attributes, fleet.settings, fleet.routes, configs)
+    return replace_tables(folder, {"samples": samples, "quarantine/attributes": malformed_beans(attributes)})
+
+
+def run_accounting(inputs: Inputs, folder: str, options: ExportOptions = ExportOptions()) -> DataFrame:
+    """Count what an export does with its input rows, and list those that it leaves out in `folder`/not_exported."""
+    options.check(inputs.spark)
+    sources, processes = enabled_sources(inputs, options), inputs["processes"]
+    fates = accounting.row_fates(sources, visible(sources, inputs, options), processes, options)
+    stored = replace_tables(folder, {"fates": fates})
+    tables = {"account": accounting.job_account(stored), "not_exported": stored.where("fate != 'exported'")}
+    return replace_tables(folder, tables)
 
 
 def run_accumulation(inputs: Inputs, folder: str) -> DataFrame:
@@ -83,8 +111,7 @@ def run_export_from_updates(inputs: Inputs, folder: str, options: ExportOptions
     updates, processes = inputs["updates"], inputs["processes"]
     candidates = export.candidate_series(accumulate.accumulate_readings(updates), options)
     tables = {
-        "series": export.published_series(candidates, routes(processes, options.host_instance)),
+        "series": export.published_series(candidates, export.fleet_routes(processes, options), options.labels),
         "quarantine/updates": accumulate.unknown_updates(updates),
-        "quarantine/processes": rejected_processes(processes),
     }
-    return replace_tables(folder, tables)
+    return replace_tables(folder, tables | quarantine(processes, options))

@@ -1,58 +1,63 @@
 """Whole exports, from readings or updates to samples, text and delivered requests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from metricloom.jvm_rules import JVM_BEANS
 from metricloom.model import ATTRIBUTE_KEY, GROUP, SAMPLE_KEY, SCOPE
 from metricloom.operators.families import dedup_families
-from metricloom.operators.filters import name_and_kind
+from metricloom.operators.filters import name_and_kind, name_pattern
 from metricloom.operators.identity import UNKNOWN
-from metricloom.options import ExportOptions, JmxOptions, JmxRule
+from metricloom.operators.settings import DEFAULT_JMX_CONFIG
+from metricloom.options import ExportOptions, JmxOptions
 from metricloom.plans import export, publish
 from metricloom.plans.backfill import backfill_summary, run_backfill
 from metricloom.queries.common import FULL_EXPORT, SAMPLE, STRIP_DRIVER_PREFIX, present
 from metricloom.session import fresh_folder
+from metricloom.sinks.table import Table
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import Inputs
 
 RECEIPT = (*SCOPE, "http_method", "url", "send_order", "outcome")
-
-# Conventional names and base units for the JVM's own beans. All others keep their default names, in snake case.
-JVM_RULES = (
-    JmxRule(
-        r"^java\.lang<(?=[^>]*type=MemoryPool)[^>]*name=([^,>]+)[^>]*><Usage>(used|max):",
-        name="jvm_memory_pool_$2_bytes",
-        labels={"pool": "$1"},
-        type="GAUGE",
-        help="Size of a memory pool ($2)",
-    ),
-    JmxRule(
-        r"^java\.lang<type=GarbageCollector, name=([^>]+)><>CollectionTime:",
-        name="jvm_gc_seconds_total",
-        labels={"gc": "$1"},
-        type="COUNTER",
-        value_factor=0.001,
-    ),
-    JmxRule(
-        r"^java\.lang<type=GarbageCollector, name=([^>]+)><>CollectionCount:",
-        name="jvm_gc_collections_total",
-        labels={"gc": "$1"},
-        type="COUNTER",
-    ),
-    JmxRule(r"^java\.lang<type=Threading><>(\w+):", name="jvm_threads_$1", type="GAUGE", snake_case=True),
-    JmxRule(snake_case=True),
-)
+EXPORTED = (*SAMPLE_KEY, *SAMPLE, "timestamp_ms", *GROUP)
 
 
 def export_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report of every process from all three kinds of collector, deduplicated and routed."""
     samples = export.run_export(Inputs(spark, data_dir), fresh_folder(spark, "export"), FULL_EXPORT)
-    return present(samples, *SAMPLE_KEY, *SAMPLE, "timestamp_ms", *GROUP)
+    return present(samples, *EXPORTED)
+
+
+def export_registered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each process's registered collectors provide at each report. Requests are recorded, not sent."""
+    folder, options = fresh_folder(spark, "registered-export"), replace(FULL_EXPORT, registered_only=True)
+    recorder = RecordingTransport(f"{folder}/recorded")
+    publish.run_delivery(Inputs(spark, data_dir), folder, recorder, options, keep_samples=True)
+    return present(Table(spark, f"{folder}/samples").read(), *EXPORTED)
+
+
+def export_with_fleet_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fleet exported under one set of labels, one stable group key and one metric filter."""
+    options = replace(
+        FULL_EXPORT,
+        labels="env=prod,cost-centre=41",
+        group_key="cluster=north,tier=batch",
+        metric_filter=name_pattern,
+        filter_options={"regex": "(.*[.])?(heap|tasks|shuffle|cache)[.][a-z-]+"},
+    )
+    return present(export.run_export(Inputs(spark, data_dir), fresh_folder(spark, "fleet-export"), options), *EXPORTED)
+
+
+def export_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each job and source, how many rows were exported, and why each of the others was not."""
+    return export.run_accounting(Inputs(spark, data_dir), fresh_folder(spark, "accounting"), FULL_EXPORT)
 
 
 def export_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every process exported under its own collectors, rename rule, timestamps and choice of instance."""
     samples = export.run_configured_export(Inputs(spark, data_dir), fresh_folder(spark, "configured-export"))
-    return present(samples, *SAMPLE_KEY, *SAMPLE, "timestamp_ms", *GROUP)
+    return present(samples, *EXPORTED)
 
 
 def export_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +80,16 @@ def export_jmx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_jmx_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bean attributes under ordered mapping rules that set names, labels, types, help and units."""
-    return _jmx_export(spark, data_dir, JmxOptions(rules=JVM_RULES, lowercase_names=True, lowercase_label_names=True))
+    return _jmx_export(spark, data_dir, JVM_BEANS)
+
+
+def export_jmx_configured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each process's bean attributes under the JMX configuration that its settings name."""
+    pools = JmxOptions(("java.lang:*", "store.db:type=Pool,*"), lowercase_names=True, lowercase_label_names=True)
+    configs = {DEFAULT_JMX_CONFIG: JVM_BEANS, "/etc/fleet/beans.yaml": pools}
+    samples = export.run_configured_jmx_export(Inputs(spark, data_dir), fresh_folder(spark, "configured-jmx"), configs)
+    by_attribute = samples.withColumnRenamed("sample_seq", "attr_seq")
+    return present(by_attribute, *ATTRIBUTE_KEY, "config_path", *SAMPLE, "timestamp_ms", *GROUP)
 
 
 def export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +110,20 @@ def push_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(requests, *requests.columns)
 
 
+def import_push_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample line of the stored gateway requests, parsed back from their paths and bodies alone."""
+    folder = fresh_folder(spark, "import")
+    requests = publish.run_requests(Inputs(spark, data_dir), folder, FULL_EXPORT)
+    lines = publish.run_import(requests.select(*SCOPE, "request_path", "body"), folder)
+    return present(lines, *SCOPE, "line_no", "status", *GROUP, *SAMPLE, "timestamp_ms")
+
+
 def push_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts of a dry run that sends all requests to a recorder, which refuses those without a known job."""
     folder = fresh_folder(spark, "delivery")
     recorder = RecordingTransport(f"{folder}/recorded", refused_jobs=frozenset({UNKNOWN}))
-    publish.run_delivery(Inputs(spark, data_dir), folder, recorder, FULL_EXPORT)
-    return recorder.receipts(spark).select(*RECEIPT)
+    sent = publish.run_delivery(Inputs(spark, data_dir), folder, recorder, FULL_EXPORT)
+    return recorder.receipts(sent).select(*RECEIPT)
 
 
 def push_configured(spark: SparkSession, data_dir: str) -> DataFrame:

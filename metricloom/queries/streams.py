@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.model import GROUP, METRIC, QUANTILES, SAMPLE_KEY, SCOPE
+from metricloom.operators.filters import name_and_kind
 from metricloom.queries.common import FULL_EXPORT, SAMPLE, present, with_quantile_columns
 from metricloom.session import fresh_folder
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import JmxExport, ReportExport
+from metricloom.streaming.exports import ConfiguredExport, JmxExport, ReportExport
 from metricloom.streaming.pushes import GroupSessions, ServedFamilies
 from metricloom.streaming.revisions import CollectorRegistry, ThresholdAlerts
 from metricloom.streaming.spool import LineLoader
@@ -25,6 +26,16 @@ def stream_export_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(_exported(spark, data_dir, FULL_EXPORT.source_tables), *SAMPLE_KEY, *SAMPLE, "timestamp_ms", *GROUP)
 
 
+def stream_export_configured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every process exported as a stream under its own settings and filter, with the gateway that it pushes to."""
+    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "stream-configured")
+    streams = inputs.stream("readings"), inputs.stream("jmx_attributes")
+    recorder = RecordingTransport(f"{folder}/recorded")
+    job = ConfiguredExport(*streams, inputs["processes"], inputs["sink_properties"], folder, recorder, name_and_kind)
+    job.report()
+    return present(job.with_gateways(job.samples.read()), *SAMPLE_KEY, *SAMPLE, "timestamp_ms", *GROUP, "gateway_url")
+
+
 def stream_export_jmx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples exported from the stream of bean attributes, with the host name as instance."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "stream-jmx")

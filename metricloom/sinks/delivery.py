@@ -5,22 +5,31 @@ destinations can. Delivery is at least once: a task that is retried sends its re
 same order. Speculative execution would break that order and should stay off.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.times import SECOND, floor_time
 from metricloom.model import SCOPE
-from metricloom.operators.ordered import running_sum, scan, time_slices
+from metricloom.operators.ordered import running_sum, scan
+from metricloom.operators.skew import first_per_key, lookup
+from metricloom.session import materialize
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import Request, Transport
 
 # The most requests that one task sends to one destination before receipts are stored.
 WAVE_SIZE = 10_000
+# A task serves each gateway on this many connections of its own, and keeps so many open in all.
+LANES_PER_GATEWAY, OPEN_LANES = 4, 32
 RECEIPT_COLUMNS = [name for name in Request._fields if name != "body"]
+REPORT_ORDER = ("reported_at", *SCOPE)
+ADDRESSED = ("destination", *REPORT_ORDER, "job", "http_method", "url", "body")
 
 
 def address_requests(requests: DataFrame, times: DataFrame) -> DataFrame:
@@ -28,20 +37,16 @@ def address_requests(requests: DataFrame, times: DataFrame) -> DataFrame:
 
     Requests are ordered by their `report_times`. Only keys are numbered, and the bodies join them afterwards.
     """
-    numbers = _numbered(requests.drop("body").join(times, list(SCOPE)), time_slices("reported_at"))
+    numbers = _numbered(_addressed(requests.join(times, list(SCOPE))).drop("body"))
     return numbers.join(requests.select(*SCOPE, "body"), list(SCOPE)).select("destination", *Request._fields)
 
 
-def send_batch(requests: DataFrame, transport: Transport) -> DataFrame:
-    """Address and `send` one batch of a stream, as a single wave. Requests need `gateway_url` and `reported_at`."""
-    return send(_numbered(requests, slices=None), transport)
-
-
 def send(addressed: DataFrame, transport: Transport) -> DataFrame:
     """Receipts with an `outcome`. Requests go out whenever the result is computed, so store it exactly once."""
-    queues = addressed.repartition("destination").sortWithinPartitions("send_order").select(*Request._fields)
+    lane = F.concat_ws(" ", F.substring_index("url", "/", 3), F.pmod(F.crc32("destination"), LANES_PER_GATEWAY))
+    queues = addressed.repartition("destination").sortWithinPartitions("send_order")
     schema = queues.selectExpr(*RECEIPT_COLUMNS, "string(NULL) AS outcome").schema
-    return queues.mapInArrow(partial(_send_partition, transport), schema)
+    return queues.select(*Request._fields, lane.alias("lane")).mapInArrow(partial(_send_partition, transport), schema)
 
 
 def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size: int = WAVE_SIZE) -> DataFrame:
@@ -50,34 +55,76 @@ def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size:
     A busy destination is served in waves of `wave_size`. That bounds both the work of a task and what
     a restart has to repeat, since each wave's receipts are stored before the next one begins.
     """
-    spark = addressed.sparkSession
-    receipts = Table(spark, f"{folder}/receipts")
+    receipts = Table(addressed.sparkSession, f"{folder}/receipts", [*SCOPE, "url"])
     if receipts.exists:
         addressed = addressed.join(receipts.read(), [*SCOPE, "url"], "left_anti")
-    outbox = Table(spark, f"{folder}/outbox", partition_by=["wave"]).replace(
-        addressed.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}"))
-    )
-    waves = sorted(row.wave for row in outbox.select("wave").distinct().collect())
-    for wave in waves or [0]:
-        receipts.append(send(outbox.where(f"wave = {wave}"), transport))
+    _send_waves(_in_waves(addressed, wave_size), transport, folder, receipts)
     return receipts.read()
 
 
-def _numbered(requests: DataFrame, slices: Column | None) -> DataFrame:
-    addressed = requests.withColumns(
-        {
-            "url": F.concat("gateway_url", "request_path"),
-            "destination": F.to_json(F.struct("gateway_url", "job", F.sort_array("group_key").alias("key"))),
-        }
-    )
-    return scan(addressed, ["destination"], ["reported_at", *SCOPE], slices, send_order=running_sum(F.lit(1)))
+class StreamDelivery:
+    """Sends the batches of a stream, numbering each destination's requests on from batch to batch.
+
+    A late row makes a job send an old report again, which would leave old values at the gateway. So the table
+    `destinations` keeps each destination's newest request, and it is sent once more after any older one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, transport: Transport, wave_size: int = WAVE_SIZE):
+        self.folder, self.transport, self.wave_size = folder, transport, wave_size
+        self.receipts = Table(spark, f"{folder}/receipts", SCOPE)
+        self.destinations = Table(spark, f"{folder}/destinations", ["destination"], bucket=F.crc32("destination") % 16)
+
+    def send(self, requests: DataFrame) -> None:
+        """Send `push_requests` that have a `gateway_url` and a `reported_at`, in waves, and store their receipts."""
+        addressed = materialize(_addressed(requests))
+        newest = self.destinations.matching(addressed, ["destination"], addressed.withColumn("send_order", F.lit(0)))
+        position = F.struct(*REPORT_ORDER)
+        reached = addressed.groupBy("destination").agg(F.max(position).alias("reached"))
+        overtaken = newest.join(reached, "destination").where(position > F.col("reached"))
+        queue = _in_waves(_numbered(addressed.unionByName(overtaken.select(*ADDRESSED))), self.wave_size)
+        counted_on = lookup(queue, newest.selectExpr("destination", "send_order AS sent"), ["destination"], "left")
+        outbox = counted_on.withColumn("send_order", F.expr("send_order + coalesce(sent, 0)")).drop("sent")
+        sent = _send_waves(outbox, self.transport, self.folder, self.receipts)
+        self.destinations.upsert(first_per_key(sent.drop("wave"), ["destination"], F.desc("send_order")))
+
+
+def _addressed(requests: DataFrame) -> DataFrame:
+    destination = F.to_json(F.struct("gateway_url", "job", F.sort_array("group_key").alias("key")))
+    url = F.concat("gateway_url", "request_path")
+    return requests.withColumns({"url": url, "destination": destination}).select(*ADDRESSED)
+
+
+def _numbered(addressed: DataFrame) -> DataFrame:
+    """Ten seconds hold only a few reports of each sender, however large a backlog is."""
+    slices = floor_time("reported_at", 10 * SECOND)
+    return scan(addressed, ["destination"], REPORT_ORDER, slices, send_order=running_sum(F.lit(1)))
+
+
+def _in_waves(numbered: DataFrame, wave_size: int) -> DataFrame:
+    return numbered.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}"))
+
+
+def _send_waves(requests: DataFrame, transport: Transport, folder: str, receipts: Table) -> DataFrame:
+    """Store the requests by wave, send one wave after another, and return the requests as they were stored."""
+    outbox = Table(receipts.spark, f"{folder}/outbox", partition_by=["wave"])
+    stored = outbox.replace(requests.hint("rebalance", "wave"))
+    for wave in sorted(row.wave for row in stored.select("wave").distinct().collect()) or [0]:
+        receipts.upsert(send(stored.where(f"wave = {wave}"), transport))
+    return stored
 
 
 def _send_partition(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
-    with transport.open() as send_one:
-        for batch in chain([first], batches):
-            outcomes = ["delivered" if send_one(Request(**row)) else "failed" for row in batch.to_pylist()]
-            yield batch.select(RECEIPT_COLUMNS).append_column("outcome", pa.array(outcomes, pa.string()))
+    """Each lane sends in order on a thread of its own, so that a slow gateway does not hold up the others."""
+
+    def send_lane(requests: list[tuple[int, Request]]) -> list[tuple[int, bool]]:
+        with transport.open() as send_one:
+            return [(place, send_one(request)) for place, request in requests]
+
+    with ThreadPoolExecutor(OPEN_LANES) as pool:
+        for batch in batches:
+            lanes = defaultdict(list)
+            for place, row in enumerate(batch.to_pylist()):
+                lanes[row.pop("lane")].append((place, Request(**row)))
+            answers = sorted(chain.from_iterable(pool.map(send_lane, lanes.values())))
+            outcomes = pa.array(["delivered" if accepted else "failed" for _, accepted in answers], pa.string())
+            yield batch.select(RECEIPT_COLUMNS).append_column("outcome", outcomes)

@@ -1,12 +1,14 @@
-"""Ways of getting a request to a gateway. A transport is opened once in each task that sends."""
+"""Ways of getting a request to a gateway. A transport is opened once for each thread that sends."""
 
 import gzip
 import http.client
 import json
 import posixpath
 import re
+import time
 import uuid
 from base64 import b64encode
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 from metricloom.functions.wire import CONTENT_TYPE
 from metricloom.model import SCOPE
 from metricloom.operators.skew import first_per_key
+from metricloom.session import materialize
+
+# What a gateway that is down, or an address that cannot be used, raises.
+FAILURES = (OSError, ValueError, OverflowError, http.client.HTTPException)
 
 
 class Request(NamedTuple):
@@ -42,18 +48,28 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Sends over HTTP or HTTPS, on one connection per gateway and task. A failed request is not retried."""
+    """Sends over HTTP or HTTPS. A failed request is not retried, and an address that cannot be used counts as one.
+
+    Once a gateway has let `max_timeouts` requests in a row time out, those of the next `pause_seconds` fail without
+    being tried, so that waiting for a dead gateway does not keep a task from the living ones.
+    """
 
     timeout_seconds: float = 10.0
     headers: Mapping[str, str] = field(default_factory=dict)
+    max_timeouts: int = 3
+    pause_seconds: float = 60.0
 
     @contextmanager
     def open(self) -> Iterator[Send]:
         connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+        timeouts: dict[tuple[str, str], list[float]] = defaultdict(list)
 
-        def send(request: Request) -> bool:
+        def exchange(request: Request) -> bool:
             url = urlsplit(request.url)
             credentials, _, host = url.netloc.rpartition("@")
+            missed = timeouts[url.scheme, host]
+            if len(missed) >= self.max_timeouts and time.monotonic() < missed[-1] + self.pause_seconds:
+                return False
             if (url.scheme, host) not in connections:
                 connect = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
                 connections[url.scheme, host] = connect(host, timeout=self.timeout_seconds)
@@ -65,11 +81,20 @@ class HttpTransport:
                 connection.request(request.http_method, url.path, request.body.encode(), headers)
                 response = connection.getresponse()
                 response.read()
-            except (OSError, http.client.HTTPException):
+            except FAILURES as failure:
                 connection.close()
-                return False
+                if isinstance(failure, TimeoutError):
+                    missed.append(time.monotonic())
+                raise
+            missed.clear()
             return 200 <= response.status < 300
 
+        def send(request: Request) -> bool:
+            try:
+                return exchange(request)
+            except FAILURES:
+                return False
+
         try:
             yield send
         finally:
@@ -109,9 +134,13 @@ class RecordingTransport:
         entries = spark.read.schema(schema).option("ignoreCorruptFiles", True).json(self.folder)
         return entries.where("outcome IS NOT NULL")
 
-    def receipts(self, spark: SparkSession) -> DataFrame:
-        """One row per report that was sent, however often."""
-        return first_per_key(self.requests(spark).drop("body"), SCOPE, F.asc("outcome"), F.asc("send_order"))
+    def receipts(self, sent: DataFrame) -> DataFrame:
+        """One row per recorded report, however often it was sent. It is an error if a report in `sent` is missing."""
+        entries = self.requests(sent.sparkSession).drop("body")
+        recorded = materialize(first_per_key(entries, SCOPE, F.asc("outcome"), F.asc("send_order")))
+        if missing := sent.join(recorded, list(SCOPE), "left_anti").count():
+            raise OSError(f"the record in {self.folder} is damaged: {missing} requests that were sent are not in it")
+        return recorded
 
     def _prepare_folder(self) -> tuple[fs.FileSystem, str]:
         if urlsplit(self.folder).scheme in ("", "file"):

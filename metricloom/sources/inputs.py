@@ -1,8 +1,11 @@
 """The input tables of a fleet, read as tables or as streams. Schemas are declared, never inferred."""
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricloom.model import GAUGE_TYPE, LABELS_TYPE
 
@@ -55,6 +58,23 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
+    def files(self, *tables: str) -> DataFrame:
+        """The `table`, `path`, `length` and time of last change of each file of the tables. None is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        columns = "path", "length", F.unix_micros("modificationTime").alias("changed_at")
+        listings = (
+            reader.load(f"{self.folder}/{table}.parquet").select(F.lit(table).alias("table"), *columns)
+            for table in tables
+        )
+        return reduce(DataFrame.union, listings)
+
+    def read_files(self, table: str, paths: list[str]) -> DataFrame:
+        """The rows in some of the `files` of a table."""
+        if paths[0].endswith(f"/{table}.parquet"):
+            return self[table]
+        reader = self.spark.read.schema(SCHEMAS[table]).option("basePath", f"{self.folder}/{table}.parquet")
+        return reader.parquet(*(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths))
+
     def stream(self, table: str, bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
         """The table's present and future files. `bytes_per_batch` paces a backlog; no file is skipped."""
         reader = self.spark.readStream.schema(SCHEMAS[table])

@@ -1,46 +1,83 @@
 """Exporting reports as their rows arrive."""
 
+from abc import abstractmethod
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.model import ATTRIBUTE_KEY, SCOPE, SOURCE_KEYS
 from metricloom.operators import export
+from metricloom.operators.decorate import report_times
 from metricloom.operators.exposition import push_requests
 from metricloom.operators.families import last_families
-from metricloom.operators.identity import rejected_processes, routes
 from metricloom.operators.jmx import malformed_beans
-from metricloom.operators.skew import drop_copies
-from metricloom.options import ExportOptions, Gateway, JmxOptions
-from metricloom.sinks.delivery import send_batch
-from metricloom.sinks.table import Table, replace_tables
+from metricloom.operators.skew import drop_copies, first_per_key
+from metricloom.options import ExportOptions, Gateway, JmxOptions, MetricFilter
+from metricloom.plans.fleet import ConfiguredFleet, store_routes
+from metricloom.session import side_by_side
+from metricloom.sinks.delivery import StreamDelivery
+from metricloom.sinks.table import Table, report_bucket
 from metricloom.sinks.transport import Transport
 from metricloom.streaming.job import StreamJob
 
+ROW_KEY = (*SCOPE, "row_key")
 
-class RoutedJob(StreamJob):
-    """A job that routes samples. Routes and the quarantine of processes are worked out once per start."""
 
-    routes: DataFrame
+class ReportStream(StreamJob):
+    """Keeps `samples` current from streams of any of the three sources, and pushes every new or changed report.
 
-    def __init__(self, source: DataFrame, processes: DataFrame, folder: str, host_instance: bool):
-        super().__init__(source, folder)
-        self.processes, self.host_instance = processes, host_instance
+    A report's rows may be spread over batches, and a late one may displace a family. So one new row makes the job
+    export and send its whole report again. The rows of earlier batches are kept in the bucketed table `rows`, of
+    which a batch reads only the buckets that it touches. The job needs no state store.
+    """
 
-    def prepare(self) -> None:
-        rejected = rejected_processes(self.processes)
-        tables = {"routes": routes(self.processes, self.host_instance), "quarantine/processes": rejected}
-        self.routes = replace_tables(self.folder, tables)
+    def __init__(self, streams: export.Sources, folder: str, transport: Transport):
+        super().__init__(_one_stream(streams), folder)
+        self.tables = list(streams)
+        self.rows = Table(self.spark, f"{folder}/rows", ROW_KEY, bucket=report_bucket())
+        self.samples = Table(self.spark, f"{folder}/samples", SCOPE)
+        self.quarantine = Table(self.spark, f"{folder}/quarantine/attributes", ATTRIBUTE_KEY)
+        self.delivery = StreamDelivery(self.spark, folder, transport)
+        self.receipts = self.delivery.receipts
 
+    @abstractmethod
+    def exported(self, sources: export.Sources) -> DataFrame:
+        """The routed samples of whole reports without copies."""
 
-class ReportExport(RoutedJob):
-    """Keeps `samples` current from streams of any of the three sources, and pushes every new or changed report.
+    @abstractmethod
+    def with_gateways(self, requests: DataFrame) -> DataFrame:
+        """Add each request's `gateway_url`."""
 
-    A report's rows may be spread over batches, and a late one may displace a family. So the state holds
-    each report's rows, and one new row makes the job export and send that whole report again.
-    A batch thus costs what it touches; the samples of earlier batches are never read back.
-    """
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with self.reusable(self._changed_reports(batch)) as reports:
+            sources = {
+                table: reports.where(f"{table} IS NOT NULL").select(*SCOPE, f"{table}.*") for table in self.tables
+            }
+            side_by_side(self.spark, partial(self._publish, sources), partial(self._quarantine, sources))
+            # Stored last: until then, a restart takes the batch's rows for new and does everything again.
+            self.rows.upsert(reports.where("is_new").drop("is_new"))
+
+    def _changed_reports(self, batch: DataFrame) -> DataFrame:
+        """All distinct rows of the reports to which the batch adds one."""
+        known = self.rows.matching(batch, SCOPE).withColumn("is_new", F.lit(False))
+        rows = first_per_key(known.unionByName(batch.withColumn("is_new", F.lit(True))), ROW_KEY, "is_new")
+        changed = F.max("is_new").over(Window.partitionBy(*SCOPE))
+        return rows.withColumn("changed", changed).where("changed").drop("changed")
+
+    def _publish(self, sources: export.Sources) -> None:
+        requests = self.with_gateways(push_requests(self.samples.upsert(self.exported(sources))))
+        self.delivery.send(requests.join(report_times(*sources.values()), list(SCOPE)))
+
+    def _quarantine(self, sources: export.Sources) -> None:
+        if "jmx_attributes" in sources:
+            self.quarantine.upsert(malformed_beans(sources["jmx_attributes"]))
+
+
+class ReportExport(ReportStream):
+    """Exports a whole fleet under common options to one gateway. Routes are worked out once per start."""
+
+    routes: DataFrame
 
     def __init__(
         self,
@@ -52,27 +89,61 @@ class ReportExport(RoutedJob):
         gateway: Gateway = Gateway(),
     ):
         options.check(processes.sparkSession)
-        super().__init__(_whole_reports(streams), processes, folder, options.host_instance)
-        self.options, self.gateway, self.transport = options, gateway, transport
-        self.samples = Table(self.spark, f"{folder}/samples", SCOPE)
-        self.receipts = Table(self.spark, f"{folder}/receipts", SCOPE)
+        if options.registered_only:
+            raise ValueError("only batch exports can honour the registrations of collectors")
+        super().__init__(streams, folder, transport)
+        self.processes, self.options, self.gateway = processes, options, gateway
+
+    def prepare(self) -> None:
+        self.routes = store_routes(self.processes, self.folder, self.options)
+
+    def exported(self, sources: export.Sources) -> DataFrame:
+        collected = export.collect_samples(sources, self.options, has_copies=False).repartition(*SCOPE)
+        return export.route_samples(last_families(collected), self.routes, self.options.labels)
+
+    def with_gateways(self, requests: DataFrame) -> DataFrame:
+        return requests.withColumn("gateway_url", F.lit(self.gateway.url))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self.reusable(batch) as reports:
-            sources = {it: reports.selectExpr(*SCOPE, f"inline({it})") for it in SOURCE_KEYS if it in reports.columns}
-            collected = export.collect_samples(sources, self.options, has_copies=False).repartition(*SCOPE)
-            samples = self.samples.upsert(export.route_samples(last_families(collected), self.routes))
-            requests = push_requests(samples).withColumn("gateway_url", F.lit(self.gateway.url))
-            timed = requests.join(reports.select(*SCOPE, "reported_at"), list(SCOPE))
-            self.receipts.upsert(send_batch(timed, self.transport))
 
+class ConfiguredExport(ReportStream):
+    """Exports each process under its own settings to its own gateway. Settings are resolved once per start.
 
-class JmxExport(RoutedJob):
+    `keep`, if given, filters the registry metrics of the processes that name a filter class.
+    """
+
+    fleet: ConfiguredFleet
+
+    def __init__(
+        self,
+        readings: DataFrame,
+        attributes: DataFrame,
+        processes: DataFrame,
+        properties: DataFrame,
+        folder: str,
+        transport: Transport,
+        keep: MetricFilter | None = None,
+    ):
+        super().__init__({"readings": readings, "jmx_attributes": attributes}, folder, transport)
+        self.processes, self.properties, self.keep = processes, properties, keep
+
+    def prepare(self) -> None:
+        self.fleet = ConfiguredFleet(self.processes, self.properties, self.folder, self.keep)
+
+    def exported(self, sources: export.Sources) -> DataFrame:
+        return self.fleet.export(sources["readings"], sources["jmx_attributes"], has_copies=False)
+
+    def with_gateways(self, requests: DataFrame) -> DataFrame:
+        return self.fleet.with_gateways(requests)
+
+
+class JmxExport(StreamJob):
     """Keeps `samples` current from a stream of bean attributes.
 
     Attributes never displace each other, so the job needs no state: a repeat replaces its own sample.
     """
 
+    routes: DataFrame
+
     def __init__(
         self,
         attributes: DataFrame,
@@ -82,11 +153,14 @@ class JmxExport(RoutedJob):
         host_instance: bool = False,
     ):
         beans.check(attributes.sparkSession)
-        super().__init__(attributes, processes, folder, host_instance)
-        self.beans = beans
+        super().__init__(attributes, folder)
+        self.processes, self.beans, self.host_instance = processes, beans, host_instance
         self.samples = Table(self.spark, f"{folder}/samples", [*SCOPE, "sample_seq"])
         self.quarantine = Table(self.spark, f"{folder}/quarantine/attributes", ATTRIBUTE_KEY)
 
+    def prepare(self) -> None:
+        self.routes = store_routes(self.processes, self.folder, ExportOptions(host_instance=self.host_instance))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.reusable(drop_copies(batch, ATTRIBUTE_KEY)) as attributes:
             collected = export.union_collectors(export.jmx_collector(attributes, self.beans))
@@ -94,17 +168,11 @@ class JmxExport(RoutedJob):
             self.quarantine.upsert(malformed_beans(attributes))
 
 
-def _whole_reports(streams: export.Sources) -> DataFrame:
-    """One row per report, updated whenever it gains a row, with a list of distinct rows for each source."""
-    tables = sorted(streams)
-    rows = (
-        streams[table]
-        .dropDuplicates(list(SOURCE_KEYS[table]))
-        .selectExpr(*SCOPE, "reported_at", f"struct(* EXCEPT ({', '.join(SCOPE)})) AS {table}")
-        for table in tables
-    )
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
-        .groupBy(*SCOPE)
-        .agg(F.expr("max(reported_at) AS reported_at"), *(F.collect_list(table).alias(table) for table in tables))
-    )
+def _one_stream(streams: export.Sources) -> DataFrame:
+    """The rows of all sources: each has its scope, its key within that, and the rest in a column named by its table."""
+
+    def wrapped(table: str) -> DataFrame:
+        row_key = f"to_json(struct({', '.join(SOURCE_KEYS[table][len(SCOPE) :])})) AS row_key"
+        return streams[table].selectExpr(*SCOPE, row_key, f"struct(* EXCEPT ({', '.join(SCOPE)})) AS {table}")
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(wrapped, sorted(streams)))

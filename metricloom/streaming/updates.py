@@ -1,58 +1,82 @@
-"""Jobs on the stream of single metric updates. The state store removes repeats and holds the running totals."""
+"""Jobs on the stream of single metric updates."""
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.analytics.fleet import minute_totals, summable_updates
 from metricloom.functions.numbers import narrowed
-from metricloom.model import FAMILY, METRIC, QUANTILE_LEVELS, SCOPE, SUMMARY_KINDS, UPDATE_KEY
-from metricloom.operators.accumulate import known_updates, last_number, total_count
+from metricloom.functions.times import HOUR
+from metricloom.model import FAMILY, METRIC, QUANTILE_LEVELS, SUMMARY_KINDS
+from metricloom.operators.accumulate import known_updates, total_count
 from metricloom.operators.export import candidate_series, published_series
 from metricloom.operators.exposition import push_requests
-from metricloom.operators.skew import lookup, lookup_in_stream
+from metricloom.operators.skew import lookup_in_stream
 from metricloom.options import ExportOptions, Gateway
-from metricloom.sinks.delivery import send_batch
-from metricloom.sinks.table import Table
+from metricloom.plans.fleet import store_routes
+from metricloom.sinks.delivery import StreamDelivery
+from metricloom.sinks.table import BUCKETS, Table, process_bucket
 from metricloom.sinks.transport import Transport
-from metricloom.streaming.exports import RoutedJob
-from metricloom.streaming.job import StreamJob
+from metricloom.streaming.totals import RunningTotals
 
-# Quantiles are off by at most one part in this many in rank.
-SKETCH_ACCURACY = 1_000
+# The size of a metric's KLL sketch. It is exact up to this many observations, and then off by about 0.3% in rank.
+SKETCH_SIZE = 1_000
 PROCESS_FAMILY = ("process_id", *FAMILY)
+APP_MINUTE = ("app_name", "base_name", "kind", "window_start")
+
+
+class RunningReadings(RunningTotals):
+    """`accumulate_readings` over a stream. Quantiles are sketched, so a metric's accumulator is bounded."""
+
+    def __init__(self, updates: DataFrame, folder: str):
+        super().__init__(updates, folder, METRIC, process_bucket())
 
+    @abstractmethod
+    def publish_readings(self, changed: DataFrame, batch_id: int) -> None:
+        """Bring the job's results up to date with the readings that the batch changed."""
 
-def running_readings(updates: DataFrame) -> DataFrame:
-    """`accumulate_readings` as one streaming aggregate. Quantiles are sketched, so a metric's state is bounded."""
-    observed = F.expr(f"IF(kind IN {SUMMARY_KINDS}, double(amount), NULL)")
-    levels = [float(level) for level in QUANTILE_LEVELS]
-    return (
-        known_updates(updates)
-        .dropDuplicates(list(UPDATE_KEY))
-        .groupBy(*METRIC)
-        .agg(
-            narrowed(total_count()).alias("metric_count"),
-            last_number().alias("gauge_value"),
-            F.percentile_approx(observed, levels, SKETCH_ACCURACY).alias("quantiles"),
+    def changes(self) -> DataFrame:
+        return known_updates(self.source)
+
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return updates.groupBy(*METRIC).agg(
+            total_count().alias("total"),
+            F.expr("max(IF(kind = 'gauge', struct(ts, seq, number), NULL)) AS last"),
+            F.expr(f"kll_sketch_agg_bigint(IF(kind IN {SUMMARY_KINDS}, amount, NULL), {SKETCH_SIZE}) AS sketch"),
         )
-    )
 
+    def combine(self, new: Column, old: Column) -> dict[str, Column]:
+        return {
+            "total": new.total + old.total,
+            "last": F.greatest(new.last, old.last),
+            "sketch": F.kll_sketch_merge_bigint(old.sketch, new.sketch),
+        }
+
+    def publish(self, changed: DataFrame, batch_id: int) -> None:
+        levels = F.lit([float(level) for level in QUANTILE_LEVELS])
+        quantiles = F.when(F.kll_sketch_get_n_bigint("sketch") > 0, F.kll_sketch_get_quantile_bigint("sketch", levels))
+        readings = changed.select(
+            *METRIC,
+            narrowed(F.col("total")).alias("metric_count"),
+            F.col("last.number").alias("gauge_value"),
+            quantiles.cast("array<double>").alias("quantiles"),
+        )
+        self.publish_readings(readings, batch_id)
 
-class CurrentReadings(StreamJob):
+
+class CurrentReadings(RunningReadings):
     """Keeps `readings` current: one row per metric, upserted whenever it changes."""
 
     def __init__(self, updates: DataFrame, folder: str):
         super().__init__(updates, folder)
         self.readings = Table(self.spark, f"{folder}/readings", METRIC)
 
-    def changes(self) -> DataFrame:
-        return running_readings(self.source)
+    def publish_readings(self, changed: DataFrame, batch_id: int) -> None:
+        self.readings.upsert(changed)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.upsert(batch)
 
-
-class PublishedSeries(RoutedJob):
+class PublishedSeries(RunningReadings):
     """Keeps `series` current: what each process would publish now.
 
     A batch holds only the metrics that changed, but they compete with unchanged ones. So all `candidates`
@@ -61,6 +85,8 @@ class PublishedSeries(RoutedJob):
     Given a `transport`, each batch also pushes those families, numbered by the batch. The gateway keeps the others.
     """
 
+    routes: DataFrame
+
     def __init__(
         self,
         updates: DataFrame,
@@ -71,42 +97,49 @@ class PublishedSeries(RoutedJob):
         gateway: Gateway = Gateway(),
     ):
         options.check(updates.sparkSession)
-        super().__init__(updates, processes, folder, options.host_instance)
-        self.options, self.transport, self.gateway = options, transport, gateway
-        self.candidates = Table(self.spark, f"{folder}/candidates", ["process_id", "origin", "kind"])
+        super().__init__(updates, folder)
+        self.processes, self.options, self.gateway = processes, options, gateway
+        self.candidates = Table(
+            self.spark, f"{folder}/candidates", ["process_id", "origin", "kind"], bucket=process_bucket()
+        )
         self.series = Table(self.spark, f"{folder}/series", PROCESS_FAMILY)
-        self.receipts = Table(self.spark, f"{folder}/receipts", SCOPE)
-
-    def changes(self) -> DataFrame:
-        return running_readings(self.source)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self.reusable(batch) as changed:
-            # A metric that has lost its value is no candidate, but its family is touched all the same.
-            as_if_set = changed.withColumns({"metric_count": F.lit(0), "gauge_value": F.lit(0.0)})
-            touched = candidate_series(as_if_set, self.options)
-            self.candidates.upsert(candidate_series(changed, self.options), covering=touched)
-            families = touched.select(*PROCESS_FAMILY).distinct()
-            rivals = lookup(self.candidates.read(), families, PROCESS_FAMILY, "left_semi")
-            series = self.series.upsert(published_series(rivals, self.routes), covering=families)
-        if self.transport is not None:
-            requests = push_requests(series.withColumn("snapshot_id", F.lit(batch_id).cast("bigint"))).withColumns(
-                {"gateway_url": F.lit(self.gateway.url), "reported_at": F.current_timestamp()}
-            )
-            self.receipts.upsert(send_batch(requests, self.transport))
-
-
-class MinuteTotals(StreamJob):
+        self.delivery = None if transport is None else StreamDelivery(self.spark, folder, transport)
+
+    def prepare(self) -> None:
+        self.routes = store_routes(self.processes, self.folder, self.options)
+
+    def publish_readings(self, changed: DataFrame, batch_id: int) -> None:
+        # A metric that has lost its value is no candidate, but its family is touched all the same.
+        as_if_set = changed.withColumns({"metric_count": F.lit(0), "gauge_value": F.lit(0.0)})
+        touched = candidate_series(as_if_set, ExportOptions(rename=self.options.rename))
+        self.candidates.upsert(candidate_series(changed, self.options), covering=touched)
+        rivals = self.candidates.matching(touched, PROCESS_FAMILY)
+        series = self.series.upsert(published_series(rivals, self.routes, self.options.labels), covering=touched)
+        if self.delivery is not None:
+            requests = push_requests(series.withColumn("snapshot_id", F.lit(batch_id).cast("bigint")))
+            # The batch number stands in for the time, so that no clock can put a later batch before an earlier one.
+            stamps = {"gateway_url": F.lit(self.gateway.url), "reported_at": F.timestamp_micros("snapshot_id")}
+            self.delivery.send(requests.withColumns(stamps))
+
+
+class MinuteTotals(RunningTotals):
     """Keeps `totals` current: count, sum and maximum per application name, metric and minute of event time."""
 
     def __init__(self, updates: DataFrame, processes: DataFrame, folder: str):
-        super().__init__(updates, folder)
+        quarter_day = F.expr(f"pmod(unix_micros(window_start) div {6 * HOUR}, {BUCKETS})")
+        super().__init__(updates, folder, APP_MINUTE, quarter_day)
         self._apps = processes.select("process_id", "app_name")
-        self.totals = Table(self.spark, f"{folder}/totals", ["app_name", "base_name", "kind", "window_start"])
+        self.totals = Table(self.spark, f"{folder}/totals", APP_MINUTE)
 
     def changes(self) -> DataFrame:
-        distinct = summable_updates(self.source).dropDuplicates(list(UPDATE_KEY))
-        return minute_totals(lookup_in_stream(distinct, self._apps, ["process_id"], spread_by="seq"))
+        return lookup_in_stream(summable_updates(self.source), self._apps, ["process_id"], spread_by="seq")
+
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return minute_totals(updates)
+
+    def combine(self, new: Column, old: Column) -> dict[str, Column]:
+        sums = {name: new[name] + old[name] for name in ("update_count", "amount_sum")}
+        return sums | {"amount_max": F.greatest(new.amount_max, old.amount_max)}
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch)
+    def publish(self, changed: DataFrame, batch_id: int) -> None:
+        self.totals.upsert(changed.drop("batch_id").withColumn("amount_sum", narrowed(F.col("amount_sum"))))
