@@ -117,7 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--own-collectors", action=switch, default=True, help="collect the applications' samples")
     exporting.add_argument("--jmx-config", type=Path, metavar="YAML", help="allow-list, lower-casing and rules")
     exporting.add_argument("--timestamps", action="store_true", help="stamp samples with the time of their report")
-    exporting.add_argument("--registered-only", action="store_true", help="honour the events of collectors")
+    in_batch = argparse.ArgumentParser(add_help=False, parents=[exporting])
+    in_batch.add_argument("--registered-only", action="store_true", help="honour the events of collectors")
 
     sending = argparse.ArgumentParser(add_help=False)
     sending.add_argument("--dry-run", action="store_true", help="record requests in OUTPUT/recorded and send nothing")
@@ -136,12 +137,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(export, exporting).add_argument("--text", action="store_true", help="also write exposition text files")
+    command(export, in_batch).add_argument("--text", action="store_true", help="also write exposition text files")
     command(series, naming)
-    daily = command(backfill, exporting)
+    daily = command(backfill, in_batch)
     daily.add_argument("--max-days", type=int, help="stop after this many days")
     daily.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="the first day to leave for later")
-    command(push, exporting, sending, addressing)
+    command(push, in_batch, sending, addressing)
     command(push_configured, sending)
     for live in (
         command(stream, exporting, sending, addressing),
@@ -177,7 +178,7 @@ def _export_options(args: argparse.Namespace) -> ExportOptions:
             jmx=args.jmx,
             own_collectors=args.own_collectors,
             timestamps=args.timestamps,
-            registered_only=args.registered_only,
+            registered_only="registered_only" in args and args.registered_only,
             beans=JmxOptions.from_yaml(args.jmx_config.read_text("utf-8")) if args.jmx_config else JmxOptions(),
         )
     return options

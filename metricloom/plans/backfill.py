@@ -105,20 +105,22 @@ def run_backfill(
     that later files add or extend, and a report that grows past midnight moves. Days from `before` on are left.
     """
     options.check(inputs.spark)
-    sources, calendar = enabled_sources(inputs, options), ReportCalendar(inputs.spark, folder)
+    calendar = ReportCalendar(inputs.spark, folder)
     table = Table(inputs.spark, f"{folder}/samples", SCOPE, partition_by=["report_date"])
     routes, _ = side_by_side(
         inputs.spark,
         lambda: store_routes(inputs["processes"], folder, options),
         lambda: calendar.take_in(inputs, options.source_tables),
     )
+    # Listed after the intake, so that no file that the calendar knows is missing.
+    sources = enabled_sources(inputs, options)
 
     def exported(rows: Sources, day: date | None) -> DataFrame:
         winners = last_families(collect_samples(visible(rows, inputs, options), options))
         return route_samples(winners, routes, options.labels).withColumn("report_date", F.lit(day).cast("date"))
 
     for due in [it for it in calendar.due_days(table.batches) if before is None or it.day < before][:max_days]:
-        samples = exported(_rows_of(due, enabled_sources(inputs, options), calendar), due.day)
+        samples = exported(_rows_of(due, sources, calendar), due.day)
         write = table.upsert if due.has_revisions else table.append
         write(samples, batch=f"{due.day.isoformat()}@{due.intakes[-1]}")
     return table.read() if table.exists else exported(sources, None).limit(0)

@@ -51,6 +51,8 @@ class ReportStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.reusable(self._changed_reports(batch)) as reports:
+            if self.rows.exists and reports.isEmpty():
+                return
             sources = {
                 table: reports.where(f"{table} IS NOT NULL").select(*SCOPE, f"{table}.*") for table in self.tables
             }

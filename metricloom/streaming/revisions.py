@@ -4,23 +4,25 @@ No running total can be corrected for a row in the middle of a sequence. So thes
 that matter in a bucketed table, and read and judge again only the sequences that a batch touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.analytics.series import HEAP_USAGE, gauge_points, threshold_alerts
-from metricloom.model import SERIES
+from metricloom.model import READING_KEY, SERIES
 from metricloom.operators.collectors import registered_collectors, since_last_clear
 from metricloom.operators.ordered import snapshot_slices
 from metricloom.operators.skew import drop_copies
-from metricloom.sinks.table import Table, process_bucket
+from metricloom.sinks.table import Table, process_bucket, report_bucket
 from metricloom.streaming.job import StreamJob
 
+SLICE = (*SERIES, "slice")
+
 
 class ThresholdAlerts(StreamJob):
     """Keeps `alerts` current: the runs of `run_length` or more readings in which a gauge stays above `threshold`.
 
-    The state holds each series in slices of bounded size. Only a slice's high points and the low ones that
-    could end a run go on to the table of `points`, so a healthy series adds one row per slice to it.
+    The table `history` holds every point, and a batch reads only the slices of it that it touches. Just a slice's
+    high points and the low ones that could end a run go on to `points`, so a healthy series adds one row per slice.
     """
 
     def __init__(
@@ -35,22 +37,18 @@ class ThresholdAlerts(StreamJob):
             raise ValueError("an alert needs a run of at least one reading")
         super().__init__(readings, folder)
         self.name_ending, self.threshold, self.run_length = name_ending, threshold, run_length
-        self.points = Table(self.spark, f"{folder}/points", [*SERIES, "slice"], bucket=process_bucket())
+        self.history = Table(self.spark, f"{folder}/history", READING_KEY, bucket=report_bucket())
+        self.points = Table(self.spark, f"{folder}/points", SLICE, bucket=process_bucket())
         self.alerts = Table(self.spark, f"{folder}/alerts", SERIES)
 
     def changes(self) -> DataFrame:
-        return (
-            gauge_points(self.source, self.name_ending)
-            .groupBy(*SERIES, snapshot_slices().alias("slice"))
-            .agg(F.expr("sort_array(collect_set(struct(snapshot_id, reported_at, value))) AS points"))
-        )
+        return gauge_points(self.source, self.name_ending).withColumn("slice", snapshot_slices())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def matters(point: Column, position: Column) -> Column:
-            before = F.get("points", position - 1)
-            return before.isNull() | (F.greatest(before["value"], point["value"]) > self.threshold)
-
-        kept = self.points.upsert(batch.select(*SERIES, "slice", F.inline(F.filter("points", matters))))
+        slices = self.history.matching(self.history.upsert(drop_copies(batch, READING_KEY)), SLICE)
+        before = F.lag("value").over(Window.partitionBy(*SLICE).orderBy("snapshot_id"))
+        matters = before.isNull() | (F.greatest(before, "value") > self.threshold)
+        kept = self.points.upsert(slices.withColumn("matters", matters).where("matters").drop("matters"))
         touched = kept.select(*SERIES).distinct()
         with self.reusable(self.points.matching(touched, SERIES)) as points:
             self.alerts.upsert(threshold_alerts(points, self.threshold, self.run_length), covering=touched)

@@ -37,3 +37,13 @@ def test_a_missing_input_table_is_named(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["query", "meter_rates", "--input", str(tmp_path)])
     assert capsys.readouterr().err.endswith("readings.parquet does not exist\n")
+
+
+def test_a_repeated_export_under_fleet_options_is_read_once_from_its_paths(spark, data_root, tmp_path, capsys):
+    for labels in ("env=old", "env=new"):
+        folders = ["--input", str(data_root / "sf0.001"), "--output", str(tmp_path)]
+        main(["export", *folders, "--no-own-collectors", "--labels", labels, "--group-key", "tier=batch"])
+    main(["paths", "--input", str(tmp_path / "samples")])
+    samples = spark.read.parquet(*capsys.readouterr().out.splitlines()[2:])
+    last_entries = samples.selectExpr("element_at(sample_labels, -1).value", "element_at(group_key, -1).value")
+    assert set(last_entries.collect()) - {("new", "unknown")} == {("new", "batch")}
