@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.arrays import GOLDEN, as_lists, owners_of, portions, text_slices
 from metricloom.llm.hamming import HammingIndex, WindowHasher
-from metricloom.llm.tables import row_key, stored
+from metricloom.llm.tables import row_key, stored, valid_text
 from metricloom.llm.words import shingle_hashes, split_terms
 from metricloom.operators.skew import lookup
 
@@ -139,7 +139,7 @@ def prepare_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 "shingles": as_lists(shingles.view(np.int64), bounds),
             }).filter(pa.array(terms.counts >= max(matching.min_terms, 1)))
 
-    texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    texts = benchmark.select(F.col("item_id").cast("long"), valid_text())
     analysed = texts.mapInArrow(analyse, "item_id BIGINT, terms ARRAY<BIGINT>, shingles ARRAY<BIGINT>")
     items = stored(analysed.withColumn("item", F.xxhash64("item_id", "terms")), "benchmark-items")
     uses = items.select("item", "item_id", F.explode("shingles").alias("shingle"))
@@ -159,7 +159,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ids may be null or repeated, and of equally good places the first is reported.
     """
     spark = docs.sparkSession
-    texts = docs.select(row_key(docs).alias("key"), F.col("text").cast("string"))
+    texts = docs.select(row_key(docs).alias("key"), valid_text())
 
     def scan(items: list[dict]) -> DataFrame:
         shared = spark.sparkContext.broadcast({"items": items})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.arrays import as_lists, as_structs, bounds_of, owners_of, ranges, text_slices
-from metricloom.llm.tables import draw, id_and_text
+from metricloom.llm.tables import draw, id_and_text, valid_text
 from metricloom.llm.words import Words, as_terms, character_ngrams, code_points, split_words, word_starts
 
 UNDETERMINED = "und"
@@ -70,7 +70,7 @@ def fit_languages(docs: DataFrame, per_language: int = 10_000, max_languages: in
     Rows whose `lang` is null or `und` teach nothing. More than `max_languages` languages are an error, which
     bounds the model at half a megabyte for each.
     """
-    labelled = id_and_text(docs, F.col("lang").cast("string")).where(F.col("lang") != UNDETERMINED)
+    labelled = id_and_text(docs, valid_text("lang")).where(F.col("lang") != UNDETERMINED)
     sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
@@ -136,7 +136,8 @@ def keep_languages(
             labels = label_texts(batch["text"], LanguageModel(**shared.value), switch_penalty)
             yield batch.filter(pc.and_(pc.is_in(labels["lang_pred"], accepted), labels["score"] >= min_score))
 
-    return docs.mapInArrow(keep, docs.schema)
+    readable = docs.withColumn("text", valid_text())
+    return readable.mapInArrow(keep, readable.schema)
 
 
 def label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> dict[str, pa.Array | np.ndarray]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.arrays import as_binary, as_lists, as_structs, bounds_of, byte_lengths, list_sums, portions
 from metricloom.llm.encoder import Encoder, SharedEncoder
+from metricloom.llm.tables import valid_text
 from metricloom.operators.skew import first_per_key
 
 SEQUENCE_SCHEMA = """
@@ -55,7 +56,7 @@ class Piece(NamedTuple):
 
 def document_examples(docs: DataFrame) -> DataFrame:
     """Each document as an example of one part, all of which bears loss."""
-    part = F.struct(F.col("text").cast("string").alias("text"), F.lit(True).alias("trained"))
+    part = F.struct(valid_text(), F.lit(True).alias("trained"))
     return docs.select(F.col("doc_id").alias("example_id"), F.array(part).alias("parts"))
 
 
@@ -66,7 +67,7 @@ def conversation_examples(turns: DataFrame, trained_role: str = "assistant", max
     Of the rows that share `conv_id` and `turn`, the first by role and text counts. A turn without a number is first.
     """
     once = first_per_key(turns.select("conv_id", "turn", "role", "text"), ["conv_id", "turn"], "role", "text")
-    turn = F.struct("turn", "text", F.col("role").eqNullSafe(trained_role).alias("trained"))
+    turn = F.struct("turn", valid_text(), F.col("role").eqNullSafe(trained_role).alias("trained"))
     stretches = once.groupBy(F.col("conv_id").alias("example_id"), F.expr(f"coalesce(turn, 0) div {max_turns}"))
     parts = F.transform(F.sort_array(F.collect_list(turn)), lambda part: part.dropFields("turn"))
     return stretches.agg(parts.alias("parts")).select("example_id", "parts")

@@ -25,8 +25,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text with bytes that are not UTF-8 replaced by U+FFFD. Spark puts up with them, but Arrow does not."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
+    return docs.select(F.col("doc_id").cast("long"), valid_text(), *more)
 
 
 def row_key(docs: DataFrame) -> Column:

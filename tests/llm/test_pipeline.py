@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from metricloom.llm.tables import DOCUMENT_COLUMNS
@@ -38,6 +39,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, documents,
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, documents, folder, name, remaining):
     stage, long_text = dict(corpus_pipeline.STAGES)[name], text("long", 30_000)
     docs = documents(*enumerate(ODD_TEXTS[:3]), (None, text(1, 20), None, "a"), *[(5, long_text, "aa", None)] * 2)
+    # The byte that is not UTF-8 is made up for this test.
+    docs = docs.withColumn("text", F.expr("if(doc_id = 5, concat(text, string(X'FF')), text)"))
     result = stage(spark, docs, folder)
     if name == "packing":
         result = result.where("start = 0")
