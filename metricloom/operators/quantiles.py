@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.operators.ordered import overall_sum, running_sum, scan
-from metricloom.operators.skew import salted_lookup
+from metricloom.operators.skew import lookup
 from metricloom.session import materialize
 
 MEDIAN = (Fraction(1, 2),)
@@ -54,7 +54,7 @@ def _with_value_slice(distinct: DataFrame, key: Sequence[str], value: str) -> Da
     position = f"aggregate(array({strides}), 0, (at, by) -> IF(get(_cuts, at + by - 1) < {value}, at + by, at))"
     # A sketch may come out differently when a lost task is rerun, but all tasks must cut at the same points.
     cuts = materialize(_cut_points(distinct, key, value))
-    return salted_lookup(distinct, cuts, key, value, salts=256).withColumn("_slice", F.expr(position)).drop("_cuts")
+    return lookup(distinct, cuts, key, "left").withColumn("_slice", F.expr(position)).drop("_cuts")
 
 
 def _cut_points(distinct: DataFrame, key: Sequence[str], value: str) -> DataFrame:
