@@ -49,7 +49,8 @@ def push(inputs: Inputs, args: argparse.Namespace) -> None:
 
 def push_configured(inputs: Inputs, args: argparse.Namespace) -> None:
     """Send each process's reports under its own settings to its own gateway."""
-    run_configured_delivery(inputs, args.output, _transport(args), standard_filter).groupBy("outcome").count().show()
+    receipts = run_configured_delivery(inputs, args.output, _transport(args), standard_filter, args.jmx_configs)
+    receipts.groupBy("outcome").count().show()
 
 
 def stream(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -62,7 +63,7 @@ def stream_configured(inputs: Inputs, args: argparse.Namespace) -> None:
     """Export and send each process's reports under its own settings as they arrive, until interrupted."""
     streams = inputs.stream("readings"), inputs.stream("jmx_attributes")
     fixed = inputs["processes"], inputs["sink_properties"]
-    _follow(ConfiguredExport(*streams, *fixed, args.output, _transport(args), standard_filter), args)
+    _follow(ConfiguredExport(*streams, *fixed, args.output, _transport(args), standard_filter, args.jmx_configs), args)
 
 
 def stream_series(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -120,6 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     in_batch = argparse.ArgumentParser(add_help=False, parents=[exporting])
     in_batch.add_argument("--registered-only", action="store_true", help="honour the events of collectors")
 
+    configuring = argparse.ArgumentParser(add_help=False)
+    configuring.add_argument(
+        "--named-jmx-config", nargs=2, action="append", metavar=("PATH", "YAML"), help="what processes mean by PATH"
+    )
+
     sending = argparse.ArgumentParser(add_help=False)
     sending.add_argument("--dry-run", action="store_true", help="record requests in OUTPUT/recorded and send nothing")
     addressing = argparse.ArgumentParser(add_help=False)
@@ -143,10 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--max-days", type=int, help="stop after this many days")
     daily.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="the first day to leave for later")
     command(push, in_batch, sending, addressing)
-    command(push_configured, sending)
+    command(push_configured, configuring, sending)
     for live in (
         command(stream, exporting, sending, addressing),
-        command(stream_configured, sending),
+        command(stream_configured, configuring, sending),
         command(stream_series, naming, sending, addressing),
     ):
         live.add_argument("--period", type=int, default=Period.length, help="the time between batches")
@@ -159,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_checked_options(args: argparse.Namespace) -> None:
     args.options = _export_options(args)
+    if "named_jmx_config" in args:
+        args.jmx_configs = {path: _jmx_options(Path(file)) for path, file in args.named_jmx_config or []} or None
     if "address" in args:
         args.gateway = Gateway(args.address, args.protocol)
     if "period" in args:
@@ -179,11 +187,15 @@ def _export_options(args: argparse.Namespace) -> ExportOptions:
             own_collectors=args.own_collectors,
             timestamps=args.timestamps,
             registered_only="registered_only" in args and args.registered_only,
-            beans=JmxOptions.from_yaml(args.jmx_config.read_text("utf-8")) if args.jmx_config else JmxOptions(),
+            beans=_jmx_options(args.jmx_config),
         )
     return options
 
 
+def _jmx_options(file: Path | None) -> JmxOptions:
+    return JmxOptions.from_yaml(file.read_text("utf-8")) if file else JmxOptions()
+
+
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:
     if args.once:
         job.report()

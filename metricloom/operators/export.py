@@ -24,7 +24,7 @@ from metricloom.operators.families import last_families
 from metricloom.operators.filters import filter_fleet
 from metricloom.operators.jmx import bean_samples
 from metricloom.operators.skew import drop_copies, lookup
-from metricloom.options import ExportOptions, JmxOptions, RenameRule
+from metricloom.options import ExportOptions, JmxConfigs, JmxOptions, RenameRule
 
 # Any of the tables `readings`, `jmx_attributes` and `samples`, by name.
 Sources = Mapping[str, DataFrame]
@@ -108,11 +108,13 @@ def export_by_settings(
     settings: DataFrame,
     routes: DataFrame,
     narrow: Callable[[DataFrame], DataFrame] | None = None,
+    configs: JmxConfigs | None = None,
     has_copies: bool = True,
 ) -> DataFrame:
     """What each process publishes under its own `settings` (see `resolve_settings`); nothing if they are bad.
 
-    `narrow` may drop readings. Those still tell when their report was made.
+    `narrow` may drop readings. Those still tell when their report was made. With `configs`, the settings must
+    have a `config_path` (see `with_jmx_config`); without, all beans are exported under their default names.
     """
     valid = settings.where("error IS NULL").withColumns(
         {"name_regex": linear_pattern("name_regex"), "name_replacement": java_replacement("name_replacement")}
@@ -124,27 +126,22 @@ def export_by_settings(
     ruled = switched_on(narrow(readings) if narrow else readings, "registry_on", "name_regex", "name_replacement")
     converted = registry_collector(drop_copies(ruled, READING_KEY) if has_copies else ruled)
     registry = decorate.rename_by_row(converted, F.col("name_regex"), F.col("name_replacement"))
-    jmx = jmx_collector(switched_on(attributes, "jmx_on"), has_copies=has_copies)
+    if configs is None:
+        jmx = jmx_collector(switched_on(attributes, "jmx_on"), has_copies=has_copies)
+    else:
+        jmx = _configured_jmx(attributes, settings, configs, has_copies)
     times = switched_on(decorate.report_times(readings, attributes), "timestamp_on")
     stamped = decorate.stamp_reports(last_families(union_collectors(registry, jmx)), times)
     return route_samples(stamped, routes)
 
 
 def export_by_jmx_config(
-    attributes: DataFrame, settings: DataFrame, routes: DataFrame, configs: Mapping[str, JmxOptions]
+    attributes: DataFrame, settings: DataFrame, routes: DataFrame, configs: JmxConfigs
 ) -> DataFrame:
     """The JMX samples of each process under the one of `configs` that is the `config_path` of its `settings`."""
-    exporting = settings.where("error IS NULL AND jmx_on")
-
-    def samples_under(path: str) -> DataFrame:
-        users = exporting.where(F.col("config_path") == path).select("process_id")
-        own = lookup(attributes, users, ["process_id"], "left_semi")
-        samples = union_collectors(jmx_collector(own, configs[path], has_copies=True))
-        return samples.withColumn("config_path", F.lit(path))
-
-    stamping = lookup(attributes, exporting.where("timestamp_on").select("process_id"), ["process_id"], "left_semi")
-    samples = reduce(DataFrame.unionByName, map(samples_under, configs))
-    return route_samples(decorate.stamp_reports(samples, decorate.report_times(stamping)), routes)
+    stamped = settings.where("error IS NULL AND jmx_on AND timestamp_on").select("process_id")
+    times = decorate.report_times(lookup(attributes, stamped, ["process_id"], "left_semi"))
+    return route_samples(decorate.stamp_reports(_configured_jmx(attributes, settings, configs), times), routes)
 
 
 def labelled_readings(readings: DataFrame, processes: DataFrame, options: ExportOptions = ExportOptions()) -> DataFrame:
@@ -172,6 +169,17 @@ def published_series(candidates: DataFrame, routes: DataFrame, fleet_labels: str
     return route_samples(last_families(candidates, ["process_id"], ["origin", "kind"]), routes, fleet_labels)
 
 
+def _configured_jmx(
+    attributes: DataFrame, settings: DataFrame, configs: JmxConfigs, has_copies: bool = True
+) -> DataFrame:
+    def samples_under(path: str) -> DataFrame:
+        users = settings.where(F.expr("error IS NULL AND jmx_on") & (F.col("config_path") == path))
+        own = lookup(attributes, users.select("process_id"), ["process_id"], "left_semi")
+        return union_collectors(jmx_collector(own, configs[path], has_copies)).withColumn("config_path", F.lit(path))
+
+    return reduce(DataFrame.unionByName, map(samples_under, configs))
+
+
 def _extra_labels(fleet_labels: str | None) -> Column:
     listed = F.col("extra_labels")
     return listed if fleet_labels is None else F.coalesce(listed, parse_label_spec(F.lit(fleet_labels)))

@@ -179,6 +179,17 @@ class JmxOptions:
         )
 
 
+# JMX options by the path under which processes name them in their `jmx-collector-config`.
+JmxConfigs = Mapping[str, JmxOptions]
+
+
+def check_jmx_configs(spark: SparkSession, configs: JmxConfigs) -> None:
+    if not configs:
+        raise ValueError("at least one JMX configuration is needed")
+    for config in configs.values():
+        config.check(spark)
+
+
 @dataclass(frozen=True)
 class ExportOptions:
     """What an export collects and how it decorates the samples.

@@ -1,15 +1,12 @@
 """Export jobs. What cannot be exported goes to a table under `quarantine` and never fails the job."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from metricloom.operators import accounting, accumulate, export
 from metricloom.operators.collectors import registered_sources
 from metricloom.operators.identity import rejected_processes
 from metricloom.operators.jmx import malformed_beans
-from metricloom.operators.settings import resolve_settings, with_jmx_config
-from metricloom.options import ExportOptions, JmxOptions, MetricFilter
+from metricloom.options import ExportOptions, JmxConfigs, MetricFilter, check_jmx_configs
 from metricloom.plans.fleet import ConfiguredFleet, quarantine
 from metricloom.sinks.table import replace_tables
 from metricloom.sources.inputs import Inputs
@@ -54,12 +51,11 @@ def run_jmx_export(inputs: Inputs, folder: str, options: ExportOptions = ExportO
     return export.labelled_attributes(attributes, processes, options)
 
 
-def run_configured_export(inputs: Inputs, folder: str, keep: MetricFilter | None = None) -> DataFrame:
-    """Export each process under its own settings, which are stored first, into `folder`/samples.
-
-    `keep`, if given, filters the registry metrics of the processes that name a filter class.
-    """
-    fleet = ConfiguredFleet(inputs["processes"], inputs["sink_properties"], folder, keep)
+def run_configured_export(
+    inputs: Inputs, folder: str, keep: MetricFilter | None = None, jmx_configs: JmxConfigs | None = None
+) -> DataFrame:
+    """Export each process of a `ConfiguredFleet` under its own settings into `folder`/samples."""
+    fleet = ConfiguredFleet(inputs["processes"], inputs["sink_properties"], folder, keep, jmx_configs)
     return store_configured_export(inputs, folder, fleet)
 
 
@@ -69,18 +65,14 @@ def store_configured_export(inputs: Inputs, folder: str, fleet: ConfiguredFleet)
     return replace_tables(folder, {"samples": samples, "quarantine/attributes": malformed_beans(attributes)})
 
 
-def run_configured_jmx_export(inputs: Inputs, folder: str, configs: Mapping[str, JmxOptions]) -> DataFrame:
+def run_configured_jmx_export(inputs: Inputs, folder: str, configs: JmxConfigs) -> DataFrame:
     """Export each process's bean attributes under the one of `configs` whose path its settings name.
 
     A process that names another path is quarantined as `unknown_jmx_config`.
     """
-    if not configs:
-        raise ValueError("at least one JMX configuration is needed")
-    for config in configs.values():
-        config.check(inputs.spark)
-    attributes, processes, properties = inputs["jmx_attributes"], inputs["processes"], inputs["sink_properties"]
-    settings = with_jmx_config(resolve_settings(processes, properties), properties, list(configs))
-    fleet = ConfiguredFleet(processes, properties, folder, settings=settings)
+    check_jmx_configs(inputs.spark, configs)
+    fleet = ConfiguredFleet(inputs["processes"], inputs["sink_properties"], folder, jmx_configs=configs)
+    attributes = inputs["jmx_attributes"]
     samples = export.export_by_jmx_config(attributes, fleet.settings, fleet.routes, configs)
     return replace_tables(folder, {"samples": samples, "quarantine/attributes": malformed_beans(attributes)})
 

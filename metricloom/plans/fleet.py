@@ -12,9 +12,9 @@ from metricloom.operators import export
 from metricloom.operators.filters import custom_filter
 from metricloom.operators.identity import rejected_processes, routes
 from metricloom.operators.jmx import malformed_beans
-from metricloom.operators.settings import resolve_settings
+from metricloom.operators.settings import resolve_settings, with_jmx_config
 from metricloom.operators.skew import lookup
-from metricloom.options import ExportOptions, MetricFilter
+from metricloom.options import ExportOptions, JmxConfigs, MetricFilter, check_jmx_configs
 from metricloom.sinks.table import replace_tables
 
 
@@ -36,7 +36,8 @@ def store_routes(processes: DataFrame, folder: str, options: ExportOptions) -> D
 class ConfiguredFleet:
     """Processes under their own settings. `settings`, `routes` and the quarantine are stored in `folder` at once.
 
-    `keep`, if given, filters the registry metrics of the processes that name a filter class.
+    `keep`, if given, filters the registry metrics of the processes that name a filter class. `jmx_configs`, if given,
+    are the configurations that processes may name. One that names another is quarantined as `unknown_jmx_config`.
     """
 
     def __init__(
@@ -45,9 +46,12 @@ class ConfiguredFleet:
         properties: DataFrame,
         folder: str,
         keep: MetricFilter | None = None,
-        settings: DataFrame | None = None,
+        jmx_configs: JmxConfigs | None = None,
     ):
-        resolved = resolve_settings(processes, properties) if settings is None else settings
+        resolved, self.jmx_configs = resolve_settings(processes, properties), jmx_configs
+        if jmx_configs is not None:
+            check_jmx_configs(processes.sparkSession, jmx_configs)
+            resolved = with_jmx_config(resolved, properties, list(jmx_configs))
         self.settings = replace_tables(folder, {"settings": resolved})
         rejected = self.settings.where("error IS NOT NULL").selectExpr("process_id", "error AS reason")
         own_routes = routes(processes.join(self.settings, "process_id"), F.col("host_instance_on"))
@@ -55,7 +59,8 @@ class ConfiguredFleet:
         self._narrow = None if keep is None else partial(custom_filter, properties=properties, keep=keep)
 
     def export(self, readings: DataFrame, attributes: DataFrame, has_copies: bool = True) -> DataFrame:
-        return export.export_by_settings(readings, attributes, self.settings, self.routes, self._narrow, has_copies)
+        fixed = self.settings, self.routes, self._narrow, self.jmx_configs
+        return export.export_by_settings(readings, attributes, *fixed, has_copies)
 
     def with_gateways(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.settings.select("process_id", "gateway_url"), ["process_id"])

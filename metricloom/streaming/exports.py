@@ -13,7 +13,7 @@ from metricloom.operators.exposition import push_requests
 from metricloom.operators.families import last_families
 from metricloom.operators.jmx import malformed_beans
 from metricloom.operators.skew import drop_copies, first_per_key
-from metricloom.options import ExportOptions, Gateway, JmxOptions, MetricFilter
+from metricloom.options import ExportOptions, Gateway, JmxConfigs, JmxOptions, MetricFilter
 from metricloom.plans.fleet import ConfiguredFleet, store_routes
 from metricloom.session import side_by_side
 from metricloom.sinks.delivery import StreamDelivery
@@ -108,10 +108,7 @@ class ReportExport(ReportStream):
 
 
 class ConfiguredExport(ReportStream):
-    """Exports each process under its own settings to its own gateway. Settings are resolved once per start.
-
-    `keep`, if given, filters the registry metrics of the processes that name a filter class.
-    """
+    """Exports each process of a `ConfiguredFleet` to its own gateway. Settings are resolved once per start."""
 
     fleet: ConfiguredFleet
 
@@ -124,12 +121,13 @@ class ConfiguredExport(ReportStream):
         folder: str,
         transport: Transport,
         keep: MetricFilter | None = None,
+        jmx_configs: JmxConfigs | None = None,
     ):
         super().__init__({"readings": readings, "jmx_attributes": attributes}, folder, transport)
-        self.processes, self.properties, self.keep = processes, properties, keep
+        self._resolve = partial(ConfiguredFleet, processes, properties, folder, keep, jmx_configs)
 
     def prepare(self) -> None:
-        self.fleet = ConfiguredFleet(self.processes, self.properties, self.folder, self.keep)
+        self.fleet = self._resolve()
 
     def exported(self, sources: export.Sources) -> DataFrame:
         return self.fleet.export(sources["readings"], sources["jmx_attributes"], has_copies=False)

@@ -5,7 +5,7 @@ from metricloom.model import ATTRIBUTE_KEY
 from metricloom.operators.jmx import bean_samples, filter_beans, malformed_beans
 from metricloom.operators.settings import DEFAULT_JMX_CONFIG, JMX_CONFIG_KEY
 from metricloom.options import JmxOptions, JmxRule
-from metricloom.plans.export import run_configured_jmx_export
+from metricloom.plans.export import run_configured_export, run_configured_jmx_export
 from metricloom.queries.common import present
 from metricloom.queries.exports import export_jmx, export_jmx_with_rules
 from metricloom.sinks.table import Table
@@ -116,7 +116,8 @@ def test_a_rule_may_end_within_a_quotation(table):
     assert len(samples_of(table, JmxOptions(rules=(JmxRule(r"\Qjava.lang<"),)), POOL)) == 1
 
 
-def test_each_process_is_exported_under_the_configuration_that_it_names(spark, tmp_path):
+@pytest.mark.parametrize("all_collectors", [False, True])
+def test_each_process_is_exported_under_the_configuration_that_it_names(spark, tmp_path, all_collectors):
     on, stamped = ("enable-jmx-collector", "true"), ("pushgateway-enable-timestamp", "true")
     lines = {1: [on], 2: [on, stamped, (JMX_CONFIG_KEY, "small")], 3: [on, (JMX_CONFIG_KEY, "lost")], 4: []}
     beans = ["app:type=Link,Side=In", "other:type=Link"]
@@ -129,7 +130,11 @@ def test_each_process_is_exported_under_the_configuration_that_it_names(spark, t
     }
     small = JmxOptions(("app:*",), lowercase_names=True, lowercase_label_names=True)
     inputs, folder = Inputs(spark, str(write_tables(tmp_path / "in", tables))), str(tmp_path / "out")
-    samples = run_configured_jmx_export(inputs, folder, {DEFAULT_JMX_CONFIG: JmxOptions(), "small": small})
+    configs = {DEFAULT_JMX_CONFIG: JmxOptions(), "small": small}
+    if all_collectors:
+        samples = run_configured_export(inputs, folder, jmx_configs=configs)
+    else:
+        samples = run_configured_jmx_export(inputs, folder, configs)
     assert sorted(present(samples, "process_id", "sample_name", "sample_labels", "timestamp_ms").collect()) == [
         (1, "app_Link_Size", "Side=In,Env=Prod", None),
         (1, "other_Link_Size", "Env=Prod", None),
