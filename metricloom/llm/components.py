@@ -7,34 +7,34 @@ combines before the shuffle and a join that it can split, so no task needs all n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.llm.tables import stored
 from metricloom.operators.skew import lookup
-from metricloom.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For `links` of `node` and `other`: every `node` that can reach a smaller one, and the smallest as its `root`."""
     pairs = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = materialize(pairs.distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    edges = stored(pairs.distinct(), "edges")
+    while (inner := stored(_inner_nodes(edges), "inner-nodes")).count():
+        edges = stored(_small_star(_large_star(edges, inner)), "edges")
     return edges.withColumnRenamed("other", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node points its larger neighbours to its smallest neighbour, or to itself. Edges run from large to small."""
-    smallest = edges.groupBy(F.col("node").alias("via")).agg(F.min("other").alias("smallest"))
-    joined = lookup(edges.withColumnRenamed("other", "via"), smallest, ["via"], "left")
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a smaller neighbour and another one, each with its `smallest`. Finished stars have none."""
+    ends = edges.selectExpr("stack(2, node, other, other, NULL) AS (via, smaller)")
+    neighbourhoods = ends.groupBy("via").agg(F.min("smaller").alias("smallest"), F.count("*").alias("degree"))
+    return neighbourhoods.where("smallest IS NOT NULL AND degree > 1").drop("degree")
+
+
+def _large_star(edges: DataFrame, inner: DataFrame) -> DataFrame:
+    """Every node points its larger neighbours to its smallest neighbour, or to itself."""
+    joined = lookup(edges.withColumnRenamed("other", "via"), inner, ["via"], "left")
     return joined.select("node", F.coalesce("smallest", "via").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node points itself and its smaller neighbours to the smallest of them."""
-    joined = lookup(edges, edges.groupBy("node").agg(F.min("other").alias("smallest")), ["node"])
-    return joined.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other").distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, is_larger)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_larger").alias("is_larger"))
-    return degrees.where("is_larger AND degree > 1").count() == 0
+    spans = edges.groupBy("node").agg(F.min("other").alias("smallest"), F.max("other").alias("largest"))
+    joined = lookup(edges, spans.where("smallest < largest").drop("largest"), ["node"], "left")
+    return joined.selectExpr("if(other > smallest, other, node) AS node", "least(smallest, other) AS other").distinct()

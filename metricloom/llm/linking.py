@@ -15,45 +15,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.llm.tables import stored
 from metricloom.operators.skew import lookup
-from metricloom.session import materialize
 
 # Given the payloads of some members, a judge returns a test of one member against others, all by position.
 Judge = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
+MEMBER = ["group", "node"]
 LINKS_PER_BATCH = 50_000
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, judge: Judge, block_weight: int) -> DataFrame:
+def spanning_links(members: DataFrame, judge: Judge, block_weight: int) -> DataFrame:
     """Links (`node`, `other`) that connect the same nodes as all the links within the groups would.
 
-    `members` has `group`, `node` and `weight`, and `payloads` has one `payload` for each `node`. A block is a set of
-    members that weigh about `block_weight` together.
+    `members` is a stored table of `group`, `node`, `weight`, `centrality` and the `payload` that the judge sees.
+    A block is a set of members that weigh about `block_weight` together. A group's most central member is its pivot.
     """
-    members = materialize(members)
-    totals = members.groupBy("group").agg(F.sum("weight").alias("weight"), F.min("node").alias("pivot"))
-    blocks = F.ceil(F.col("weight") / block_weight).alias("blocks")
-    large = materialize(totals.where(F.col("weight") > block_weight).select("group", "pivot", blocks))
-
-    def links_of(tiles: DataFrame) -> DataFrame:
-        return _judge_tiles(lookup(tiles.hint("shuffle_hash"), payloads, ["node"]), judge)
-
+    pivot = F.max_by("node", F.struct("centrality", "node")).alias("pivot")
+    totals = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"), pivot)
+    large = stored(totals.where("blocks > 1"), "large-groups")
     if large.count() == 0:
-        return links_of(members.selectExpr("group", "0L AS tile", "node")).drop("group")
+        return _judge_tiles(members.selectExpr("*", "0L AS tile", "false AS leads"), judge).drop("group")
 
-    placed = lookup(members, large, ["group"], "left")
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own_blocks = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(F.array(_block_of("blocks")))
-    first = materialize(links_of(placed.select("group", F.explode(own_blocks).alias("tile"), "node")))
+    placed = lookup(members, large, ["group"], "left").withColumn("leads", F.expr("node <=> pivot"))
+    own_blocks = F.when(F.col("leads"), F.expr("sequence(0L, blocks - 1)")).otherwise(F.array(_block_of("blocks")))
+    first = stored(_judge_tiles(placed.withColumn("tile", F.explode(own_blocks)), judge), "links")
 
-    # The pivot is the smallest node of its group, so all that reach it within a block point straight to it.
-    reached = first.select("group", "node", F.col("other").alias("pivot"), F.lit(True).alias("reached"))
-    judged = lookup(placed.where("pivot IS NOT NULL"), reached, ["group", "node", "pivot"], "left")
-    rest = materialize(judged.where("node != pivot").selectExpr("group", "node", "weight", "reached IS NULL AS loose"))
-    return first.unionByName(links_of(_pair_blocks(rest, block_weight))).drop("group")
+    # The pivot leads every block, so all that reach it there point straight to it.
+    reached = lookup(first.withColumnRenamed("other", "pivot"), large, ["group", "pivot"], "left_semi")
+    others = placed.where("node != pivot").join(reached.selectExpr("group", "node", "false AS loose"), MEMBER, "left")
+    rest = stored(others.fillna({"loose": True}).select(*MEMBER, "weight", "payload", "loose"), "loose-members")
+    return first.unionByName(_judge_tiles(_pair_blocks(rest, block_weight), judge)).drop("group")
 
 
 def spanning_forest(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Each of `size` positions that is connected to a smaller one, with the smallest. Connected ones are not tested."""
+    """Each of `size` positions that is connected to an earlier one, with the first. Connected ones are not tested."""
     unseen = np.arange(size)
     while len(unseen) > 1:
         root, unseen = int(unseen[0]), unseen[1:]
@@ -76,8 +71,8 @@ def _pair_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     sized = lookup(members, sizes.toDF("group", "n_loose", "n_settled").where("n_loose > 0"), ["group"])
     block = F.when(F.col("loose"), _block_of("n_loose")).otherwise(F.col("n_loose") + _block_of("n_settled"))
     partners = F.expr("explode(sequence(0L, if(loose, n_loose + n_settled, n_loose) - 1))")
-    met = sized.select("group", "node", "n_loose", block.alias("block"), partners.alias("partner"))
-    return met.selectExpr("group", "greatest(block, partner) * n_loose + least(block, partner) AS tile", "node")
+    met = sized.select(*MEMBER, "payload", "n_loose", block.alias("block"), partners.alias("partner"))
+    return met.selectExpr("*", "greatest(block, partner) * n_loose + least(block, partner) AS tile", "false AS leads")
 
 
 def _judge_tiles(tiles: DataFrame, judge: Judge) -> DataFrame:
@@ -94,9 +89,9 @@ def _judge_tiles(tiles: DataFrame, judge: Judge) -> DataFrame:
                 links = []
         yield _as_batch(links)
 
-    order = ["group", "tile", "node"]
-    ordered = tiles.select(*order, "payload").repartition("group", "tile").sortWithinPartitions(*order)
-    return ordered.mapInArrow(link, "group BIGINT, node BIGINT, other BIGINT")
+    ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", F.desc("leads"), "node")
+    rows = ordered.select("group", "tile", "node", "payload")
+    return rows.mapInArrow(link, "group BIGINT, node BIGINT, other BIGINT")
 
 
 def _as_batch(links: list[tuple[int, int, int]]) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.arrays import GOLDEN, as_binary, bounds_of, dense_codes, list_sums, mix, portions, text_slices
@@ -78,7 +78,8 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     texts = id_and_text(docs, F.xxhash64("text").alias("text_hash")).where("doc_id IS NOT NULL")
     sketches = stored(first_per_key(_sketch(texts, method), ["doc_id"], "text_hash"), "minhash")
     distinct = stored(first_per_key(sketches.where("n_shingles > 0"), SET, "doc_id"), "minhash-distinct")
-    roots = _confirm(_candidate_clusters(distinct, method), distinct, texts, method)
+    candidates = _candidates(stored(_shared_buckets(distinct, method), "minhash-buckets"), method)
+    roots = _confirm(candidates, distinct, texts, method)
 
     placed = distinct.select(*SET, F.col("doc_id").alias("node")).join(roots, "node", "left")
     classes = placed.select(*SET, F.coalesce("root", "node").alias("root"))
@@ -142,24 +143,46 @@ def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
     return texts.mapInArrow(sketch, f"{numbers}, signature BINARY")
 
 
-def _candidate_clusters(sketches: DataFrame, method: MinHash) -> DataFrame:
-    """`node` and `group` of every document whose signature is close to another's."""
+def _shared_buckets(sketches: DataFrame, method: MinHash) -> DataFrame:
+    """The members of every band value that two or more have. A document is central if its buckets are full."""
+    starts = range(1, method.size + 1, method.rows)
+    bands = F.array(*(F.xxhash64(F.lit(start), F.substring("signature", start, method.rows)) for start in starts))
+    buckets = sketches.select(F.explode(bands).alias("group"), F.col("doc_id").alias("node"))
+    shared = buckets.groupBy("group").count().where("count > 1")
+    return (
+        lookup(buckets, shared.hint("shuffle_hash"), ["group"])
+        .join(sketches.selectExpr("doc_id AS node", "signature AS payload", "1 AS weight"), "node")
+        .withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
+    )
+
+
+def _candidates(buckets: DataFrame, method: MinHash) -> DataFrame:
+    """Every `node` whose signature is close to another's, with its `centrality` and the `groups` to confirm it in.
+
+    That is its cluster. But in a large cluster that is only a loose chain, the buckets hold fewer pairs, so they serve.
+    """
     least = method.least_agreement
 
     def agree(payloads: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         minima = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)
         return lambda member, others: (minima[others] == minima[member]).sum(axis=1) >= least
 
-    signed = sketches.selectExpr("doc_id AS node", "signature AS payload")
-    bands = (f"xxhash64({band}, substring(payload, {band * method.rows + 1}, {method.rows}))" for band in range(method.bands))
-    buckets = signed.selectExpr(f"explode(array({', '.join(bands)})) AS group", "node", "1 AS weight")
-    shared = buckets.groupBy("group").count().where("count > 1").select("group")
-    members = lookup(buckets, shared.hint("shuffle_hash"), ["group"], "left_semi")
-    roots = connected_components(spanning_links(members, signed, agree, method.block_size))
-    return roots.selectExpr("explode(array(node, root)) AS node", "root AS group").distinct()
+    roots = connected_components(spanning_links(buckets, agree, method.block_size))
+    clustered = stored(
+        roots.selectExpr("explode(array(node, root)) AS node", "root")
+        .unionByName(buckets.select("node", "group", "centrality"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*(F.max(name).alias(name) for name in ("root", "centrality")), F.collect_list("group").alias("buckets"))
+        .where("root IS NOT NULL"),
+        "minhash-clusters",
+    )
+    is_chain = f"count(*) > {method.block_size} AND avg(centrality) < count(*) AS is_chain"
+    chains = clustered.groupBy("root").agg(F.expr(is_chain)).where("is_chain")
+    groups = "if(is_chain, transform(buckets, bucket -> xxhash64(root, bucket)), array(root)) AS groups"
+    return lookup(clustered, chains, ["root"], "left").selectExpr("node", "centrality", groups)
 
 
-def _confirm(clusters: DataFrame, sketches: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+def _confirm(candidates: DataFrame, sketches: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """`node` and `root` of every document that confirmed links connect to a smaller one."""
     numerator, denominator = Fraction(str(method.threshold)).as_integer_ratio()
 
@@ -177,9 +200,9 @@ def _confirm(clusters: DataFrame, sketches: DataFrame, texts: DataFrame, method:
 
         return linked
 
-    members = sketches.selectExpr("doc_id AS node", "text_hash", "n_shingles").join(clusters, "node")
+    members = sketches.selectExpr("doc_id AS node", "text_hash", "n_shingles").join(candidates, "node")
     fetched = lookup(texts.withColumnRenamed("doc_id", "node"), members.hint("shuffle_hash"), ["node", "text_hash"])
-    candidates = stored(drop_copies(fetched, ["node"]), "minhash-candidates")
-    weighed = candidates.select("group", "node", (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight"))
-    payloads = candidates.selectExpr("node", "text AS payload")
-    return connected_components(spanning_links(weighed, payloads, similar, method.block_size * MEMBER_WEIGHT))
+    weight = F.col("n_shingles") + MEMBER_WEIGHT
+    once = stored(drop_copies(fetched, ["node"]).withColumnRenamed("text", "payload"), "minhash-texts")
+    grouped = once.select(F.explode("groups").alias("group"), "node", weight.alias("weight"), "centrality", "payload")
+    return connected_components(spanning_links(grouped, similar, method.block_size * MEMBER_WEIGHT))

@@ -41,8 +41,8 @@ def test_the_groups_of_a_corpus_equal_those_of_all_pairs(spark, corpus):
 
 def test_groups_that_span_many_blocks_lose_no_link(documents):
     chance, base, chain = random.Random(1), prose("base", 150), [prose("chain", 120)]
-    for _ in range(25):
-        chain.append(edited(chain[-1], 2, chance))
+    for step in range(150):
+        chain.append(edited(chain[-1], 2 if step % 10 else 3, chance))
     crowd = [edited(base, chance.choice([0, 1, 1, 2, 3, 4, 6]), chance) for _ in range(150)]
     # 80 shingles of 100 are right at the threshold, and 79 of 99 are just below it.
     edges = [prose("at", 104), prose("at", 84), prose("below", 103), prose("below", 83)]
