@@ -17,10 +17,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the corpus's languages from its `lang` column, and keep the texts that are mostly in one of them.
 
     Null, empty and letterless texts go. A row's own `lang` plays no part in its verdict and may be null. Rows with a
-    null or repeated id are judged like any other.
+    null or repeated id are judged like any other. If no row has a `lang` to learn from, all texts with a letter stay.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    return language.keep_languages(docs, language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    return language.keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

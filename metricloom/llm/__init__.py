@@ -1,6 +1,6 @@
 """Preparing text corpora for language model training: filter, deduplicate, decontaminate, tokenize and pack.
 
-Operators take DataFrames with a `doc_id` and a `text` column and always work on whole texts. They pick the
+Operators take DataFrames with an integer `doc_id` and a `text`, and always work on whole texts. They pick the
 columns they need by name, so other columns never matter, whatever they are called, and an empty table gives
 an empty result. Bytes that are not UTF-8 are read as U+FFFD. Nothing else in the library depends on this package.
 """

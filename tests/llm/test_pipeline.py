@@ -48,3 +48,8 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, documents, folder, nam
         assert result.dtypes == docs.select(DOCUMENT_COLUMNS).dtypes
     assert result.count() == remaining
     assert stage(spark, documents(), folder).collect() == []
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts_with_letters(spark, documents, folder):
+    kept = corpus_pipeline.keep_known_languages(spark, documents((1, "été"), (2, "42"), (3, None)), folder)
+    assert kept.select("doc_id").collect() == [(1,)]
