@@ -36,11 +36,11 @@ class MetricCatalog:
         days = self._merging.replace(self._whole_days(dated))
         news = days.where("is_new").drop("is_new")
         for day in sorted(row.day for row in news.select("day").distinct().collect()):
-            self._merge_day(days.where(F.col("day") == day).withColumn("base_name", base_name()), day)
+            self._merge_day(days.where(F.col("day") == day), day)
         # Stored last: until then, a repeated merge takes the readings for new and sets the same counts again.
         self.sightings.upsert(news)
         if not self.entries.exists:
-            self._merge_day(days.withColumn("base_name", base_name()), date.min)
+            self._merge_day(days.limit(0), date.today())
         total = "aggregate(map_values(daily_counts), 0L, (sum, count) -> sum + count) AS reading_count"
         return self.entries.read().selectExpr(*ENTRY, "first_seen", "last_seen", total, "process_count")
 
@@ -62,6 +62,7 @@ class MetricCatalog:
         )
 
     def _merge_day(self, sightings: DataFrame, day: date) -> None:
+        sightings = sightings.withColumn("base_name", base_name())
         seen = sightings.select(*REPORTER).distinct()
         self.reporters.append(seen.join(self.reporters.read(like=seen), list(REPORTER), "left_anti"))
         processes = self.reporters.read().groupBy(*ENTRY).agg(F.expr("count(*) AS process_count"))
