@@ -11,6 +11,7 @@ A corpus folder holds one shard per range of document ids. All numbers are littl
 under a name of its own and the manifest is written last. What a lost or repeated task leaves is never read.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -131,4 +132,4 @@ def _qualified(spark: SparkSession, folder: str) -> str:
 def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith(("file:", "/")):
         return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
