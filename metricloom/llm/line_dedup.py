@@ -8,7 +8,7 @@ to trust are counted exactly. Texts are shuffled at most once, and their lines n
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.tables import row_key, stored
@@ -25,12 +25,16 @@ def hash_lines(docs: DataFrame, site: str = "source") -> DataFrame:
 
     Lines end at line feeds and are compared without the white space around them.
     """
+
+    def fingerprint(line: Column) -> Column:
+        return F.when(line != "", F.struct(F.xxhash64(line).alias("line_hash"), F.crc32(line).alias("line_crc")))
+
+    bare = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
-    lines = docs.select(row_key(docs).alias("key"), site_hash.alias("site"), F.split("text", "\n").alias("lines"))
-    numbered = lines.select("key", "site", F.posexplode_outer("lines").alias("line_no", "line"))
-    line = F.btrim("line", F.lit(WHITE_SPACE))
-    hashed = numbered.select("key", "site", "line_no", F.xxhash64(line).alias(LINE[0]), F.crc32(line).alias(LINE[1]))
-    return hashed.where(F.struct(*LINE) != F.struct(F.xxhash64(F.lit("")), F.crc32(F.lit("")))).dropna(subset=LINE[1:])
+    # Hashing comes before the explosion. After it, generated code would hash the whole text again for every line.
+    hashed = docs.select(row_key(docs), site_hash, F.transform(bare, fingerprint)).toDF("key", "site", "lines")
+    numbered = hashed.select("key", "site", F.posexplode_outer("lines").alias("line_no", "line"))
+    return numbered.where("line IS NOT NULL").select("key", "site", "line_no", "line.*")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
@@ -64,9 +68,17 @@ def remove_boilerplate(
     cuts = hits.groupBy("key").agg(F.collect_set("line_no").alias("cut"))
 
     packed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("doc"))
-    split = F.when(F.col("cut").isNotNull(), F.split("doc.text", "\n"))
-    joined = lookup(packed, cuts.hint("shuffle_hash"), ["key"], "left").withColumn("lines", split)
-    rest = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), cut), n -> lines[n]), '\n')")
-    cleaned = F.col("doc").withField("text", F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(rest))
-    counted = cleaned.withField("removed_lines", F.expr("bigint(coalesce(array_size(cut), 0))"))
+    joined = lookup(packed, cuts.hint("shuffle_hash"), ["key"], "left")
+    text, cut = F.col("doc.text"), F.col("cut")
+    cleaned = F.col("doc").withField("text", F.when(cut.isNull(), text).otherwise(_without_lines(text, cut)))
+    counted = cleaned.withField("removed_lines", F.coalesce(F.array_size(cut), F.lit(0)).cast("long"))
     return joined.select(counted.alias("doc")).select("doc.*")
+
+
+def _without_lines(text: Column, cut: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # The one-element array makes Spark split the text once, even if a later filter inlines this expression.
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]

@@ -31,7 +31,7 @@ def test_only_the_spread_over_sites_makes_a_line_boilerplate(documents):
         *((7, odd, "a", odd, 0) for odd in ODD_TEXTS),
     ]
     docs = documents(*((doc_id, before, None, site) for doc_id, before, site, _, _ in cases))
-    cleaned = remove_boilerplate(docs, min_sites=3)
+    cleaned = remove_boilerplate(docs, min_sites=3).where("text IS DISTINCT FROM 'filtered out'")
     assert cleaned.columns == [*docs.columns, "removed_lines"]
     expected = [(doc_id, after, removed, "mine") for doc_id, _, _, after, removed in cases]
     assert Counter(cleaned.select("doc_id", "text", "removed_lines", "cut").collect()) == Counter(expected)
