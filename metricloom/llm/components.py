@@ -11,12 +11,12 @@ from metricloom.llm.tables import stored
 from metricloom.operators.skew import lookup
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, expected_links: int | None = None) -> DataFrame:
     """For `links` of `node` and `other`: every `node` that can reach a smaller one, and the smallest as its `root`."""
     pairs = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = stored(pairs.distinct(), "edges")
-    while (inner := stored(_inner_nodes(edges), "inner-nodes")).count():
-        edges = stored(_small_star(_large_star(edges, inner)), "edges")
+    edges = stored(pairs.distinct(), "edges", expected_links)
+    while (inner := stored(_inner_nodes(edges), "inner-nodes", expected_links)).count():
+        edges = stored(_small_star(_large_star(edges, inner)), "edges", expected_links)
     return edges.withColumnRenamed("other", "root")
 
 

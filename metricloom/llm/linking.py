@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.llm.components import connected_components
 from metricloom.llm.tables import stored
 from metricloom.operators.skew import lookup
 
@@ -24,15 +25,21 @@ MEMBER = ["group", "node"]
 LINKS_PER_BATCH = 50_000
 
 
+def linked_components(members: DataFrame, judge: Judge, block_weight: int) -> DataFrame:
+    """The `connected_components` of the `spanning_links` of `members`."""
+    return connected_components(spanning_links(members, judge, block_weight), members.count())
+
+
 def spanning_links(members: DataFrame, judge: Judge, block_weight: int) -> DataFrame:
     """Links (`node`, `other`) that connect the same nodes as all the links within the groups would.
 
     `members` is a stored table of `group`, `node`, `weight`, `centrality` and the `payload` that the judge sees.
     A block is a set of members that weigh about `block_weight` together. A group's most central member is its pivot.
     """
+    size = members.count()
     pivot = F.max_by("node", F.struct("centrality", "node")).alias("pivot")
     totals = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"), pivot)
-    large = stored(totals.where("blocks > 1"), "large-groups")
+    large = stored(totals.where("blocks > 1"), "large-groups", size)
     if large.count() == 0:
         return _judge_tiles(members.selectExpr("*", "0L AS tile", "false AS leads"), judge).drop("group")
 
@@ -43,7 +50,7 @@ def spanning_links(members: DataFrame, judge: Judge, block_weight: int) -> DataF
     # The pivot leads every block, so all that reach it there point straight to it.
     reached = lookup(first.withColumnRenamed("other", "pivot"), large, ["group", "pivot"], "left_semi")
     others = placed.where("node != pivot").join(reached.selectExpr("group", "node", "false AS loose"), MEMBER, "left")
-    rest = stored(others.fillna({"loose": True}).select(*MEMBER, "weight", "payload", "loose"), "loose-members")
+    rest = stored(others.fillna({"loose": True}).select(*MEMBER, "weight", "payload", "loose"), "unsettled", size)
     return first.unionByName(_judge_tiles(_pair_blocks(rest, block_weight), judge)).drop("group")
 
 

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.arrays import GOLDEN, as_binary, bounds_of, dense_codes, list_sums, mix, portions, text_slices
-from metricloom.llm.components import connected_components
-from metricloom.llm.linking import spanning_links
+from metricloom.llm.linking import linked_components
 from metricloom.llm.tables import id_and_text, stored
 from metricloom.llm.words import shingle_hashes, split_words
 from metricloom.operators.skew import drop_copies, first_per_key, lookup
@@ -77,9 +76,10 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """
     texts = id_and_text(docs, F.xxhash64("text").alias("text_hash")).where("doc_id IS NOT NULL")
     sketches = stored(first_per_key(_sketch(texts, method), ["doc_id"], "text_hash"), "minhash")
-    distinct = stored(first_per_key(sketches.where("n_shingles > 0"), SET, "doc_id"), "minhash-distinct")
-    candidates = _candidates(stored(_shared_buckets(distinct, method), "minhash-buckets"), method)
-    roots = _confirm(candidates, distinct, texts, method)
+    size = sketches.count()
+    distinct = stored(first_per_key(sketches.where("n_shingles > 0"), SET, "doc_id"), "minhash-distinct", size)
+    buckets = stored(_shared_buckets(distinct, method), "minhash-buckets", size * method.bands)
+    roots = _confirm(_candidates(buckets, method), distinct, texts, method)
 
     placed = distinct.select(*SET, F.col("doc_id").alias("node")).join(roots, "node", "left")
     classes = placed.select(*SET, F.coalesce("root", "node").alias("root"))
@@ -167,7 +167,7 @@ def _candidates(buckets: DataFrame, method: MinHash) -> DataFrame:
         minima = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)
         return lambda member, others: (minima[others] == minima[member]).sum(axis=1) >= least
 
-    roots = connected_components(spanning_links(buckets, agree, method.block_size))
+    roots = linked_components(buckets, agree, method.block_size)
     clustered = stored(
         roots.selectExpr("explode(array(node, root)) AS node", "root")
         .unionByName(buckets.select("node", "group", "centrality"), allowMissingColumns=True)
@@ -175,6 +175,7 @@ def _candidates(buckets: DataFrame, method: MinHash) -> DataFrame:
         .agg(*(F.max(name).alias(name) for name in ("root", "centrality")), F.collect_list("group").alias("buckets"))
         .where("root IS NOT NULL"),
         "minhash-clusters",
+        buckets.count(),
     )
     is_chain = f"count(*) > {method.block_size} AND avg(centrality) < count(*) AS is_chain"
     chains = clustered.groupBy("root").agg(F.expr(is_chain)).where("is_chain")
@@ -205,4 +206,4 @@ def _confirm(candidates: DataFrame, sketches: DataFrame, texts: DataFrame, metho
     weight = F.col("n_shingles") + MEMBER_WEIGHT
     once = stored(drop_copies(fetched, ["node"]).withColumnRenamed("text", "payload"), "minhash-texts")
     grouped = once.select(F.explode("groups").alias("group"), "node", weight.alias("weight"), "centrality", "payload")
-    return connected_components(spanning_links(grouped, similar, method.block_size * MEMBER_WEIGHT))
+    return linked_components(grouped, similar, method.block_size * MEMBER_WEIGHT)

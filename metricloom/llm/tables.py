@@ -12,16 +12,20 @@ SCHEMAS = {
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+FEWEST_ROWS_PER_FILE = 25_000
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """`rows` written to the shared folder and read again, so that they outlive executors and their size is known."""
+def stored(rows: DataFrame, purpose: str, expected_rows: int | None = None) -> DataFrame:
+    """`rows` written to the shared folder and read again, so that they outlive executors and their size is known.
+
+    `expected_rows`, a rough upper bound, keeps a small table from being written as a file per shuffle partition.
+    """
     path = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    (rows if expected_rows is None else rows.coalesce(expected_rows // FEWEST_ROWS_PER_FILE + 1)).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
