@@ -27,9 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and count `n_chars` anew.
 
-    A document goes only if it had nothing else. Null texts, null sources and repeated rows stay.
+    An article that many sources carry stays once. Any other document goes only if it had nothing but such lines.
+    Null texts, null sources and repeated rows stay.
     """
-    cleaned = line_dedup.remove_boilerplate(docs.select(DOCUMENT_COLUMNS))
+    cleaned = line_dedup.remove_boilerplate(docs.select(DOCUMENT_COLUMNS), keep_originals=True)
     remaining = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 

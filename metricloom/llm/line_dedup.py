@@ -18,23 +18,28 @@ LINE = ["line_hash", "line_crc"]
 WHITE_SPACE = " \t\x0b\x0c\r"
 # Estimates within this many standard errors of the threshold are replaced by exact counts.
 STANDARD_ERRORS = 6
+# A text with more than this share of its bytes in widespread lines is an article that many sites carry.
+SYNDICATED_SHARE = 0.5
 
 
 def hash_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """A row for every line that is not blank: its document's `key`, `site`, `line_no`, and 96 bits of hash.
 
-    Lines end at line feeds and are compared without the white space around them.
+    Lines end at line feeds and are compared without the white space around them. `line_bytes` and `text_bytes` are
+    the sizes of the line and of its whole text.
     """
 
     def fingerprint(line: Column) -> Column:
-        return F.when(line != "", F.struct(F.xxhash64(line).alias("line_hash"), F.crc32(line).alias("line_crc")))
+        hashes = F.xxhash64(line).alias("line_hash"), F.crc32(line).alias("line_crc")
+        return F.when(line != "", F.struct(*hashes, F.octet_length(line).alias("line_bytes")))
 
     bare = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
     # Hashing comes before the explosion. After it, generated code would hash the whole text again for every line.
-    hashed = docs.select(row_key(docs), site_hash, F.transform(bare, fingerprint)).toDF("key", "site", "lines")
-    numbered = hashed.select("key", "site", F.posexplode_outer("lines").alias("line_no", "line"))
-    return numbered.where("line IS NOT NULL").select("key", "site", "line_no", "line.*")
+    hashed = docs.select(row_key(docs), site_hash, F.octet_length("text"), F.transform(bare, fingerprint))
+    document = ["key", "site", "text_bytes"]
+    numbered = hashed.toDF(*document, "lines").select(*document, F.posexplode_outer("lines").alias("line_no", "line"))
+    return numbered.where("line IS NOT NULL").select(*document, "line_no", "line.*")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
@@ -54,17 +59,23 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10
+    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10, keep_originals: bool = False
 ) -> DataFrame:
     """`docs` without the lines that occur on at least `min_sites` sites, and with their number as `removed_lines`.
 
     Every row stays, with its other columns; one that is called `removed_lines` is replaced. Blank lines stay, a null
     text stays null, and a text of nothing but boilerplate becomes empty. A null site counts as no site, though its
     documents are cleaned too. Repeated rows add no site and are cleaned alike, and ids may be null or repeated.
+
+    An article that many sites carry consists of widespread lines and would vanish from the corpus. With
+    `keep_originals`, each such line stays in one of the texts that consist mostly of them: the one with the smallest
+    id, null being the greatest, and then the smallest hash. It goes from all other texts.
     """
     lines = stored(hash_lines(docs, site), "line-hashes")
     boilerplate = stored(widespread_lines(lines, min_sites, sketch_bits).select(*LINE), "boilerplate")
     hits = lookup(lines.drop("site"), boilerplate, LINE, "left_semi")
+    if keep_originals:
+        hits = _outside_originals(stored(hits.distinct(), "boilerplate-hits"))
     cuts = hits.groupBy("key").agg(F.collect_set("line_no").alias("cut"))
 
     packed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("doc"))
@@ -75,6 +86,14 @@ def remove_boilerplate(
     return joined.select(counted.alias("doc")).select("doc.*")
 
 
+def _outside_originals(hits: DataFrame) -> DataFrame:
+    """The distinct `hits` of widespread lines, less each line's hits in the first syndicated article that has it."""
+    shares = hits.groupBy("key").agg((F.sum("line_bytes") / F.max("text_bytes")).alias("share"))
+    syndicated = lookup(hits, shares.where(F.col("share") > SYNDICATED_SHARE).select("key"), ["key"], "left_semi")
+    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
+    return lookup(hits, syndicated.groupBy(*LINE).agg(first.alias("key")), [*LINE, "key"], "left_anti")
+
+
 def _without_lines(text: Column, cut: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)

@@ -7,7 +7,7 @@ from metricloom.llm.line_dedup import hash_lines, remove_boilerplate, widespread
 from metricloom.llm.queries import boilerplate_removed
 from metricloom.llm.statements import BOILERPLATE_REMOVED
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import ODD_TEXTS, text
 
 
 def test_a_corpus_is_cleaned_as_its_statement_says(spark, corpus):
@@ -37,6 +37,24 @@ def test_only_the_spread_over_sites_makes_a_line_boilerplate(documents):
     assert Counter(cleaned.select("doc_id", "text", "removed_lines", "cut").collect()) == Counter(expected)
 
 
+def test_an_article_that_many_sites_carry_can_stay_in_its_first_copy(documents):
+    article, own = f"Title\n{text('article', 30)}", text("own", 45)
+    cases = [
+        (None, article, "a", "", 2),
+        (7, f"From b\n{article}", "b", f"From b\n{article}", 0),
+        (7, f"From b\n{article}", "b", f"From b\n{article}", 0),
+        (8, f"From c\n{article}\nHome", "c", "From c\nHome", 2),
+        (9, f"{article}\nHome", None, "", 3),
+        # A text that only quotes the article is no copy of it, however often its row is repeated.
+        *[(1, f"{own}\n{article}\nHome", "a", own, 3)] * 3,
+        (2, "Home\nwritten here", "b", "written here", 1),
+        *((3, odd, "a", odd, 0) for odd in ODD_TEXTS),
+    ]
+    docs = documents(*((doc_id, before, None, site) for doc_id, before, site, _, _ in cases))
+    cleaned = remove_boilerplate(docs, min_sites=3, keep_originals=True).select("doc_id", "text", "removed_lines")
+    assert Counter(cleaned.collect()) == Counter((doc_id, after, removed) for doc_id, _, _, after, removed in cases)
+
+
 def test_rough_sketches_still_decide_exactly_and_only_close_calls_are_counted(spark):
     spreads = [10, 100, *range(290, 311), 1500]
     lines = f"array_join(filter(array({', '.join(map(str, spreads))}), spread -> id < spread), '\n')"

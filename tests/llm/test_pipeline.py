@@ -32,6 +32,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, documents,
     assert sorted(pieces.collect()) == [(n, crc_of(token_ids(body) + [1])) for n, body in bodies.items()]
 
 
+def test_one_copy_of_an_article_on_many_sites_outlives_line_dedup(spark, documents, folder):
+    article = f"{text('opening', 20)}\n{text('body', 60)}"
+    docs = documents(*((n, article, "aa", f"site {n}") for n in range(12)))
+    assert corpus_pipeline.strip_boilerplate(spark, docs, folder).select("doc_id", "text").collect() == [(0, article)]
+
+
 @pytest.mark.parametrize(
     ("name", "remaining"),
     [("language_id", 3), ("line_dedup", 6), ("near_dedup", 4), ("decontamination", 6), ("packing", 6)],
