@@ -18,7 +18,7 @@ from metricloom.queries.index import QUERIES
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import HttpTransport, RecordingTransport, Transport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import ConfiguredExport, ReportExport
+from metricloom.streaming.exports import ConfiguredExport, RegisteredExport, ReportExport
 from metricloom.streaming.job import StreamJob
 from metricloom.streaming.updates import PublishedSeries
 
@@ -56,7 +56,11 @@ def push_configured(inputs: Inputs, args: argparse.Namespace) -> None:
 def stream(inputs: Inputs, args: argparse.Namespace) -> None:
     """Export and send reports as their rows arrive, until interrupted."""
     streams = {table: inputs.stream(table) for table in args.options.source_tables}
-    _follow(ReportExport(streams, inputs["processes"], args.output, _transport(args), args.options, args.gateway), args)
+    settings = inputs["processes"], args.output, _transport(args), args.options, args.gateway
+    if args.options.registered_only:
+        _follow(RegisteredExport(streams, inputs.stream("collector_events"), *settings), args)
+    else:
+        _follow(ReportExport(streams, *settings), args)
 
 
 def stream_configured(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -118,8 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--own-collectors", action=switch, default=True, help="collect the applications' samples")
     exporting.add_argument("--jmx-config", type=Path, metavar="YAML", help="allow-list, lower-casing and rules")
     exporting.add_argument("--timestamps", action="store_true", help="stamp samples with the time of their report")
-    in_batch = argparse.ArgumentParser(add_help=False, parents=[exporting])
-    in_batch.add_argument("--registered-only", action="store_true", help="honour the events of collectors")
+    exporting.add_argument("--registered-only", action="store_true", help="honour the events of collectors")
 
     configuring = argparse.ArgumentParser(add_help=False)
     configuring.add_argument(
@@ -143,12 +146,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(export, in_batch).add_argument("--text", action="store_true", help="also write exposition text files")
+    command(export, exporting).add_argument("--text", action="store_true", help="also write exposition text files")
     command(series, naming)
-    daily = command(backfill, in_batch)
+    daily = command(backfill, exporting)
     daily.add_argument("--max-days", type=int, help="stop after this many days")
     daily.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="the first day to leave for later")
-    command(push, in_batch, sending, addressing)
+    command(push, exporting, sending, addressing)
     command(push_configured, configuring, sending)
     for live in (
         command(stream, exporting, sending, addressing),
@@ -186,7 +189,7 @@ def _export_options(args: argparse.Namespace) -> ExportOptions:
             jmx=args.jmx,
             own_collectors=args.own_collectors,
             timestamps=args.timestamps,
-            registered_only="registered_only" in args and args.registered_only,
+            registered_only=args.registered_only,
             beans=_jmx_options(args.jmx_config),
         )
     return options

@@ -19,6 +19,7 @@ READING_KEY = (*SCOPE, "metric_name")
 ATTRIBUTE_KEY = (*SCOPE, "attr_seq")
 SAMPLE_KEY = (*SCOPE, *INSTANCE, "sample_seq")
 UPDATE_KEY = ("process_id", "seq")
+EVENT_KEY = ("process_id", "event_id")
 # The tables that an export collects from.
 SOURCE_KEYS = {"readings": READING_KEY, "jmx_attributes": ATTRIBUTE_KEY, "samples": SAMPLE_KEY}
 

@@ -9,7 +9,7 @@ from metricloom.queries.common import FULL_EXPORT, SAMPLE, present, with_quantil
 from metricloom.session import fresh_folder
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import ConfiguredExport, JmxExport, ReportExport
+from metricloom.streaming.exports import ConfiguredExport, JmxExport, RegisteredExport, ReportExport
 from metricloom.streaming.pushes import GroupSessions, ServedFamilies
 from metricloom.streaming.revisions import CollectorRegistry, ThresholdAlerts
 from metricloom.streaming.spool import LineLoader
@@ -26,6 +26,16 @@ def stream_export_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(_exported(spark, data_dir, FULL_EXPORT.source_tables), *SAMPLE_KEY, *SAMPLE, "timestamp_ms", *GROUP)
 
 
+def stream_export_registered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full export of what registered collectors provide, with their events as a fourth stream."""
+    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "registered-stream")
+    streams = {table: inputs.stream(table) for table in FULL_EXPORT.source_tables}
+    events, recorder = inputs.stream("collector_events"), RecordingTransport(f"{folder}/recorded")
+    job = RegisteredExport(streams, events, inputs["processes"], folder, recorder, FULL_EXPORT)
+    job.report()
+    return present(job.samples.read(), *SAMPLE_KEY, *SAMPLE, "timestamp_ms", *GROUP)
+
+
 def stream_export_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every process exported as a stream under its own settings and filter, with the gateway that it pushes to."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "stream-configured")

@@ -1,23 +1,26 @@
 """Exporting reports as their rows arrive."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.model import ATTRIBUTE_KEY, SCOPE, SOURCE_KEYS
+from metricloom.model import ATTRIBUTE_KEY, EVENT_KEY, SCOPE, SOURCE_KEYS
 from metricloom.operators import export
+from metricloom.operators.collectors import registered_sources
 from metricloom.operators.decorate import report_times
 from metricloom.operators.exposition import push_requests
 from metricloom.operators.families import last_families
 from metricloom.operators.jmx import malformed_beans
-from metricloom.operators.skew import drop_copies, first_per_key
+from metricloom.operators.skew import drop_copies, first_per_key, lookup
 from metricloom.options import ExportOptions, Gateway, JmxConfigs, JmxOptions, MetricFilter
 from metricloom.plans.fleet import ConfiguredFleet, store_routes
-from metricloom.session import side_by_side
+from metricloom.session import materialize, side_by_side
 from metricloom.sinks.delivery import StreamDelivery
-from metricloom.sinks.table import Table, report_bucket
+from metricloom.sinks.table import Table, process_bucket, report_bucket
 from metricloom.sinks.transport import Transport
 from metricloom.streaming.job import StreamJob
 
@@ -49,26 +52,28 @@ class ReportStream(StreamJob):
     def with_gateways(self, requests: DataFrame) -> DataFrame:
         """Add each request's `gateway_url`."""
 
+    def withdrawn(self, sources: export.Sources) -> DataFrame | None:
+        """The reports whose earlier samples go even if none take their place. New rows alone never empty a report."""
+        return None
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.reusable(self._changed_reports(batch)) as reports:
             if self.rows.exists and reports.isEmpty():
                 return
-            sources = {
-                table: reports.where(f"{table} IS NOT NULL").select(*SCOPE, f"{table}.*") for table in self.tables
-            }
+            sources = {table: _unwrapped(reports, table) for table in self.tables}
             side_by_side(self.spark, partial(self._publish, sources), partial(self._quarantine, sources))
             # Stored last: until then, a restart takes the batch's rows for new and does everything again.
-            self.rows.upsert(reports.where("is_new").drop("is_new"))
+            self.rows.upsert(reports.where("is_new AND row_key IS NOT NULL").drop("is_new"))
 
     def _changed_reports(self, batch: DataFrame) -> DataFrame:
-        """All distinct rows of the reports to which the batch adds one."""
-        known = self.rows.matching(batch, SCOPE).withColumn("is_new", F.lit(False))
-        rows = first_per_key(known.unionByName(batch.withColumn("is_new", F.lit(True))), ROW_KEY, "is_new")
+        """All distinct rows of the reports to which the batch adds one. A row without a key only reopens its report."""
+        rows = _merged(self.rows.matching(batch, SCOPE), batch, ROW_KEY)
         changed = F.max("is_new").over(Window.partitionBy(*SCOPE))
         return rows.withColumn("changed", changed).where("changed").drop("changed")
 
     def _publish(self, sources: export.Sources) -> None:
-        requests = self.with_gateways(push_requests(self.samples.upsert(self.exported(sources))))
+        samples = self.samples.upsert(self.exported(sources), covering=self.withdrawn(sources))
+        requests = self.with_gateways(push_requests(samples))
         self.delivery.send(requests.join(report_times(*sources.values()), list(SCOPE)))
 
     def _quarantine(self, sources: export.Sources) -> None:
@@ -92,7 +97,7 @@ class ReportExport(ReportStream):
     ):
         options.check(processes.sparkSession)
         if options.registered_only:
-            raise ValueError("only batch exports can honour the registrations of collectors")
+            raise ValueError("registered_only needs the stream of collector events that a RegisteredExport takes")
         super().__init__(streams, folder, transport)
         self.processes, self.options, self.gateway = processes, options, gateway
 
@@ -107,6 +112,57 @@ class ReportExport(ReportStream):
         return requests.withColumn("gateway_url", F.lit(self.gateway.url))
 
 
+class RegisteredExport(ReportExport):
+    """Exports only what registered collectors provide, following a stream of their `events` as well.
+
+    An event may arrive after the reports that it bears on. Those are exported and sent again, and one that is left
+    without a collector loses its samples. A batch replays the events of just the processes that it touches.
+    """
+
+    history: DataFrame
+
+    def __init__(
+        self,
+        streams: export.Sources,
+        events: DataFrame,
+        processes: DataFrame,
+        folder: str,
+        transport: Transport,
+        options: ExportOptions = ExportOptions(),
+        gateway: Gateway = Gateway(),
+    ):
+        super().__init__(streams, processes, folder, transport, replace(options, registered_only=False), gateway)
+        self.event_stream = events
+        self.events = Table(self.spark, f"{folder}/events", EVENT_KEY, bucket=process_bucket())
+        self.scopes = Table(self.spark, f"{folder}/scopes", SCOPE, bucket=process_bucket())
+
+    def changes(self) -> DataFrame:
+        return self.source.unionByName(_wrapped(self.event_stream, "event", EVENT_KEY), allowMissingColumns=True)
+
+    def exported(self, sources: export.Sources) -> DataFrame:
+        return super().exported(registered_sources(sources, self.history))
+
+    def withdrawn(self, sources: export.Sources) -> DataFrame:
+        return report_times(*sources.values())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with self.reusable(batch) as arrived:
+            rows, events = arrived.where("event IS NULL").drop("event"), _unwrapped(arrived, "event")
+            known = self.events.matching(arrived, ["process_id"], like=events)
+            merged = materialize(_merged(known, events, EVENT_KEY))
+            self.history, new = merged.drop("is_new"), merged.where("is_new").drop("is_new")
+            super().apply(rows.unionByName(self._reopened_by(new), allowMissingColumns=True), batch_id)
+            self.scopes.upsert(rows.select(*SCOPE).distinct())
+            # Stored last: until then, a restart takes the events for new and reopens the same reports.
+            self.events.upsert(new)
+
+    def _reopened_by(self, events: DataFrame) -> DataFrame:
+        """The reports of earlier batches that were made at or after one of their process's `events`."""
+        earliest = events.groupBy("process_id").agg(F.min("snapshot_id").alias("since"))
+        made = self.scopes.matching(earliest, ["process_id"], like=events.select(*SCOPE))
+        return materialize(lookup(made, earliest, ["process_id"]).where("snapshot_id >= since").select(*SCOPE))
+
+
 class ConfiguredExport(ReportStream):
     """Exports each process of a `ConfiguredFleet` to its own gateway. Settings are resolved once per start."""
 
@@ -168,11 +224,22 @@ class JmxExport(StreamJob):
             self.quarantine.upsert(malformed_beans(attributes))
 
 
+def _merged(known: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key, which `is_new` unless it was known."""
+    rows = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    return first_per_key(rows, key, "is_new")
+
+
 def _one_stream(streams: export.Sources) -> DataFrame:
-    """The rows of all sources: each has its scope, its key within that, and the rest in a column named by its table."""
+    wrapped = (_wrapped(streams[table], table, SOURCE_KEYS[table]) for table in sorted(streams))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+def _wrapped(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+    """Each row as its scope, its `key` within that, and the rest in the column `name`."""
+    row_key = f"to_json(struct({', '.join(column for column in key if column not in SCOPE)})) AS row_key"
+    return rows.selectExpr(*SCOPE, row_key, f"struct(* EXCEPT ({', '.join(SCOPE)})) AS {name}")
 
-    def wrapped(table: str) -> DataFrame:
-        row_key = f"to_json(struct({', '.join(SOURCE_KEYS[table][len(SCOPE) :])})) AS row_key"
-        return streams[table].selectExpr(*SCOPE, row_key, f"struct(* EXCEPT ({', '.join(SCOPE)})) AS {table}")
 
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(wrapped, sorted(streams)))
+def _unwrapped(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(f"{name} IS NOT NULL").select(*SCOPE, f"{name}.*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.analytics.series import HEAP_USAGE, gauge_points, threshold_alerts
-from metricloom.model import READING_KEY, SERIES
+from metricloom.model import EVENT_KEY, READING_KEY, SERIES
 from metricloom.operators.collectors import registered_collectors, since_last_clear
 from metricloom.operators.ordered import snapshot_slices
 from metricloom.operators.skew import drop_copies
@@ -59,7 +59,7 @@ class CollectorRegistry(StreamJob):
 
     def __init__(self, events: DataFrame, folder: str):
         super().__init__(events, folder)
-        self.events = Table(self.spark, f"{folder}/events", ["process_id", "event_id"], bucket=process_bucket())
+        self.events = Table(self.spark, f"{folder}/events", EVENT_KEY, bucket=process_bucket())
         self.collectors = Table(self.spark, f"{folder}/collectors", ["process_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

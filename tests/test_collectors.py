@@ -55,6 +55,7 @@ def test_an_export_of_registered_collectors_starts_with_the_built_in_ones(spark,
     instance = itemgetter("collector_seq", "origin")
     expected = [row for rows in rivals.values() for row in rows if instance(row) == max(map(instance, rows))]
     assert_same_rows(exports.export_registered(spark, fleet), expected)
+    assert_same_rows(streams.stream_export_registered(spark, fleet), expected)
 
 
 def registration(position: float, collector: int, *names: str) -> dict:

@@ -20,7 +20,7 @@ from metricloom.queries.common import FULL_EXPORT, present
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import Inputs
-from metricloom.streaming.exports import ConfiguredExport, JmxExport, ReportExport
+from metricloom.streaming.exports import ConfiguredExport, JmxExport, RegisteredExport, ReportExport
 from metricloom.streaming.job import StreamJob
 from metricloom.streaming.pushes import GroupSessions, ServedFamilies
 from metricloom.streaming.revisions import CollectorRegistry, ThresholdAlerts
@@ -109,6 +109,35 @@ def test_three_streams_that_advance_at_different_speeds(spark, inputs, tmp_path)
     assert_as_stated(job.samples.read(), inputs, "export_once")
 
 
+def test_late_collector_events_revise_the_reports_from_their_own_on(spark, table, arrivals, tmp_path):
+    (readings, add_readings), (events, add_events) = arrivals("readings"), arrivals("collector_events")
+    recorder = RecordingTransport(str(tmp_path / "recorded"))
+
+    def reading(number: int) -> dict:
+        report = {"process_id": 1, "snapshot_id": number, "reported_at": START + timedelta(seconds=number)}
+        return report | {"kind": "counter", "metric_name": "a", "metric_count": number}
+
+    def event(number: int, kind: str) -> dict:
+        return {"event_id": number, "process_id": 1, "snapshot_id": number, "event_kind": kind, "collector_seq": 0}
+
+    def exported_after_restart() -> list[int]:
+        job = RegisteredExport({"readings": readings}, events, table("processes"), str(tmp_path / "out"), recorder)
+        job.report()
+        return sorted(row.snapshot_id for row in job.samples.read().collect())
+
+    add_readings(*map(reading, range(1, 6)))
+    add_events(event(3, "unregister"))
+    assert exported_after_restart() == [1, 2]
+
+    add_events(event(2, "clear"), event(3, "unregister"), event(5, "register"), event(5, "register"))
+    with stopped_before_commit("events"):
+        exported_after_restart()
+    add_readings(reading(6))
+    assert exported_after_restart() == [1, 5, 6]
+    sent = [request.snapshot_id for request in recorder.requests(spark).orderBy("send_order").collect()]
+    assert sent == [1, 2, 5, 5, 6]
+
+
 def test_jmx_export(inputs, run_in_pieces):
     processes = inputs["processes"]
     job = run_in_pieces(
