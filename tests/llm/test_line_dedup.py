@@ -2,22 +2,34 @@ import re
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 
 from metricloom.llm.line_dedup import hash_lines, remove_boilerplate, widespread_lines
 from metricloom.llm.queries import boilerplate_removed
-from metricloom.llm.statements import BOILERPLATE_REMOVED
+from metricloom.llm.statements import BOILERPLATE_REMOVED, BOILERPLATE_REMOVED_OUTSIDE_ORIGINALS
+from metricloom.llm.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, text
 
 
-def test_a_corpus_is_cleaned_as_its_statement_says(spark, corpus):
+def stated(corpus: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
-        expected = database.sql(BOILERPLATE_REMOVED).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def test_a_corpus_is_cleaned_as_its_statement_says(spark, corpus):
+    expected = stated(corpus, BOILERPLATE_REMOVED)
     assert sum(expected["removed_lines"].to_pylist()) > 100
     assert_same_rows(boilerplate_removed(spark, corpus), expected)
 
 
+def test_a_corpus_keeps_the_originals_that_its_statement_says(spark, corpus):
+    cleaned = remove_boilerplate(read_table(spark, corpus, "documents"), keep_originals=True)
+    expected = stated(corpus, BOILERPLATE_REMOVED_OUTSIDE_ORIGINALS)
+    assert_same_rows(cleaned.select(expected.column_names), expected)
+
+
 def test_only_the_spread_over_sites_makes_a_line_boilerplate(documents):
     cases = [
         (1, "Home\nmine\n\n Home\r\nown", "a", "mine\n\nown", 2),
