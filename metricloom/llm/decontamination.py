@@ -1,12 +1,11 @@
 """Finding benchmark items inside training documents, also when they were reformatted or slightly edited.
 
-Windows about as long as the items slide over every document. A window whose SimHash lies within a Hamming radius
-of a window of an item is a candidate. The stretch of the document that lines up with the whole item is then compared
-with it exactly, by the weighted Jaccard similarity of their shingles.
+Every shingle of every document is looked up in an index of the items' shingles. A stretch can only reach a similarity
+of `s` if its document holds that share of the item's weight, so the documents that do are the candidates and no match
+is lost. Their stretches are then compared with the item exactly, by the weighted Jaccard similarity of their shingles.
 
-Items of similar length share one window size, a little shorter than they are. An item is indexed at as many offsets
-as the windows step at a time, so a verbatim copy always meets one of them exactly. The benchmark is the query set:
-it is broadcast in blocks of bounded size, each block is one scan, and no document is shuffled.
+The benchmark is the query set: it is broadcast in blocks of bounded size, each block is one scan, and no document
+is shuffled.
 """
 
 from collections.abc import Iterator
@@ -18,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from metricloom.llm.arrays import GOLDEN, as_lists, owners_of, portions, text_slices
-from metricloom.llm.hamming import HammingIndex, WindowHasher
+from metricloom.llm.arrays import GOLDEN, as_lists, bounds_of, owners_of, portions, ranges, text_slices
 from metricloom.llm.tables import row_key, stored, valid_text
 from metricloom.llm.words import shingle_hashes, split_terms
 from metricloom.operators.skew import lookup
@@ -27,8 +25,12 @@ from metricloom.operators.skew import lookup
 MATCH_SCHEMA = """
     key STRUCT<doc_id: BIGINT, text_hash: BIGINT>,
     item_id BIGINT, similarity DOUBLE, first_term BIGINT, n_terms BIGINT"""
-LONGEST_STRIDE = 15
-TERMS_AT_ONCE = 1 << 16
+ENTRIES_PER_TERM = 16
+HITS_AT_ONCE = 1 << 20
+# A table of flags for this many bits of a hash turns most shingles away before the index is searched.
+SIEVE_BITS = 23
+# Similarities are rounded to nine places, so bounds on them leave this much room.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -39,50 +41,57 @@ class Matching:
     one block of items, at about 12 bytes an entry.
     """
 
-    radius: int = 8
     shingle_terms: int = 3
     min_similarity: float = 0.5
     min_terms: int = 5
     block_entries: int = 8_000_000
 
 
-def window_shape(n_terms: int) -> tuple[int, int]:
-    """The size and the stride of the windows that find an item. Sizes are odd, so no bit of a SimHash is a tie."""
-    rung = 1
-    while (higher := (3 * rung + 1) // 2) <= n_terms:
-        rung = higher
-    size = (rung - min(max(rung // 6, 1), LONGEST_STRIDE)) | 1
-    return size, rung - size + 1
-
-
 class ItemBlock:
-    """The search structures of a block of items, which are built on the executors."""
+    """The search structures of a block of items with shingles of one width, which are built on the executors."""
 
     def __init__(self, items: list[dict], matching: Matching):
-        self.matching = matching
+        self.matching, self.width = matching, _width(items[0], matching)
+        self.floor = max(matching.min_similarity - ROUNDING, ROUNDING)
         self.item_ids = pa.array([item["item_id"] for item in items], pa.int64())
-        self.lengths = np.array([len(item["terms"]) for item in items])
-        self.shapes = sorted({window_shape(length) for length in self.lengths.tolist()})
-        windows, fingerprints = [], []
+        self.shingles, self.weights, self.needed, listed = [], [], np.zeros(len(items)), []
         for number, item in enumerate(items):
-            size, stride = window_shape(len(item["terms"]))
-            offsets = range(min(len(item["terms"]) - size + 1, 3 * stride))
-            fingerprints.append(WindowHasher(np.array(item["terms"]).view(np.uint64), size).fingerprints(offsets, size))
-            windows += [(number, offset, size) for offset in offsets]
-        self.window_item, self.window_offset, self.window_size = np.array(windows).T
-        self.index = HammingIndex(np.concatenate(fingerprints), matching.radius)
-
-        owners = owners_of(np.array([len(item["shingles"]) for item in items]))
-        shingles = np.concatenate([item["shingles"] for item in items]).view(np.uint64)
-        weights = np.concatenate([item["weights"] for item in items])
+            shingles, weights = np.array(item["shingles"]), np.array(item["weights"])
+            if self.width < matching.shingle_terms:
+                shingles, _ = self._shingled(np.array(item["terms"]).view(np.uint64), np.array([0, self.width]))
+            # The wording that most items share has the longest lists. Up to half of the weight that a match needs
+            # is therefore credited to every document instead of being looked up, which can only add candidates.
+            needed, order = self.floor * weights.sum(), np.argsort(weights)
+            credited = (np.cumsum(weights[order]) <= needed / 2)[np.argsort(order)]
+            self.needed[number] = needed - weights[credited].sum()
+            self.shingles.append(shingles)
+            self.weights.append(weights)
+            listed.append(~credited)
+
+        shingles, entries = np.concatenate(self.shingles), np.flatnonzero(np.concatenate(listed))
+        entries = entries[np.argsort(shingles[entries])]
+        self.entry_item = owners_of(np.array([len(own) for own in self.shingles]))[entries]
+        self.entry_weight = np.concatenate(self.weights)[entries]
+        self.known, self.first_entry, self.n_entries = np.unique(
+            shingles[entries], return_index=True, return_counts=True
+        )
+        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self.sieve[self.known & (len(self.sieve) - 1)] = True
+
+        self.lengths = np.array([len(item["terms"]) for item in items])
+        owners, weights = owners_of(np.array([len(own) for own in self.shingles])), np.concatenate(self.weights)
         self.item_weight = np.bincount(owners, weights)
-        self.shingle_keys, order = np.unique(_paired(owners, shingles), return_index=True)
+        self.shingle_keys, order = np.unique(_paired(owners, shingles.view(np.uint64)), return_index=True)
         self.shingle_weight = weights[order]
 
     def matches(self, keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         terms = split_terms(texts)
         hashes, bounds = terms.hashes(), terms.bounds
-        for text, item, start in self._candidates(hashes, bounds):
+        shingles, edges = self._shingled(hashes, bounds)
+        for text, number in self._candidates(shingles, edges):
+            hits = np.flatnonzero(np.isin(shingles[edges[text] : edges[text + 1]], self.shingles[number]))
+            start = bounds[text] + np.unique(hits[:, None] - np.arange(self.lengths[number]))
+            text, item = np.full(len(start), text), np.full(len(start), number)
             first = np.maximum(start, bounds[text])
             sizes = np.minimum(start + self.lengths[item], bounds[text + 1]) - first
             similarity = self._similarity(hashes, item, first, sizes)
@@ -90,22 +99,25 @@ class ItemBlock:
             found = pa.record_batch(columns, ["key", "item_id", "similarity", "first_term", "n_terms"])
             yield found.filter(pa.array(similarity >= self.matching.min_similarity))
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """Arrays of texts, of items, and of the terms at which the items would begin."""
-        longest = self.shapes[-1][0]
-        for origin in range(0, len(hashes), TERMS_AT_ONCE):
-            stretch = hashes[origin : origin + TERMS_AT_ONCE + longest]
-            hasher, found = WindowHasher(stretch, longest), [np.empty((3, 0), np.int64)]
-            for size, stride in self.shapes:
-                starts = range(0, min(TERMS_AT_ONCE, len(stretch) - size + 1), stride)
-                for asked, window in self.index.search(hasher.fingerprints(starts, size)):
-                    start = origin + stride * asked
-                    text = np.searchsorted(bounds, start, "right") - 1
-                    valid = (self.window_size[window] == size) & (start + size <= bounds[text + 1])
-                    aligned = start - self.window_offset[window]
-                    found.append(np.stack([text, self.window_item[window], aligned])[:, valid])
-            distinct = np.unique(np.hstack(found), axis=1)
-            yield from (distinct[:, some] for some in portions(self.lengths[distinct[1]], 16 * TERMS_AT_ONCE))
+    def _shingled(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shingles, bounds = shingle_hashes(hashes, bounds[:-1], np.diff(bounds), self.width)
+        return shingles.view(np.int64), bounds
+
+    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """In order, each text with each item of which it holds enough weight for a match."""
+        places = np.flatnonzero(self.sieve[shingles & (len(self.sieve) - 1)])
+        codes = np.searchsorted(self.known, shingles[places]) % len(self.known)
+        hits = (np.searchsorted(bounds, places, "right") - 1) * len(self.known) + codes
+        texts, codes = np.divmod(np.unique(hits[self.known[codes] == shingles[places]]), len(self.known))
+        sizes = self.n_entries[codes]
+        for whole in portions(np.bincount(texts, sizes).astype(np.int64), HITS_AT_ONCE):
+            some = slice(*np.searchsorted(texts, [whole.start, whole.stop]))
+            entries = ranges(self.first_entry[codes[some]], sizes[some])
+            pairs = np.repeat(texts[some], sizes[some]) * len(self.needed) + self.entry_item[entries]
+            pairs, pair = np.unique(pairs, return_inverse=True)
+            text, item = np.divmod(pairs, len(self.needed))
+            enough = np.bincount(pair, self.entry_weight[entries]) >= self.needed[item]
+            yield from zip(text[enough].tolist(), item[enough].tolist())
 
     def _similarity(self, hashes: np.ndarray, item: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         shingles, bounds = shingle_hashes(hashes, first, sizes, self.matching.shingle_terms)
@@ -122,6 +134,11 @@ def _paired(numbers: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return shingles + numbers.astype(np.uint64) * GOLDEN
 
 
+def _width(item: dict, matching: Matching) -> int:
+    """An item that is shorter than a shingle is one shingle of its own length."""
+    return min(len(item["terms"]), matching.shingle_terms)
+
+
 def prepare_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each distinct searchable item with the hashes of its `terms`, and its distinct `shingles` with their `weights`.
 
@@ -204,12 +221,12 @@ def with_long_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
 
 
 def _blocks(items: DataFrame, matching: Matching) -> Iterator[list[dict]]:
-    """The items in blocks of bounded size, by length, so that each block needs few window sizes."""
-    per_window, block, entries = HammingIndex.entries_per_fingerprint(matching.radius), [], 0
+    """The items in blocks of bounded size, each with shingles of one width."""
+    block, entries = [], 0
     for item in map(Row.asDict, items.orderBy(F.size("terms"), "item_id").toLocalIterator()):
-        size, stride = window_shape(len(item["terms"]))
-        needed = min(len(item["terms"]) - size + 1, 3 * stride) * per_window + 10 * len(item["terms"])
-        if block and entries + needed > matching.block_entries:
+        needed = ENTRIES_PER_TERM * len(item["terms"])
+        full = entries + needed > matching.block_entries
+        if block and (full or _width(item, matching) != _width(block[0], matching)):
             yield block
             block, entries = [], 0
         block.append(item)

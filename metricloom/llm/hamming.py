@@ -11,6 +11,16 @@ BITS = 64
 # The 64 bits are searched as three blocks, which begin and end here.
 BLOCK_EDGES = (0, 21, 42, 64)
 CANDIDATES_AT_ONCE = 1 << 20
+LONGEST_STRIDE = 15
+
+
+def window_shape(n_terms: int) -> tuple[int, int]:
+    """The size and the stride of the windows that find an item. Sizes are odd, so no bit of a SimHash is a tie."""
+    rung = 1
+    while (higher := (3 * rung + 1) // 2) <= n_terms:
+        rung = higher
+    size = (rung - min(max(rung // 6, 1), LONGEST_STRIDE)) | 1
+    return size, rung - size + 1
 
 
 class WindowHasher:

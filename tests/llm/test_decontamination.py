@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from metricloom.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated, window_shape
-from metricloom.llm.hamming import HammingIndex, WindowHasher
+from metricloom.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated
+from metricloom.llm.hamming import HammingIndex, WindowHasher, window_shape
 from metricloom.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, edited, prose, text
 
@@ -16,6 +16,15 @@ def items(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "item_id BIGINT, text STRING").coalesce(1)
 
 
+def jaccard(words: list[str], others: list[str]) -> float:
+    left, right = (set(zip(side, side[1:], side[2:])) for side in (words, others))
+    return round(len(left & right) / len(left | right), 9)
+
+
+def numbered(texts: list[list[str]]) -> list[tuple[int, str]]:
+    return list(enumerate(map(" ".join, texts)))
+
+
 @pytest.mark.parametrize("size", [1, 11, 255, 257])
 def test_window_fingerprints_are_the_majority_of_each_bit(size):
     features = np.random.default_rng(0).integers(0, 2**64, 900, np.uint64) | np.uint64(0xFF00)
@@ -69,12 +78,37 @@ def test_most_edited_copies_are_found_but_no_shuffled_one(documents, items):
     assert len(leaks) >= 54 and all(leak.key.doc_id == leak.item_id and 0.88 < leak.similarity < 1 for leak in leaks)
 
 
+def test_every_copy_with_a_window_at_the_threshold_is_found_despite_insertions_and_deletions(documents, items):
+    changes = [(length, *edit) for length in range(15, 60) for edit in [(3, 0), (5, 0), (8, 0), (0, 3)]]
+    originals, copies, expected = [], [], {}
+    for n, (length, inserted, deleted) in enumerate(changes):
+        words, middle = prose(n, length), length // 2
+        changed = words[:middle] + prose("inserted", inserted) + words[middle + deleted :]
+        copy = prose("before", 20 + n % 7) + changed + prose("after", 20)
+        originals.append(words)
+        copies.append(copy)
+        if (best := max(jaccard(words, copy[at : at + length]) for at in range(len(copy)))) >= 0.5:
+            expected[n, n] = best
+    leaks = find_leaks(documents(*numbered(copies)), items(*numbered(originals))).collect()
+    found = {(leak.key.doc_id, leak.item_id): leak.similarity for leak in leaks}
+    assert len(expected) > 140
+    assert [pair for pair, best in expected.items() if found.get(pair, 0) < best] == []
+
+
+def test_items_that_are_shorter_than_a_shingle_are_found(documents, items):
+    originals = [prose(length, length) for length in (5, 6, 20)]
+    docs = documents(*numbered([["before", *words, "after"] for words in originals]))
+    leaks = find_leaks(docs, items(*numbered(originals)), Matching(shingle_terms=8))
+    found = leaks.select("key.doc_id", "item_id", "first_term", "n_terms", "similarity").collect()
+    assert sorted(found) == [(n, n, 1, len(words), 1.0) for n, words in enumerate(originals)]
+
+
 def test_the_wording_that_items_share_weighs_less(documents, items):
     template = prose("template", 30)
     benchmark = items(*((n, " ".join(template + prose(n, 10))) for n in range(40)))
     docs = documents((1, " ".join(prose("before", 30) + template + prose("other", 30))))
     shared = 28 / (1 + log(40))
-    [row] = flag_contaminated(docs, benchmark, Matching(radius=11, min_similarity=0.1)).collect()
+    [row] = flag_contaminated(docs, benchmark, Matching(min_similarity=0.1)).collect()
     assert row.similarity == pytest.approx(shared / (shared + 20))
 
 
