@@ -3,6 +3,7 @@
 Every shingle of every document is looked up in an index of the items' shingles. A stretch can only reach a similarity
 of `s` if its document holds that share of the item's weight, so the documents that do are the candidates and no match
 is lost. Their stretches are then compared with the item exactly, by the weighted Jaccard similarity of their shingles.
+A stretch runs from one shared shingle to another, so the words around a quote do not count against it.
 
 The benchmark is the query set: it is broadcast in blocks of bounded size, each block is one scan, and no document
 is shuffled.
@@ -11,13 +12,16 @@ is shuffled.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from metricloom.llm.arrays import GOLDEN, as_lists, bounds_of, owners_of, portions, ranges, text_slices
+from metricloom.llm.arrays import as_lists, bounds_of, owners_of, portions, ranges, text_slices
+from metricloom.llm.stretches import Stretches
 from metricloom.llm.tables import row_key, stored, valid_text
 from metricloom.llm.words import shingle_hashes, split_terms
 from metricloom.operators.skew import lookup
@@ -78,26 +82,19 @@ class ItemBlock:
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
         self.sieve[self.known & (len(self.sieve) - 1)] = True
 
-        self.lengths = np.array([len(item["terms"]) for item in items])
-        owners, weights = owners_of(np.array([len(own) for own in self.shingles])), np.concatenate(self.weights)
-        self.item_weight = np.bincount(owners, weights)
-        self.shingle_keys, order = np.unique(_paired(owners, shingles.view(np.uint64)), return_index=True)
-        self.shingle_weight = weights[order]
-
     def matches(self, keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        terms = split_terms(texts)
-        hashes, bounds = terms.hashes(), terms.bounds
-        shingles, edges = self._shingled(hashes, bounds)
-        for text, number in self._candidates(shingles, edges):
-            hits = np.flatnonzero(np.isin(shingles[edges[text] : edges[text + 1]], self.shingles[number]))
-            start = bounds[text] + np.unique(hits[:, None] - np.arange(self.lengths[number]))
-            text, item = np.full(len(start), text), np.full(len(start), number)
-            first = np.maximum(start, bounds[text])
-            sizes = np.minimum(start + self.lengths[item], bounds[text + 1]) - first
-            similarity = self._similarity(hashes, item, first, sizes)
-            columns = [keys.take(text), self.item_ids.take(item), similarity, first - bounds[text], sizes]
-            found = pa.record_batch(columns, ["key", "item_id", "similarity", "first_term", "n_terms"])
-            yield found.filter(pa.array(similarity >= self.matching.min_similarity))
+        terms, found = split_terms(texts), []
+        shingles, bounds = self._shingled(terms.hashes(), terms.bounds)
+        for text, pairs in groupby(self._candidates(shingles, bounds), itemgetter(0)):
+            stretches = Stretches(shingles[bounds[text] : bounds[text + 1]])
+            for _, item in pairs:
+                best = stretches.closest(self.shingles[item], self.weights[item], self.floor)
+                if best and best.similarity >= self.matching.min_similarity:
+                    found.append((text, item, best.similarity, best.first, best.size + self.width - 1))
+        if found:
+            text, item, *measures = map(np.array, zip(*found))
+            columns = [keys.take(text), self.item_ids.take(item), *measures]
+            yield pa.record_batch(columns, ["key", "item_id", "similarity", "first_term", "n_terms"])
 
     def _shingled(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shingles, bounds = shingle_hashes(hashes, bounds[:-1], np.diff(bounds), self.width)
@@ -119,20 +116,6 @@ class ItemBlock:
             enough = np.bincount(pair, self.entry_weight[entries]) >= self.needed[item]
             yield from zip(text[enough].tolist(), item[enough].tolist())
 
-    def _similarity(self, hashes: np.ndarray, item: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        shingles, bounds = shingle_hashes(hashes, first, sizes, self.matching.shingle_terms)
-        stretch = owners_of(np.diff(bounds))
-        once = np.sort(np.unique(_paired(stretch, shingles), return_index=True)[1])
-        stretch, keys = stretch[once], _paired(item[stretch[once]], shingles[once])
-        place = np.searchsorted(self.shingle_keys, keys) % len(self.shingle_keys)
-        shared = self.shingle_keys[place] == keys
-        common = np.bincount(stretch, self.shingle_weight[place] * shared)
-        return np.round(common / (self.item_weight[item] + np.bincount(stretch, ~shared)), 9)
-
-
-def _paired(numbers: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    return shingles + numbers.astype(np.uint64) * GOLDEN
-
 
 def _width(item: dict, matching: Matching) -> int:
     """An item that is shorter than a shingle is one shingle of its own length."""

@@ -103,13 +103,45 @@ def test_items_that_are_shorter_than_a_shingle_are_found(documents, items):
     assert sorted(found) == [(n, n, 1, len(words), 1.0) for n, words in enumerate(originals)]
 
 
+def test_the_words_around_a_partial_quote_do_not_count_against_it(documents, items):
+    quotes = [(59, 39), (59, 33), (30, 20), (30, 17), (40, 24), (30, 16), (30, 15)]
+    originals = [prose(n, length) for n, (length, _) in enumerate(quotes)]
+    docs = [prose("a", 50) + words[5 : 5 + size] + prose("b", 50) for words, (_, size) in zip(originals, quotes)]
+    leaks = find_leaks(documents(*numbered(docs)), items(*numbered(originals)))
+    found = leaks.select("key.doc_id", "item_id", "first_term", "n_terms", "similarity").collect()
+    scored = [(n, n, 50, size, round((size - 2) / (length - 2), 9)) for n, (length, size) in enumerate(quotes)]
+    assert sorted(found) == scored[:-1]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+def test_the_reported_stretch_is_the_best_of_all_also_in_repetitive_texts(documents, items, threshold):
+    chance, originals, docs, expected = random.Random(0), [], [], []
+    for n in range(120):
+        vocabulary = [f"w{n}x{number}" for number in range(chance.choice([2, 3, 5, 40]))]
+        words, doc = chance.choices(vocabulary, k=chance.randint(5, 24)), []
+        for _ in range(4):
+            at = chance.randrange(len(words) - 2)
+            doc += words[at : at + chance.randint(3, 14)]
+            doc += chance.choices([*vocabulary, "other"], k=chance.randint(0, 3)) * chance.choice([1, 1, 8])
+        originals.append(words)
+        docs.append(doc)
+        shared = [at for at in range(len(doc) - 2) if jaccard(words, doc[at : at + 3])]
+        spans = [(first, last + 3) for first in shared for last in shared if first <= last]
+        rank, first, size = min((-jaccard(words, doc[first:end]), first, end - first) for first, end in spans)
+        if -rank >= threshold:
+            expected.append((n, n, first, size, -rank))
+    leaks = find_leaks(documents(*numbered(docs)), items(*numbered(originals)), Matching(min_similarity=threshold))
+    assert 30 < len(expected) < len(docs)
+    assert sorted(leaks.select("key.doc_id", "item_id", "first_term", "n_terms", "similarity").collect()) == expected
+
+
 def test_the_wording_that_items_share_weighs_less(documents, items):
     template = prose("template", 30)
     benchmark = items(*((n, " ".join(template + prose(n, 10))) for n in range(40)))
     docs = documents((1, " ".join(prose("before", 30) + template + prose("other", 30))))
     shared = 28 / (1 + log(40))
     [row] = flag_contaminated(docs, benchmark, Matching(min_similarity=0.1)).collect()
-    assert row.similarity == pytest.approx(shared / (shared + 20))
+    assert row.similarity == pytest.approx(shared / (shared + 10))
 
 
 def test_odd_rows_on_both_sides(documents, items):
