@@ -44,9 +44,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, or a long line of one, since its other lines may be gone by now.
+    """Drop the documents that hold a benchmark item, a long line of one, or its first and last lines in a row.
 
-    Null and empty texts stay. Rows with a null or repeated id are judged each by its own text.
+    An item's other lines may be gone by now. Null and empty texts stay. Rows with a null or repeated id are judged
+    each by its own text.
     """
     benchmark = decontamination.with_long_lines(read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs.select(DOCUMENT_COLUMNS), benchmark)

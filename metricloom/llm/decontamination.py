@@ -198,9 +198,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def with_long_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
-    """The items and, under the same ids, their long lines: what is left of an item once other lines were removed."""
-    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
-    return benchmark.select("item_id", "text").union(lines.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words))
+    """The items and, under the same ids, what is left of an item once other lines were removed.
+
+    That is each long line, and the first and last lines joined. Those two can share their lines with the text around
+    a quote, so they stay where the lines between them go as boilerplate.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    split = benchmark.select("item_id", lines.alias("lines"))
+    single = split.select("item_id", F.explode("lines").alias("text"))
+    long_lines = single.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words)
+    ends = F.concat_ws("\n", F.element_at("lines", 1), F.element_at("lines", -1))
+    joined_ends = split.where(F.size("lines") > 2).select("item_id", ends)
+    return benchmark.select("item_id", "text").union(long_lines).union(joined_ends)
 
 
 def _blocks(items: DataFrame, matching: Matching) -> Iterator[list[dict]]:

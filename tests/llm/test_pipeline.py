@@ -38,6 +38,16 @@ def test_one_copy_of_an_article_on_many_sites_outlives_line_dedup(spark, documen
     assert corpus_pipeline.strip_boilerplate(spark, docs, folder).select("doc_id", "text").collect() == [(0, article)]
 
 
+@pytest.mark.parametrize("sites", [3, 12])
+def test_an_item_with_short_outer_lines_is_dropped_however_many_sites_quote_it(spark, documents, tmp_path, sites):
+    item, folder = "\n".join([text("first", 4), text("middle", 30), text("last", 3)]), str(tmp_path)
+    benchmark = pa.table({"item_id": [1, 2, 3], "text": [item, None, "\n \n\n"]})
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
+    quoting = [(n, f"{text(n, 40)} {item} {text(100 + n, 40)}", "aa", f"site {n}") for n in range(sites)]
+    docs = corpus_pipeline.strip_boilerplate(spark, documents(*quoting, (50, text(50, 40), "aa", "site 0")), folder)
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).select("doc_id").collect() == [(50,)]
+
+
 @pytest.mark.parametrize(
     ("name", "remaining"),
     [("language_id", 3), ("line_dedup", 6), ("near_dedup", 4), ("decontamination", 6), ("packing", 6)],
