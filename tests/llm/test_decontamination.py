@@ -135,6 +135,15 @@ def test_the_reported_stretch_is_the_best_of_all_also_in_repetitive_texts(docume
     assert sorted(leaks.select("key.doc_id", "item_id", "first_term", "n_terms", "similarity").collect()) == expected
 
 
+def test_a_quote_of_the_end_of_a_long_item_is_found(documents, items):
+    quotes = [(length, length * percent // 100) for length in range(200, 451, 10) for percent in (55, 72)]
+    originals = [[f"w{n}x{place}" for place in range(length)] for n, (length, _) in enumerate(quotes)]
+    docs = [prose("before", 150) + words[-size:] + prose("after", 20) for words, (_, size) in zip(originals, quotes)]
+    leaks = find_leaks(documents(*numbered(docs)), items(*numbered(originals)))
+    found = leaks.select("key.doc_id", "item_id", "first_term", "n_terms").collect()
+    assert sorted(found) == [(n, n, 150, size) for n, (_, size) in enumerate(quotes)]
+
+
 def test_the_wording_that_items_share_weighs_less(documents, items):
     template = prose("template", 30)
     benchmark = items(*((n, " ".join(template + prose(n, 10))) for n in range(40)))
