@@ -6,20 +6,20 @@ same order. Speculative execution would break that order and should stay off.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import SECOND, floor_time
 from metricloom.model import SCOPE
 from metricloom.operators.ordered import running_sum, scan
-from metricloom.operators.skew import first_per_key, lookup
-from metricloom.session import materialize
+from metricloom.operators.skew import hot_keys, task_count
+from metricloom.session import materialize, side_by_side
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import Request, Transport
 
@@ -27,38 +27,45 @@ from metricloom.sinks.transport import Request, Transport
 WAVE_SIZE = 10_000
 # A task serves each gateway on this many connections of its own, and keeps so many open in all.
 LANES_PER_GATEWAY, OPEN_LANES = 4, 32
-RECEIPT_COLUMNS = [name for name in Request._fields if name != "body"]
+BODY_BYTES_PER_TASK = 96 * 1024 * 1024
 REPORT_ORDER = ("reported_at", *SCOPE)
 ADDRESSED = ("destination", *REPORT_ORDER, "job", "http_method", "url", "body")
 
 
-def address_requests(requests: DataFrame, times: DataFrame) -> DataFrame:
-    """Add `url`, `destination` and `send_order` to stored `push_requests` that have a `gateway_url`.
+def address_requests(requests: DataFrame) -> DataFrame:
+    """Add `url` and `destination` to `push_requests` that have a `gateway_url` and a `reported_at`."""
+    destination = F.to_json(F.struct("gateway_url", "job", F.sort_array("group_key").alias("key")))
+    url = F.concat("gateway_url", "request_path")
+    return requests.withColumns({"url": url, "destination": destination}).select(*ADDRESSED)
 
-    Requests are ordered by their `report_times`. Only keys are numbered, and the bodies join them afterwards.
-    """
-    numbers = _numbered(_addressed(requests.join(times, list(SCOPE))).drop("body"))
-    return numbers.join(requests.select(*SCOPE, "body"), list(SCOPE)).select("destination", *Request._fields)
 
+def send(addressed: DataFrame, transport: Transport, tasks: int) -> DataFrame:
+    """Receipts with an `outcome`. Requests go out whenever the result is computed, so store it exactly once.
 
-def send(addressed: DataFrame, transport: Transport) -> DataFrame:
-    """Receipts with an `outcome`. Requests go out whenever the result is computed, so store it exactly once."""
+    A column `note`, if there is one, is handed on to the receipts.
+    """
     lane = F.concat_ws(" ", F.substring_index("url", "/", 3), F.pmod(F.crc32("destination"), LANES_PER_GATEWAY))
-    queues = addressed.repartition("destination").sortWithinPartitions("send_order")
-    schema = queues.selectExpr(*RECEIPT_COLUMNS, "string(NULL) AS outcome").schema
-    return queues.select(*Request._fields, lane.alias("lane")).mapInArrow(partial(_send_partition, transport), schema)
+    columns = [*Request._fields, *({"note"} & set(addressed.columns)), lane.alias("lane")]
+    queues = addressed.repartition(tasks, "destination").sortWithinPartitions("send_order").select(*columns)
+    schema = queues.drop("body", "lane").selectExpr("*", "string(NULL) AS outcome").schema
+    return queues.mapInArrow(partial(_send_partition, transport), schema)
 
 
 def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size: int = WAVE_SIZE) -> DataFrame:
     """Send every request that has no receipt for its URL in `folder` yet, and return all receipts.
 
+    Requests are numbered in the order of their reports, unless they bring a `send_order`.
     A busy destination is served in waves of `wave_size`. That bounds both the work of a task and what
     a restart has to repeat, since each wave's receipts are stored before the next one begins.
     """
     receipts = Table(addressed.sparkSession, f"{folder}/receipts", [*SCOPE, "url"])
-    if receipts.exists:
-        addressed = addressed.join(receipts.read(), [*SCOPE, "url"], "left_anti")
-    _send_waves(_in_waves(addressed, wave_size), transport, folder, receipts)
+    earlier = receipts.read() if receipts.exists else None
+
+    def unsent(queue: DataFrame) -> DataFrame:
+        return queue if earlier is None else queue.join(earlier, [*SCOPE, "url"], "left_anti")
+
+    for wave in _waves(addressed, unsent, transport, folder, wave_size):
+        receipts.upsert(wave)
     return receipts.read()
 
 
@@ -71,46 +78,67 @@ class StreamDelivery:
 
     def __init__(self, spark: SparkSession, folder: str, transport: Transport, wave_size: int = WAVE_SIZE):
         self.folder, self.transport, self.wave_size = folder, transport, wave_size
+        self.requests = Table(spark, f"{folder}/requests")
         self.receipts = Table(spark, f"{folder}/receipts", SCOPE)
         self.destinations = Table(spark, f"{folder}/destinations", ["destination"], bucket=F.crc32("destination") % 16)
 
     def send(self, requests: DataFrame) -> None:
         """Send `push_requests` that have a `gateway_url` and a `reported_at`, in waves, and store their receipts."""
-        addressed = materialize(_addressed(requests))
+        addressed = self.requests.replace(address_requests(requests))
         newest = self.destinations.matching(addressed, ["destination"], addressed.withColumn("send_order", F.lit(0)))
         position = F.struct(*REPORT_ORDER)
         reached = addressed.groupBy("destination").agg(F.max(position).alias("reached"))
         overtaken = newest.join(reached, "destination").where(position > F.col("reached"))
-        queue = _in_waves(_numbered(addressed.unionByName(overtaken.select(*ADDRESSED))), self.wave_size)
-        counted_on = lookup(queue, newest.selectExpr("destination", "send_order AS sent"), ["destination"], "left")
-        outbox = counted_on.withColumn("send_order", F.expr("send_order + coalesce(sent, 0)")).drop("sent")
-        sent = _send_waves(outbox, self.transport, self.folder, self.receipts)
-        self.destinations.upsert(first_per_key(sent.drop("wave"), ["destination"], F.desc("send_order")))
-
-
-def _addressed(requests: DataFrame) -> DataFrame:
-    destination = F.to_json(F.struct("gateway_url", "job", F.sort_array("group_key").alias("key")))
-    url = F.concat("gateway_url", "request_path")
-    return requests.withColumns({"url": url, "destination": destination}).select(*ADDRESSED)
-
-
-def _numbered(addressed: DataFrame) -> DataFrame:
-    """Ten seconds hold only a few reports of each sender, however large a backlog is."""
-    slices = floor_time("reported_at", 10 * SECOND)
+        ends = reached.join(newest, "destination", "left").select(
+            "destination",
+            F.expr("coalesce(send_order, 0) AS sent"),
+            F.greatest("reached", F.when(F.isnotnull("send_order"), position)).alias("last"),
+        )
+
+        def counted_on(queue: DataFrame) -> DataFrame:
+            """A destination's last request comes back with its receipt, which spares a search through all bodies."""
+            note = F.when(position == F.col("last"), F.struct(*ADDRESSED))
+            changes = {"send_order": F.expr("send_order + sent"), "note": note}
+            return queue.join(ends, "destination", "left").withColumns(changes).drop("sent", "last")
+
+        due, last_requests = addressed.unionByName(overtaken.select(*ADDRESSED)), []
+        for wave in map(materialize, _waves(due, counted_on, self.transport, self.folder, self.wave_size)):
+            self.receipts.upsert(wave.drop("note"))
+            last_requests.append(wave.where("note IS NOT NULL").select("note.*", "send_order"))
+        self.destinations.upsert(reduce(DataFrame.union, last_requests))
+
+
+def _numbered(addressed: DataFrame, slices: Column | None = None) -> DataFrame:
+    if "send_order" in addressed.columns:
+        return addressed
     return scan(addressed, ["destination"], REPORT_ORDER, slices, send_order=running_sum(F.lit(1)))
 
 
-def _in_waves(numbered: DataFrame, wave_size: int) -> DataFrame:
-    return numbered.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}"))
+def _waves(
+    addressed: DataFrame, finish: Callable[[DataFrame], DataFrame], transport: Transport, folder: str, wave_size: int
+) -> Iterator[DataFrame]:
+    """The receipts of one wave after another. `finish` may change or drop requests once they are numbered.
 
-
-def _send_waves(requests: DataFrame, transport: Transport, folder: str, receipts: Table) -> DataFrame:
-    """Store the requests by wave, send one wave after another, and return the requests as they were stored."""
-    outbox = Table(receipts.spark, f"{folder}/outbox", partition_by=["wave"])
-    stored = outbox.replace(requests.hint("rebalance", "wave"))
-    for wave in sorted(row.wave for row in stored.select("wave").distinct().collect()) or [0]:
-        receipts.upsert(send(stored.where(f"wave = {wave}"), transport))
-    return stored
+    Destinations that one wave can serve come first. They are numbered by the task that sends to them, so their bodies
+    are shuffled once. The requests of busier ones are numbered by many tasks, and wait in an outbox by wave.
+    """
+    spark = addressed.sparkSession
+    loads = (F.coalesce(F.sum(F.octet_length("body")), F.lit(0)) / BODY_BYTES_PER_TASK).alias("loads")
+    busy, tasks = side_by_side(
+        spark,
+        lambda: hot_keys(addressed, ["destination"], more_than=wave_size),
+        lambda: task_count(spark, addressed.agg(loads).first().loads),
+    )
+    quiet = addressed if busy is None else addressed.where(~busy)
+    yield send(finish(_numbered(quiet.repartition(tasks, "destination"))), transport, tasks)
+    if busy is None:
+        return
+    # Ten seconds hold only a few reports of each sender, however large a backlog is.
+    numbered = _numbered(addressed.where(busy), floor_time("reported_at", 10 * SECOND))
+    queue = finish(numbered.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}")))
+    stored = Table(spark, f"{folder}/outbox", partition_by=["wave"]).replace(queue.hint("rebalance", "wave"))
+    for wave, size in sorted(stored.groupBy("wave").agg(loads).collect()):
+        yield send(stored.where(f"wave = {wave}"), transport, task_count(spark, size))
 
 
 def _send_partition(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +151,8 @@ def _send_partition(transport: Transport, batches: Iterator[pa.RecordBatch]) ->
     with ThreadPoolExecutor(OPEN_LANES) as pool:
         for batch in batches:
             lanes = defaultdict(list)
-            for place, row in enumerate(batch.to_pylist()):
+            for place, row in enumerate(batch.select([*Request._fields, "lane"]).to_pylist()):
                 lanes[row.pop("lane")].append((place, Request(**row)))
             answers = sorted(chain.from_iterable(pool.map(send_lane, lanes.values())))
             outcomes = pa.array(["delivered" if accepted else "failed" for _, accepted in answers], pa.string())
-            yield batch.select(RECEIPT_COLUMNS).append_column("outcome", outcomes)
+            yield batch.drop_columns(["body", "lane"]).append_column("outcome", outcomes)

@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.model import ATTRIBUTE_KEY, EVENT_KEY, SCOPE, SOURCE_KEYS
 from metricloom.operators import export
-from metricloom.operators.collectors import registered_sources
 from metricloom.operators.decorate import report_times
 from metricloom.operators.exposition import push_requests
-from metricloom.operators.families import last_families
 from metricloom.operators.jmx import malformed_beans
+from metricloom.operators.reports import Reports
 from metricloom.operators.skew import drop_copies, first_per_key, lookup
 from metricloom.options import ExportOptions, Gateway, JmxConfigs, JmxOptions, MetricFilter
 from metricloom.plans.fleet import ConfiguredFleet, store_routes
@@ -45,36 +44,51 @@ class ReportStream(StreamJob):
         self.receipts = self.delivery.receipts
 
     @abstractmethod
-    def exported(self, sources: export.Sources) -> DataFrame:
+    def exported(self, sources: export.Sources, reports: Reports) -> DataFrame:
         """The routed samples of whole reports without copies."""
 
     @abstractmethod
     def with_gateways(self, requests: DataFrame) -> DataFrame:
-        """Add each request's `gateway_url`."""
+        """Add the `gateway_url` of each row's process."""
 
-    def withdrawn(self, sources: export.Sources) -> DataFrame | None:
+    def withdrawn(self, changed: DataFrame) -> DataFrame | None:
         """The reports whose earlier samples go even if none take their place. New rows alone never empty a report."""
         return None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self.reusable(self._changed_reports(batch)) as reports:
-            if self.rows.exists and reports.isEmpty():
+        rows = _flagged(self.rows.matching(batch, SCOPE).drop("row_key"), batch)
+        reports = Reports.of(rows)
+        with self.reusable(self._changed_reports(reports.gather(rows))) as changed:
+            if self.rows.exists and changed.isEmpty():
                 return
-            sources = {table: _unwrapped(reports, table) for table in self.tables}
-            side_by_side(self.spark, partial(self._publish, sources), partial(self._quarantine, sources))
+            sources = {table: _unwrapped(changed, table) for table in self.tables}
+            side_by_side(self.spark, partial(self._publish, sources, reports), partial(self._quarantine, sources))
             # Stored last: until then, a restart takes the batch's rows for new and does everything again.
-            self.rows.upsert(reports.where("is_new AND row_key IS NOT NULL").drop("is_new"))
+            self._remember(changed.where(F.col("is_new") & self._has_content()), reports.tasks)
 
-    def _changed_reports(self, batch: DataFrame) -> DataFrame:
-        """All distinct rows of the reports to which the batch adds one. A row without a key only reopens its report."""
-        rows = _merged(self.rows.matching(batch, SCOPE), batch, ROW_KEY)
-        changed = F.max("is_new").over(Window.partitionBy(*SCOPE))
-        return rows.withColumn("changed", changed).where("changed").drop("changed")
+    def _has_content(self) -> Column:
+        return F.expr(" OR ".join(f"{table} IS NOT NULL" for table in self.tables))
 
-    def _publish(self, sources: export.Sources) -> None:
-        samples = self.samples.upsert(self.exported(sources), covering=self.withdrawn(sources))
-        requests = self.with_gateways(push_requests(samples))
-        self.delivery.send(requests.join(report_times(*sources.values()), list(SCOPE)))
+    def _changed_reports(self, rows: DataFrame) -> DataFrame:
+        """All distinct rows of the reports that have a new one. A row without content only reopens its report."""
+        key = [*SCOPE, "has_content", *(field for table in self.tables for field in _key_fields(table))]
+        distinct = first_per_key(rows.withColumn("has_content", self._has_content()), key, "is_new")
+        changed = F.max("is_new").over(Window.partitionBy(*SCOPE))
+        return distinct.withColumn("changed", changed).where("changed").drop("changed", "has_content")
+
+    def _publish(self, sources: export.Sources, reports: Reports) -> None:
+        times = materialize(report_times(*sources.values()))
+        samples = self.exported(sources, reports.in_place(times))
+        self.samples.upsert(samples, covering=self.withdrawn(times))
+        # Not built from the stored samples, which would have to be shuffled back into reports.
+        self.delivery.send(push_requests(samples).join(self.with_gateways(times), list(SCOPE)))
+
+    def _remember(self, rows: DataFrame, tasks: int) -> None:
+        """The `row_key` repeats the longest field of a row, so it is spelled out after the shuffle."""
+        keys = (f"IF({it} IS NULL, NULL, to_json(struct({', '.join(_key_fields(it))})))" for it in self.tables)
+        by_bucket = rows.repartitionByRange(tasks, report_bucket(), *SCOPE)
+        keyed = by_bucket.select(*SCOPE, F.coalesce(*map(F.expr, keys)).alias("row_key"), *sorted(self.tables))
+        self.rows.upsert(keyed, rebalance=False)
 
     def _quarantine(self, sources: export.Sources) -> None:
         if "jmx_attributes" in sources:
@@ -104,9 +118,8 @@ class ReportExport(ReportStream):
     def prepare(self) -> None:
         self.routes = store_routes(self.processes, self.folder, self.options)
 
-    def exported(self, sources: export.Sources) -> DataFrame:
-        collected = export.collect_samples(sources, self.options, has_copies=False).repartition(*SCOPE)
-        return export.route_samples(last_families(collected), self.routes, self.options.labels)
+    def exported(self, sources: export.Sources, reports: Reports) -> DataFrame:
+        return export.export_reports(sources, reports, self.routes, self.options, has_copies=False)
 
     def with_gateways(self, requests: DataFrame) -> DataFrame:
         return requests.withColumn("gateway_url", F.lit(self.gateway.url))
@@ -137,19 +150,19 @@ class RegisteredExport(ReportExport):
         self.scopes = Table(self.spark, f"{folder}/scopes", SCOPE, bucket=process_bucket())
 
     def changes(self) -> DataFrame:
-        return self.source.unionByName(_wrapped(self.event_stream, "event", EVENT_KEY), allowMissingColumns=True)
+        return self.source.unionByName(_wrapped(self.event_stream, "event"), allowMissingColumns=True)
 
-    def exported(self, sources: export.Sources) -> DataFrame:
-        return super().exported(registered_sources(sources, self.history))
+    def exported(self, sources: export.Sources, reports: Reports) -> DataFrame:
+        return export.export_reports(sources, reports, self.routes, self.options, self.history, has_copies=False)
 
-    def withdrawn(self, sources: export.Sources) -> DataFrame:
-        return report_times(*sources.values())
+    def withdrawn(self, changed: DataFrame) -> DataFrame:
+        return changed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self.reusable(batch) as arrived:
+        with self.adopted(batch) as arrived:
             rows, events = arrived.where("event IS NULL").drop("event"), _unwrapped(arrived, "event")
             known = self.events.matching(arrived, ["process_id"], like=events)
-            merged = materialize(_merged(known, events, EVENT_KEY))
+            merged = materialize(first_per_key(_flagged(known, events), EVENT_KEY, "is_new"))
             self.history, new = merged.drop("is_new"), merged.where("is_new").drop("is_new")
             super().apply(rows.unionByName(self._reopened_by(new), allowMissingColumns=True), batch_id)
             self.scopes.upsert(rows.select(*SCOPE).distinct())
@@ -185,8 +198,8 @@ class ConfiguredExport(ReportStream):
     def prepare(self) -> None:
         self.fleet = self._resolve()
 
-    def exported(self, sources: export.Sources) -> DataFrame:
-        return self.fleet.export(sources["readings"], sources["jmx_attributes"], has_copies=False)
+    def exported(self, sources: export.Sources, reports: Reports) -> DataFrame:
+        return self.fleet.export(sources["readings"], sources["jmx_attributes"], has_copies=False, reports=reports)
 
     def with_gateways(self, requests: DataFrame) -> DataFrame:
         return self.fleet.with_gateways(requests)
@@ -224,21 +237,24 @@ class JmxExport(StreamJob):
             self.quarantine.upsert(malformed_beans(attributes))
 
 
-def _merged(known: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each key, which `is_new` unless it was known."""
-    rows = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-    return first_per_key(rows, key, "is_new")
+def _flagged(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Both kinds of rows, told apart by `is_new`."""
+    return known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
 
 
 def _one_stream(streams: export.Sources) -> DataFrame:
-    wrapped = (_wrapped(streams[table], table, SOURCE_KEYS[table]) for table in sorted(streams))
+    wrapped = (_wrapped(streams[table], table) for table in sorted(streams))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
 
 
-def _wrapped(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-    """Each row as its scope, its `key` within that, and the rest in the column `name`."""
-    row_key = f"to_json(struct({', '.join(column for column in key if column not in SCOPE)})) AS row_key"
-    return rows.selectExpr(*SCOPE, row_key, f"struct(* EXCEPT ({', '.join(SCOPE)})) AS {name}")
+def _wrapped(rows: DataFrame, name: str) -> DataFrame:
+    """Each row as its scope, and the rest in the column `name`."""
+    return rows.selectExpr(*SCOPE, f"struct(* EXCEPT ({', '.join(SCOPE)})) AS {name}")
+
+
+def _key_fields(table: str) -> list[str]:
+    """What tells the wrapped rows of a source apart within their scope."""
+    return [f"{table}.{column}" for column in SOURCE_KEYS[table] if column not in SCOPE]
 
 
 def _unwrapped(rows: DataFrame, name: str) -> DataFrame:

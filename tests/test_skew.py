@@ -106,7 +106,7 @@ def test_a_lookup_between_aggregates_of_its_key_is_split(spark, plan_of):
 def test_the_export_scans_each_table_once_and_stays_in_the_jvm(spark, ordinary_fleet, plan_of):
     plan = plan_of(exported_samples(Inputs(spark, ordinary_fleet), FULL_EXPORT))
     assert plan.count("ReadSchema") == 4
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 4
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
