@@ -17,6 +17,7 @@ from tests.comparing import assert_same_rows, run_sql
 # How often a query may shuffle its input rows for one of its outputs.
 SHUFFLES = {
     "stream_export_registered": 1,
+    "stream_export_all": 1,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}
