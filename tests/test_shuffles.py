@@ -18,6 +18,7 @@ from tests.comparing import assert_same_rows, run_sql
 SHUFFLES = {
     "stream_export_registered": 1,
     "stream_export_all": 1,
+    "export_registered": 3,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}
