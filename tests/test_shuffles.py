@@ -20,6 +20,7 @@ SHUFFLES = {
     "stream_export_all": 1,
     "export_registered": 3,
     "stream_export_configured": 1,
+    "stream_export": 1,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}
