@@ -21,6 +21,7 @@ SHUFFLES = {
     "export_registered": 3,
     "stream_export_configured": 1,
     "stream_export": 1,
+    "push_deliver": 3,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}

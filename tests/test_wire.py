@@ -145,6 +145,16 @@ def test_a_restart_sends_the_rest_in_order_and_repeats_no_finished_wave(spark, t
     assert recorder.receipts(receipts).count() == 60
 
 
+def test_busy_and_quiet_destinations_are_numbered_alike_and_only_busy_ones_wait(spark, tmp_path):
+    requests = spark.range(14, numPartitions=3).selectExpr(
+        "IF(id < 10, 'busy', 'quiet') AS destination", "timestamp_seconds(100 - 4 * id) AS reported_at",
+        "1L AS process_id", "id AS snapshot_id", "'j' AS job", "'POST' AS http_method", "'url' AS url", "'' AS body",
+    )
+    receipts = deliver(requests, RecordingTransport(str(tmp_path / "recorded")), str(tmp_path), wave_size=4)
+    assert [row.send_order for row in receipts.orderBy("snapshot_id").collect()] == [*range(10, 0, -1), 4, 3, 2, 1]
+    assert Table(spark, tmp_path / "outbox").read().groupBy("destination").count().collect() == [("busy", 10)]
+
+
 def test_http_transport_posts_once_and_survives_failures(monkeypatch):
     connect = MagicMock()
     connect.return_value.getresponse.side_effect = [MagicMock(status=202), TimeoutError(), MagicMock(status=400)]
