@@ -22,6 +22,7 @@ SHUFFLES = {
     "stream_export_configured": 1,
     "stream_export": 1,
     "push_deliver": 3,
+    "exposition_lint": 3,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}
