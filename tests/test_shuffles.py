@@ -23,6 +23,7 @@ SHUFFLES = {
     "stream_export": 1,
     "push_deliver": 3,
     "exposition_lint": 3,
+    "import_push_requests": 3,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}

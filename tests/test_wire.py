@@ -13,12 +13,14 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.errors import PythonException
 
-from metricloom.functions.wire import request_path
+from metricloom.functions.labels import labels_text
+from metricloom.functions.wire import request_path, sample_head
 from metricloom.model import LABELS_TYPE
 from metricloom.operators.exposition import exposition_lines
 from metricloom.operators.families import dedup_families
 from metricloom.plans.publish import run_exposition, run_import
 from metricloom.queries import exports
+from metricloom.session import materialize
 from metricloom.sinks.delivery import deliver
 from metricloom.sinks.table import Table
 from metricloom.sinks.text import ExpositionFolder
@@ -253,6 +255,26 @@ def test_requests_are_parsed_line_by_line(spark, tmp_path):
     assert rejected.select("line_no", "raw_line").collect() == list(enumerate(lines, 1))[6:]
 
 
+def test_an_import_sets_aside_only_the_malformed_lines(spark, tmp_path, monkeypatch):
+    set_aside = MagicMock(side_effect=materialize)
+    monkeypatch.setattr("metricloom.plans.publish.materialize", set_aside)
+    # The overflowing timestamp and the line broken in two are made up for this test.
+    bodies = ['a{k=",é{",e="",} 1 9223372036854775807\n', "b 2\nb 2 9223372036854775808\n", 'c{k="\n",} 3\n']
+    requests = spark.createDataFrame([("/metrics/job/j", body) for body in bodies], ["request_path", "body"])
+    lines = run_import(requests, str(tmp_path))
+    assert [call.args[0].count() for call in set_aside.call_args_list] == [3]
+    assert sorted(lines.groupBy("job", "status").count().collect()) == [("j", "loaded", 2), ("j", "malformed", 3)]
+    assert lines.where("sample_name = 'a'").first().sample_labels == [("k", ",é{"), ("e", "")]
+
+
+def test_label_lists_of_any_length_are_printed_whole(spark):
+    lists = [[(f"k{at}", str(at)) for at in range(size)] for size in range(1, 10)]
+    rows = spark.createDataFrame([(it,) for it in lists], f"labels {LABELS_TYPE}").selectExpr("labels", "'m' AS name")
+    for labels, text, head in rows.select("labels", labels_text("labels"), sample_head("name", "labels")).collect():
+        assert text == ",".join(f"{name}={value}" for name, value in labels)
+        assert head == "m{" + "".join(f'{name}="{value}",' for name, value in labels) + "}"
+
+
 def test_importing_requests_gives_back_the_samples_with_valid_names(spark, fleet):
     columns = """process_id, snapshot_id, job, group_key,
         family_name, sample_name, sample_labels, sample_value, timestamp_ms"""
