@@ -24,6 +24,7 @@ SHUFFLES = {
     "push_deliver": 3,
     "exposition_lint": 3,
     "import_push_requests": 3,
+    "push_configured": 2,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}
