@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from metricloom.functions.times import utc_date
 from metricloom.model import ATTRIBUTE_KEY, FAMILY, SCOPE
 from metricloom.operators.decorate import report_times
-from metricloom.operators.export import Sources, collect_samples, route_samples
-from metricloom.operators.families import last_families
+from metricloom.operators.export import Sources, export_reports
 from metricloom.operators.jmx import malformed_beans
-from metricloom.operators.skew import lookup
+from metricloom.operators.reports import Reports
 from metricloom.options import ExportOptions
-from metricloom.plans.export import enabled_sources, visible
+from metricloom.plans.export import enabled_sources, honoured_events
 from metricloom.plans.fleet import store_routes
 from metricloom.session import side_by_side
 from metricloom.sinks.table import Table
@@ -115,15 +114,16 @@ def run_backfill(
     # Listed after the intake, so that no file that the calendar knows is missing.
     sources = enabled_sources(inputs, options)
 
-    def exported(rows: Sources, day: date | None) -> DataFrame:
-        winners = last_families(collect_samples(visible(rows, inputs, options), options))
-        return route_samples(winners, routes, options.labels).withColumn("report_date", F.lit(day).cast("date"))
+    def exported(rows: Sources, reports: Reports, day: date | None) -> DataFrame:
+        samples = export_reports(rows, reports, routes, options, honoured_events(inputs, options))
+        return samples.withColumn("report_date", F.lit(day).cast("date"))
 
     for due in [it for it in calendar.due_days(table.batches) if before is None or it.day < before][:max_days]:
-        samples = exported(_rows_of(due, sources, calendar), due.day)
+        rows = _rows_around(due, sources)
+        samples = exported(rows, Reports.of(*rows.values()).only(calendar.reports_of(due)), due.day)
         write = table.upsert if due.has_revisions else table.append
         write(samples, batch=f"{due.day.isoformat()}@{due.intakes[-1]}")
-    return table.read() if table.exists else exported(sources, None).limit(0)
+    return table.read() if table.exists else exported(sources, Reports(), None).limit(0)
 
 
 def backfill_summary(samples: DataFrame) -> DataFrame:
@@ -140,8 +140,7 @@ def backfill_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(due: DueDay, sources: Sources, calendar: ReportCalendar) -> Sources:
-    """The rows of a day's due reports. The span of time that those cover lets the scans skip other days."""
+def _rows_around(due: DueDay, sources: Sources) -> Sources:
+    """The rows in the span of time that a day's due reports cover, which lets the scans skip other days."""
     within_span = F.col("reported_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in due.span))
-    reports = calendar.reports_of(due).select(*SCOPE)
-    return {name: lookup(rows.where(within_span), reports, SCOPE, "left_semi") for name, rows in sources.items()}
+    return {name: rows.where(within_span) for name, rows in sources.items()}

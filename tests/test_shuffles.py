@@ -25,6 +25,7 @@ SHUFFLES = {
     "exposition_lint": 3,
     "import_push_requests": 3,
     "push_configured": 2,
+    "export_backfill": 3,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}
