@@ -1,7 +1,6 @@
 """Exporting reports as their rows arrive."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 

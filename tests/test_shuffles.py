@@ -5,12 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metricloom.operators import reports
 from metricloom.operators.export import export_samples
+from metricloom.plans.fleet import ConfiguredFleet
 from metricloom.queries import sql
 from metricloom.queries.index import QUERIES
 from metricloom.sinks.table import Table
+from metricloom.sources.inputs import Inputs
 from metricloom.streaming.job import StreamJob
 from tests.comparing import assert_same_rows, run_sql
 
@@ -26,6 +29,7 @@ SHUFFLES = {
     "import_push_requests": 3,
     "push_configured": 2,
     "export_backfill": 3,
+    "export_configured": 2,
 }
 INPUT_COLUMNS = {"readings", "metric_name", "attr_path", "sample_name"}
 CONVERTED_COLUMNS = {"built_in", "labels", "route", "line", "row_key"}
@@ -88,3 +92,12 @@ def test_a_report_without_a_number_keeps_its_route(table, monkeypatch):
     readings = table("readings", reading, reading | {"snapshot_id": 1})
     samples = export_samples({"readings": readings}, table("processes", {"process_id": 1, "job_namespace": "j"}))
     assert set(samples.select("snapshot_id", "job").collect()) == {(None, "j"), (1, "j")}
+
+
+def test_a_larger_configured_export_gets_more_tasks_and_not_larger_ones(spark, ordinary_fleet, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", 2_000)
+    inputs = Inputs(spark, ordinary_fleet)
+    fleet = ConfiguredFleet(inputs["processes"], inputs["sink_properties"], str(tmp_path))
+    for part in ("snapshot_id % 3 = 0", "true"):
+        samples = fleet.export(inputs["readings"].where(part), inputs["jmx_attributes"].where(part))
+        assert max(count for _, count in samples.groupBy(F.spark_partition_id()).count().collect()) < 4_000
