@@ -12,7 +12,7 @@ from metricloom.operators import export
 from metricloom.operators.decorate import report_times
 from metricloom.operators.exposition import push_requests
 from metricloom.operators.jmx import malformed_beans
-from metricloom.operators.reports import Reports
+from metricloom.operators.reports import STRETCHED_SCOPE, Reports, stretch, with_stretch
 from metricloom.operators.skew import drop_copies, first_per_key, lookup
 from metricloom.options import ExportOptions, Gateway, JmxConfigs, JmxOptions, MetricFilter
 from metricloom.plans.fleet import ConfiguredFleet, store_routes
@@ -70,17 +70,21 @@ class ReportStream(StreamJob):
 
     def _changed_reports(self, rows: DataFrame) -> DataFrame:
         """All distinct rows of the reports that have a new one. A row without content only reopens its report."""
-        key = [*SCOPE, "has_content", *(field for table in self.tables for field in _key_fields(table))]
-        distinct = first_per_key(rows.withColumn("has_content", self._has_content()), key, "is_new")
-        changed = F.max("is_new").over(Window.partitionBy(*SCOPE))
-        return distinct.withColumn("changed", changed).where("changed").drop("changed", "has_content")
+        fields = [field for table in self.tables for field in _key_fields(table)]
+        marked = with_stretch(rows).withColumn("has_content", self._has_content())
+        distinct = first_per_key(marked, [*STRETCHED_SCOPE, "has_content", *fields], "is_new")
+        changed = F.max("is_new").over(Window.partitionBy(*STRETCHED_SCOPE))
+        kept = distinct.withColumn("changed", changed).where("changed").drop("changed", "has_content", "_stretch")
+        # The rows of one series differ in little but their value, so they are smallest to move and store side by side.
+        return kept.sortWithinPartitions("process_id", stretch(), *fields, "snapshot_id")
 
     def _publish(self, sources: export.Sources, reports: Reports) -> None:
         times = materialize(report_times(*sources.values()))
-        samples = self.exported(sources, reports.in_place(times))
+        gathered = reports.in_place(times)
+        samples = self.exported(sources, gathered)
         self.samples.upsert(samples, covering=self.withdrawn(times))
         # Not built from the stored samples, which would have to be shuffled back into reports.
-        self.delivery.send(push_requests(samples).join(self.with_gateways(times), list(SCOPE)))
+        self.delivery.send(gathered.join(push_requests(samples), self.with_gateways(times)))
 
     def _remember(self, rows: DataFrame, tasks: int) -> None:
         """The `row_key` repeats the longest field of a row, so it is spelled out after the shuffle."""
