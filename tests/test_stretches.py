@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from metricloom.operators import reports
 from metricloom.options import ExportOptions
+from metricloom.plans.publish import run_delivery
+from metricloom.sinks.table import Table
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import SCHEMAS, Inputs
 from metricloom.streaming.exports import ReportExport
@@ -71,3 +73,14 @@ def test_a_stream_stores_successive_reports_together(inputs, recorder, tmp_path)
     assert sorted(samples) == [(f"job{process}", at, name, at) for process, at in REPORTS for name in NAMES]
     assert_in_stretches(job.samples.read())
     assert_in_stretches(job.delivery.requests.read())
+
+
+def test_a_collector_may_come_and_go_within_a_stretch(inputs, recorder, tmp_path):
+    options = ExportOptions(jmx=True, registered_only=True)
+    receipts = run_delivery(inputs, str(tmp_path), recorder, options, keep_samples=True)
+    shown = [(process, number) for process, number in REPORTS if process == 2 or not 5 <= number < 21]
+    assert sorted(receipts.select("process_id", "snapshot_id").collect()) == shown
+    samples = Table(inputs.spark, tmp_path / "samples").read()
+    assert sorted(samples.select("process_id", "snapshot_id").collect()) == sorted(shown * len(NAMES))
+    assert_in_stretches(samples)
+    assert_in_stretches(Table(inputs.spark, tmp_path / "requests").read())
