@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metricloom.operators import reports
 from metricloom.options import ExportOptions
@@ -11,7 +12,7 @@ from metricloom.plans.publish import run_delivery
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import SCHEMAS, Inputs
-from metricloom.streaming.exports import ReportExport
+from metricloom.streaming.exports import ConfiguredExport, ReportExport
 from tests.awkward import START
 
 PROCESSES, NUMBERS, NAMES = (1, 2), range(96), ("calls", "queue")
@@ -84,3 +85,14 @@ def test_a_collector_may_come_and_go_within_a_stretch(inputs, recorder, tmp_path
     assert sorted(samples.select("process_id", "snapshot_id").collect()) == sorted(shown * len(NAMES))
     assert_in_stretches(samples)
     assert_in_stretches(Table(inputs.spark, tmp_path / "requests").read())
+
+
+def test_each_report_of_a_configured_stream_has_its_own_timestamp(inputs, recorder, tmp_path):
+    streams = inputs.stream("readings"), inputs.stream("jmx_attributes")
+    job = ConfiguredExport(*streams, inputs["processes"], inputs["sink_properties"], str(tmp_path), recorder)
+    job.report()
+    ages = job.samples.read().select("process_id", "snapshot_id", F.unix_millis(F.lit(START)) - F.col("timestamp_ms"))
+    expected = [(process, at, 1000 * at if process == 1 else None) for process, at in REPORTS for _ in NAMES]
+    assert sorted(ages.collect()) == expected
+    assert_in_stretches(job.samples.read())
+    assert_in_stretches(job.delivery.requests.read())
