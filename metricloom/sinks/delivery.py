@@ -31,6 +31,9 @@ BODY_BYTES_PER_TASK = 96 * 1024 * 1024
 REPORT_ORDER = ("reported_at", *SCOPE)
 ADDRESSED = ("destination", *REPORT_ORDER, "job", "http_method", "url", "body")
 
+# Changes or drops numbered requests. It is given their number of tasks if they are dealt out by destination.
+Finish = Callable[[DataFrame, int | None], DataFrame]
+
 
 def address_requests(requests: DataFrame) -> DataFrame:
     """Add `url` and `destination` to `push_requests` that have a `gateway_url` and a `reported_at`."""
@@ -61,7 +64,7 @@ def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size:
     receipts = Table(addressed.sparkSession, f"{folder}/receipts", [*SCOPE, "url"])
     earlier = receipts.read() if receipts.exists else None
 
-    def unsent(queue: DataFrame) -> DataFrame:
+    def unsent(queue: DataFrame, _tasks: int | None) -> DataFrame:
         return queue if earlier is None else queue.join(earlier, [*SCOPE, "url"], "left_anti")
 
     for wave in _waves(addressed, unsent, transport, folder, wave_size):
@@ -95,11 +98,13 @@ class StreamDelivery:
             F.greatest("reached", F.when(F.isnotnull("send_order"), position)).alias("last"),
         )
 
-        def counted_on(queue: DataFrame) -> DataFrame:
+        def counted_on(queue: DataFrame, tasks: int | None) -> DataFrame:
             """A destination's last request comes back with its receipt, which spares a search through all bodies."""
             note = F.when(position == F.col("last"), F.struct(*ADDRESSED))
             changes = {"send_order": F.expr("send_order + sent"), "note": note}
-            return queue.join(ends, "destination", "left").withColumns(changes).drop("sent", "last")
+            # With another number of tasks on this side, Spark would move the bodies there and back.
+            dealt = ends if tasks is None else ends.repartition(tasks, "destination")
+            return queue.join(dealt, "destination", "left").withColumns(changes).drop("sent", "last")
 
         due, last_requests = addressed.unionByName(overtaken.select(*ADDRESSED)), []
         for wave in map(materialize, _waves(due, counted_on, self.transport, self.folder, self.wave_size)):
@@ -115,7 +120,7 @@ def _numbered(addressed: DataFrame, slices: Column | None = None) -> DataFrame:
 
 
 def _waves(
-    addressed: DataFrame, finish: Callable[[DataFrame], DataFrame], transport: Transport, folder: str, wave_size: int
+    addressed: DataFrame, finish: Finish, transport: Transport, folder: str, wave_size: int
 ) -> Iterator[DataFrame]:
     """The receipts of one wave after another. `finish` may change or drop requests once they are numbered.
 
@@ -130,12 +135,12 @@ def _waves(
         lambda: task_count(spark, addressed.agg(loads).first().loads),
     )
     quiet = addressed if busy is None else addressed.where(~busy)
-    yield send(finish(_numbered(quiet.repartition(tasks, "destination"))), transport, tasks)
+    yield send(finish(_numbered(quiet.repartition(tasks, "destination")), tasks), transport, tasks)
     if busy is None:
         return
     # Ten seconds hold only a few reports of each sender, however large a backlog is.
     numbered = _numbered(addressed.where(busy), floor_time("reported_at", 10 * SECOND))
-    queue = finish(numbered.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}")))
+    queue = finish(numbered.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}")), None)
     stored = Table(spark, f"{folder}/outbox", partition_by=["wave"]).replace(queue.hint("rebalance", "wave"))
     for wave, size in sorted(stored.groupBy("wave").agg(loads).collect()):
         yield send(stored.where(f"wave = {wave}"), transport, task_count(spark, size))

@@ -1,7 +1,10 @@
 """A large export keeps successive reports of a process side by side, and still treats each report on its own."""
 
 from datetime import timedelta
+from itertools import groupby
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +12,13 @@ from pyspark.sql import functions as F
 from metricloom.operators import reports
 from metricloom.options import ExportOptions
 from metricloom.plans.publish import run_delivery
+from metricloom.sinks import delivery
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import RecordingTransport
 from metricloom.sources.inputs import SCHEMAS, Inputs
 from metricloom.streaming.exports import ConfiguredExport, ReportExport
 from tests.awkward import START
+from tests.test_shuffles import shuffled_columns
 
 PROCESSES, NUMBERS, NAMES = (1, 2), range(96), ("calls", "queue")
 REPORTS = [(process, number) for process in PROCESSES for number in NUMBERS]
@@ -96,3 +101,32 @@ def test_each_report_of_a_configured_stream_has_its_own_timestamp(inputs, record
     assert sorted(ages.collect()) == expected
     assert_in_stretches(job.samples.read())
     assert_in_stretches(job.delivery.requests.read())
+
+
+def test_a_stream_remembers_the_rows_of_a_series_side_by_side(inputs, recorder, tmp_path):
+    job = ReportExport({"readings": inputs.stream("readings")}, inputs["processes"], str(tmp_path), recorder)
+    job.report()
+    files = [file for folder in job.rows.plain_folders() for file in Path(folder).rglob("*.parquet")]
+    names = [row["metric_name"] for file in files for row in pq.ParquetFile(file).read()["readings"].to_pylist()]
+    assert len(names) == len(REPORTS) * len(NAMES)
+    assert len(list(groupby(names))) <= len(names) / 8
+
+
+def test_a_small_batch_shuffles_its_bodies_once(inputs, recorder, tmp_path, monkeypatch):
+    shuffles, materialize = [], delivery.materialize
+
+    def noted(wave: DataFrame) -> DataFrame:
+        shuffles.extend(shuffled_columns(wave))
+        return materialize(wave)
+
+    monkeypatch.setattr(delivery, "materialize", noted)
+    inputs.spark.conf.set("spark.sql.shuffle.partitions", inputs.spark.sparkContext.defaultParallelism + 1)
+    requests = inputs.spark.range(3).selectExpr(
+        "1L AS process_id", "id AS snapshot_id", "timestamp_seconds(id) AS reported_at", "'j' AS job",
+        "array(named_struct('name', 'a', 'value', 'b')) AS group_key", "'http://gate.invalid' AS gateway_url",
+        "'POST' AS http_method", "'/metrics' AS request_path", "'' AS body",
+    )
+    stream = delivery.StreamDelivery(inputs.spark, str(tmp_path), recorder)
+    stream.send(requests)
+    assert sorted(stream.receipts.read().select("snapshot_id", "send_order").collect()) == [(0, 1), (1, 2), (2, 3)]
+    assert sum("body" in columns for columns in shuffles) == 1
