@@ -130,3 +130,10 @@ def test_a_small_batch_shuffles_its_bodies_once(inputs, recorder, tmp_path, monk
     stream.send(requests)
     assert sorted(stream.receipts.read().select("snapshot_id", "send_order").collect()) == [(0, 1), (1, 2), (2, 3)]
     assert sum("body" in columns for columns in shuffles) == 1
+
+
+def test_the_requests_of_a_stretch_are_sent_by_their_own_times(inputs, recorder, tmp_path):
+    receipts = recorder.receipts(run_delivery(inputs, str(tmp_path), recorder, ExportOptions(jmx=True)))
+    sent = receipts.select("process_id", "snapshot_id", "send_order").collect()
+    assert sorted(sent) == [(process, number, len(NUMBERS) - number) for process, number in REPORTS]
+    assert_in_stretches(Table(inputs.spark, tmp_path / "requests").read())
