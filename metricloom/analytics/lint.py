@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.labels import sorted_labels
 from metricloom.functions.patterns import matches_whole
-from metricloom.model import SAMPLE_KEY, SCOPE
+from metricloom.model import SAMPLE_KEY
+from metricloom.operators.reports import in_stretch
 
 METRIC_NAME = r"(?!\d)[\w:]+"
 # Names that start with two underscores are reserved for the metrics store.
@@ -25,8 +26,8 @@ def lint_samples(exported: DataFrame) -> DataFrame:
             "exists(labels, own -> exists(group_key, key -> own.name = key.name AND own.value != key.value))"
         ),
     }
-    same_series = Window.partitionBy(*SCOPE, "sample_name", "labels")
-    same_name = Window.partitionBy(*SCOPE, "family_name")
+    same_series = Window.partitionBy(*in_stretch(), "sample_name", "labels")
+    same_name = Window.partitionBy(*in_stretch(), "family_name")
     shared_problems = {
         "duplicate_series": F.count("*").over(same_series) > 1,
         "type_clash": F.min("family_type").over(same_name) != F.max("family_type").over(same_name),

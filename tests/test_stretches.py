@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.analytics.lint import lint_samples
 from metricloom.operators import reports
-from metricloom.options import ExportOptions
+from metricloom.options import ExportOptions, RenameRule
+from metricloom.plans.export import exported_samples
 from metricloom.plans.publish import run_delivery
 from metricloom.sinks import delivery
 from metricloom.sinks.table import Table
@@ -137,3 +139,10 @@ def test_the_requests_of_a_stretch_are_sent_by_their_own_times(inputs, recorder,
     sent = receipts.select("process_id", "snapshot_id", "send_order").collect()
     assert sorted(sent) == [(process, number, len(NUMBERS) - number) for process, number in REPORTS]
     assert_in_stretches(Table(inputs.spark, tmp_path / "requests").read())
+
+
+def test_a_series_that_recurs_within_a_stretch_is_no_duplicate(inputs):
+    problems = lint_samples(exported_samples(inputs, ExportOptions(jmx=True, rename=RenameRule("queue", "9lives"))))
+    found = problems.select("process_id", "snapshot_id", "sample_name", "problem").collect()
+    assert sorted(found) == [(*report, "9lives", "bad_name") for report in REPORTS]
+    assert_in_stretches(problems, "spark_partition_id()")
