@@ -13,7 +13,7 @@ from metricloom.analytics.lint import lint_samples
 from metricloom.operators import reports
 from metricloom.options import ExportOptions, RenameRule
 from metricloom.plans.export import exported_samples
-from metricloom.plans.publish import run_delivery
+from metricloom.plans.publish import run_configured_delivery, run_delivery
 from metricloom.sinks import delivery
 from metricloom.sinks.table import Table
 from metricloom.sinks.transport import RecordingTransport
@@ -146,3 +146,12 @@ def test_a_series_that_recurs_within_a_stretch_is_no_duplicate(inputs):
     found = problems.select("process_id", "snapshot_id", "sample_name", "problem").collect()
     assert sorted(found) == [(*report, "9lives", "bad_name") for report in REPORTS]
     assert_in_stretches(problems, "spark_partition_id()")
+
+
+def test_the_requests_of_a_stretch_go_to_the_gateway_of_their_process(inputs, recorder, tmp_path):
+    receipts = run_configured_delivery(inputs, str(tmp_path), recorder)
+    sent = receipts.selectExpr("process_id", "snapshot_id", "parse_url(url, 'HOST')", "send_order").collect()
+    hosts = {1: "own.invalid", 2: "127.0.0.1"}
+    assert sorted(sent) == [(process, at, hosts[process], len(NUMBERS) - at) for process, at in REPORTS]
+    assert_in_stretches(Table(inputs.spark, tmp_path / "samples").read())
+    assert_in_stretches(Table(inputs.spark, tmp_path / "requests").read())
