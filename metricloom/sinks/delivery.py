@@ -12,12 +12,12 @@ from functools import partial, reduce
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
-from metricloom.functions.times import SECOND, floor_time
 from metricloom.model import SCOPE
-from metricloom.operators.ordered import running_sum, scan
+from metricloom.operators.ordered import preceding, running_sum, scan, time_slices
 from metricloom.operators.skew import hot_keys, task_count
 from metricloom.session import materialize, side_by_side
 from metricloom.sinks.table import Table
@@ -28,11 +28,15 @@ WAVE_SIZE = 10_000
 # A task serves each gateway on this many connections of its own, and keeps so many open in all.
 LANES_PER_GATEWAY, OPEN_LANES = 4, 32
 BODY_BYTES_PER_TASK = 96 * 1024 * 1024
+# The outbox has one file for each lot, with row groups of this size.
+LOT, ROW_GROUP_BYTES = ("wave", "lot"), 512 * 1024 * 1024
 REPORT_ORDER = ("reported_at", *SCOPE)
 ADDRESSED = ("destination", *REPORT_ORDER, "job", "http_method", "url", "body")
 
-# Changes or drops numbered requests. It is given their number of tasks if they are dealt out by destination.
-Finish = Callable[[DataFrame, int | None], DataFrame]
+# Prepares a table with one row per destination so that requests stay in their tasks when they are joined to it.
+Bring = Callable[[DataFrame], DataFrame]
+# Changes or drops numbered requests.
+Finish = Callable[[DataFrame, Bring], DataFrame]
 
 
 def address_requests(requests: DataFrame) -> DataFrame:
@@ -47,11 +51,7 @@ def send(addressed: DataFrame, transport: Transport, tasks: int) -> DataFrame:
 
     A column `note`, if there is one, is handed on to the receipts.
     """
-    lane = F.concat_ws(" ", F.substring_index("url", "/", 3), F.pmod(F.crc32("destination"), LANES_PER_GATEWAY))
-    columns = [*Request._fields, *({"note"} & set(addressed.columns)), lane.alias("lane")]
-    queues = addressed.repartition(tasks, "destination").sortWithinPartitions("send_order").select(*columns)
-    schema = queues.drop("body", "lane").selectExpr("*", "string(NULL) AS outcome").schema
-    return queues.mapInArrow(partial(_send_partition, transport), schema)
+    return _send_in_place(addressed.repartition(tasks, "destination"), transport)
 
 
 def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size: int = WAVE_SIZE) -> DataFrame:
@@ -64,11 +64,13 @@ def deliver(addressed: DataFrame, transport: Transport, folder: str, wave_size:
     receipts = Table(addressed.sparkSession, f"{folder}/receipts", [*SCOPE, "url"])
     earlier = receipts.read() if receipts.exists else None
 
-    def unsent(queue: DataFrame, _tasks: int | None) -> DataFrame:
+    def unsent(queue: DataFrame, _bring: Bring) -> DataFrame:
         return queue if earlier is None else queue.join(earlier, [*SCOPE, "url"], "left_anti")
 
+    # Appended receipts are read without ranking. Upserts keep the parts of many later runs from piling up.
+    store = receipts.append if earlier is None else receipts.upsert
     for wave in _waves(addressed, unsent, transport, folder, wave_size):
-        receipts.upsert(wave)
+        store(wave)
     return receipts.read()
 
 
@@ -98,13 +100,11 @@ class StreamDelivery:
             F.greatest("reached", F.when(F.isnotnull("send_order"), position)).alias("last"),
         )
 
-        def counted_on(queue: DataFrame, tasks: int | None) -> DataFrame:
+        def counted_on(queue: DataFrame, bring: Bring) -> DataFrame:
             """A destination's last request comes back with its receipt, which spares a search through all bodies."""
             note = F.when(position == F.col("last"), F.struct(*ADDRESSED))
             changes = {"send_order": F.expr("send_order + sent"), "note": note}
-            # With another number of tasks on this side, Spark would move the bodies there and back.
-            dealt = ends if tasks is None else ends.repartition(tasks, "destination")
-            return queue.join(dealt, "destination", "left").withColumns(changes).drop("sent", "last")
+            return queue.join(bring(ends), "destination", "left").withColumns(changes).drop("sent", "last")
 
         due, last_requests = addressed.unionByName(overtaken.select(*ADDRESSED)), []
         for wave in map(materialize, _waves(due, counted_on, self.transport, self.folder, self.wave_size)):
@@ -113,10 +113,10 @@ class StreamDelivery:
         self.destinations.upsert(reduce(DataFrame.union, last_requests))
 
 
-def _numbered(addressed: DataFrame, slices: Column | None = None) -> DataFrame:
+def _numbered(addressed: DataFrame, *within: str) -> DataFrame:
     if "send_order" in addressed.columns:
         return addressed
-    return scan(addressed, ["destination"], REPORT_ORDER, slices, send_order=running_sum(F.lit(1)))
+    return scan(addressed, [*within, "destination"], REPORT_ORDER, None, send_order=running_sum(F.lit(1)))
 
 
 def _waves(
@@ -124,26 +124,101 @@ def _waves(
 ) -> Iterator[DataFrame]:
     """The receipts of one wave after another. `finish` may change or drop requests once they are numbered.
 
-    Destinations that one wave can serve come first. They are numbered by the task that sends to them, so their bodies
-    are shuffled once. The requests of busier ones are numbered by many tasks, and wait in an outbox by wave.
+    Destinations that one wave can serve come first, and are numbered by the task that sends to them. The requests of
+    busier ones wait in an outbox, in lots that are sent as they lie. Either way, a body is shuffled once.
     """
     spark = addressed.sparkSession
-    loads = (F.coalesce(F.sum(F.octet_length("body")), F.lit(0)) / BODY_BYTES_PER_TASK).alias("loads")
     busy, tasks = side_by_side(
         spark,
         lambda: hot_keys(addressed, ["destination"], more_than=wave_size),
-        lambda: task_count(spark, addressed.agg(loads).first().loads),
+        lambda: _tasks_for(spark, addressed.agg(F.sum(F.octet_length("body"))).first()[0] or 0),
     )
+
+    def by_destination(rows: DataFrame) -> DataFrame:
+        # With another number of tasks on one side of a join, Spark would move the bodies there and back.
+        return rows.repartition(tasks, "destination")
+
     quiet = addressed if busy is None else addressed.where(~busy)
-    yield send(finish(_numbered(quiet.repartition(tasks, "destination")), tasks), transport, tasks)
-    if busy is None:
-        return
-    # Ten seconds hold only a few reports of each sender, however large a backlog is.
-    numbered = _numbered(addressed.where(busy), floor_time("reported_at", 10 * SECOND))
-    queue = finish(numbered.withColumn("wave", F.expr(f"(send_order - 1) div {wave_size}")), None)
-    stored = Table(spark, f"{folder}/outbox", partition_by=["wave"]).replace(queue.hint("rebalance", "wave"))
-    for wave, size in sorted(stored.groupBy("wave").agg(loads).collect()):
-        yield send(stored.where(f"wave = {wave}"), transport, task_count(spark, size))
+    yield send(finish(_numbered(by_destination(quiet)), by_destination), transport, tasks)
+    if busy is not None:
+        queue = finish(_in_lots(addressed.where(busy), wave_size, tasks), lambda table: F.broadcast(table.where(busy)))
+        for wave in _through_outbox(queue, f"{folder}/outbox", tasks):
+            yield _send_in_place(wave, transport)
+
+
+def _in_lots(addressed: DataFrame, wave_size: int, tasks: int) -> DataFrame:
+    """Numbered requests, dealt out by `wave` and `lot`. A lot holds one wave of one destination, or of a few."""
+    rows = addressed.withColumn("lot", F.pmod(F.xxhash64("destination"), tasks))
+    if "send_order" in rows.columns:
+        return rows.withColumn("wave", _wave(wave_size))
+    position, spans = F.struct(*REPORT_ORDER), F.broadcast(_later_waves(addressed, wave_size))
+    inside = (position >= F.col("_from")) & (F.isnull("_until") | (position < F.col("_until")))
+    placed = rows.join(spans, F.expr("destination <=> _destination") & inside, "left").fillna(0, ["wave", "_ahead"])
+    numbered = _numbered(placed.select(*rows.columns, "wave", "_ahead").repartition(tasks, *LOT), *LOT)
+    return numbered.withColumn("send_order", F.expr("send_order + _ahead")).drop("_ahead")
+
+
+def _later_waves(addressed: DataFrame, wave_size: int) -> DataFrame:
+    """One row for each wave after a destination's first: the reports it spans, and how many requests are ahead of it.
+
+    This takes no bodies. Requests that tie in the order stay in one wave.
+    """
+    keys, position = addressed.select("destination", *REPORT_ORDER), F.struct(*REPORT_ORDER)
+    measures = {"send_order": running_sum(F.lit(1)), "previous": preceding(position)}
+    return (
+        scan(keys, ["destination"], REPORT_ORDER, time_slices("reported_at"), **measures)
+        .where(~position.eqNullSafe(F.col("previous")) & (F.col("send_order") > wave_size))
+        .groupBy(F.col("destination").alias("_destination"), _wave(wave_size).alias("wave"))
+        .agg(F.min(position).alias("_from"), F.expr("min(send_order) - 1 AS _ahead"))
+        .withColumn("_until", F.lead("_from").over(Window.partitionBy("_destination").orderBy("wave")))
+    )
+
+
+def _through_outbox(queue: DataFrame, path: str, tasks: int) -> Iterator[DataFrame]:
+    """Store each lot as a file, and read one wave after another with all of a destination's requests in one task.
+
+    Spark splits a file only between row groups, so only a lot that might fill more than one is shuffled again.
+    """
+    spark = queue.sparkSession
+    layout = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.block.row.count.limit": 2**31 - 1, "maxRecordsPerFile": 0}
+    dealt = queue.repartition(tasks, *LOT).select("destination", *_sent_columns(queue), *LOT)
+    stored = Table(spark, path, partition_by=LOT, options=layout).replace(dealt)
+    lots = stored.groupBy(*LOT).agg(F.sum(_plain_bytes(stored.schema, stored)).alias("bytes"))
+    # Half a row group is left for Parquet's own headers and dictionaries.
+    large = F.collect_list(F.when(F.col("bytes") > ROW_GROUP_BYTES // 2, F.struct("lot", "bytes")))
+    for wave, oversized in sorted(lots.groupBy("wave").agg(large).collect()):
+        due = stored.where(f"wave = {wave}")
+        if oversized:
+            split, size = F.col("lot").isin([it.lot for it in oversized]), sum(it.bytes for it in oversized)
+            due = due.where(split).repartition(_tasks_for(spark, size), "destination").union(due.where(~split))
+        yield due
+
+
+def _plain_bytes(kind: DataType, value: Column | DataFrame) -> Column:
+    """The size of a row of texts and numbers, or of one of its fields, before compression."""
+    if isinstance(kind, StructType):
+        return sum(_plain_bytes(field.dataType, value[field.name]) for field in kind)
+    return F.zeroifnull(F.octet_length(value)) + 4 if isinstance(kind, StringType) else F.lit(12)
+
+
+def _wave(wave_size: int) -> Column:
+    return F.expr(f"(send_order - 1) div {wave_size}")
+
+
+def _tasks_for(spark: SparkSession, body_bytes: int) -> int:
+    return task_count(spark, body_bytes / BODY_BYTES_PER_TASK)
+
+
+def _send_in_place(gathered: DataFrame, transport: Transport) -> DataFrame:
+    """`send` for requests whose destinations each lie in one task already."""
+    lane = F.concat_ws(" ", F.substring_index("url", "/", 3), F.pmod(F.crc32("destination"), LANES_PER_GATEWAY))
+    queues = gathered.sortWithinPartitions("send_order").select(*_sent_columns(gathered), lane.alias("lane"))
+    schema = queues.drop("body", "lane").selectExpr("*", "string(NULL) AS outcome").schema
+    return queues.mapInArrow(partial(_send_partition, transport), schema)
+
+
+def _sent_columns(requests: DataFrame) -> list[str]:
+    return [*Request._fields, *({"note"} & set(requests.columns))]
 
 
 def _send_partition(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

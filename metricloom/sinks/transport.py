@@ -136,11 +136,14 @@ class RecordingTransport:
 
     def receipts(self, sent: DataFrame) -> DataFrame:
         """One row per recorded report, however often it was sent. It is an error if a report in `sent` is missing."""
-        entries = self.requests(sent.sparkSession).drop("body")
-        recorded = materialize(first_per_key(entries, SCOPE, F.asc("outcome"), F.asc("send_order")))
-        if missing := sent.join(recorded, list(SCOPE), "left_anti").count():
+        entries = materialize(self.requests(sent.sparkSession).drop("body"))
+        sightings = entries.selectExpr(*SCOPE, "true AS recorded").union(sent.selectExpr(*SCOPE, "false"))
+        counts = sightings.groupBy(*SCOPE).agg(F.expr("count_if(recorded) AS entries"), F.expr("count(*) AS rows"))
+        missing, repeated = counts.selectExpr("sum(rows) FILTER (WHERE entries = 0)", "any(entries > 1)").first()
+        if missing:
             raise OSError(f"the record in {self.folder} is damaged: {missing} requests that were sent are not in it")
-        return recorded
+        # URLs are most of an entry, so they are shuffled only if there are repeats to settle.
+        return first_per_key(entries, SCOPE, F.asc("outcome"), F.asc("send_order")) if repeated else entries
 
     def _prepare_folder(self) -> tuple[fs.FileSystem, str]:
         if urlsplit(self.folder).scheme in ("", "file"):
